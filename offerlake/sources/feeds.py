@@ -1,0 +1,94 @@
+"""The two job feeds: how each is asked for pages, and how its records are shaped."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from offerlake.functions.json_values import as_list, as_string, member
+from offerlake.functions.places import joined_names
+
+
+@dataclass(frozen=True)
+class Feed:
+    """One source of job offers.
+
+    ``members`` names the JSON members that matter, each with the function that reads it into its
+    declared type. ``project`` picks the columns that all feeds share from a record so typed.
+    """
+
+    name: str
+    title_member: str
+    members: dict[str, Callable[[Column], Column]]
+    project: Callable[[], dict[str, Column]]
+    query: tuple[tuple[str, str], ...] = ()
+    token_variable: str | None = None
+
+
+def _named(value: Column) -> Column:
+    return F.struct(as_string(member(value, "name")).alias("name"))
+
+
+def _named_list(value: Column) -> Column:
+    return F.transform(as_list(value), _named)
+
+
+def _tag_list(value: Column) -> Column:
+    """Tags come as objects or as plain names."""
+    return F.transform(
+        as_list(value), lambda tag: F.struct(F.coalesce(as_string(tag), _named(tag)["name"]).alias("name"))
+    )
+
+
+def _string_list(value: Column) -> Column:
+    return F.transform(as_list(value), as_string)
+
+
+NESTED = Feed(
+    name="nested",
+    title_member="name",
+    members={
+        "publication_date": as_string,
+        "name": as_string,
+        "locations": _named_list,
+        "tags": _tag_list,
+        "company": _named,
+        "contents": as_string,
+    },
+    project=lambda: {
+        "published": F.col("publication_date"),
+        "name": F.col("name"),
+        "place": joined_names(F.col("locations")),
+        "tags": F.col("tags.name"),
+        "company": F.col("company.name"),
+        "content": F.col("contents"),
+    },
+)
+
+FLAT = Feed(
+    name="flat",
+    title_member="role",
+    members={
+        "date_posted": as_string,
+        "role": as_string,
+        "location": as_string,
+        "keywords": _string_list,
+        "company_name": as_string,
+        "text": as_string,
+    },
+    project=lambda: {
+        "published": F.col("date_posted"),
+        "name": F.col("role"),
+        "place": F.col("location"),
+        "tags": F.col("keywords"),
+        "company": F.col("company_name"),
+        "content": F.col("text"),
+    },
+    query=(("sort_by", "relevance"),),
+    token_variable="OFFERLAKE_FLAT_TOKEN",
+)
+
+FEEDS = (NESTED, FLAT)

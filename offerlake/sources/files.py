@@ -1,0 +1,101 @@
+"""Listings and small control files on any file system that Spark can reach. Nothing here deletes."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file systems of one session."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._java = spark.sparkContext._jvm
+        self._path = self._java.org.apache.hadoop.fs.Path
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def exists(self, path: str) -> bool:
+        system, target = self._locate(path)
+        return system.exists(target)
+
+    def is_folder(self, path: str) -> bool:
+        system, target = self._locate(path)
+        return system.exists(target) and system.getFileStatus(target).isDirectory()
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if the folder is missing."""
+        system, target = self._locate(folder)
+        if not system.exists(target):
+            return []
+        return sorted(status.getPath().getName() for status in system.listStatus(target))
+
+    def size(self, folder: str) -> int:
+        """The bytes stored below a folder."""
+        system, target = self._locate(folder)
+        return system.getContentSummary(target).getLength()
+
+    def read_json(self, path: str) -> Any:
+        system, target = self._locate(path)
+        stream = system.open(target)
+        try:
+            return json.loads(self._java.org.apache.commons.io.IOUtils.toByteArray(stream))
+        finally:
+            stream.close()
+
+    def publish_json(self, path: str, value: Any) -> None:
+        """Create a new file that readers see whole or not at all."""
+        system, target = self._locate(path)
+        draft = self._path(f"{path}.{uuid.uuid4().hex}")
+        stream = system.create(draft, False)
+        try:
+            stream.write(bytearray(json.dumps(value).encode()))
+        finally:
+            stream.close()
+        if system.exists(target) or not system.rename(draft, target):
+            raise FileExistsError(f"another writer has published {path}")
+
+    def _locate(self, path: str) -> tuple[Any, Any]:
+        target = self._path(path)
+        return target.getFileSystem(self._configuration), target
+
+
+class Versions:
+    """Numbered folders under one path, of which the newest committed one is current.
+
+    Replacing something is writing the next folder and then its commit file. A writer that stops
+    in between leaves the earlier version in place, and no version is ever changed or removed.
+    """
+
+    _COMMIT = "_commit.json"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._files = Files(spark)
+
+    def current(self) -> tuple[str, dict[str, Any]] | None:
+        """The current folder and what its writer recorded, or ``None`` before the first commit."""
+        for number in reversed(self._numbers()):
+            commit = f"{self._folder(number)}/{self._COMMIT}"
+            if self._files.exists(commit):
+                return self._folder(number), self._files.read_json(commit)
+        return None
+
+    @contextmanager
+    def next(self) -> Iterator[tuple[str, dict[str, Any]]]:
+        """Yield an unused folder and a record to fill; both are committed if the block succeeds."""
+        folder = self._folder(max(self._numbers(), default=0) + 1)
+        record: dict[str, Any] = {}
+        yield folder, record
+        self._files.publish_json(f"{folder}/{self._COMMIT}", record)
+
+    def _numbers(self) -> list[int]:
+        names = self._files.names(self.path)
+        return sorted(int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit())
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/v{number:06d}"

@@ -1,0 +1,49 @@
+"""Working space in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that every executor can reach."""
+    return f"{_shared_folder(spark).rstrip('/')}/offerlake/{purpose}-{uuid.uuid4().hex}"
+
+
+@dataclass(frozen=True)
+class Stored:
+    """An intermediate result that has been written down."""
+
+    rows: DataFrame
+    count: int
+    path: str
+
+
+def store(rows: DataFrame) -> Stored:
+    """Compute rows once into a shared table, which cuts their lineage and outlives any executor."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    return Stored(spark.read.schema(rows.schema).parquet(path), written.get["rows"], path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """:func:`store`, for callers that only need the rows back."""
+    return store(rows).rows
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="offerlake-"))
+    return context.getCheckpointDir()
