@@ -10,29 +10,18 @@ from offerlake.jobs.training import read_band_pairs, read_mean_pairs
 from offerlake.operators import labels, terms
 from offerlake.plans import inputs
 from offerlake.session import spread
-from offerlake.sources.salary_files import SALARY_BANDS, SALARY_MEANS, SalaryFile
-from offerlake.sources.scratch import materialize, scratch_path
+from offerlake.sources.scratch import materialize
 from offerlake.sources.tables import read_table
 
 
-def band_file(spark: SparkSession, data_dir: str) -> str:
-    """Export the salary-band table as its CSV file and return the path."""
-    return _export(read_table(spark, data_dir, "salary_ranges"), SALARY_BANDS)
-
-
-def mean_file(spark: SparkSession, data_dir: str) -> str:
-    """Export the mean-salary table as its CSV file and return the path."""
-    return _export(read_table(spark, data_dir, "salary_averages"), SALARY_MEANS)
-
-
 def prepare_range_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the salary-band file into pairs of description and mid-band salary."""
-    return read_band_pairs(spark, band_file(spark, data_dir))
+    return read_band_pairs(spark, inputs.band_file(spark, data_dir))
 
 
 def prepare_average_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the mean-salary file into pairs, with the label as stated, capped and clamped."""
-    return read_mean_pairs(spark, mean_file(spark, data_dir))
+    return read_mean_pairs(spark, inputs.mean_file(spark, data_dir))
 
 
 def assign_training_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +90,6 @@ def clean_offer_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("feed", "record_id", "document", "token", "normalized", "tokens")
 
 
-def _export(table: DataFrame, layout: SalaryFile) -> str:
-    path = scratch_path(table.sparkSession, "salary-file")
-    layout.write(table, path)
-    return path
-
-
 def _tokenized(means: DataFrame) -> DataFrame:
     return means.select("line_no", model_tokens(F.col("job_description")).alias("words"))
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.operators.offers import format_offers
 from offerlake.plans import inputs
 from offerlake.plans.dataflow import OFFER_COLUMNS, raw_zone
 from offerlake.sources.lake import COMBINED_OFFERS, FORMATTED_OFFERS
@@ -15,11 +14,6 @@ from offerlake.streaming import monitors, zones
 from offerlake.streaming.runner import StreamRun
 
 
-def offer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both feeds' tables followed as one stream of formatted offers."""
-    return format_offers(lambda feed: stream_table(spark, data_dir, f"{feed.name}_offers"))
-
-
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land pages as they arrive; a newer good answer replaces the page's earlier offers."""
     lake = inputs.new_lake(spark)
@@ -30,29 +24,29 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_format_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format raw offers as they arrive and append each to the formatted zone exactly once."""
     lake = inputs.new_lake(spark)
-    zones.append_formatted(lake, offer_stream(spark, data_dir), _new_run(spark)).awaitTermination()
+    zones.append_formatted(lake, inputs.offer_stream(spark, data_dir), _new_run(spark)).awaitTermination()
     return lake.read(FORMATTED_OFFERS).select(*OFFER_COLUMNS)
 
 
 def stream_score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each offer's salary as it arrives and append it to the combined zone."""
     lake = inputs.new_lake(spark)
-    model_path = inputs.offer_model(spark, data_dir)
-    zones.append_scored(lake, offer_stream(spark, data_dir), model_path, _new_run(spark)).awaitTermination()
+    offers, model_path = inputs.offer_stream(spark, data_dir), inputs.offer_model(spark, data_dir)
+    zones.append_scored(lake, offers, model_path, _new_run(spark)).awaitTermination()
     return lake.read(COMBINED_OFFERS).select("feed", "record_id", "fetch_day", "_id", "description", "prediction")
 
 
 def stream_upsert_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the search table current from both feeds' streams."""
     path = scratch_path(spark, "search")
-    zones.upsert_offers(offer_stream(spark, data_dir), path, _new_run(spark)).awaitTermination()
+    zones.upsert_offers(inputs.offer_stream(spark, data_dir), path, _new_run(spark)).awaitTermination()
     return search_table(spark, path).read().select(*OFFER_COLUMNS)
 
 
 def stream_offers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts of different offers per publication day and country."""
     path = scratch_path(spark, "offer-counts")
-    monitors.count_offers(offer_stream(spark, data_dir), path, _new_run(spark)).awaitTermination()
+    monitors.count_offers(inputs.offer_stream(spark, data_dir), path, _new_run(spark)).awaitTermination()
     return monitors.offer_counts_table(spark, path).read().drop("batch_id")
 
 

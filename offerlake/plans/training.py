@@ -11,21 +11,21 @@ from offerlake.models.families import ModelSettings
 from offerlake.models.saved import load_model, with_estimates
 from offerlake.operators.labels import equal_chunks
 from offerlake.plans import inputs
-from offerlake.plans.features import band_file, build_term_vocabulary, mean_file
+from offerlake.plans.features import build_term_vocabulary
 from offerlake.session import spread
 from offerlake.sources.scratch import scratch_path
 
 
 def train_salary_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the production forest from the salary-band file, holding out a fifth."""
-    return training.train_from_bands(spark, band_file(spark, data_dir), scratch_path(spark, "model")).scored
+    return training.train_from_bands(spark, inputs.band_file(spark, data_dir), scratch_path(spark, "model")).scored
 
 
 def validate_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the mean-salary file with the saved production forest, which has never seen it."""
     model_path = scratch_path(spark, "model")
     training.train_on_split(inputs.salary_band_pairs(spark, data_dir), model_path)
-    result = training.validate(spark, mean_file(spark, data_dir), model_path)
+    result = training.validate(spark, inputs.mean_file(spark, data_dir), model_path)
     figures = {"rmse": result.rmse, "baseline_rmse": result.baseline_rmse}
     return result.scored.withColumns({name: F.lit(value).cast("double") for name, value in figures.items()})
 
@@ -33,7 +33,7 @@ def validate_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_chunk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one forest per fifty pairs of the mean-salary file, and score each pair with its own."""
     folder = scratch_path(spark, "chunk-models")
-    chunked = training.train_chunks_from_means(spark, mean_file(spark, data_dir), folder)
+    chunked = training.train_chunks_from_means(spark, inputs.mean_file(spark, data_dir), folder)
     return chunks.score_own_chunks(chunked, folder)
 
 
