@@ -14,10 +14,12 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 def strip_html(content: Column) -> Column:
     """Delete each span from ``<`` to the next ``>``. Entities and script text stay.
 
-    The second branch takes an unclosed tail in one step and puts it back. Without it every ``<``
-    in that tail would scan to the end again, which is quadratic in the length of the text.
+    Every ``<`` after the last ``>`` would be scanned to the end of the text, which is quadratic. Texts
+    with such a tail get a slower pattern whose second branch takes it in one step and puts it back.
     """
-    return F.regexp_replace(content, r"(?s)<[^>]*+>|(<.*)", "$1")
+    has_unclosed_tail = F.substring_index(content, ">", -1).contains("<")
+    keeping_tail = F.regexp_replace(content, r"(?s)<[^>]*>|(<.*)", "$1")
+    return F.when(has_unclosed_tail, keeping_tail).otherwise(F.regexp_replace(content, r"<[^>]*>", ""))
 
 
 def is_blank(text: Column) -> Column:
@@ -25,6 +27,11 @@ def is_blank(text: Column) -> Column:
     return F.rtrim(text, F.lit(WHITE_SPACE)) == ""
 
 
+def shows_no_text(content: Column) -> Column:
+    """Whether :func:`strip_html` would leave a blank. Stops at the first visible character."""
+    return content.rlike(r"^(?:\s++|<[^>]*+>)*+\z")
+
+
 def model_tokens(text: Column) -> Column:
     """Lower-case a text and cut it at every white-space character, as the salary models do.
 
@@ -38,9 +45,9 @@ def model_tokens(text: Column) -> Column:
     )
 
 
-def words(text: Column) -> Column:
-    """The non-empty tokens among :func:`model_tokens`."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)
+def pieces(text: Column) -> Column:
+    """A text lower-cased and cut at white space. Without the empty pieces, these are its words."""
+    return F.split(F.lower(text), r"\s")
 
 
 def word_count(lowered: Column, word: str) -> Column:

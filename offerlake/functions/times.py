@@ -17,10 +17,15 @@ def parse_iso_time(text: Column) -> Column:
     The text is first completed to seconds and an offset. A bare cast would fill the gaps from the
     session's zone, and would accept fragments such as ``2024`` or ``10:30``.
     """
-    with_clock = F.regexp_replace(F.trim(text), rf"^{_DATE}\z", "$0T00:00")
-    with_seconds = F.regexp_replace(with_clock, rf"^{_MINUTE}(?!:)", "$0:00")
-    with_offset = F.regexp_replace(with_seconds, rf"^{_SECOND}\z", "$0Z")
-    return F.regexp_extract(with_offset, rf"^{_SECOND}{_OFFSET}\z", 0).try_cast("timestamp")
+    text = F.trim(text)
+    complete = (
+        F.when(text.rlike(rf"^{_SECOND}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"^{_SECOND}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(rf"^{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"^{_MINUTE}{_OFFSET}\z"), F.regexp_replace(text, f"^{_MINUTE}", "$0:00"))
+    )
+    return complete.try_cast("timestamp")
 
 
 def utc_clock(instant: Column) -> Column:

@@ -8,15 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
-from pyspark.ml.feature import (
-    IDF,
-    CountVectorizerModel,
-    HashingTF,
-    StandardScaler,
-    StopWordsRemover,
-    Tokenizer,
-    VectorSlicer,
-)
+from pyspark.ml.feature import IDF, HashingTF, StandardScaler, StopWordsRemover, Tokenizer, VectorSlicer
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -51,13 +43,15 @@ class ModelSettings:
     """What to fit.
 
     The forest reads TF-IDF weights of hashed tokens, the other families counts of the terms that are
-    not ``stop_words``. ``width`` is how many of the most common buckets or terms the regressor gets:
+    not ``stop_words`` (by default Spark's English list).
+
+    ``width`` is how many of the most common buckets or terms the regressor gets.
     Spark's trees hold every row dense, so their time and memory grow with it, and up to 4096 the
     linear families are solved in one pass. It can be raised to the full 262144.
     """
 
     family: str = FOREST
-    stop_words: tuple[str, ...] = ()
+    stop_words: tuple[str, ...] | None = None
     width: int = 1024
     trees: int = 20
     depth: int = 5
@@ -112,12 +106,9 @@ def hashing_steps() -> list[Transformer]:
 
 
 def _filtering_steps(settings: ModelSettings) -> list[Transformer]:
-    remover = StopWordsRemover(
-        inputCol="words",
-        outputCol="filtered_words",
-        stopWords=sorted({word.lower() for word in settings.stop_words}),
-        caseSensitive=True,
-    )
+    remover = StopWordsRemover(inputCol="words", outputCol="filtered_words", caseSensitive=True)
+    if settings.stop_words is not None:
+        remover.setStopWords(sorted({word.lower() for word in settings.stop_words}))
     return [Tokenizer(inputCol="description", outputCol="words"), remover]
 
 
@@ -141,7 +132,7 @@ def _learn_counts(rows: DataFrame, settings: ModelSettings, vocabulary: list[str
         vocabulary = vocabulary[settings.feature_index : settings.feature_index + 1]
 
     output = "term_counts" if settings.family == LASSO else "features"
-    counter = CountVectorizerModel.from_vocabulary(vocabulary or [""], "filtered_words", output)
+    counter = terms.term_counter(rows.sparkSession, vocabulary or [""], "filtered_words", output)
     if settings.family != LASSO:
         return [counter]
     return [counter, StandardScaler(inputCol=output, outputCol="features").fit(counter.transform(rows))]

@@ -82,7 +82,7 @@ def term_importance(pairs: DataFrame, vocabulary: DataFrame, settings: ModelSett
     A term that occurs in too few pairs to fill even half of the smallest leaf cannot be split on.
     Such terms get 0 without being carried through the fit, which keeps the long tail out of it.
     """
-    forest = replace(settings, family=families.FOREST, smallest_leaf_share=SMALLEST_LEAF_SHARE)
+    forest = replace(settings, family=families.FOREST, stop_words=(), smallest_leaf_share=SMALLEST_LEAF_SHARE)
     terms = term_list(vocabulary.where(F.col("doc_count") >= pairs.count() * SMALLEST_LEAF_SHARE / 2))
     with families.fitted_features(pairs, forest, vocabulary=terms) as (_, examples):
         shares = families.fit_regressor(examples, forest).featureImportances.toArray()

@@ -20,10 +20,12 @@ TREE_COLUMNS = """
     buckets array<int>, idf array<double>, tree_weights array<double>,
     features array<int>, thresholds array<double>, leaves array<double>"""
 
-Tree = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The features, thresholds and leaves of one or more trees.
+Trees = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _NO_SPLIT = sys.float_info.max
 _ROWS_PER_BLOCK = 2048
+_ENTRIES_AT_ONCE = 100_000
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
@@ -61,8 +63,8 @@ class TreeModel:
     leaves: np.ndarray
 
     @classmethod
-    def compact(cls, buckets: np.ndarray, idf: np.ndarray, weights: list[float], trees: list[Tree]) -> TreeModel:
-        """Build a model from ``(features, thresholds, leaves)`` trees, keeping only the buckets used."""
+    def compact(cls, buckets: np.ndarray, idf: np.ndarray, weights: list[float], trees: list[Trees]) -> TreeModel:
+        """Put trees over the given buckets together, keeping only the buckets that they use."""
         features, thresholds, leaves = (np.concatenate(part) for part in zip(*trees))
         used, renumbered = np.unique(features, return_inverse=True)
         return cls(buckets[used], idf[used], np.array(weights), renumbered, thresholds, leaves)
@@ -103,28 +105,30 @@ class TreeModel:
 
 def fit_forest(terms: TermCounts, salary: np.ndarray, trees: int, depth: int, random: np.random.Generator) -> TreeModel:
     """The mean of trees grown on bootstrap samples, each split choosing among a third of the buckets."""
-    splits = _Splits(terms)
+    chunk = _Chunk(terms)
     samples = random.multinomial(terms.size, np.full(terms.size, 1 / terms.size), trees)
-    grown = [splits.grow(salary, sample, depth, random)[0] for sample in samples]
-    return TreeModel.compact(splits.buckets, splits.idf, [1 / trees] * trees, grown)
+    at_once = max(1, _ENTRIES_AT_ONCE // (len(chunk.rows) + 1))
+    grown = [chunk.grow(salary, samples[i : i + at_once], depth, random)[0] for i in range(0, trees, at_once)]
+    return TreeModel.compact(chunk.buckets, chunk.idf, [1 / trees] * trees, grown)
 
 
 def fit_boosted(terms: TermCounts, salary: np.ndarray, trees: int, depth: int, step: float) -> TreeModel:
     """One tree on the salaries, then ``step`` times a tree on the squared-loss gradient, repeatedly."""
-    splits = _Splits(terms)
-    everyone = np.ones(terms.size)
-    first, estimates = splits.grow(salary, everyone, depth)
+    chunk = _Chunk(terms)
+    everyone = np.ones((1, terms.size))
+    first, estimates = chunk.grow(salary, everyone, depth)
     grown = [first]
     for _ in range(trees - 1):
-        tree, correction = splits.grow(2 * (salary - estimates), everyone, depth)
+        tree, correction = chunk.grow(2 * (salary - estimates), everyone, depth)
         grown.append(tree)
         estimates = estimates + step * correction
-    return TreeModel.compact(splits.buckets, splits.idf, [1.0] + [step] * (trees - 1), grown)
+    return TreeModel.compact(chunk.buckets, chunk.idf, [1.0] + [step] * (trees - 1), grown)
 
 
-def tree_from_listing(listing: str, depth: int) -> Tree:
+def tree_from_listing(listing: str, depth: int) -> Trees:
     """The arrays of a ``pyspark.ml`` tree, from the pre-order listing in its ``toDebugString``."""
-    features, thresholds, leaves = _unsplit_tree(depth)
+    inner = (1 << depth) - 1
+    features, thresholds, leaves = np.zeros(inner, dtype=np.int64), np.full(inner, _NO_SPLIT), np.zeros(inner + 1)
     nodes = _NODE.finditer(listing)
 
     def place(node: int) -> None:
@@ -134,77 +138,103 @@ def tree_from_listing(listing: str, depth: int) -> Tree:
             place(2 * node + 1)
             place(2 * node + 2)
             return
-        while node < len(features):
+        while node < inner:
             node = 2 * node + 1
-        leaves[node - len(features)] = float(value)
+        leaves[node - inner] = float(value)
 
     place(0)
     return features, thresholds, leaves
 
 
-def _unsplit_tree(depth: int) -> Tree:
-    inner = (1 << depth) - 1
-    return np.zeros(inner, dtype=np.int64), np.full(inner, _NO_SPLIT), np.zeros(inner + 1)
-
-
-class _Splits:
-    """Every split that a chunk allows: for each bucket and count seen, "at least that count"."""
+class _Chunk:
+    """A chunk's non-zero TF-IDF weights, ordered by bucket and then by falling weight."""
 
     def __init__(self, terms: TermCounts) -> None:
-        # A count of 1 in bucket 0, in no row, keeps the arrays non-empty for a chunk without tokens.
-        keys = np.append(terms.buckets.astype(np.int64) << 32 | terms.counts, 1)
-        distinct, split_of_entry = np.unique(keys, return_inverse=True)
-        self.rows, self.split_of_entry = terms.rows, split_of_entry[:-1]
-        self.buckets, self.feature = np.unique(distinct >> 32, return_inverse=True)
-        self.last_of_feature = np.searchsorted(self.feature, self.feature, side="right") - 1
-
-        doc_count = np.bincount(self.feature[self.split_of_entry], minlength=len(self.buckets))
-        self.idf = np.log((terms.size + 1) / (doc_count + 1))
-        count = distinct & 0xFFFFFFFF
-        count_below = np.where(np.diff(self.feature, prepend=-1) == 0, np.roll(count, 1), 0)
-        self.threshold = (count_below + count) / 2 * self.idf[self.feature]
+        # Bucket 0 is always listed, so that a chunk without tokens still has one to refer to.
+        self.buckets = np.union1d(terms.buckets, [0])
+        feature = np.searchsorted(self.buckets, terms.buckets)
+        self.idf = np.log((terms.size + 1) / (np.bincount(feature, minlength=len(self.buckets)) + 1))
+        value = terms.counts * self.idf[feature]
+        order = np.lexsort((-value, feature))
+        order = order[value[order] > 0]
+        self.rows, self.feature, self.value = terms.rows[order], feature[order], value[order]
 
     def grow(
-        self, target: np.ndarray, weight: np.ndarray, depth: int, random: np.random.Generator | None = None
-    ) -> tuple[Tree, np.ndarray]:
-        """Grow one tree, a level at a time; returns it and its estimates for the rows that have weight."""
-        features, thresholds, _ = _unsplit_tree(depth)
-        sampled = weight[self.rows] > 0
-        rows, splits = self.rows[sampled], self.split_of_entry[sampled]
-        node = np.zeros(len(target), dtype=np.int64)
+        self, target: np.ndarray, samples: np.ndarray, depth: int, random: np.random.Generator | None = None
+    ) -> tuple[Trees, np.ndarray]:
+        """Grow a tree for each row of weights in ``samples``, all of them a level at a time.
+
+        Returns the trees and, tree after tree, their estimates for the rows that have weight.
+        """
+        trees, size = samples.shape
+        tree, entry = np.nonzero(samples[:, self.rows])
+        row, feature, value = tree * size + self.rows[entry], self.feature[entry], self.value[entry]
+        weight, targets, node = samples.ravel(), np.tile(target, trees), np.repeat(np.arange(trees), size)
         negligible = 1e-12 * np.square(target).max()
 
+        features, thresholds = [], []
         for level in range(depth):
-            nodes = 1 << level
-            total, mean = _node_means(node, target, weight, nodes)
-            slot = node[rows] * len(self.feature) + splits
-            right = self._at_least(slot, weight[rows], nodes)
-            excess = self._at_least(slot, (weight * (target - mean[node]))[rows], nodes)
-            balance = right * (total[:, None] - right)
-            allowed = (balance > 0) & (self.threshold > 0)
-            if random is not None:
-                allowed &= (random.random((nodes, len(self.buckets))) < 1 / 3)[:, self.feature]
-            gain = np.where(allowed, np.square(excess) * total[:, None] / np.maximum(balance, 1), 0)
-
-            best = gain.argmax(axis=1)
-            splitting = gain.max(axis=1) > negligible
-            changed = nodes - 1 + np.flatnonzero(splitting)
-            features[changed] = self.feature[best[splitting]]
-            thresholds[changed] = self.threshold[best[splitting]]
-
-            chosen = best[node[rows]]
-            passes = splitting[node[rows]] & (splits >= chosen) & (splits <= self.last_of_feature[chosen])
+            total, mean = _node_means(node, targets, weight, trees << level)
+            at = node[row]
+            offered = np.arange(len(at)) if random is None else _a_third(random, at, feature)
+            offered = offered[np.argsort(at[offered].astype(np.min_scalar_type(len(total))), kind="stable")]
+            own = row[offered]
+            excess = weight * (targets - mean[node])
+            chosen, threshold = _best_splits(
+                at[offered], feature[offered], value[offered], weight[own], excess[own], total, negligible
+            )
+            features.append(chosen.reshape(trees, -1))
+            thresholds.append(threshold.reshape(trees, -1))
             node = 2 * node
-            node[rows[passes]] += 1
-
-        _, leaves = _node_means(node, target, weight, 1 << depth)
-        return (features, thresholds, leaves), leaves[node]
-
-    def _at_least(self, slot: np.ndarray, amount: np.ndarray, nodes: int) -> np.ndarray:
-        """For each node and split, the sum of ``amount`` over the rows that the split sends right."""
-        exact = np.bincount(slot, amount, nodes * len(self.feature)).reshape(nodes, -1)
-        running = exact.cumsum(axis=1)
-        return running[:, self.last_of_feature] - running + exact
+            matching = np.flatnonzero(feature == chosen[at])
+            node[row[matching[value[matching] > threshold[at[matching]]]]] += 1
+
+        _, leaves = _node_means(node, targets, weight, trees << depth)
+        return (np.hstack(features).ravel(), np.hstack(thresholds).ravel(), leaves), leaves[node]
+
+
+def _a_third(random: np.random.Generator, node: np.ndarray, feature: np.ndarray) -> np.ndarray:
+    """The entries whose feature is drawn for their node, by multiplying one odd random number of each."""
+    by_node, by_feature = (
+        random.integers(1 << 32, size=index.max(initial=0) + 1, dtype=np.uint32) | 1 for index in (node, feature)
+    )
+    return np.flatnonzero(by_node[node] * by_feature[feature] < (1 << 32) // 3)
+
+
+def _best_splits(
+    node: np.ndarray,
+    feature: np.ndarray,
+    value: np.ndarray,
+    weight: np.ndarray,
+    excess: np.ndarray,
+    total: np.ndarray,
+    negligible: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's feature and threshold that remove the most variance.
+
+    Entries come by node, feature and falling value, so running sums within a feature describe the
+    rows that a cut just below the entry sends right. ``excess`` is weight times (target - node mean).
+    """
+    is_first = (np.diff(node, prepend=-1) != 0) | (np.diff(feature, prepend=-1) != 0)
+    first = np.maximum.accumulate(np.where(is_first, np.arange(len(node)), 0))
+    below = np.where(np.roll(is_first, -1), 0, np.roll(value, -1))
+    cuts = np.flatnonzero(below < value)
+
+    def sent_right(amount: np.ndarray) -> np.ndarray:
+        running = np.concatenate([[0], amount.cumsum()])
+        return running[cuts + 1] - running[first[cuts]]
+
+    right, whole = sent_right(weight), total[node[cuts]]
+    gain = np.where(right < whole, np.square(sent_right(excess)) * whole / np.maximum(right * (whole - right), 1), 0)
+    best = np.full(len(total), negligible)
+    np.maximum.at(best, node[cuts], gain)
+    winners = cuts[(gain == best[node[cuts]]) & (gain > negligible)]
+    winners = winners[np.unique(node[winners], return_index=True)[1]]
+
+    chosen, threshold = np.zeros(len(total), dtype=np.int64), np.full(len(total), _NO_SPLIT)
+    chosen[node[winners]] = feature[winners]
+    threshold[node[winners]] = (value[winners] + below[winners]) / 2
+    return chosen, threshold
 
 
 def _node_means(node: np.ndarray, target: np.ndarray, weight: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.lookup import Lookup
 from offerlake.sources.scratch import store
 
+# A graph that has shrunk to this many edges is finished by one task, which spares the last passes.
+TASK_EDGES = 100_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For undirected edges ``a, b``, give each ``node`` a ``component``: one of the nodes it reaches.
 
     In each pass every node merges into whichever of itself and its neighbours comes first in a
@@ -17,27 +23,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain needs only logarithmically many passes, each on a smaller graph. The result is exact.
     Nodes that are linked only to themselves are left out.
     """
-    a, b = F.col("a"), F.col("b")
     graph = store(_simple(edges))
     merges: list[Lookup] = []
-    while graph.count:
+    while graph.count > task_edges:
         merge = Lookup(_first_neighbours(graph.rows, len(merges)), ["node"])
         merges.append(merge)
-        half = merge.attach(graph.rows, ["a"]).select(F.col("component").alias("a"), b)
-        graph = store(_simple(merge.attach(half, ["b"]).select(a, F.col("component").alias("b"))))
-    if not merges:
-        return graph.rows.select(a.alias("node"), b.alias("component"))
+        half = merge.attach(graph.rows, ["a"]).select(F.col("component").alias("a"), "b")
+        graph = store(_simple(merge.attach(half, ["b"]).select("a", F.col("component").alias("b"))))
 
+    schema = graph.rows.toDF("node", "component").schema
+    components = graph.rows.coalesce(1).mapInArrow(_union_find, schema)
     # Resolved from the smallest graph back, so the largest mapping is joined only once.
-    resolved = merges.pop()
-    while merges:
-        earlier = merges.pop().rows.withColumnRenamed("component", "via")
-        final = F.coalesce("component", "via").alias("component")
-        mapping = resolved.attach(earlier, ["via"], "left").select("node", final)
-        if not merges:
-            return mapping
-        resolved = Lookup(mapping, ["node"])
-    return resolved.rows
+    for merge in reversed(merges):
+        earlier = merge.rows.withColumnRenamed("component", "via")
+        resolved = Lookup(components, ["node"]).attach(earlier, ["via"], "left")
+        components = resolved.select("node", F.coalesce("component", "via").alias("component"))
+    return components
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parent: dict = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    kind = None
+    for batch in batches:
+        kind = batch.schema.types[0]
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parent[root(a)] = root(b)
+    if parent:
+        nodes = list(parent)
+        yield pa.record_batch({"node": pa.array(nodes, kind), "component": pa.array(map(root, nodes), kind)})
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.operators.lookup import Lookup
+from offerlake.operators.lookup import join_on
 from offerlake.session import small_table
 from offerlake.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ def number_rows(rows: DataFrame, order: Columns) -> tuple[DataFrame, int]:
 def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows in a unique order, and its ``total``.
 
-    Each group is cut into ranges, and a window only ever spans one range.
+    Each group is cut into ranges, and both the join and the window only ever span one range.
     """
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     ranges = Window.partitionBy(*group)
@@ -72,5 +72,5 @@ def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], w
     )
     within = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("_start") + F.sum(weight).over(within) - F.col(weight)
-    joined = Lookup(offsets, [*group, "_range"]).attach(ranged)
+    joined = join_on(ranged, offsets, [*group, "_range"])
     return joined.select(*rows.columns, before.alias("before"), "total")

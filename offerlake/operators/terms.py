@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions import text
@@ -101,7 +101,19 @@ def rank_terms(
 
 def term_list(vocabulary: DataFrame) -> list[str]:
     """The terms of a vocabulary from :func:`rank_terms`, whose size is bounded, in index order."""
-    return [term for _, term in sorted(map(tuple, vocabulary.select("term_index", "term").collect()))]
+    return vocabulary.select("term_index", "term").toArrow().sort_by("term_index")["term"].to_pylist()
+
+
+def term_counter(spark: SparkSession, terms: Sequence[str], source: str, output: str) -> CountVectorizerModel:
+    """A vectorizer over the given terms, which hold no white space.
+
+    ``CountVectorizerModel.from_vocabulary`` makes one call into the JVM per term, half a minute for a
+    full vocabulary. Here the terms cross as one text.
+    """
+    java = spark.sparkContext._jvm
+    vocabulary = java.java.util.regex.Pattern.compile(" ").split(" ".join(terms), -1)
+    model = CountVectorizerModel(java.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
+    return model.setInputCol(source).setOutputCol(output)
 
 
 def vocabulary_counts(documents: DataFrame, terms: list[str]) -> DataFrame:
@@ -110,8 +122,7 @@ def vocabulary_counts(documents: DataFrame, terms: list[str]) -> DataFrame:
         nothing = F.array().cast("array<int>")
         empty = F.struct(nothing.alias("indices"), nothing.alias("counts"))
         return documents.withColumn("counts", empty).drop("words")
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="_vector")
-    counted = vectorizer.transform(documents)
+    counted = term_counter(documents.sparkSession, terms, "words", "_vector").transform(documents)
     return counted.withColumn("counts", sparse_entries(F.col("_vector"))).drop("words", "_vector")
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.models.saved import load_model, with_estimates
+from offerlake.operators.offers import current_offers
 from offerlake.plans import inputs
 from offerlake.reports import adhoc, estimates, history, market, quality, wording
 from offerlake.session import spread
 from offerlake.sources.feeds import FEEDS
 from offerlake.sources.scratch import materialize
-from offerlake.sources.tables import read_table
 
 SEARCH_KEYWORDS = ("statistics", "forecasting", "ml")
 
@@ -60,7 +60,8 @@ def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_offers(spark: SparkSession, data_dir: str, keywords: Sequence[str] = SEARCH_KEYWORDS) -> DataFrame:
     """The hundred current offers whose descriptions best match some keywords."""
-    return wording.search(inputs.current(spark, data_dir), keywords)
+    counted = wording.with_keyword_counts(inputs.offers(spark, data_dir, text_heavy=True), keywords)
+    return wording.best_matches(current_offers(counted))
 
 
 def term_salary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +111,12 @@ def offer_salary_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day, the answers that failed and the pages that were never fetched well."""
-    return quality.fetch_health(read_table(spark, data_dir, "feed_pages"))
+    return quality.fetch_health(inputs.page_log(spark, data_dir))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the feeds' raw offers, their JSON types and since when they occur."""
-    log = read_table(spark, data_dir, "feed_pages")
+    log = inputs.page_log(spark, data_dir)
     return quality.schema_drift(log.where(F.col("feed").isin([feed.name for feed in FEEDS])))
 
 

@@ -69,7 +69,7 @@ def index_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_search_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every offer to its day's bulk files, and return each one's action and document."""
-    offers = inputs.offers(spark, data_dir)
+    offers = inputs.offers(spark, data_dir, text_heavy=True)
     daily.export_offers(inputs.new_lake(spark), offers)
     return with_bulk_lines(offers).select("feed", "record_id", "fetch_day", "_id", "action", "document")
 
@@ -109,8 +109,8 @@ def _landing_place() -> list[Column]:
 
 
 def _logged_pages(spark: SparkSession, data_dir: str) -> tuple[LoggedPages, Days]:
-    log = read_table(spark, data_dir, "feed_pages")
-    return LoggedPages(log), zones.days_of(with_fetch_day(log))
+    days = zones.days_of(with_fetch_day(read_table(spark, data_dir, "feed_pages")))
+    return LoggedPages(inputs.page_log(spark, data_dir)), days
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

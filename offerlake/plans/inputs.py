@@ -20,10 +20,15 @@ from offerlake.sources.tables import read_table, stream_table
 _RECORD_RUN_BITS = 12
 
 
-def feed_records(spark: SparkSession, data_dir: str, feed: Feed, *, text_heavy: bool = False) -> DataFrame:
+def feed_records(
+    spark: SparkSession, data_dir: str, feed: Feed, *, text_heavy: bool = False, as_stream: bool = False
+) -> DataFrame:
     """One feed's table of raw records. ``text_heavy`` says that their descriptions will be worked on."""
-    table = read_table(spark, data_dir, f"{feed.name}_offers")
-    return spread(table, "fetch_day", F.shiftright("record_id", _RECORD_RUN_BITS)) if text_heavy else table
+    name = f"{feed.name}_offers"
+    table = read_table(spark, data_dir, name)
+    rows = stream_table(spark, data_dir, name) if as_stream else table
+    runs = ["fetch_day", F.shiftright("record_id", _RECORD_RUN_BITS)]
+    return spread(rows, *runs, sized_like=table) if text_heavy else rows
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +36,9 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_feeds(lambda feed: feed_records(spark, data_dir, feed))
 
 
-def offers(spark: SparkSession, data_dir: str, *, text_heavy: bool = False) -> DataFrame:
+def offers(spark: SparkSession, data_dir: str, *, text_heavy: bool = False, as_stream: bool = False) -> DataFrame:
     """Both feeds' formatted offers, repeats included."""
-    return format_offers(lambda feed: feed_records(spark, data_dir, feed, text_heavy=text_heavy))
+    return format_offers(lambda feed: feed_records(spark, data_dir, feed, text_heavy=text_heavy, as_stream=as_stream))
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +46,9 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_offers(offers(spark, data_dir))
 
 
-def offer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both feeds' tables followed as one stream of formatted offers."""
-    return format_offers(lambda feed: stream_table(spark, data_dir, f"{feed.name}_offers"))
+def page_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged answers of the feeds, ready to be parsed."""
+    return spread(read_table(spark, data_dir, "feed_pages"), "response_id")
 
 
 def band_file(spark: SparkSession, data_dir: str) -> str:

@@ -24,29 +24,30 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_format_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format raw offers as they arrive and append each to the formatted zone exactly once."""
     lake = inputs.new_lake(spark)
-    zones.append_formatted(lake, inputs.offer_stream(spark, data_dir), _new_run(spark)).awaitTermination()
+    offers = inputs.offers(spark, data_dir, text_heavy=True, as_stream=True)
+    zones.append_formatted(lake, offers, _new_run(spark)).awaitTermination()
     return lake.read(FORMATTED_OFFERS).select(*OFFER_COLUMNS)
 
 
 def stream_score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each offer's salary as it arrives and append it to the combined zone."""
     lake = inputs.new_lake(spark)
-    offers, model_path = inputs.offer_stream(spark, data_dir), inputs.offer_model(spark, data_dir)
-    zones.append_scored(lake, offers, model_path, _new_run(spark)).awaitTermination()
+    offers = inputs.offers(spark, data_dir, text_heavy=True, as_stream=True)
+    zones.append_scored(lake, offers, inputs.offer_model(spark, data_dir), _new_run(spark)).awaitTermination()
     return lake.read(COMBINED_OFFERS).select("feed", "record_id", "fetch_day", "_id", "description", "prediction")
 
 
 def stream_upsert_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the search table current from both feeds' streams."""
     path = scratch_path(spark, "search")
-    zones.upsert_offers(inputs.offer_stream(spark, data_dir), path, _new_run(spark)).awaitTermination()
+    zones.upsert_offers(inputs.offers(spark, data_dir, as_stream=True), path, _new_run(spark)).awaitTermination()
     return search_table(spark, path).read().select(*OFFER_COLUMNS)
 
 
 def stream_offers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts of different offers per publication day and country."""
     path = scratch_path(spark, "offer-counts")
-    monitors.count_offers(inputs.offer_stream(spark, data_dir), path, _new_run(spark)).awaitTermination()
+    monitors.count_offers(inputs.offers(spark, data_dir, as_stream=True), path, _new_run(spark)).awaitTermination()
     return monitors.offer_counts_table(spark, path).read().drop("batch_id")
 
 

@@ -6,7 +6,7 @@ key and day, so a window never holds more rows than the calendar has days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import folded
@@ -23,7 +23,7 @@ VERSIONED_COLUMNS = ["name", "location", "tags", "company", "content"]
 def id_collisions(offers: DataFrame) -> DataFrame:
     """Ids shared by different companies, where the search table keeps only one company's offer."""
     per_id = (
-        offers.withColumn("employer", folded(F.col("company")))
+        offers.withColumn("employer", F.when(_has_id(), folded(F.col("company"))))
         .groupBy("_id")
         .agg(
             F.count_distinct("employer").alias("companies"),
@@ -32,17 +32,17 @@ def id_collisions(offers: DataFrame) -> DataFrame:
             F.max(F.struct(*LANDING_ORDER, "company"))["company"].alias("kept_company"),
         )
     )
-    return per_id.where(F.col("_id").isNotNull() & (F.col("companies") > 1))
+    return per_id.where(F.col("companies") > 1)
 
 
 def feed_overlap(offers: DataFrame) -> DataFrame:
     """The ids that both feeds carry; ``lead_days`` is positive if the nested feed had one first."""
-    is_in = {feed.name: F.col("feed") == feed.name for feed in (NESTED, FLAT)}
+    days = {f.name: F.when(_has_id() & (F.col("feed") == f.name), F.col("fetch_day")) for f in (NESTED, FLAT)}
     per_id = offers.groupBy("_id").agg(
-        *(F.count_if(is_from).alias(f"{name}_rows") for name, is_from in is_in.items()),
-        *(F.min(F.when(is_from, F.col("fetch_day"))).alias(f"{name}_first") for name, is_from in is_in.items()),
+        *(F.count(day).alias(f"{name}_rows") for name, day in days.items()),
+        *(F.min(day).alias(f"{name}_first") for name, day in days.items()),
     )
-    shared = per_id.where(F.col("_id").isNotNull() & (F.col("nested_rows") > 0) & (F.col("flat_rows") > 0))
+    shared = per_id.where((F.col("nested_rows") > 0) & (F.col("flat_rows") > 0))
     return shared.withColumn("lead_days", F.datediff("flat_first", "nested_first"))
 
 
@@ -58,7 +58,7 @@ def index_changes(offers: DataFrame) -> DataFrame:
         .groupBy("_id", "fetch_day")
         .agg(last_of_day.alias("digest"), F.count("*").alias("rows"))
     )
-    has_id, now, before = F.col("_id").isNotNull(), F.col("digest"), F.col("before")
+    has_id, now, before = _has_id(), F.col("digest"), F.col("before")
     days = (
         versions.withColumn("before", F.lag(now).over(Window.partitionBy("_id").orderBy("fetch_day")))
         .groupBy("fetch_day")
@@ -111,7 +111,7 @@ def repost_groups(offers: DataFrame) -> DataFrame:
     """
     listing = ["feed", "source_id"]
     sightings = offers.groupBy(*listing, "_id").agg(F.min("fetch_day").alias("first_seen"))
-    sightings = materialize(sightings).where(F.col("_id").isNotNull())
+    sightings = materialize(sightings).where(_has_id())
     listed = sightings.where(F.col("source_id").isNotNull())
     hubs = listed.groupBy(*listing).agg(F.min("_id").alias("a"), F.count("*").alias("ids"))
     edges = Lookup(hubs.where(F.col("ids") > 1), listing).attach(listed).select("a", F.col("_id").alias("b"))
@@ -128,3 +128,8 @@ def repost_groups(offers: DataFrame) -> DataFrame:
         "_id", F.col("_id").alias("group_id"), F.lit(1).cast("bigint").alias("group_size"), "first_seen"
     )
     return grouped.unionByName(alone)
+
+
+def _has_id() -> Column:
+    """Used inside aggregates: as a filter it would be pushed down and compute every id a second time."""
+    return F.col("_id").isNotNull()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions import places
 from offerlake.functions.json_values import as_members, repeated_members_allowed, type_name
-from offerlake.functions.text import is_blank
+from offerlake.functions.text import shows_no_text
 from offerlake.functions.times import day_key, utc_day
 from offerlake.operators.offers import normalize
 from offerlake.sources.pages import HTTP_OK, PAGE_KEY, check_answers, page_offers, with_fetch_day
@@ -106,7 +106,7 @@ def offer_quality(records: DataFrame, late_after_days: int = LATE_AFTER_DAYS) ->
         "no_id": F.col("_id").isNull(),
         "no_company": is_empty("company"),
         "no_location": is_empty("location"),
-        "no_text": is_blank(F.coalesce("description", F.lit(""))),
+        "no_text": shows_no_text(F.coalesce("content", F.lit(""))),
         "late": age > late_after_days,
         "future": age < 0,
     }

@@ -9,7 +9,7 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import word_count, words
+from offerlake.functions.text import pieces, word_count
 from offerlake.operators.ranking import top_overall
 from offerlake.sources.scratch import materialize
 
@@ -17,21 +17,25 @@ _TRACKED_TERMS = 10_000
 _SKETCH_GROUPS = 256
 
 
-def search(offers: DataFrame, keywords: Sequence[str], count: int = 100) -> DataFrame:
-    """The offers whose descriptions best match some keywords, by TF-IDF over whole tokens."""
+def with_keyword_counts(offers: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Add ``keyword_counts``: how often each keyword is a whole token; null without a description.
+
+    Done before the offers are narrowed to the current ones, this keeps their text out of that shuffle.
+    """
     wanted = list(dict.fromkeys(keyword.lower() for keyword in keywords))
     if not wanted or not all(wanted):
         raise ValueError("give at least one keyword, and no empty one")
-    counts = [f"count_{index}" for index in range(len(wanted))]
-    texts = offers.where(F.col("description").isNotNull()).withColumn("text", F.lower("description"))
-    counted = materialize(
-        texts.select(
-            "feed",
-            "record_id",
-            "name",
-            *(word_count(F.col("text"), word).alias(name) for word, name in zip(wanted, counts)),
-        )
-    )
+    text = F.col("_text")
+    counts = F.struct(*(word_count(text, word).alias(f"count_{index}") for index, word in enumerate(wanted)))
+    lowered = offers.withColumn("_text", F.lower("description"))
+    return lowered.withColumn("keyword_counts", F.when(text.isNotNull(), counts)).drop("_text")
+
+
+def best_matches(offers: DataFrame, count: int = 100) -> DataFrame:
+    """The offers from :func:`with_keyword_counts` that match best, by TF-IDF among those given."""
+    counts = offers.schema["keyword_counts"].dataType.names
+    described = offers.where(F.col("keyword_counts").isNotNull())
+    counted = materialize(described.select("feed", "record_id", "name", "keyword_counts.*"))
     weights = counted.agg(*(F.log((F.count("*") + 1) / (F.count_if(F.col(name) > 0) + 1)) for name in counts))
     scored = counted.withColumns(
         {
@@ -48,7 +52,7 @@ def search(offers: DataFrame, keywords: Sequence[str], count: int = 100) -> Data
 def salary_by_term(pairs: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """For each word, the mean salary of the training pairs that hold it and of those that do not."""
     # Every pair also gets the empty term, which no word is, so one pass gives the totals too.
-    terms = F.array_append(F.array_distinct(words(F.col("description"))), "")
+    terms = F.array_union(pieces(F.col("description")), F.lit([""]))
     term = F.col("term")
     sums = materialize(
         pairs.select(F.explode(terms).alias("term"), "salary")
@@ -74,13 +78,13 @@ def unseen_wording(offers: DataFrame, pairs: DataFrame) -> DataFrame:
     Words are counted per day before the join, so the commonest one meets it once a day.
     """
     term, uses = F.col("term"), F.col("uses")
-    known = pairs.select(F.explode(words(F.col("description"))).alias("term")).distinct()
+    known = pairs.select(F.explode(pieces(F.col("description"))).alias("term")).distinct()
     used = (
-        offers.select("feed", "fetch_day", F.explode_outer(words(F.col("description"))).alias("term"))
+        offers.select("feed", "fetch_day", F.explode_outer(pieces(F.col("description"))).alias("term"))
         .groupBy("feed", "fetch_day", "term")
-        .agg(F.count(term).alias("uses"))
+        .agg(F.count_if(term != "").alias("uses"))
     )
-    is_unknown = term.isNotNull() & F.col("known").isNull()
+    is_unknown = (uses > 0) & F.col("known").isNull()
     return (
         used.join(known.withColumn("known", F.lit(True)), "term", "left")
         .groupBy("feed", "fetch_day")
@@ -100,9 +104,9 @@ def frequent_terms(offers: DataFrame, stop_words: Collection[str], min_share: fl
     The sketches are merged in two steps, so that no task has to read them all.
     """
     tracked = F.lit(_TRACKED_TERMS)
-    terms = offers.select(F.explode(words(F.col("description"))).alias("term"))
+    terms = offers.select(F.explode(pieces(F.col("description"))).alias("term"))
     sketches = (
-        terms.where(~F.col("term").isin(list(stop_words)))
+        terms.where(~F.col("term").isin(["", *stop_words]))
         .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
         .agg(F.call_function("approx_top_k_accumulate", "term", tracked).alias("sketch"), F.count("*").alias("n"))
     )

@@ -58,13 +58,15 @@ def concurrently(
         return list(pool.map(inheritable_thread_target(spark)(work), items))
 
 
-def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+def spread(rows: DataFrame, *by: Column | str, sized_like: DataFrame | None = None) -> DataFrame:
     """Hand a scan with fewer splits than cores to all cores before costly per-row work.
 
-    A large input already has enough splits and is returned as it is, without a shuffle.
+    A large input already has enough splits and is returned as it is, without a shuffle. A stream has
+    no splits to count, so it is judged by the batch scan given as ``sized_like``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() < cores else rows
+    splits = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
+    return rows.repartition(cores, *by) if splits < cores else rows
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

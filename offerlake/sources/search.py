@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import base64
+import json
+import os
+import urllib.request
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import IO
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +23,8 @@ Sender = Callable[[str], None]
 INDEX_NAME = "jobs"
 DOCUMENT_MEMBERS = ["date", "name", "location", "tags", "company", "content", "description"]
 BATCH_BYTES = 5 * 1024 * 1024
+USER_VARIABLE = "OFFERLAKE_SEARCH_USER"
+PASSWORD_VARIABLE = "OFFERLAKE_SEARCH_PASSWORD"
 
 _DOCUMENT_FORMAT = {
     "ignoreNullFields": "false",
@@ -54,12 +62,11 @@ def write_bulk_files(
 ) -> Written:
     """Replace the days' bulk files. Loaded by day and file name, the last offer of an id wins.
 
-    Files hold ranges of the sort order rather than hashes of the id, so an id with a great many
-    copies is cut across consecutive files instead of filling one.
+    Files hold consecutive ranges of the landing order rather than hashes of the id, so they are
+    equally large however many copies one id has.
     """
-    order = ["fetch_day", "_id", "feed", "record_id"]
-    arranged = with_bulk_lines(offers.repartitionByRange(*order).sortWithinPartitions(*order), index)
-    lines = arranged.select("fetch_day", F.concat_ws("\n", "action", "document").alias("value"))
+    arranged = offers.repartitionByRange(*LANDING_ORDER).sortWithinPartitions(*LANDING_ORDER)
+    lines = with_bulk_lines(arranged, index).select("fetch_day", F.concat_ws("\n", "action", "document").alias("value"))
     return lake.replace(BULK_FILES, lines, days)
 
 
@@ -93,3 +100,29 @@ def send_bulk(
     arranged = with_bulk_lines(grouped.sortWithinPartitions(*LANDING_ORDER), index)
     lines = arranged.select(F.concat("action", F.lit("\n"), "document", F.lit("\n")).alias("lines"))
     lines.select("lines", F.octet_length("lines")).foreachPartition(send)
+
+
+@dataclass(frozen=True)
+class BulkEndpoint:
+    """A sender that posts to a search cluster's bulk URL, such as ``https://host:9200/_bulk``.
+
+    The cluster creates the index with the first batch. User and password are read from the
+    executor's environment when a batch is sent, and certificates are verified.
+    """
+
+    url: str
+    timeout: float = 120.0
+    open_url: Callable[..., IO[bytes]] = urllib.request.urlopen
+
+    def __call__(self, body: str) -> None:
+        request = urllib.request.Request(self.url, body.encode(), {"Content-Type": "application/x-ndjson"})
+        user = os.getenv(USER_VARIABLE)
+        if user:
+            login = base64.b64encode(f"{user}:{os.getenv(PASSWORD_VARIABLE, '')}".encode()).decode()
+            request.add_unredirected_header("Authorization", f"Basic {login}")
+        with self.open_url(request, timeout=self.timeout) as response:
+            outcome = json.load(response)
+        # A bulk request succeeds as a whole even if documents in it were turned down.
+        if outcome.get("errors"):
+            errors = [item["index"]["error"] for item in outcome["items"] if "error" in item["index"]]
+            raise RuntimeError(f"{len(errors)} documents were rejected, the first with {errors[0]}")

@@ -44,7 +44,7 @@ def count_offers(offers: DataFrame, table_path: str, run: StreamRun) -> Streamin
 
     def add_new_offers(batch: DataFrame, batch_id: int) -> None:
         table = offer_counts_table(batch.sparkSession, table_path)
-        new = batch.where(F.col("first_batch") == F.col("last_batch"))
+        new = batch.where(F.col("_id").isNotNull() & (F.col("first_batch") == F.col("last_batch")))
         with cached(new.groupBy(*group).agg(F.count("*").alias("added"))) as added:
             # A row that already carries this batch's number was written before a restart.
             due = join_on(added, table.read_near(added), group, "left").where(
@@ -59,10 +59,8 @@ def count_offers(offers: DataFrame, table_path: str, run: StreamRun) -> Streamin
         "_id",
         F.current_timestamp().alias("batch_time"),
     )
-    seen = (
-        sightings.where(F.col("_id").isNotNull())
-        .groupBy(*group, "_id")
-        .agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
+    seen = sightings.groupBy(*group, "_id").agg(
+        F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch")
     )
     with settings(offers.sparkSession, _STATE_ON_DISK):
         return run.start(seen.writeStream.outputMode("update").foreachBatch(add_new_offers))
