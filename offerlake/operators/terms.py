@@ -70,7 +70,7 @@ def apply_bucket_weights(documents: DataFrame, weights: DataFrame) -> DataFrame:
 
     ``weights`` has at most one row per bucket of the hash space, so it is safe to broadcast.
     """
-    corpus = weights.where(F.col("bucket") == -1).agg(F.coalesce(F.max("doc_count"), F.lit(0))).scalar()
+    corpus = F.coalesce(weights.where(F.col("bucket") == -1).select("doc_count").scalar(), F.lit(0))
     entries = one_row_per_entry(documents, "bucket", "term_count").join(F.broadcast(weights), "bucket", "left")
     known = entries.withColumn("doc_count", F.coalesce("doc_count", F.lit(0)))
     return known.withColumn("weight", F.col("term_count") * F.log((corpus + 1) / (F.col("doc_count") + 1)))

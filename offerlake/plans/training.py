@@ -12,7 +12,7 @@ from offerlake.models.saved import load_model, with_estimates
 from offerlake.operators.labels import equal_chunks
 from offerlake.plans import inputs
 from offerlake.plans.features import build_term_vocabulary
-from offerlake.session import spread
+from offerlake.session import no_rows, spread
 from offerlake.sources.scratch import scratch_path
 
 
@@ -72,6 +72,8 @@ def fit_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit salary as a non-decreasing function of how often the most frequent term is used."""
     model_path = scratch_path(spark, "model")
     pairs = inputs.mean_salary_pairs(spark, data_dir)
+    if pairs.isEmpty():
+        return no_rows(spark, "term_count int, term string, pairs bigint, mean_salary double, fitted double")
     training.train(pairs, model_path, _settings(spark, data_dir, families.ISOTONIC))
     return selection.isotonic_steps(load_model(spark, model_path), spread(pairs, "line_no"))
 

@@ -110,14 +110,14 @@ def frequent_terms(offers: DataFrame, stop_words: Collection[str], min_share: fl
         .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
         .agg(F.call_function("approx_top_k_accumulate", "term", tracked).alias("sketch"), F.count("*").alias("n"))
     )
-    merged = sketches.agg(
+    # Grouped by a constant, so that no words give no row rather than a sketch of nothing.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("n").alias("total_tokens"),
     )
     candidates = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(2 / min_share)))
     return (
-        merged.where(F.col("total_tokens") > 0)
-        .select(F.inline(candidates), "total_tokens")
+        merged.select(F.inline(candidates), "total_tokens")
         .where(F.col("count") >= min_share * F.col("total_tokens"))
         .select(F.col("item").alias("term"), F.col("count").alias("occurrences"), "total_tokens")
     )

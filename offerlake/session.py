@@ -18,10 +18,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def build_session(name: str = "offerlake", options: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str = "offerlake") -> SparkSession:
     """A session for the command line. Master, memory and folders come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
-    return builder.config(map=dict(options or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
 
 
 @contextmanager

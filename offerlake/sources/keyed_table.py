@@ -71,12 +71,11 @@ class KeyedTable:
 
         with self._versions.next() as (folder, record):
             rows.withColumn("segment", self._segment).write.partitionBy("segment").parquet(folder)
+            written = [name for name in Files(self._spark).names(folder) if name.startswith("segment=")]
             version = folder.rsplit("/", 1)[1]
-            for name in Files(self._spark).names(folder):
-                if name.startswith("segment="):
-                    segments[name.removeprefix("segment=")] = f"{version}/{name}"
-            record["segments"] = segments
-        return loaded.get["rows"]
+            record["segments"] = segments | {name.removeprefix("segment="): f"{version}/{name}" for name in written}
+        # Spark drops an empty branch from the plan, and its row count with it.
+        return loaded.get["rows"] if written else 0
 
     def live_folders(self) -> list[str]:
         """The segment folders in use. Older ones may be expired once no reader is left on them."""

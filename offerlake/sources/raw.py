@@ -11,8 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from offerlake.functions.json_values import as_integer, as_string
+from offerlake.functions.json_values import as_integer, as_string, member
+from offerlake.functions.text import is_blank
 from offerlake.sources.feeds import Feed
 from offerlake.sources.lake import RAW_OFFERS, Days, Lake, Written
 
@@ -31,18 +33,18 @@ def read_records(lake: Lake, feed: Feed, days: Days, *, multi_line: bool = False
     read. ``multi_line`` takes each file as one JSON value, at the price of one task per file.
     """
     names = ["id", *feed.members]
-    members = ", ".join(f"{name} variant" for name in names)
     # With an array as the declared type, a line that holds one object reads as a list of one.
-    declared = f"array<struct<record_id bigint, offer struct<{members}>, {members}>>"
+    declared = ArrayType(StructType([StructField(name, VariantType()) for name in ["record_id", "offer", *names]]))
     texts = lake.read(RAW_OFFERS.as_text(multi_line), days, [feed])
-    parsed = F.from_json(F.when(F.trim("value") != "", F.col("value")), declared, {"mode": "FAILFAST"})
+    parsed = F.from_json(F.when(~is_blank(F.col("value")), F.col("value")), declared, {"mode": "FAILFAST"})
     lines = texts.select("fetch_day", F.explode(parsed).alias("line")).where(F.col("line").isNotNull())
 
-    line = F.col("line")
-    values = lines.select(
+    line, number = F.col("line"), F.col("number")
+    numbered = lines.withColumn("number", F.when(line["offer"].isNotNull(), as_integer(line["record_id"])))
+    values = numbered.select(
         "fetch_day",
-        F.coalesce(line["record_id"], F.monotonically_increasing_id() + 1).alias("record_id"),
-        *(F.coalesce(line["offer"][name], line[name]).alias(name) for name in names),
+        F.coalesce(number, F.monotonically_increasing_id() + 1).alias("record_id"),
+        *(F.when(number.isNull(), line[name]).otherwise(member(line["offer"], name)).alias(name) for name in names),
     )
     return values.select(
         "record_id",

@@ -42,7 +42,10 @@ class SalaryFile:
         A file with multi-line fields cannot be split, so large inputs should come as many files.
         """
         options = {**_DIALECT, "sep": self.separator, "multiLine": "true", "nullValue": _NULL_TEXT}
-        header = [name.strip() for name in spark.read.options(**options).csv(path).columns]
+        first_line = spark.read.options(**options).csv(path).columns
+        if first_line and first_line[-1].endswith("\r"):
+            options["lineSep"] = "\r\n"
+        header = [name.strip() for name in first_line]
         missing = [name for name, _ in self.columns.values() if name not in header]
         if missing:
             raise ValueError(f"{path} lacks the columns {missing}; its header is {header}")
