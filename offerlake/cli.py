@@ -22,7 +22,6 @@ from offerlake.sources.feeds import FEEDS, Feed
 from offerlake.sources.lake import FORMATTED_OFFERS, PAGE_LOG, Lake
 from offerlake.sources.live import FeedClient, LivePages
 from offerlake.sources.pages import LoggedPages, PageSource
-from offerlake.sources.scratch import materialize
 from offerlake.sources.search import BulkEndpoint, Sender
 from offerlake.sources.tables import SCHEMAS, stream_table
 from offerlake.streaming import monitors, zones
@@ -49,6 +48,7 @@ _OPTIONS = {
     "layout": {"choices": ["bands", "means"], "default": "bands", "help": "which kind of salary file it is"},
     "family": {"choices": FAMILIES, "default": FOREST, "help": "the kind of model"},
     "width": {"type": int, "default": ModelSettings.width, "help": "the most common terms that the model gets"},
+    "feature-index": {"type": int, "default": 0, "help": "for isotonic: which term to use, 0 being the most frequent"},
     "stop-words": {"metavar": "PATH", "help": "a text file with one stop word per line"},
     "folder": {"metavar": "PATH", "help": "the folder of chunk models"},
     "chunk-size": {"type": int, "default": CHUNK_SIZE, "help": "training pairs per chunk"},
@@ -165,13 +165,13 @@ def _usage(spark: SparkSession, options: Namespace) -> str:
     return f"{usage.write_statistics(lake, days)} days summarised, {usage.write_top_rated(lake, days)} listings ranked"
 
 
-@_command("train", "file model", "layout family width stop-words")
+@_command("train", "file model", "layout family width feature-index stop-words")
 def _train(spark: SparkSession, options: Namespace) -> str:
     """Train a salary model, save it and report its error on a held-out fifth."""
     listed = options.stop_words and tuple(stop_word_list(spark.read.text(options.stop_words).toDF("word")))
-    settings = ModelSettings(options.family, stop_words=listed, width=options.width)
+    settings = ModelSettings(options.family, listed, options.width, feature_index=options.feature_index)
     read = training.read_band_pairs if options.layout == "bands" else training.read_mean_pairs
-    return _figures(training.train_and_test(materialize(read(spark, options.file)), options.model, settings))
+    return _figures(training.train_from_file(spark, options.file, options.model, settings, read))
 
 
 @_command("train-chunks", "file folder", "chunk-size family")

@@ -64,12 +64,12 @@ def without(tokens: Column, stop_words: Collection[str], *, lower_tokens: bool =
 
 def shrink_spaces(text: Column) -> Column:
     """Make each run of white space one space, and leave none at either end."""
-    return F.trim(F.regexp_replace(text, r"\s{2,}|[\t\n\x0B\f\r]", " "))
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
 def words_and_marks(document: Column) -> Column:
     """Each run of letters and digits, and every other character but the space on its own."""
-    return F.regexp_extract_all(document, F.lit(r"[\p{L}\p{N}]+|[^ ]"), 0)
+    return F.regexp_extract_all(document, F.lit(r"[\p{L}\p{N}]++|[^ ]"), 0)
 
 
 def letter_words(document: Column) -> Column:

@@ -13,9 +13,10 @@ from offerlake.functions.json_values import repeated_members_allowed
 from offerlake.reports.quality import missing_pages
 from offerlake.session import cached
 from offerlake.sources.feeds import FEEDS, Feed
-from offerlake.sources.lake import RAW_OFFERS, REJECTED_ANSWERS, Days, Lake
+from offerlake.sources.lake import REJECTED_ANSWERS, Days, Lake
 from offerlake.sources.live import FeedClient, fetch_pages
 from offerlake.sources.pages import PAGE_KEY, PageSource, check_answers, page_offers
+from offerlake.sources.raw import land_offers
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +36,7 @@ def land_pages(lake: Lake, source: PageSource, days: Days, feeds: Sequence[Feed]
     """
     answers = source.answers(feeds, days)
     with repeated_members_allowed(lake.spark), cached(check_answers(answers)) as checked:
-        landed = lake.replace(RAW_OFFERS, page_offers(checked), days, feeds)
+        landed = land_offers(lake, page_offers(checked), days, feeds)
         bad = checked.where(F.col("problem").isNotNull())
         reasons = bad.select(*PAGE_KEY, "response_id", "fetched_at", "status", "problem").distinct()
         rejected = lake.replace(REJECTED_ANSWERS, reasons, days, feeds)

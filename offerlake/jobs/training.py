@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions.numbers import root_mean_square
-from offerlake.models.chunks import load_chunks, train_chunks
+from offerlake.models.chunks import load_ensemble, train_chunks
 from offerlake.models.families import ModelSettings, fit_model
 from offerlake.models.saved import load_model, save_model, with_estimates
 from offerlake.operators.labels import CHUNK_SIZE, band_pairs, chunks_of_size, is_held_out, mean_pairs
@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 ENSEMBLE_MEMBERS = 14
 
+PairReader = Callable[[SparkSession, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -70,11 +72,15 @@ def train_and_test(pairs: DataFrame, model_path: str, settings: ModelSettings =
     return Evaluation(scored, rmse, baseline)
 
 
-def train_from_bands(
-    spark: SparkSession, path: str, model_path: str, settings: ModelSettings = ModelSettings()
+def train_from_file(
+    spark: SparkSession,
+    path: str,
+    model_path: str,
+    settings: ModelSettings = ModelSettings(),
+    read_pairs: PairReader = read_band_pairs,
 ) -> Evaluation:
-    """Train the production model from a salary-band file, which is parsed only once."""
-    return train_and_test(materialize(read_band_pairs(spark, path)), model_path, settings)
+    """Train, save and test a model from a salary file, which is parsed only once."""
+    return train_and_test(materialize(read_pairs(spark, path)), model_path, settings)
 
 
 def train_chunks_from_means(
@@ -92,7 +98,7 @@ def merge_chunks(
     spark: SparkSession, folder: str, model_path: str, chunks: Sequence[int] = range(ENSEMBLE_MEMBERS)
 ) -> None:
     """Save the mean of the given chunk models as one model. Fails if any of them is missing."""
-    save_model(spark, load_chunks(spark, folder, chunks), model_path)
+    save_model(spark, load_ensemble(spark, folder, chunks), model_path)
 
 
 def validate(spark: SparkSession, path: str, model_path: str) -> Evaluation:

@@ -1,4 +1,7 @@
-"""One tree model per chunk of training pairs, saved as a table with one row per chunk number."""
+"""One model per chunk of training pairs, saved as a table with one row per chunk number.
+
+A tree model is held in its row. For the other families the row stands for a pipeline saved beside it.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +11,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Model
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.models import families
 from offerlake.models.ensemble import Ensemble, with_hashed_counts
 from offerlake.models.families import ModelSettings
+from offerlake.models.saved import load_model, save_model
 from offerlake.models.trees import TREE_COLUMNS, TermCounts, TreeModel, fit_boosted, fit_forest, tree_from_listing
 from offerlake.session import arrow_schema, concurrently, no_rows, small_table
 from offerlake.sources.files import Files
@@ -21,7 +26,7 @@ from offerlake.sources.scratch import materialize
 
 MODEL_COLUMNS = f"chunk bigint, family string, fingerprint bigint, {TREE_COLUMNS}"
 
-# A chunk up to this size is fitted inside one task, a larger one across the cluster.
+# Trees for a chunk up to this size are grown inside one task, all other models across the cluster.
 TASK_CHUNK_BYTES = 8 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 64
@@ -36,18 +41,16 @@ def train_chunks(
 ) -> int:
     """Fit and save a model for each ``chunk`` of ``pairs`` that has none; returns how many were fitted.
 
-    Each model learns its term weights and trees from its own chunk alone. Models are committed in
+    Each model learns its text steps and regressor from its own chunk alone. Models are committed in
     several parts, so a run that stops is finished by running it again.
     """
-    if settings.family not in families.TREE_FAMILIES:
-        raise ValueError(f"chunk models are one of {', '.join(families.TREE_FAMILIES)}")
     missing = materialize(_missing_chunks(pairs, folder, settings))
-    fits_in_task = F.col("bytes") <= task_chunk_bytes
+    fits_in_task = (F.col("bytes") <= task_chunk_bytes) & F.lit(settings.family in families.TREE_FAMILIES)
     small, small_bytes, large = missing.agg(
         F.count_if(fits_in_task), F.sum(F.when(fits_in_task, F.col("bytes"))), F.count_if(~fits_in_task)
     ).first()
     if large > _MOST_LARGE_CHUNKS:
-        raise ValueError(f"{large} chunks would each need a cluster-wide fit; choose fewer or smaller chunks")
+        raise ValueError(f"{large} chunks would each need a cluster-wide fit; choose fewer chunks")
 
     cores = pairs.sparkSession.sparkContext.defaultParallelism
     commits = min(_MOST_COMMITS, math.ceil(small / _CHUNKS_PER_COMMIT))
@@ -67,41 +70,49 @@ def saved_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MODEL_COLUMNS).parquet(folder)
 
 
-def load_chunks(spark: SparkSession, folder: str, chunks: Sequence[int]) -> Ensemble:
-    """One saved chunk model, or the mean of several, ready to score any text."""
+def load_chunk(spark: SparkSession, folder: str, chunk: int) -> Model:
+    """One saved chunk model of any family, ready to score any text."""
+    pipeline = _pipeline_path(folder, chunk)
+    return load_model(spark, pipeline) if Files(spark).exists(pipeline) else load_ensemble(spark, folder, [chunk])
+
+
+def load_ensemble(spark: SparkSession, folder: str, chunks: Sequence[int]) -> Ensemble:
+    """The mean of some saved tree models. Fails if any of them is missing."""
     if not Files(spark).exists(folder):
         raise FileNotFoundError(f"no chunk models have been saved in {folder}")
     return Ensemble.load(spark, folder, chunks)
 
 
 def score_own_chunks(pairs: DataFrame, folder: str) -> DataFrame:
-    """``line_no, chunk, salary, prediction``, each pair scored by the saved model of its own chunk.
+    """``line_no, chunk, salary, prediction``, each pair scored by the saved trees of its own chunk.
 
-    A chunk is scored in one task, so this is for small chunks; score large ones by :func:`load_chunks`.
+    A chunk is scored in one task, so this is for small chunks; score large ones by :func:`load_chunk`.
     """
 
     def score(rows: pa.Table, models: pa.Table) -> pa.Table:
         if rows.num_rows and not models.num_rows:
-            raise FileNotFoundError(f"there is no saved model for chunk {rows['chunk'][0]}")
+            raise FileNotFoundError(f"there is no saved tree model for chunk {rows['chunk'][0]}")
         estimates = []
         if rows.num_rows:
             arrays = {name: models[name][0].values.to_numpy() for name in models.column_names[1:]}
             estimates = TreeModel.from_row(arrays).predict(TermCounts.from_arrow(rows["counts"]))
         return rows.drop_columns("counts").append_column("prediction", pa.array(estimates, pa.float64()))
 
-    models = saved_models(pairs.sparkSession, folder).drop("family", "fingerprint")
+    models = saved_models(pairs.sparkSession, folder).dropna().drop("family", "fingerprint")
     counted = with_hashed_counts(pairs).select("line_no", "chunk", "salary", "counts")
     together = counted.groupBy("chunk").cogroup(models.groupBy("chunk"))
     return together.applyInArrow(score, "line_no bigint, chunk bigint, salary double, prediction double")
 
 
 def _missing_chunks(pairs: DataFrame, folder: str, settings: ModelSettings) -> DataFrame:
-    """``chunk, bytes, fingerprint`` of the chunks without a model.
+    """The lines, size and fingerprint of each chunk that has no model.
 
     A model saved from other pairs or settings is an error: resuming would silently mix two trainings.
     """
-    recipe = F.lit(f"{settings.family} {settings.trees} {settings.depth} {settings.step} {settings.seed}")
+    recipe = F.lit(repr(settings))
     planned = pairs.groupBy("chunk").agg(
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
         F.sum(F.octet_length("description") + _ROW_OVERHEAD_BYTES).alias("bytes"),
         F.xxhash64(recipe, F.bit_xor(F.xxhash64("line_no", "description", "salary"))).alias("fingerprint"),
     )
@@ -142,21 +153,36 @@ def _fit_across_cluster(pairs: DataFrame, due: DataFrame, folder: str, settings:
     # Two Spark jobs that append to one folder at once would clear each other's unfinished files.
     committing = threading.Lock()
 
-    def fit(planned: tuple[int, int]) -> None:
-        chunk, fingerprint = planned
-        own = pairs.where(F.col("chunk") == chunk)
-        with families.fitted_features(own, settings, hashed=True) as ([*_, slicer, weights], examples):
-            fitted = families.fit_regressor(examples, settings)
-        if settings.family == families.DECISION_TREE:
-            trees, tree_weights = [fitted], [1.0]
-        elif settings.family == families.FOREST:
-            trees, tree_weights = fitted.trees, [1 / settings.trees] * settings.trees
+    def fit(planned: Row) -> None:
+        chunk = planned["chunk"]
+        # The range of lines reaches the scan, which then skips the other chunks' files.
+        lines = F.col("line_no").between(planned["first_line"], planned["last_line"])
+        own = pairs.where(lines & (F.col("chunk") == chunk))
+        saved = {"chunk": chunk, "family": settings.family, "fingerprint": planned["fingerprint"]}
+        if settings.family in families.TREE_FAMILIES:
+            saved |= _distributed_trees(own, settings).to_row()
         else:
-            trees, tree_weights = fitted.trees, fitted.treeWeights
-        arrays = [tree_from_listing(tree.toDebugString, settings.depth) for tree in trees]
-        model = TreeModel.compact(np.array(slicer.getIndices()), weights.idf.toArray(), tree_weights, arrays)
-        saved = {"chunk": chunk, "family": settings.family, "fingerprint": fingerprint, **model.to_row()}
+            save_model(spark, families.fit_model(own, settings), _pipeline_path(folder, chunk))
         with committing:
             small_table(spark, [saved], MODEL_COLUMNS).write.mode("append").parquet(folder)
 
-    concurrently(spark, fit, sorted(map(tuple, due.select("chunk", "fingerprint").collect())))
+    concurrently(spark, fit, due.collect())
+
+
+def _distributed_trees(pairs: DataFrame, settings: ModelSettings) -> TreeModel:
+    """Trees fitted by ``pyspark.ml``, in the same form as those grown inside a task."""
+    with families.fitted_features(pairs, settings, hashed=True) as ([*_, slicer, weights], examples):
+        fitted = families.fit_regressor(examples, settings)
+    if settings.family == families.DECISION_TREE:
+        trees, tree_weights = [fitted], [1.0]
+    elif settings.family == families.FOREST:
+        trees, tree_weights = fitted.trees, [1 / settings.trees] * settings.trees
+    else:
+        trees, tree_weights = fitted.trees, fitted.treeWeights
+    arrays = [tree_from_listing(tree.toDebugString, settings.depth) for tree in trees]
+    return TreeModel.compact(np.array(slicer.getIndices()), weights.idf.toArray(), tree_weights, arrays)
+
+
+def _pipeline_path(folder: str, chunk: int) -> str:
+    """The leading underscore hides the folder from readers of the table."""
+    return f"{folder}/_pipelines/{chunk}"

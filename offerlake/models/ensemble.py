@@ -37,7 +37,7 @@ class Ensemble(Model):
     @classmethod
     def load(cls, spark: SparkSession, path: str, chunks: Sequence[int] | None = None) -> Ensemble:
         """Load the members numbered ``chunks`` from a table of saved models, or all of them."""
-        saved = spark.read.schema(_SAVED_COLUMNS).parquet(path)
+        saved = spark.read.schema(_SAVED_COLUMNS).parquet(path).dropna()
         if chunks is not None:
             saved = saved.where(F.col("chunk").isin(list(chunks)))
         rows = saved.limit(MAX_MEMBERS + 1).collect()
@@ -46,7 +46,7 @@ class Ensemble(Model):
         members = {row["chunk"]: TreeModel.from_row(row) for row in rows}
         missing = sorted(set(chunks or ()) - set(members))
         if missing:
-            raise FileNotFoundError(f"{path} has no saved model for the chunks {missing}")
+            raise FileNotFoundError(f"{path} has no saved tree model for the chunks {missing}")
         return cls(members)
 
     def save(self, spark: SparkSession, path: str) -> None:

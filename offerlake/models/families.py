@@ -32,9 +32,7 @@ ISOTONIC = "isotonic"
 FAMILIES = (FOREST, BOOSTED_TREES, DECISION_TREE, ELASTIC_NET, LASSO, ISOTONIC)
 TREE_FAMILIES = (FOREST, BOOSTED_TREES, DECISION_TREE)
 
-# A fit runs many short stages over the same rows. Below the first figure a task costs more to start
-# than to run; the second keeps one task's dense rows to a few hundred megabytes.
-_FEWEST_PAIRS_PER_TASK = 2_000
+# Keeps the dense rows of one task to a few hundred megabytes.
 _MOST_PAIRS_PER_TASK = 50_000
 
 
@@ -45,9 +43,9 @@ class ModelSettings:
     The forest reads TF-IDF weights of hashed tokens, the other families counts of the terms that are
     not ``stop_words`` (by default Spark's English list).
 
-    ``width`` is how many of the most common buckets or terms the regressor gets.
+    ``width`` is how many of the most common buckets or terms the regressor gets, up to the full 262144.
     Spark's trees hold every row dense, so their time and memory grow with it, and up to 4096 the
-    linear families are solved in one pass. It can be raised to the full 262144.
+    linear families are solved in one pass.
     """
 
     family: str = FOREST
@@ -160,8 +158,9 @@ def _laid_out(pairs: DataFrame) -> DataFrame:
     size = pairs.count()
     if size == 0:
         raise ValueError("there are no training pairs")
-    few_tasks = min(8, math.ceil(size / _FEWEST_PAIRS_PER_TASK))
-    tasks = max(few_tasks, math.ceil(size / _MOST_PAIRS_PER_TASK))
+    # Each task adds its own statistics to every step of a fit, so tasks grow with the root of the size.
+    balanced = 2 ** max(0, round(math.log2(math.sqrt(size) / 30)))
+    tasks = max(balanced, math.ceil(size / _MOST_PAIRS_PER_TASK))
     rows = pairs.select("line_no", "description", "salary")
     return rows.repartition(tasks, "line_no").sortWithinPartitions("line_no")
 

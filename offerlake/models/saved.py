@@ -1,40 +1,53 @@
-"""Save, load and apply salary models, single or merged."""
+"""Save, load and apply salary models, single or merged, and keep learned text statistics."""
 
 from __future__ import annotations
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import Model, PipelineModel, Transformer, feature, regression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offerlake.models.ensemble import Ensemble
+from offerlake.session import concurrently
 from offerlake.sources.files import Files, Versions
 
 
-def save_model(spark: SparkSession, model: Model, path: str) -> None:
+def save_model(spark: SparkSession, model: PipelineModel | Ensemble, path: str) -> None:
     """Make ``model``, with its text steps, the one that ``path`` stands for.
 
     It is saved as a new version beside any earlier one, so jobs that are scoring are not disturbed
-    and a failed save loses nothing.
+    and a failed save loses nothing. Each stage of a pipeline takes a few tiny Spark jobs to write or
+    read, so the stages are handled side by side.
     """
     with Versions(spark, path).next() as (folder, record):
-        record["ensemble"] = isinstance(model, Ensemble)
-        if record["ensemble"]:
-            model.save(spark, f"{folder}/model")
-        else:
-            model.write().session(spark).save(f"{folder}/model")
+        if isinstance(model, Ensemble):
+            model.save(spark, f"{folder}/members")
+            return
 
+        def save_stage(number: int) -> None:
+            model.stages[number].write().session(spark).save(f"{folder}/stage-{number}")
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """The model last saved under ``path``. A plain ``PipelineModel`` folder is accepted too."""
+        concurrently(spark, save_stage, range(len(model.stages)))
+        record["stages"] = [type(stage).__name__ for stage in model.stages]
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel | Ensemble:
+    """The model last saved under ``path``. A folder written by ``PipelineModel.save`` is accepted too."""
     current = Versions(spark, path).current()
     if current is None:
         if not Files(spark).exists(f"{path}/metadata"):
             raise FileNotFoundError(f"no model has been saved under {path}")
         return PipelineModel.read().session(spark).load(path)
     folder, record = current
-    if record["ensemble"]:
-        return Ensemble.load(spark, f"{folder}/model")
-    return PipelineModel.read().session(spark).load(f"{folder}/model")
+    if "stages" not in record:
+        return Ensemble.load(spark, f"{folder}/members")
+
+    def load_stage(number: int) -> Transformer:
+        name = record["stages"][number]
+        kind = getattr(feature, name, None) or getattr(regression, name)
+        return kind.read().session(spark).load(f"{folder}/stage-{number}")
+
+    return PipelineModel(concurrently(spark, load_stage, range(len(record["stages"]))))
 
 
 def with_estimates(model: Model, rows: DataFrame, *, keep_features: bool = False) -> DataFrame:
@@ -52,3 +65,19 @@ def with_estimates(model: Model, rows: DataFrame, *, keep_features: bool = False
     )
     kept = restored if keep_features else restored.select(*readable.columns, "prediction")
     return kept.drop("_described")
+
+
+def save_statistics(table: DataFrame, path: str) -> None:
+    """Keep a learned table, such as a vocabulary or bucket weights, for featurising later text."""
+    with Versions(table.sparkSession, path).next() as (folder, record):
+        table.write.parquet(f"{folder}/rows")
+        record["schema"] = table.schema.jsonValue()
+
+
+def load_statistics(spark: SparkSession, path: str) -> DataFrame:
+    """The table last kept under ``path``."""
+    current = Versions(spark, path).current()
+    if current is None:
+        raise FileNotFoundError(f"no statistics have been saved under {path}")
+    folder, record = current
+    return spark.read.schema(StructType.fromJson(record["schema"])).parquet(f"{folder}/rows")

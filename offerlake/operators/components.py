@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         merge = Lookup(_first_neighbours(graph.rows, len(merges)), ["node"])
         merges.append(merge)
         half = merge.attach(graph.rows, ["a"]).select(F.col("component").alias("a"), "b")
-        graph = store(_simple(merge.attach(half, ["b"]).select("a", F.col("component").alias("b"))))
+        smaller = store(_simple(merge.attach(half, ["b"]).select("a", F.col("component").alias("b"))))
+        graph.discard()
+        graph = smaller
 
     schema = graph.rows.toDF("node", "component").schema
     components = graph.rows.coalesce(1).mapInArrow(_union_find, schema)

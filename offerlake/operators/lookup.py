@@ -9,11 +9,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.sources.files import Files
-from offerlake.sources.scratch import materialize, store
+from offerlake.sources.scratch import BROADCAST_ROWS, materialize, store
 
-BROADCAST_ROWS = 1_000_000
-BROADCAST_BYTES = 32 * 1024 * 1024
 HEAVY_KEYS = 10_000
 
 
@@ -28,9 +25,7 @@ class Lookup:
         stored = store(rows)
         self.rows = stored.rows
         self.keys = list(keys)
-        self.is_small = (
-            stored.count <= broadcast_rows and Files(rows.sparkSession).size(stored.path) <= BROADCAST_BYTES
-        )
+        self.is_small = stored.is_small(broadcast_rows)
 
     def attach(self, facts: DataFrame, on: Sequence[str] | None = None, how: str = "inner") -> DataFrame:
         """Add the table's other columns to ``facts`` by an inner or left join; null matches null."""

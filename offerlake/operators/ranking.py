@@ -50,9 +50,10 @@ def number_rows(rows: DataFrame, order: Columns) -> tuple[DataFrame, int]:
     # One row per shuffle partition, which bounds both the collect and the broadcast.
     sizes = sorted(map(tuple, numbered.groupBy("_range").count().collect()))
     starts = [0, *accumulate(size for _, size in sizes)]
-    offsets = [{"_range": number, "_start": start} for (number, _), start in zip(sizes, starts)]
+    listed = [{"_range": number, "_start": start} for (number, _), start in zip(sizes, starts)]
+    offsets = small_table(rows.sparkSession, listed, "_range bigint, _start bigint")
     place = F.col("_start") + F.col("_serial").bitwiseAND((1 << _ROW_BITS) - 1)
-    placed = numbered.join(F.broadcast(small_table(rows.sparkSession, offsets, "_range bigint, _start bigint")), "_range")
+    placed = numbered.join(F.broadcast(offsets), "_range")
     return placed.select(*rows.columns, place.alias("place")), starts[-1]
 
 

@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions import text
 from offerlake.operators.ranking import top_overall
-from offerlake.sources.scratch import materialize
+from offerlake.sources.scratch import materialize, store
 
 # The size of the hash space, and the most terms that a vocabulary holds.
 HASH_BUCKETS = 262_144
 VOCABULARY_SIZE = 262_144
 
 MAX_STOP_WORDS = 100_000
+_SHORT_VOCABULARY = 10_000
 
 
 def stop_word_list(stop_words: DataFrame) -> list[str]:
@@ -95,7 +96,8 @@ def rank_terms(
         .groupBy("term")
         .agg(F.count_if(~is_first).alias("total_count"), F.count_if(is_first).alias("doc_count"))
     )
-    ranked = top_overall(counts, [F.desc("total_count"), "term"], size)
+    contenders = _contenders(counts, size) if size > _SHORT_VOCABULARY else counts
+    ranked = top_overall(contenders, [F.desc("total_count"), "term"], size)
     return ranked.select("term", (F.col("rank") - 1).alias("term_index"), "total_count", "doc_count")
 
 
@@ -153,3 +155,18 @@ def scaled_counts(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     entries = one_row_per_entry(counted, "term_index", "term_count").join(F.broadcast(deviations), "term_index")
     scaled = F.coalesce(F.try_divide("term_count", "term_std"), F.lit(0.0))
     return entries.select(*documents.drop("words").columns, "term", "term_std", scaled.alias("scaled"))
+
+
+def _contenders(counts: DataFrame, size: int) -> DataFrame:
+    """The terms that are frequent enough to be among the first ``size``.
+
+    A top list takes ``size`` rows from every task into one. For a long list that is too many, so the
+    least count that can still get in is first read off the short table of how many terms have each count.
+    """
+    terms = store(counts)
+    if terms.count <= size:
+        return terms.rows
+    at_least = F.sum("count").over(Window.orderBy(F.desc("total_count")))
+    tally = terms.rows.groupBy("total_count").count().withColumn("at_least", at_least)
+    cutoff = tally.where(F.col("at_least") >= size).agg(F.max("total_count")).scalar()
+    return terms.rows.where(F.col("total_count") >= cutoff)

@@ -16,7 +16,7 @@ from offerlake.sources.feeds import FEEDS, FLAT, NESTED, Feed
 from offerlake.sources.lake import Days, Lake
 from offerlake.sources.pages import LoggedPages, page_and_position, with_fetch_day
 from offerlake.sources.raw import land_records, read_landed
-from offerlake.sources.scratch import scratch_path
+from offerlake.sources.scratch import materialize, scratch_path
 from offerlake.sources.search import search_table, with_bulk_lines
 from offerlake.sources.tables import read_table
 
@@ -33,6 +33,13 @@ def ingest_flat_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, FLAT)
 
 
+def rejected_feed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both feeds' logged pages, and list each answer that was turned down with its reason."""
+    lake = inputs.new_lake(spark)
+    ingest.land_pages(lake, *_logged_pages(spark, data_dir))
+    return lake.read(zones.REJECTED_ANSWERS).select("feed", "fetch_day", "page_no", "response_id", "status", "problem")
+
+
 def format_nested_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the nested feed's raw JSON into canonical offers, stored by day."""
     return _format(spark, data_dir, NESTED)
@@ -69,7 +76,7 @@ def index_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_search_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every offer to its day's bulk files, and return each one's action and document."""
-    offers = inputs.offers(spark, data_dir, text_heavy=True)
+    offers = materialize(inputs.offers(spark, data_dir, text_heavy=True))
     daily.export_offers(inputs.new_lake(spark), offers)
     return with_bulk_lines(offers).select("feed", "record_id", "fetch_day", "_id", "action", "document")
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.text import model_tokens, without
 from offerlake.jobs.training import read_band_pairs, read_mean_pairs
+from offerlake.models.saved import load_statistics, save_statistics
 from offerlake.operators import labels, terms
 from offerlake.plans import inputs
 from offerlake.session import spread
-from offerlake.sources.scratch import materialize
+from offerlake.sources.scratch import scratch_path
 from offerlake.sources.tables import read_table
 
 
@@ -55,16 +56,20 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.one_row_per_entry(terms.hashed_counts(_documents(spark, data_dir)), "bucket", "term_count")
 
 
-def tfidf_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight the hashed counts by each bucket's rarity, which is stored for scoring other text."""
+def tfidf_term_weights(spark: SparkSession, data_dir: str, weights_path: str | None = None) -> DataFrame:
+    """Weight the hashed counts by each bucket's rarity, which is kept for scoring other text."""
+    path = weights_path or scratch_path(spark, "bucket-weights")
     documents = terms.hashed_counts(_documents(spark, data_dir))
-    weights = materialize(terms.learn_bucket_weights(documents))
-    return terms.apply_bucket_weights(documents, weights).select("line_no", "bucket", "doc_count", "weight")
+    save_statistics(terms.learn_bucket_weights(documents), path)
+    weighted = terms.apply_bucket_weights(documents, load_statistics(spark, path))
+    return weighted.select("line_no", "bucket", "doc_count", "weight")
 
 
-def build_term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store the frequency-ranked vocabulary of the descriptions, without stop words."""
-    return materialize(terms.rank_terms(_documents(spark, data_dir), inputs.stop_words(spark, data_dir)))
+def build_term_vocabulary(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Learn and keep the frequency-ranked vocabulary of the descriptions, without stop words."""
+    path = vocabulary_path or scratch_path(spark, "vocabulary")
+    save_statistics(terms.rank_terms(_documents(spark, data_dir), inputs.stop_words(spark, data_dir)), path)
+    return load_statistics(spark, path)
 
 
 def count_vectorize_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:

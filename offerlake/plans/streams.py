@@ -60,4 +60,4 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_run(spark: SparkSession) -> StreamRun:
-    return StreamRun(scratch_path(spark, "stream"))
+    return StreamRun(scratch_path(spark, "stream"), state_partitions=spark.sparkContext.defaultParallelism)

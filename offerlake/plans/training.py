@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from offerlake.sources.scratch import scratch_path
 
 def train_salary_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the production forest from the salary-band file, holding out a fifth."""
-    return training.train_from_bands(spark, inputs.band_file(spark, data_dir), scratch_path(spark, "model")).scored
+    return training.train_from_file(spark, inputs.band_file(spark, data_dir), scratch_path(spark, "model")).scored
 
 
 def validate_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +40,20 @@ def train_chunk_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_chunk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train fourteen chunk forests, merge them into one saved model and score all pairs with it."""
-    folder, model_path = scratch_path(spark, "chunk-models"), scratch_path(spark, "model")
-    pairs = inputs.mean_salary_pairs(spark, data_dir).select("line_no", "description", "salary")
-    chunked, numbers = equal_chunks(pairs, training.ENSEMBLE_MEMBERS)
-    chunks.train_chunks(chunked, folder)
-    training.merge_chunks(spark, folder, model_path, numbers)
-    scored = with_estimates(load_model(spark, model_path), chunked, keep_features=True)
+    ensemble, chunked = _merged_forests(spark, data_dir)
+    scored = with_estimates(ensemble, chunked, keep_features=True)
     return scored.select("line_no", F.col("chunk").cast("int"), "salary", "member_predictions", "prediction")
 
 
+def ensemble_offer_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the current offers with the merged model, and show how far its members disagree."""
+    ensemble, _ = _merged_forests(spark, data_dir)
+    scored = with_estimates(ensemble, inputs.current(spark, data_dir), keep_features=True)
+    each = F.when(F.col("description").isNotNull(), F.col("member_predictions"))
+    members = [F.array_min(each).alias("lowest_member"), F.array_max(each).alias("highest_member")]
+    return scored.select("feed", "record_id", "name", "prediction", *members)
+
+
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn salary from word counts with gradient-boosted trees."""
     return _fit(spark, data_dir, families.BOOSTED_TREES)
@@ -94,6 +100,16 @@ def salary_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.term_importance(pairs, build_term_vocabulary(spark, data_dir), ModelSettings())
 
 
+def _merged_forests(spark: SparkSession, data_dir: str) -> tuple[Model, DataFrame]:
+    """The saved and reloaded ensemble, and the chunked pairs that its members learned from."""
+    folder, model_path = scratch_path(spark, "chunk-models"), scratch_path(spark, "model")
+    pairs = inputs.mean_salary_pairs(spark, data_dir).select("line_no", "description", "salary")
+    chunked, numbers = equal_chunks(pairs, training.ENSEMBLE_MEMBERS)
+    chunks.train_chunks(chunked, folder)
+    training.merge_chunks(spark, folder, model_path, numbers)
+    return load_model(spark, model_path), chunked
+
+
 def _settings(spark: SparkSession, data_dir: str, family: str = families.FOREST) -> ModelSettings:
     return ModelSettings(family, stop_words=tuple(inputs.stop_words(spark, data_dir)))
 

@@ -1,4 +1,4 @@
-"""Listings and small control files on any file system that Spark can reach. Nothing here deletes."""
+"""Listings and small control files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -20,27 +20,25 @@ class Files:
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
-        system, target = self._locate(path)
+        system, target = self.locate(path)
         return system.exists(target)
 
     def is_folder(self, path: str) -> bool:
-        system, target = self._locate(path)
+        system, target = self.locate(path)
         return system.exists(target) and system.getFileStatus(target).isDirectory()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder is missing."""
-        system, target = self._locate(folder)
+        system, target = self.locate(folder)
         if not system.exists(target):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(target))
-
-    def size(self, folder: str) -> int:
-        """The bytes stored below a folder."""
-        system, target = self._locate(folder)
-        return system.getContentSummary(target).getLength()
+        # Joined in the JVM, because reading a Java array from Python takes a call per element.
+        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(target))
+        listing = self._java.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rsplit("/", 1)[1] for path in listing.split("\0") if path)
 
     def read_json(self, path: str) -> Any:
-        system, target = self._locate(path)
+        system, target = self.locate(path)
         stream = system.open(target)
         try:
             return json.loads(self._java.org.apache.commons.io.IOUtils.toByteArray(stream))
@@ -49,7 +47,7 @@ class Files:
 
     def publish_json(self, path: str, value: Any) -> None:
         """Create a new file that readers see whole or not at all."""
-        system, target = self._locate(path)
+        system, target = self.locate(path)
         draft = self._path(f"{path}.{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
@@ -59,11 +57,31 @@ class Files:
         if system.exists(target) or not system.rename(draft, target):
             raise FileExistsError(f"another writer has published {path}")
 
-    def _locate(self, path: str) -> tuple[Any, Any]:
+    def locate(self, path: str) -> tuple[Any, Any]:
+        """The Hadoop file system and path objects for a path."""
         target = self._path(path)
         return target.getFileSystem(self._configuration), target
 
 
+class OwnFolder:
+    """A folder under a new random name. Since this run made it, it is the one kind that may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/table-{uuid.uuid4().hex}"
+        self._system, self._target = Files(spark).locate(self.path)
+
+    def size(self) -> int:
+        """The bytes stored below the folder."""
+        return self._system.getContentSummary(self._target).getLength()
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._target)
+        self._system.delete(self._target, True)
+
+
 class Versions:
     """Numbered folders under one path, of which the newest committed one is current.
 

@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 from offerlake.operators.ranking import latest
 from offerlake.session import no_rows
 from offerlake.sources.files import Files, Versions
-from offerlake.sources.scratch import materialize
+from offerlake.sources.scratch import Stored, store
+
+BROADCAST_KEYS = 2_000_000
 
 
 class KeyedTable:
@@ -20,7 +22,7 @@ class KeyedTable:
     Merging is therefore safe to repeat and to do out of order. The table is cut into segments by
     ``segment``, a short alphanumeric text that follows from the key. A merge rewrites only the
     segments that its batch touches, as a new version, so readers never see half of one.
-    One writer at a time is assumed; a second one fails when it writes or commits.
+    There must be only one writer at a time.
     """
 
     def __init__(
@@ -63,35 +65,44 @@ class KeyedTable:
             for f in self._schema
         ]
         counted = batch.select(*columns).observe(loaded, F.count("*").alias("rows"))
-        rows = latest(counted, [self._key], self._order)
-        segments = self._segments()
-        if segments:
-            incoming = materialize(rows)
-            rows = self._merged(self.read_near(incoming), incoming)
-
-        with self._versions.next() as (folder, record):
-            rows.withColumn("segment", self._segment).write.partitionBy("segment").parquet(folder)
-            written = [name for name in Files(self._spark).names(folder) if name.startswith("segment=")]
-            version = folder.rsplit("/", 1)[1]
-            record["segments"] = segments | {name.removeprefix("segment="): f"{version}/{name}" for name in written}
+        newest = latest(counted, [self._key], self._order)
+        if self._segments():
+            incoming = store(newest)
+            changed = incoming.count > 0 and self._commit(self._merged(incoming))
+            incoming.discard()
+        else:
+            changed = self._commit(newest)
         # Spark drops an empty branch from the plan, and its row count with it.
-        return loaded.get["rows"] if written else 0
+        return loaded.get["rows"] if changed else 0
 
     def live_folders(self) -> list[str]:
         """The segment folders in use. Older ones may be expired once no reader is left on them."""
         return sorted(f"{self._versions.path}/{folder}" for folder in self._segments().values())
 
-    def _merged(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        # Both sides have unique keys and known sizes. Against a small batch the stored rows that
-        # it does not name are copied without being shuffled or sorted.
-        keys = incoming.select(self._key.alias("_key"))
-        keyed = stored.withColumn("_key", self._key)
-        untouched = keyed.join(keys, "_key", "left_anti").drop("_key")
-        contested = keyed.join(keys, "_key", "left_semi").drop("_key")
-        rivals = contested.withColumn("_new", F.lit(False)).unionByName(
-            incoming.withColumn("_new", F.lit(True))
-        )
-        return untouched.unionByName(latest(rivals, [self._key], [*self._order, "_new"]).drop("_new"))
+    def _merged(self, incoming: Stored) -> DataFrame:
+        """The touched segments with the batch merged in, for the price of at most one shuffle of them."""
+        stored = self.read_near(incoming.rows)
+
+        def contest(old: DataFrame) -> DataFrame:
+            both = old.withColumn("_new", F.lit(False)).unionByName(incoming.rows.withColumn("_new", F.lit(True)))
+            return latest(both, [self._key], [*self._order, "_new"]).drop("_new")
+
+        if incoming.count > BROADCAST_KEYS:
+            return contest(stored)
+        # Key hashes have a fixed size. One that matches by chance only sends a row to a contest it wins.
+        hashes = F.broadcast(incoming.rows.select(F.xxhash64(self._key).alias("_hash")))
+        named = F.xxhash64(self._key) == F.col("_hash")
+        return stored.join(hashes, named, "left_anti").unionByName(contest(stored.join(hashes, named, "left_semi")))
+
+    def _commit(self, rows: DataFrame) -> bool:
+        """Write rows as the new content of their segments; returns whether there were any."""
+        earlier = self._segments()
+        with self._versions.next() as (folder, record):
+            rows.withColumn("segment", self._segment).write.partitionBy("segment").parquet(folder)
+            written = [name for name in Files(self._spark).names(folder) if name.startswith("segment=")]
+            version = folder.rsplit("/", 1)[1]
+            record["segments"] = earlier | {name.removeprefix("segment="): f"{version}/{name}" for name in written}
+        return bool(written)
 
     def _segments(self) -> dict[str, str]:
         current = self._versions.current()

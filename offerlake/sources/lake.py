@@ -59,7 +59,7 @@ REJECTED_ANSWERS = LakeTable(
     "response_id bigint, fetched_at timestamp, page_no int, status int, problem string",
     True,
 )
-RAW_OFFERS = LakeTable("raw", "job", "record_id bigint, response_id bigint, offer string", True, "json")
+RAW_OFFERS = LakeTable("raw", "job", "_record_id bigint, _response_id bigint, _offer string", True, "json")
 FORMATTED_OFFERS = LakeTable("formatted", "job", OFFER_FIELDS, True)
 RATINGS = LakeTable("formatted", "ratings", "tconst string, average_rating double, num_votes bigint")
 COMBINED_OFFERS = LakeTable("combined", "job", f"feed string, {OFFER_FIELDS}, prediction double")

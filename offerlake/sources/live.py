@@ -9,7 +9,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 import pyarrow as pa
@@ -20,12 +20,15 @@ from offerlake.functions.json_values import repeated_members_allowed
 from offerlake.sources.feeds import FEEDS, Feed
 from offerlake.sources.lake import PAGE_LOG, Days, Lake
 from offerlake.sources.pages import PAGE_KEY, check_answers
-from offerlake.sources.scratch import materialize
+from offerlake.sources.scratch import materialize, store
 
 Answer = tuple[int | None, str | None]
 Transport = Callable[[str, Mapping[str, str], float], Answer]
 
 ATTEMPTS = 2
+# The statuses with which feeds answer for a page beyond their last.
+_NO_SUCH_PAGE = [200, 400, 404, 410]
+_LAST_POSSIBLE_PAGE = 2**31 - 1
 _PAGES_PER_BATCH = 32
 _FETCHED = "feed string, fetch_day date, page_no int, fetched_at timestamp, status int, body string"
 
@@ -100,41 +103,43 @@ def fetch_pages(lake: Lake, client: FeedClient, pages: DataFrame) -> DataFrame:
 class LivePages:
     """A page source that reads the feeds themselves, a wave of pages at a time.
 
-    A feed ends with the first wave in which no page holds an offer, or at ``last_page``. Feeds only
-    show the present, so of several days the last is fetched and the others come from the page log.
+    A feed ends with the first wave in which no page holds an offer, or at ``last_page``. A wave that
+    fails as a whole for another reason fails the job. Feeds only show the present, so of several
+    days the last is fetched and the others come from the page log.
     """
 
     lake: Lake
     client: FeedClient
     pages_per_wave: int = 64
     last_page: int | None = None
-    _fetched: set[tuple[str, date]] = field(default_factory=set, repr=False)
 
     def answers(self, feeds: Sequence[Feed], days: Days) -> DataFrame:
-        for feed in feeds:
-            if days and (feed.name, max(days)) not in self._fetched:
-                self._read_feed(feed, max(days))
-                self._fetched.add((feed.name, max(days)))
+        unreachable = [feed.name for feed in feeds if feed.name not in self.client.addresses]
+        if unreachable:
+            raise ValueError(f"no address was given for the feeds {unreachable}")
+        for feed in feeds if days else []:
+            self._read_feed(feed, max(days))
         return self.lake.read(PAGE_LOG, days, feeds)
 
     def _read_feed(self, feed: Feed, day: date) -> None:
-        first = 1
-        while self.last_page is None or first <= self.last_page:
-            end = first + self.pages_per_wave
-            numbers = self.lake.spark.range(first, min(end, (self.last_page or end) + 1))
-            wave = numbers.select(
-                F.lit(feed.name).alias("feed"),
-                F.lit(day).alias("fetch_day"),
-                F.col("id").cast("int").alias("page_no"),
+        end = (self.last_page or _LAST_POSSIBLE_PAGE) + 1
+        for first in range(1, end, self.pages_per_wave):
+            wave = self.lake.spark.range(first, min(first + self.pages_per_wave, end)).select(
+                F.lit(feed.name).alias("feed"), F.lit(day).alias("fetch_day"), F.col("id").cast("int").alias("page_no")
             )
-            outcomes = fetch_pages(self.lake, self.client, wave)
-            most = outcomes.agg(F.max("results")).first()[0]
-            if most is None and first == 1:
-                problems = sorted(problem for (problem,) in outcomes.select("problem").distinct().collect())
-                raise RuntimeError(f"the {feed.name} feed gave no good answer: {', '.join(problems)}")
-            if not most:
+            most_offers, problems, all_past_the_end = (
+                fetch_pages(self.lake, self.client, wave)
+                .agg(
+                    F.max("results"),
+                    F.array_sort(F.collect_set("problem")),
+                    F.every(F.coalesce("status", F.lit(0)).isin(_NO_SUCH_PAGE)),
+                )
+                .first()
+            )
+            if most_offers is None and (first == 1 or not all_past_the_end):
+                raise RuntimeError(f"the {feed.name} feed failed from page {first} on: {', '.join(problems)}")
+            if not most_offers:
                 return
-            first = end
 
 
 def _attempt(lake: Lake, client: FeedClient, pages: DataFrame, attempt: int) -> DataFrame:
@@ -155,14 +160,10 @@ def _attempt(lake: Lake, client: FeedClient, pages: DataFrame, attempt: int) ->
 
     requests = pages.select(*PAGE_KEY).repartition(client.connections, *PAGE_KEY).mapInArrow(fetch, _FETCHED)
     # Written down at once: recomputing these rows would send the requests again.
-    answers = materialize(requests.withColumn("response_id", F.xxhash64(*PAGE_KEY, "fetched_at")))
-    lake.append(PAGE_LOG, answers)
+    answers = store(requests.withColumn("response_id", F.xxhash64(*PAGE_KEY, "fetched_at")))
+    lake.append(PAGE_LOG, answers.rows)
     with repeated_members_allowed(lake.spark):
-        outcomes = check_answers(answers).select(
-            *PAGE_KEY,
-            F.lit(attempt).alias("attempt"),
-            "status",
-            "problem",
-            F.array_size("results").alias("results"),
-        )
-        return materialize(outcomes)
+        figures = [F.lit(attempt).alias("attempt"), "status", "problem", F.array_size("results").alias("results")]
+        outcomes = materialize(check_answers(answers.rows).select(*PAGE_KEY, *figures))
+    answers.discard()
+    return outcomes

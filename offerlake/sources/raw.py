@@ -1,7 +1,7 @@
 """The raw zone: offers as JSON, exactly as their feed gave them.
 
-Each line that this library lands is ``{"record_id": ..., "response_id": ..., "offer": {...}}``,
-where ``record_id`` is the offer's place in the landing order. Files put into a day's folder by
+Each line that this library lands is ``{"_record_id": ..., "_response_id": ..., "_offer": {...}}``,
+where the record id is the offer's place in the landing order. Files put into a day's folder by
 other tools may instead hold bare offers, as one JSON array or one to a line.
 """
 
@@ -11,19 +11,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from offerlake.functions.json_values import as_integer, as_string, member
-from offerlake.functions.text import is_blank
+from offerlake.functions.json_values import as_integer, as_string
 from offerlake.sources.feeds import Feed
 from offerlake.sources.lake import RAW_OFFERS, Days, Lake, Written
 
+_ENVELOPE = {"record_id": "_record_id", "response_id": "_response_id", "offer": "_offer"}
+
+
+def land_offers(lake: Lake, offers: DataFrame, days: Days | None, feeds: Sequence[Feed]) -> Written:
+    """Replace days of the raw zone with rows of ``feed, fetch_day, record_id, offer``."""
+    return lake.replace(RAW_OFFERS, offers.withColumnsRenamed(_ENVELOPE), days, feeds)
+
 
 def land_records(lake: Lake, feed: Feed, records: DataFrame) -> Written:
     """Put a table of one feed's numbered records into the raw zone, replacing the days it covers."""
     offer = F.struct(F.col("source_id").alias("id"), *feed.members)
     lines = records.select(F.lit(feed.name).alias("feed"), "fetch_day", "record_id", offer.alias("offer"))
-    return lake.replace(RAW_OFFERS, lines, feeds=[feed])
+    return land_offers(lake, lines, None, [feed])
 
 
 def read_records(lake: Lake, feed: Feed, days: Days, *, multi_line: bool = False) -> DataFrame:
@@ -33,18 +38,18 @@ def read_records(lake: Lake, feed: Feed, days: Days, *, multi_line: bool = False
     read. ``multi_line`` takes each file as one JSON value, at the price of one task per file.
     """
     names = ["id", *feed.members]
+    members = ", ".join(f"{name} variant" for name in names)
     # With an array as the declared type, a line that holds one object reads as a list of one.
-    declared = ArrayType(StructType([StructField(name, VariantType()) for name in ["record_id", "offer", *names]]))
+    declared = f"array<struct<_record_id bigint, _offer struct<{members}>, {members}>>"
     texts = lake.read(RAW_OFFERS.as_text(multi_line), days, [feed])
-    parsed = F.from_json(F.when(~is_blank(F.col("value")), F.col("value")), declared, {"mode": "FAILFAST"})
+    parsed = F.from_json("value", declared, {"mode": "FAILFAST"})
     lines = texts.select("fetch_day", F.explode(parsed).alias("line")).where(F.col("line").isNotNull())
 
-    line, number = F.col("line"), F.col("number")
-    numbered = lines.withColumn("number", F.when(line["offer"].isNotNull(), as_integer(line["record_id"])))
-    values = numbered.select(
+    line = F.col("line")
+    values = lines.select(
         "fetch_day",
-        F.coalesce(number, F.monotonically_increasing_id() + 1).alias("record_id"),
-        *(F.when(number.isNull(), line[name]).otherwise(member(line["offer"], name)).alias(name) for name in names),
+        F.coalesce(line["_record_id"], F.monotonically_increasing_id() + 1).alias("record_id"),
+        *(F.coalesce(line["_offer"][name], line[name]).alias(name) for name in names),
     )
     return values.select(
         "record_id",
@@ -63,4 +68,5 @@ def read_landed(lake: Lake, feeds: Sequence[Feed], days: Days | None = None) ->
         )
         for feed in feeds
     ]
-    return lake.read(RAW_OFFERS, days, feeds).withColumn("title", F.coalesce(*titles))
+    landed = lake.read(RAW_OFFERS, days, feeds).withColumnsRenamed({stored: name for name, stored in _ENVELOPE.items()})
+    return landed.withColumn("title", F.coalesce(*titles))

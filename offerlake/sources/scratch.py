@@ -9,28 +9,45 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.sources.files import OwnFolder
+
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/offerlake/{purpose}-{uuid.uuid4().hex}"
+    """An unused path that every executor can reach. What is written there stays."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
 class Stored:
-    """An intermediate result that has been written down."""
+    """An intermediate result that has been written down, and how large it turned out."""
 
     rows: DataFrame
     count: int
-    path: str
+    _folder: OwnFolder
+
+    def is_small(self, most_rows: int = BROADCAST_ROWS) -> bool:
+        """Whether the rows are few and short enough to broadcast."""
+        return self.count <= most_rows and self._folder.size() <= BROADCAST_BYTES
+
+    def discard(self) -> None:
+        """Free the space now, for work that would otherwise pile up tables. The rows are then unreadable."""
+        self._folder.remove()
 
 
 def store(rows: DataFrame) -> Stored:
-    """Compute rows once into a shared table, which cuts their lineage and outlives any executor."""
+    """Compute rows once into a shared table, which cuts their lineage and outlives any executor.
+
+    The table lasts until the application ends.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    folder = OwnFolder(spark, _scratch_root(spark))
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    return Stored(spark.read.schema(rows.schema).parquet(path), written.get["rows"], path)
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.path)
+    folder.remove_at_exit()
+    return Stored(spark.read.schema(rows.schema).parquet(folder.path), written.get["rows"], folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,6 +55,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows).rows
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/offerlake"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

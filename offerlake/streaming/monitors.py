@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from offerlake.functions.times import month_key, utc_day
 from offerlake.operators.lookup import join_on
 from offerlake.reports.validation import daily_errors
-from offerlake.session import cached, settings
+from offerlake.session import cached
 from offerlake.sources.keyed_table import KeyedTable
 from offerlake.streaming.runner import StreamRun
 
@@ -62,8 +62,7 @@ def count_offers(offers: DataFrame, table_path: str, run: StreamRun) -> Streamin
     seen = sightings.groupBy(*group, "_id").agg(
         F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch")
     )
-    with settings(offers.sparkSession, _STATE_ON_DISK):
-        return run.start(seen.writeStream.outputMode("update").foreachBatch(add_new_offers))
+    return run.start_with_state(offers.sparkSession, seen.writeStream.foreachBatch(add_new_offers), _STATE_ON_DISK)
 
 
 def monitor_errors(scores: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
@@ -72,7 +71,7 @@ def monitor_errors(scores: DataFrame, table_path: str, run: StreamRun) -> Stream
     def store_changed_days(batch: DataFrame, batch_id: int) -> None:
         model_errors_table(batch.sparkSession, table_path).merge(batch.withColumn("batch_id", F.lit(batch_id)))
 
-    return run.start(daily_errors(scores).writeStream.outputMode("update").foreachBatch(store_changed_days))
+    return run.start_with_state(scores.sparkSession, daily_errors(scores).writeStream.foreachBatch(store_changed_days))
 
 
 def _daily_figures(spark: SparkSession, path: str, columns: str, subject: str) -> KeyedTable:

@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from offerlake.session import settings
+
 
 @dataclass(frozen=True)
 class StreamRun:
     """With an ``interval`` such as ``"5 minutes"`` a stream keeps running.
 
     Without one it works off what has arrived and ends, which suits being started by a scheduler.
+    ``state_partitions`` is fixed for good at the first start; it defaults to the session's shuffle
+    partitions. Every one is committed in every batch, so about one per core is best.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+    def start_with_state(
+        self, spark: SparkSession, writer: DataStreamWriter, state_settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with settings(spark, {**partitions, **(state_settings or {})}):
+            return self.start(writer.outputMode("update"))

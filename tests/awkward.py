@@ -69,7 +69,8 @@ TEXTS = [
     "#junior\rdata",
     '"',
 ]
-AMOUNTS = ["95.5", " 650 ", "12", "n/a", "", None, "NaN", "95k", "95,5", "-1", "+1e2", ".5", "7.", "95d", "1e999", "400"]
+NUMBERS = ["95.5", " 650 ", "12", "-1", "+1e2", ".5", "7.", "400"]
+AMOUNTS = [*NUMBERS, "n/a", "", None, "NaN", "95k", "95,5", "95d", "1e999"]
 BOUNDS = [(50e3, 70001.0), (None, 1.0), (NAN, 1.0), (1.0, INF), (90e3, 10e3), (0.0, 0.0), (-5.0, 12.5), (1e5, 2e5)]
 
 
@@ -109,8 +110,8 @@ def _nested_offers():
 
     places = [None, [], [None], [None, "Oslo"], ["Paris, France", "Madrid, Spain"], *([place] for place in PLACES)]
     companies = [None, *({"name": name} for name in COMPANIES)]
-    days = [DAYS[0], *DAYS[2:]]
-    rows = _deal(130, days, [1, 2, None, 50], TIMES[:-1], TITLES, map(named, places), map(named, TAGS), companies, TEXTS)
+    days, sources = [DAYS[0], *DAYS[2:]], [1, 2, None, 50]
+    rows = _deal(130, days, sources, TIMES[:-1], TITLES, map(named, places), map(named, TAGS), companies, TEXTS)
     return [(number, *row) for number, row in enumerate(rows)]
 
 
@@ -164,7 +165,8 @@ def feed_pages():
 
 
 def _ratings():
-    rows = _deal(60, ["b", "a", None, "É", "a"], DAYS[:2], [9.0, None, NAN, 9.0, INF, 1.5, 7.0], [50_001, 50_000, 10**9, None])
+    ratings, votes = [9.0, None, NAN, 9.0, INF, 1.5, 7.0], [50_001, 50_000, 10**9, None]
+    rows = _deal(60, ["b", "a", None, "É", "a"], DAYS[:2], ratings, votes)
     return [*rows, ("z", DAYS[2], NAN, 1), ("y", DAYS[3], None, 60_000)]
 
 

@@ -94,6 +94,18 @@ def landed_offers(answers):
     }
 
 
+def assert_landed(rows, answers, feeds):
+    """The raw zone's rows are those of :func:`landed_offers`, whatever the spelling of their JSON."""
+    expected = {place: found for place, found in landed_offers(answers).items() if place[0] in feeds}
+    places = [(row.get("feed", feeds[0]), row["day_key"], row["page_no"], row["position"]) for row in rows]
+    assert sorted(places) == sorted(expected)
+    for place, row in zip(places, rows):
+        response_id, offer = expected[place]
+        title = typed(offer, "name" if place[0] == "nested" else "role", str)
+        assert (row["response_id"], row["title"], json.loads(row["offer"])) == (response_id, title, offer)
+        assert "\n" not in row["offer"]
+
+
 def good_results(answer):
     try:
         page = json.loads(answer["body"])

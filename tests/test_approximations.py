@@ -45,7 +45,8 @@ def test_market_counts_beyond_the_size_of_the_sketch(spark):
 def test_percentiles(spark, data_dir):
     measures = {}
     for model, (salary, prediction) in checked_pairs(data_dir).items():
-        measures[model, "prediction"], measures[model, "abs_error"] = sorted(prediction), sorted(abs(prediction - salary))
+        measures[model, "prediction"] = sorted(prediction)
+        measures[model, "abs_error"] = sorted(abs(prediction - salary))
     rows = tuples(validation.approx_prediction_percentiles(spark, data_dir))
     assert [row[:3] for row in rows] == [(*key, p) for key in sorted(measures) for p in (5, 25, 50, 75, 95, 99)]
     for model, measure, percent, pairs, value in rows:

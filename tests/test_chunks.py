@@ -59,8 +59,9 @@ def test_a_forest_generalises_to_rows_it_has_not_seen():
     assert rmse(zip(salary[500:], forest.predict(term_counts(matrix[500:])))) < 0.45 * salary.std()
 
 
-@pytest.mark.parametrize("matrix", [np.zeros((4, 2), int), np.ones((4, 2), int), np.eye(4, dtype=int), np.ones((1, 1), int)])
-def test_a_chunk_with_nothing_to_learn_gives_its_one_salary(matrix):
+@pytest.mark.parametrize("counts", [[[0], [0]], [[1, 1], [1, 1]], [[1, 0], [0, 1]], [[1]]])
+def test_a_chunk_with_nothing_to_learn_gives_its_one_salary(counts):
+    matrix = np.array(counts)
     forest = fit_forest(term_counts(matrix), np.full(len(matrix), 40_000.0), 20, 5, np.random.default_rng(1))
     assert forest.predict(term_counts(np.eye(3, dtype=int))).tolist() == [40_000.0] * 3
 
@@ -90,6 +91,22 @@ def test_the_ensemble_is_the_mean_of_its_fourteen_members(spark, data_dir):
         assert error < 0.9 * rmse((row["salary"], mean) for row in rows)
 
 
+def test_the_ensemble_estimates_current_offers_between_its_members(spark, sample_dir):
+    rows = tuples(training.ensemble_offer_estimates(spark, sample_dir))
+    offers = tuples(inputs.current(spark, sample_dir), "feed", "record_id", "name", "description")
+    assert [row[:3] for row in rows] == [offer[:3] for offer in offers]
+
+    by_level = {"senior": [], "junior": []}
+    for (*_, estimate, lowest, highest), (*_, description) in zip(rows, offers):
+        if description is None:
+            assert estimate is lowest is highest is None
+            continue
+        assert 40_000 <= lowest <= estimate <= highest <= 400_000
+        for level in by_level.keys() & set(description.lower().split()):
+            by_level[level].append(estimate)
+    assert fmean(by_level["senior"]) > 1.2 * fmean(by_level["junior"])
+
+
 def test_a_stopped_training_fits_only_the_missing_chunks(spark, chunked, tmp_path):
     resumed, unbroken = str(tmp_path / "resumed"), str(tmp_path / "unbroken")
     assert chunks.train_chunks(chunked.where("chunk = 1"), resumed) == 1
@@ -107,7 +124,7 @@ def test_boosted_members_are_averaged_whole_and_score_new_text(spark, chunked, t
     merge_chunks(spark, folder, model_path, [0, 2])
 
     texts = frame(spark, "description string", [("senior data engineer",), ("",), (" ",), (None,)])
-    first, last = (dict(tuples(with_estimates(chunks.load_chunks(spark, folder, [n]), texts))) for n in (0, 2))
+    first, last = (dict(tuples(with_estimates(chunks.load_chunk(spark, folder, n), texts))) for n in (0, 2))
     expected = [(text, text if text is None else (first[text] + last[text]) / 2) for text in first]
     assert first != last
     assert_same_rows(tuples(with_estimates(load_model(spark, model_path), texts)), expected)
@@ -119,5 +136,17 @@ def test_a_chunk_too_large_for_one_task_is_fitted_by_spark_ml_and_saved_alike(sp
     chunks.train_chunks(own, str(tmp_path / "members"), settings, task_chunk_bytes=0)
     with families.fitted_features(own, settings, hashed=True) as (steps, examples):
         direct = PipelineModel([*steps, families.fit_regressor(examples, settings)])
-    saved = chunks.load_chunks(spark, str(tmp_path / "members"), [1])
+    saved = chunks.load_chunk(spark, str(tmp_path / "members"), 1)
     assert_same_rows(*(tuples(with_estimates(model, chunked), "line_no", "prediction") for model in (saved, direct)))
+
+
+def test_other_families_are_saved_per_chunk_but_cannot_be_merged(spark, tmp_path):
+    rows = [(n, n // 4, "sql " * (n % 4), 50e3 + (n // 4 + 1) * 1e3 * (n % 4)) for n in range(8)]
+    pairs = frame(spark, "line_no bigint, chunk bigint, description string, salary double", rows)
+    assert [chunks.train_chunks(pairs, str(tmp_path), ModelSettings(families.ELASTIC_NET)) for _ in range(2)] == [2, 0]
+
+    text = frame(spark, "description string", [("sql " * 10,)])
+    estimates = [with_estimates(chunks.load_chunk(spark, str(tmp_path), n), text).first()[1] for n in range(2)]
+    assert estimates == pytest.approx([60e3, 70e3], rel=1e-3)
+    with pytest.raises(FileNotFoundError, match="no saved tree model"):
+        merge_chunks(spark, str(tmp_path), str(tmp_path / "model"), range(2))

@@ -10,6 +10,7 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import functions as F
 
 from offerlake.jobs.training import read_band_pairs, read_mean_pairs
+from offerlake.models.saved import load_statistics, save_statistics
 from offerlake.operators import terms
 from offerlake.plans import features
 from offerlake.sources.salary_files import SALARY_BANDS, SALARY_MEANS
@@ -37,12 +38,14 @@ def test_files_from_other_tools_are_read_by_header_and_numbered_in_order(spark,
         return str(tmp_path / name)
 
     quoted = 'Say "hi", then\nmodel; data'
-    means = [["", "avg_salary", "a.b", "Job Description"], [0, 95.5, "x", quoted], [1, "n/a", "", "no"], [2, 12, "", "last"]]
+    header = ["", "avg_salary", "a.b", "Job Description"]
+    means = [header, [0, 95.5, "x", quoted], [1, "n/a", "", "no"], [2, 12, "", "last"]]
     pairs = read_mean_pairs(spark, write("means.csv", ",", means)).orderBy("line_no").select("description", "salary")
     assert [tuple(row) for row in pairs.collect()] == [(quoted, 95_500.0), ("last", 40_000.0)]
 
     bands = [["description", "sal_low", "sal_high"], [quoted, 50_000, 70_001], ["open", 1, ""], ["", 1, 2]]
-    assert tuples(read_band_pairs(spark, write("bands.csv", ";", bands)), "description", "salary") == [(quoted, 60_000.5)]
+    pairs = read_band_pairs(spark, write("bands.csv", ";", bands))
+    assert tuples(pairs, "description", "salary") == [(quoted, 60_000.5)]
 
 
 def test_a_file_without_a_needed_column_is_refused(spark, tmp_path):
@@ -76,11 +79,12 @@ def test_hashed_counts_and_weights_match_brute_force(spark, data_dir):
     assert_same_rows(tuples(features.tfidf_term_weights(spark, data_dir)), weights)
 
 
-def test_stored_weights_score_new_text_as_the_models_do(spark):
+def test_stored_weights_score_new_text_as_the_models_do(spark, tmp_path):
     corpus = frame(spark, "words array<string>", [(["a", "b"],), (["a"],), ([],)])
     new_text = frame(spark, "words array<string>", [(["a", "a", "unseen"],)])
-    weights = terms.learn_bucket_weights(terms.hashed_counts(corpus))
-    weighted = terms.apply_bucket_weights(terms.hashed_counts(new_text), weights)
+    for learned_from in (new_text, corpus):
+        save_statistics(terms.learn_bucket_weights(terms.hashed_counts(learned_from)), str(tmp_path))
+    weighted = terms.apply_bucket_weights(terms.hashed_counts(new_text), load_statistics(spark, str(tmp_path)))
 
     hashing = HashingTF(inputCol="words", outputCol="counts")
     vector = IDF(inputCol="counts", outputCol="x").fit(hashing.transform(corpus)).transform(hashing.transform(new_text))
@@ -88,7 +92,9 @@ def test_stored_weights_score_new_text_as_the_models_do(spark):
     assert_same_rows(tuples(weighted, "bucket", "weight"), list(zip(expected.indices, expected.values)))
 
 
-def test_terms_beyond_the_vocabulary_are_ignored(spark):
+@pytest.mark.parametrize("short_vocabulary", [0, 100])
+def test_terms_beyond_the_vocabulary_are_ignored(spark, monkeypatch, short_vocabulary):
+    monkeypatch.setattr(terms, "_SHORT_VOCABULARY", short_vocabulary)
     documents = frame(spark, "n int, words array<string>", [(1, ["b", "a", "c", "a", ""]), (2, ["c", "z"]), (3, ["z"])])
     vocabulary = terms.term_list(terms.rank_terms(documents, stop_words=["z"], size=3))
     assert vocabulary == ["a", "c", ""]

@@ -17,6 +17,7 @@ from offerlake.sources.feeds import FLAT, NESTED
 from offerlake.sources.lake import PAGE_LOG, RAW_OFFERS, REJECTED_ANSWERS
 from offerlake.sources.live import FeedClient, LivePages
 from offerlake.sources.pages import LoggedPages
+from offerlake.sources.raw import read_landed
 from offerlake.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, records, table_rows, tuples
@@ -27,17 +28,6 @@ ADDRESSES = {"nested": "https://nested.example/jobs", "flat": "https://flat.exam
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
 
 
-def assert_landed(rows, answers, feeds):
-    expected = {place: found for place, found in brute_force.landed_offers(answers).items() if place[0] in feeds}
-    places = [(row.get("feed", feeds[0]), row["day_key"], row["page_no"], row["position"]) for row in rows]
-    assert sorted(places) == sorted(expected)
-    for place, row in zip(places, rows):
-        response_id, offer = expected[place]
-        title = brute_force.typed(offer, "name" if place[0] == "nested" else "role", str)
-        assert (row["response_id"], row["title"], json.loads(row["offer"])) == (response_id, title, offer)
-        assert "\n" not in row["offer"]
-
-
 @pytest.mark.parametrize(
     ("query", "feeds"),
     [
@@ -47,7 +37,7 @@ def assert_landed(rows, answers, feeds):
     ],
 )
 def test_the_latest_good_answer_of_each_page_is_landed(spark, data_dir, query, feeds):
-    assert_landed(records(query(spark, data_dir)), table_rows(data_dir, "feed_pages"), feeds)
+    brute_force.assert_landed(records(query(spark, data_dir)), table_rows(data_dir, "feed_pages"), feeds)
 
 
 def test_schema_drift_matches_brute_force(spark, data_dir):
@@ -82,7 +72,7 @@ def test_a_rerun_replaces_only_its_own_feed_and_day(spark, lake, awkward_dir):
     assert Counter(tuples(lake.read(RAW_OFFERS), "feed", "fetch_day")) == {("nested", DAY): 3, ("flat", EVE): 1}
 
 
-def made_up_feeds(folder, pages):
+def made_up_feeds(folder, pages, beyond):
     """A transport with ``pages`` pages per feed. Page 2 fails at first; the flat feed echoes its token."""
 
     def transport(url, headers, timeout):
@@ -96,19 +86,20 @@ def made_up_feeds(folder, pages):
             asked_before.touch()
             return None, None
         if page > pages:
-            return 404, "{}"
+            return beyond, "{}"
         return 200, json.dumps({"results": [{"name": feed, "page": page, "echo": headers}]})
 
     return transport
 
 
-def client(folder, pages, token=TOKEN):
-    return FeedClient(ADDRESSES, made_up_feeds(str(folder), pages), lambda name: token, retry_delay=0, connections=2)
+def client(folder, pages, token=TOKEN, beyond=404):
+    transport = made_up_feeds(str(folder), pages, beyond)
+    return FeedClient(ADDRESSES, transport, lambda name: token, retry_delay=0, connections=2)
 
 
 def test_live_feeds_are_read_to_their_end_without_leaking_the_token(lake, tmp_path):
     landing = land_pages(lake, LivePages(lake, client(tmp_path, pages=4), pages_per_wave=4), [DAY], [FLAT])
-    offers = [json.loads(offer) for (offer,) in tuples(lake.read(RAW_OFFERS, [DAY]), "offer")]
+    offers = [json.loads(offer) for (offer,) in tuples(read_landed(lake, [FLAT], [DAY]), "offer")]
     assert landing.offers == 4
     assert sorted(offer["page"] for offer in offers) == [1, 2, 3, 4]
     assert TOKEN not in repr(records(lake.read(PAGE_LOG))) + repr(offers)
@@ -125,6 +116,12 @@ def test_a_feed_that_gives_no_good_answer_fails_the_job(lake, tmp_path):
         land_pages(lake, source, [DAY], [FLAT])
 
 
+def test_an_outage_is_not_taken_for_the_end_of_a_feed(lake, tmp_path):
+    source = LivePages(lake, client(tmp_path, pages=1, beyond=503), pages_per_wave=2)
+    with pytest.raises(RuntimeError, match="from page 3 on: HTTP status 503"):
+        land_pages(lake, source, [DAY], [NESTED])
+
+
 def test_a_missing_token_is_named():
     with pytest.raises(RuntimeError, match=FLAT.token_variable):
         FeedClient(ADDRESSES, secret=lambda name: None).get("flat", 1)

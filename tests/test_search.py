@@ -14,7 +14,7 @@ from offerlake.jobs.daily import export_offers, index_offers
 from offerlake.operators.offers import LANDING_ORDER, current_offers
 from offerlake.plans import dataflow, inputs
 from offerlake.session import settings
-from offerlake.sources import search
+from offerlake.sources import keyed_table, search
 from offerlake.sources.files import Files
 from offerlake.sources.lake import BULK_FILES, days_of
 from offerlake.sources.scratch import materialize
@@ -47,7 +47,9 @@ def assert_each_id_in_landing_order(lines, offers):
     assert all(places == sorted(set(places)) for offer_id, places in by_id.items() if offer_id)
 
 
-def test_days_may_be_loaded_in_any_order_and_again(spark, offers, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [0, 1_000])
+def test_days_may_be_loaded_in_any_order_and_again(spark, offers, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(keyed_table, "BROADCAST_KEYS", broadcast_keys)
     days = days_of(offers)
     for batch in [days[3:], days[:1], days[1:4], days[:1]]:
         loaded = offers.where(F.col("fetch_day").isin(batch))

@@ -16,8 +16,8 @@ from offerlake.sources.search import search_table
 from offerlake.sources.tables import stream_table
 from offerlake.streaming import monitors, zones
 from offerlake.streaming.runner import StreamRun
+from tests.brute_force import assert_landed
 from tests.support import assert_same_rows, records, run_duckdb, table_rows, tuples, write_table
-from tests.test_ingest import assert_landed
 
 OFFER_TABLES = ["nested_offers", "flat_offers"]
 
