@@ -6,6 +6,7 @@ unit of work: jobs read only the folders of their days, and a rerun replaces onl
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -35,7 +36,7 @@ class LakeTable:
     def as_text(self, whole_files: bool = False) -> LakeTable:
         """The same folders, read as lines of text or as one text per file."""
         options = (("wholetext", str(whole_files).lower()),)
-        return LakeTable(self.zone, self.name, "value string", self.per_feed, "text", options)
+        return dataclasses.replace(self, columns="value string", format="text", read_options=options)
 
     @property
     def partitions(self) -> list[str]:
@@ -46,26 +47,21 @@ class LakeTable:
         return self.columns + (", feed string" if self.per_feed else "") + ", fetch_day date"
 
 
-OFFER_FIELDS = """
+_OFFER_FIELDS = """
     record_id bigint, source_id bigint, date timestamp, name string, location string,
     tags array<string>, company string, content string, _id string, description string"""
+_ANSWER_FIELDS = "response_id bigint, fetched_at timestamp, page_no int, status int"
+_RATING_FIGURES = "avg_rating double, max_rating double, min_rating double, count_rating bigint"
 
-PAGE_LOG = LakeTable(
-    "raw", "page_log", "response_id bigint, fetched_at timestamp, page_no int, status int, body string", True
+PAGE_LOG = LakeTable("raw", "page_log", f"{_ANSWER_FIELDS}, body string", per_feed=True)
+REJECTED_ANSWERS = LakeTable("raw", "rejected_answers", f"{_ANSWER_FIELDS}, problem string", per_feed=True)
+RAW_OFFERS = LakeTable(
+    "raw", "job", "_record_id bigint, _response_id bigint, _offer string", per_feed=True, format="json"
 )
-REJECTED_ANSWERS = LakeTable(
-    "raw",
-    "rejected_answers",
-    "response_id bigint, fetched_at timestamp, page_no int, status int, problem string",
-    True,
-)
-RAW_OFFERS = LakeTable("raw", "job", "_record_id bigint, _response_id bigint, _offer string", True, "json")
-FORMATTED_OFFERS = LakeTable("formatted", "job", OFFER_FIELDS, True)
+FORMATTED_OFFERS = LakeTable("formatted", "job", _OFFER_FIELDS, per_feed=True)
 RATINGS = LakeTable("formatted", "ratings", "tconst string, average_rating double, num_votes bigint")
-COMBINED_OFFERS = LakeTable("combined", "job", f"feed string, {OFFER_FIELDS}, prediction double")
-RATING_STATISTICS = LakeTable(
-    "usage", "job_statistics", "avg_rating double, max_rating double, min_rating double, count_rating bigint"
-)
+COMBINED_OFFERS = LakeTable("combined", "job", f"feed string, {_OFFER_FIELDS}, prediction double")
+RATING_STATISTICS = LakeTable("usage", "job_statistics", _RATING_FIGURES)
 TOP_RATED = LakeTable("usage", "job_top10", "rank int, tconst string, average_rating double")
 BULK_FILES = LakeTable("export", "job_bulk", "value string", format="text")
 
@@ -124,7 +120,7 @@ class Lake:
         observed = _only(rows, table, days, feeds).observe(
             seen,
             F.count("*").alias("rows"),
-            F.collect_set(F.struct(feed, F.unix_date("fetch_day"))).alias("folders"),
+            F.collect_set(F.struct(feed, F.col("fetch_day").cast("string"))).alias("folders"),
         )
         (
             observed.write.format(table.format)
@@ -134,7 +130,7 @@ class Lake:
             .save(self.path(table))
         )
         metrics = seen.get
-        filled = {(name, _from_unix_date(number)) for name, number in metrics["folders"]}
+        filled = {(name, date.fromisoformat(day)) for name, day in metrics["folders"]}
         for name, day in outdated - filled:
             blank = no_rows(self.spark, table.columns).write.format(table.format)
             blank.mode("overwrite").save(self.path(table, name, day))
@@ -174,7 +170,3 @@ def _only(rows: DataFrame, table: LakeTable, days: Days | None, feeds: Sequence[
     if table.per_feed:
         rows = rows.where(F.col("feed").isin([feed.name for feed in feeds]))
     return rows if days is None else rows.where(F.col("fetch_day").isin(list(days)))
-
-
-def _from_unix_date(number: int) -> date:
-    return date.fromordinal(date(1970, 1, 1).toordinal() + number)

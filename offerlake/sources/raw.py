@@ -1,4 +1,4 @@
-"""The raw zone: offers as JSON, exactly as their feed gave them.
+"""The raw zone: offers as JSON, with every member that their feed gave them.
 
 Each line that this library lands is ``{"_record_id": ..., "_response_id": ..., "_offer": {...}}``,
 where the record id is the offer's place in the landing order. Files put into a day's folder by

@@ -19,7 +19,7 @@ _DIALECT = {
 }
 # A bare empty field is null. Spark would also read a quoted one as null unless the text that
 # stands for null is something else, so it is set to a pair of Unicode non-characters.
-_NULL_TEXT = "﷐﷑"
+_NULL_TEXT = "\ufdd0\ufdd1"
 
 
 @dataclass(frozen=True)
