@@ -47,7 +47,8 @@ _OPTIONS = {
     "file": {"metavar": "PATH", "help": "a salary CSV file, or a folder of them"},
     "layout": {"choices": ["bands", "means"], "default": "bands", "help": "which kind of salary file it is"},
     "family": {"choices": FAMILIES, "default": FOREST, "help": "the kind of model"},
-    "width": {"type": int, "default": ModelSettings.width, "help": "the most common terms that the model gets"},
+    "smallest-leaf": {"type": float, "default": ModelSettings.smallest_leaf, "help": "a leaf's least share of pairs"},
+    "linear-terms": {"type": int, "default": ModelSettings.linear_terms, "help": "a linear model's vocabulary size"},
     "feature-index": {"type": int, "default": 0, "help": "for isotonic: which term to use, 0 being the most frequent"},
     "stop-words": {"metavar": "PATH", "help": "a text file with one stop word per line"},
     "folder": {"metavar": "PATH", "help": "the folder of chunk models"},
@@ -165,11 +166,12 @@ def _usage(spark: SparkSession, options: Namespace) -> str:
     return f"{usage.write_statistics(lake, days)} days summarised, {usage.write_top_rated(lake, days)} listings ranked"
 
 
-@_command("train", "file model", "layout family width feature-index stop-words")
+@_command("train", "file model", "layout family smallest-leaf linear-terms feature-index stop-words")
 def _train(spark: SparkSession, options: Namespace) -> str:
     """Train a salary model, save it and report its error on a held-out fifth."""
     listed = options.stop_words and tuple(stop_word_list(spark.read.text(options.stop_words).toDF("word")))
-    settings = ModelSettings(options.family, listed, options.width, feature_index=options.feature_index)
+    tuning = {name: getattr(options, name) for name in ("smallest_leaf", "linear_terms", "feature_index")}
+    settings = ModelSettings(options.family, stop_words=listed, **tuning)
     read = training.read_band_pairs if options.layout == "bands" else training.read_mean_pairs
     return _figures(training.train_from_file(spark, options.file, options.model, settings, read))
 

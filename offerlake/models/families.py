@@ -32,8 +32,8 @@ ISOTONIC = "isotonic"
 FAMILIES = (FOREST, BOOSTED_TREES, DECISION_TREE, ELASTIC_NET, LASSO, ISOTONIC)
 TREE_FAMILIES = (FOREST, BOOSTED_TREES, DECISION_TREE)
 
-# Keeps the dense rows of one task to a few hundred megabytes.
-_MOST_PAIRS_PER_TASK = 50_000
+# Keeps one task's dense rows to a few hundred megabytes when a few thousand terms are common.
+_MOST_PAIRS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -43,19 +43,20 @@ class ModelSettings:
     The forest reads TF-IDF weights of hashed tokens, the other families counts of the terms that are
     not ``stop_words`` (by default Spark's English list).
 
-    ``width`` is how many of the most common buckets or terms the regressor gets, up to the full 262144.
-    Spark's trees hold every row dense, so their time and memory grow with it, and up to 4096 the
-    linear families are solved in one pass.
+    No leaf of a tree holds less than ``smallest_leaf`` of the pairs. Terms too rare to fill such a leaf
+    cannot be split on and are left out beforehand, which matters because Spark's trees hold every row
+    dense. With 0, every term goes in. The linear families get the ``linear_terms`` most frequent
+    terms; up to 4096 of them are solved in one pass, and up to 262144 iteratively.
     """
 
     family: str = FOREST
     stop_words: tuple[str, ...] | None = None
-    width: int = 1024
     trees: int = 20
     depth: int = 5
     step: float = 0.1
+    smallest_leaf: float = 0.005
     penalty: float = 0.1
-    smallest_leaf_share: float = 0.0
+    linear_terms: int = 1024
     feature_index: int = 0
     seed: int = SEED
 
@@ -63,6 +64,10 @@ class ModelSettings:
         if self.family not in FAMILIES:
             raise ValueError(f"unknown model family {self.family!r}; choose from {', '.join(FAMILIES)}")
 
+    def support_needed(self, pairs: int) -> int:
+        """In how many pairs a term must occur: half a leaf, since a forest may draw pairs repeatedly."""
+        return math.ceil(pairs * self.smallest_leaf / 2)
+
 
 def fit_model(pairs: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
     """Learn text steps and regressor from ``line_no, description, salary`` and from nothing else."""
@@ -80,9 +85,16 @@ def fitted_features(
     """
     if hashed is None:
         hashed = settings.family == FOREST and vocabulary is None
+    size = pairs.count()
+    if size == 0:
+        raise ValueError("there are no training pairs")
     steps = hashing_steps() if hashed else _filtering_steps(settings)
-    with cached(_through(steps, _laid_out(pairs))) as rows:
-        learned = _learn_weights(rows, settings) if hashed else _learn_counts(rows, settings, vocabulary)
+    with cached(_through(steps, _laid_out(pairs, size))) as rows:
+        if hashed:
+            learned = _learn_weights(rows, settings.support_needed(size))
+        else:
+            counted = _learn_vocabulary(rows, settings, size) if vocabulary is None else vocabulary
+            learned = _count_steps(rows, settings, counted)
         with cached(_through(learned, rows)) as examples:
             yield [*steps, *learned], examples
 
@@ -110,25 +122,27 @@ def _filtering_steps(settings: ModelSettings) -> list[Transformer]:
     return [Tokenizer(inputCol="description", outputCol="words"), remover]
 
 
-def _learn_weights(rows: DataFrame, settings: ModelSettings) -> list[Transformer]:
+def _learn_weights(rows: DataFrame, support: int) -> list[Transformer]:
     documents = rows.select(terms.sparse_entries(F.col("hashed_counts")).alias("counts"))
-    frequencies = terms.learn_bucket_weights(documents).where(F.col("bucket") >= 0)
-    common = frequencies.orderBy(F.desc("doc_count"), "bucket").limit(settings.width).collect()
-    kept = sorted(row["bucket"] for row in common) or [0]
-    slicer = VectorSlicer(inputCol="hashed_counts", outputCol="common_counts", indices=kept)
-    return [slicer, IDF(inputCol="common_counts", outputCol="features").fit(slicer.transform(rows))]
-
-
-def _learn_counts(rows: DataFrame, settings: ModelSettings, vocabulary: list[str] | None) -> list[Transformer]:
-    if vocabulary is None:
-        size = settings.feature_index + 1 if settings.family == ISOTONIC else settings.width
-        documents = rows.select(F.col("filtered_words").alias("words"))
-        vocabulary = terms.term_list(terms.rank_terms(documents, size=size))
-    if settings.family == ISOTONIC:
-        if 0 < len(vocabulary) <= settings.feature_index:
-            raise ValueError(f"feature {settings.feature_index} is beyond the {len(vocabulary)} terms found")
-        vocabulary = vocabulary[settings.feature_index : settings.feature_index + 1]
+    usable = terms.learn_bucket_weights(documents).where((F.col("bucket") >= 0) & (F.col("doc_count") >= support))
+    buckets = sorted(usable.toArrow()["bucket"].to_pylist())
+    slicer = VectorSlicer(inputCol="hashed_counts", outputCol="usable_counts", indices=buckets or [0])
+    return [slicer, IDF(inputCol="usable_counts", outputCol="features").fit(slicer.transform(rows))]
+
 
+def _learn_vocabulary(rows: DataFrame, settings: ModelSettings, size: int) -> list[str]:
+    documents = rows.select(F.col("filtered_words").alias("words"))
+    if settings.family in TREE_FAMILIES:
+        return terms.term_list(terms.rank_terms(documents, min_documents=settings.support_needed(size)))
+    if settings.family != ISOTONIC:
+        return terms.term_list(terms.rank_terms(documents, size=settings.linear_terms))
+    leading = terms.term_list(terms.rank_terms(documents, size=settings.feature_index + 1))
+    if 0 < len(leading) <= settings.feature_index:
+        raise ValueError(f"feature {settings.feature_index} is beyond the {len(leading)} terms found")
+    return leading[-1:]
+
+
+def _count_steps(rows: DataFrame, settings: ModelSettings, vocabulary: list[str]) -> list[Transformer]:
     output = "term_counts" if settings.family == LASSO else "features"
     counter = terms.term_counter(rows.sparkSession, vocabulary or [""], "filtered_words", output)
     if settings.family != LASSO:
@@ -143,7 +157,7 @@ def _regressor(settings: ModelSettings) -> Estimator:
     tree = {
         "labelCol": "salary",
         "maxDepth": settings.depth,
-        "minWeightFractionPerNode": settings.smallest_leaf_share,
+        "minWeightFractionPerNode": settings.smallest_leaf,
         "seed": settings.seed,
     }
     if settings.family == FOREST:
@@ -153,11 +167,8 @@ def _regressor(settings: ModelSettings) -> Estimator:
     return DecisionTreeRegressor(**tree)
 
 
-def _laid_out(pairs: DataFrame) -> DataFrame:
+def _laid_out(pairs: DataFrame, size: int) -> DataFrame:
     """Spark seeds its samples per partition, so a fit repeats only if the rows lie the same way."""
-    size = pairs.count()
-    if size == 0:
-        raise ValueError("there are no training pairs")
     # Each task adds its own statistics to every step of a fit, so tasks grow with the root of the size.
     balanced = 2 ** max(0, round(math.log2(math.sqrt(size) / 30)))
     tasks = max(balanced, math.ceil(size / _MOST_PAIRS_PER_TASK))

@@ -19,9 +19,6 @@ from offerlake.operators.ranking import number_rows
 from offerlake.operators.terms import term_list
 from offerlake.session import concurrently, small_table
 
-# No leaf of the explaining forest holds less than this share of the pairs.
-SMALLEST_LEAF_SHARE = 0.001
-
 
 def compare_families(pairs: DataFrame, settings: ModelSettings, hold_out_every: int = 5) -> DataFrame:
     """Fit every family on the same pairs and rank them by their error on every fifth pair."""
@@ -79,11 +76,10 @@ def cross_validate_depth(
 def term_importance(pairs: DataFrame, vocabulary: DataFrame, settings: ModelSettings) -> DataFrame:
     """Each vocabulary term's share of the variance that a forest's splits on its count remove.
 
-    A term that occurs in too few pairs to fill even half of the smallest leaf cannot be split on.
-    Such terms get 0 without being carried through the fit, which keeps the long tail out of it.
+    Terms that are too rare to be split on get 0 without being carried through the fit.
     """
-    forest = replace(settings, family=families.FOREST, stop_words=(), smallest_leaf_share=SMALLEST_LEAF_SHARE)
-    terms = term_list(vocabulary.where(F.col("doc_count") >= pairs.count() * SMALLEST_LEAF_SHARE / 2))
+    forest = replace(settings, family=families.FOREST, stop_words=())
+    terms = term_list(vocabulary.where(F.col("doc_count") >= forest.support_needed(pairs.count())))
     with families.fitted_features(pairs, forest, vocabulary=terms) as (_, examples):
         shares = families.fit_regressor(examples, forest).featureImportances.toArray()
     used = [{"term": term, "importance": share} for term, share in zip(terms, shares) if share > 0]

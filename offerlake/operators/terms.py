@@ -78,7 +78,7 @@ def apply_bucket_weights(documents: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def rank_terms(
-    documents: DataFrame, stop_words: Collection[str] = (), size: int = VOCABULARY_SIZE
+    documents: DataFrame, stop_words: Collection[str] = (), size: int = VOCABULARY_SIZE, min_documents: int = 0
 ) -> DataFrame:
     """The ``size`` most frequent terms among ``words``: ``term, term_index, total_count, doc_count``.
 
@@ -95,8 +95,9 @@ def rank_terms(
         listed.where(~F.col("term").isin(list(stop_words)))
         .groupBy("term")
         .agg(F.count_if(~is_first).alias("total_count"), F.count_if(is_first).alias("doc_count"))
+        .where(F.col("doc_count") >= min_documents)
     )
-    contenders = _contenders(counts, size) if size > _SHORT_VOCABULARY else counts
+    contenders = _contenders(counts, size) if size > _SHORT_VOCABULARY and not min_documents else counts
     ranked = top_overall(contenders, [F.desc("total_count"), "term"], size)
     return ranked.select("term", (F.col("rank") - 1).alias("term_index"), "total_count", "doc_count")
 
