@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from offerlake.feeds import FEEDS, Feed
 from offerlake.jobs import daily, formatting, ingest, reporting, training, usage
 from offerlake.models.families import FAMILIES, FOREST, ModelSettings
 from offerlake.operators.labels import CHUNK_SIZE
@@ -18,7 +19,6 @@ from offerlake.operators.terms import stop_word_list
 from offerlake.plans import catalog, inputs
 from offerlake.reports.adhoc import run_sql
 from offerlake.session import build_session
-from offerlake.sources.feeds import FEEDS, Feed
 from offerlake.sources.lake import FORMATTED_OFFERS, PAGE_LOG, Lake
 from offerlake.sources.live import FeedClient, LivePages
 from offerlake.sources.pages import LoggedPages, PageSource
@@ -60,6 +60,7 @@ _OPTIONS = {
     "data": {"metavar": "FOLDER", "help": "the folder of input tables"},
     "checkpoint": {"metavar": "PATH", "help": "where the stream keeps its progress"},
     "interval": {"help": "keep running with this trigger interval, such as '5 minutes'"},
+    "state-partitions": {"type": int, "help": "how many parts the stream's state has; about one per core"},
     "output": {"metavar": "PATH", "help": "write the result to this new Parquet folder instead of showing it"},
 }
 
@@ -243,13 +244,13 @@ def _stream_index(spark: SparkSession, options: Namespace) -> str:
     return _until_done(zones.upsert_offers(_offers(spark, options), options.table, _run(options)))
 
 
-@_command("stream-counts", "data checkpoint table", "interval")
+@_command("stream-counts", "data checkpoint table", "interval state-partitions")
 def _stream_counts(spark: SparkSession, options: Namespace) -> str:
     """Keep a table of different offers per publication day and country."""
     return _until_done(monitors.count_offers(_offers(spark, options), options.table, _run(options)))
 
 
-@_command("stream-errors", "data checkpoint table", "interval")
+@_command("stream-errors", "data checkpoint table", "interval state-partitions")
 def _stream_errors(spark: SparkSession, options: Namespace) -> str:
     """Keep a table of each model's daily error."""
     scores = stream_table(spark, options.data, "validation_scores")
@@ -279,6 +280,9 @@ def _source(lake: Lake, options: Namespace) -> PageSource:
         return LivePages(lake, _client(options), last_page=options.last_page)
     if options.page_log:
         return LoggedPages(lake.spark.read.schema(SCHEMAS["feed_pages"]).parquet(options.page_log))
+    if not set(lake.stored_days(PAGE_LOG)) & set(_days(options)):
+        # Landing no pages would empty the days, which is never meant when a source was just forgotten.
+        raise SystemExit("the lake has logged no pages for these days; give --address or --page-log")
     return LoggedPages(lake.read(PAGE_LOG, _days(options)))
 
 
@@ -295,7 +299,7 @@ def _offers(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _run(options: Namespace) -> StreamRun:
-    return StreamRun(options.checkpoint, options.interval)
+    return StreamRun(options.checkpoint, options.interval, getattr(options, "state_partitions", None))
 
 
 def _until_done(query: StreamingQuery) -> str:

@@ -44,7 +44,8 @@ def combine_days(lake: Lake, days: Days, model_path: str) -> int:
 
 def index_offers(offers: DataFrame, table_path: str) -> int:
     """Merge offers of any days into the search table; returns the number of offers loaded."""
-    loaded = search_table(offers.sparkSession, table_path).merge(offers)
+    search_table(offers.sparkSession, table_path).merge(offers)
+    loaded = offers.count()
     log.info("%d offers loaded into %s", loaded, table_path)
     return loaded
 

@@ -9,12 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.feeds import FEEDS, Feed
+from offerlake.files import Versions
 from offerlake.functions.json_values import repeated_members_allowed
 from offerlake.functions.times import day_key
 from offerlake.operators.offers import format_offers
 from offerlake.session import small_table
-from offerlake.sources.feeds import FEEDS, Feed
-from offerlake.sources.files import Versions
 from offerlake.sources.lake import FORMATTED_OFFERS, RAW_OFFERS, Days, Lake
 from offerlake.sources.raw import read_records
 

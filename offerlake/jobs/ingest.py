@@ -9,13 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.feeds import FEEDS, Feed
 from offerlake.functions.json_values import repeated_members_allowed
-from offerlake.reports.quality import missing_pages
 from offerlake.session import cached
-from offerlake.sources.feeds import FEEDS, Feed
 from offerlake.sources.lake import REJECTED_ANSWERS, Days, Lake
 from offerlake.sources.live import FeedClient, fetch_pages
-from offerlake.sources.pages import PAGE_KEY, PageSource, check_answers, page_offers
+from offerlake.sources.pages import PAGE_KEY, PageSource, check_answers, missing_pages, page_offers
 from offerlake.sources.raw import land_offers
 
 log = logging.getLogger(__name__)

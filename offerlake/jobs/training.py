@@ -14,9 +14,9 @@ from offerlake.models.chunks import load_ensemble, train_chunks
 from offerlake.models.families import ModelSettings, fit_model
 from offerlake.models.saved import load_model, save_model, with_estimates
 from offerlake.operators.labels import CHUNK_SIZE, band_pairs, chunks_of_size, is_held_out, mean_pairs
+from offerlake.scratch import materialize
 from offerlake.session import spread
 from offerlake.sources.salary_files import SALARY_BANDS, SALARY_MEANS
-from offerlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -15,14 +15,14 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.files import Files
 from offerlake.models import families
 from offerlake.models.ensemble import Ensemble, with_hashed_counts
 from offerlake.models.families import ModelSettings
 from offerlake.models.saved import load_model, save_model
 from offerlake.models.trees import TREE_COLUMNS, TermCounts, TreeModel, fit_boosted, fit_forest, tree_from_listing
+from offerlake.scratch import materialize
 from offerlake.session import arrow_schema, concurrently, no_rows, small_table
-from offerlake.sources.files import Files
-from offerlake.sources.scratch import materialize
 
 MODEL_COLUMNS = f"chunk bigint, family string, fingerprint bigint, {TREE_COLUMNS}"
 

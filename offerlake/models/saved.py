@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerlake.files import Files, Versions
 from offerlake.models.ensemble import Ensemble
 from offerlake.session import concurrently
-from offerlake.sources.files import Files, Versions
 
 
 def save_model(spark: SparkSession, model: PipelineModel | Ensemble, path: str) -> None:

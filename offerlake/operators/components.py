@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.lookup import Lookup
-from offerlake.sources.scratch import store
+from offerlake.scratch import store
 
 # A graph that has shrunk to this many edges is finished by one task, which spares the last passes.
 TASK_EDGES = 100_000

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.sources.scratch import BROADCAST_ROWS, materialize, store
+from offerlake.scratch import BROADCAST_ROWS, materialize, store
 
 HEAVY_KEYS = 10_000
 

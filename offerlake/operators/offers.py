@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.feeds import FEEDS, Feed
 from offerlake.functions.places import COUNTRY_KEYWORDS, Keywords, country_of
 from offerlake.functions.text import strip_html
 from offerlake.functions.times import parse_iso_time, utc_clock
 from offerlake.operators.ranking import latest
-from offerlake.sources.feeds import FEEDS, Feed
 
 CANONICAL_COLUMNS = ["date", "name", "location", "tags", "company", "content", "_id", "description"]
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.operators.lookup import join_on
+from offerlake.scratch import materialize
 from offerlake.session import small_table
-from offerlake.sources.scratch import materialize
 
 Columns = Sequence[Column | str]
 

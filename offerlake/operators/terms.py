@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions import text
 from offerlake.operators.ranking import top_overall
-from offerlake.sources.scratch import materialize, store
+from offerlake.scratch import materialize, store
 
 # The size of the hash space, and the most terms that a vocabulary holds.
 HASH_BUCKETS = 262_144

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.feeds import FEEDS
 from offerlake.models.saved import load_model, with_estimates
 from offerlake.operators.offers import current_offers
 from offerlake.plans import inputs
 from offerlake.reports import adhoc, estimates, history, market, quality, wording
+from offerlake.scratch import materialize
 from offerlake.session import spread
-from offerlake.sources.feeds import FEEDS
-from offerlake.sources.scratch import materialize
 
 SEARCH_KEYWORDS = ("statistics", "forecasting", "ml")
 

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.feeds import FEEDS, FLAT, NESTED, Feed
 from offerlake.functions.times import day_key
 from offerlake.jobs import daily, formatting, ingest, usage
 from offerlake.operators.offers import CANONICAL_COLUMNS
 from offerlake.plans import inputs
+from offerlake.scratch import materialize, scratch_path
 from offerlake.sources import lake as zones
-from offerlake.sources.feeds import FEEDS, FLAT, NESTED, Feed
 from offerlake.sources.lake import Days, Lake
 from offerlake.sources.pages import LoggedPages, page_and_position, with_fetch_day
 from offerlake.sources.raw import land_records, read_landed
-from offerlake.sources.scratch import materialize, scratch_path
 from offerlake.sources.search import search_table, with_bulk_lines
 from offerlake.sources.tables import read_table
 

@@ -10,8 +10,8 @@ from offerlake.jobs.training import read_band_pairs, read_mean_pairs
 from offerlake.models.saved import load_statistics, save_statistics
 from offerlake.operators import labels, terms
 from offerlake.plans import inputs
+from offerlake.scratch import scratch_path
 from offerlake.session import spread
-from offerlake.sources.scratch import scratch_path
 from offerlake.sources.tables import read_table
 
 

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.feeds import Feed
 from offerlake.jobs.training import train
 from offerlake.operators.labels import band_pairs, mean_pairs
 from offerlake.operators.offers import append_feeds, current_offers, format_offers
 from offerlake.operators.terms import stop_word_list
+from offerlake.scratch import scratch_path
 from offerlake.session import spread
-from offerlake.sources.feeds import Feed
 from offerlake.sources.lake import Lake
 from offerlake.sources.salary_files import SALARY_BANDS, SALARY_MEANS, SalaryFile
-from offerlake.sources.scratch import scratch_path
 from offerlake.sources.tables import read_table, stream_table
 
 # Consecutive records of a day stay together when a small table is spread, so a day makes few files.

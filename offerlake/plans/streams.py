@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.plans import inputs
 from offerlake.plans.dataflow import OFFER_COLUMNS, raw_zone
+from offerlake.scratch import scratch_path
 from offerlake.sources.lake import COMBINED_OFFERS, FORMATTED_OFFERS
-from offerlake.sources.scratch import scratch_path
 from offerlake.sources.search import search_table
 from offerlake.sources.tables import stream_table
 from offerlake.streaming import monitors, zones

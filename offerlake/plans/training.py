@@ -13,8 +13,8 @@ from offerlake.models.saved import load_model, with_estimates
 from offerlake.operators.labels import equal_chunks
 from offerlake.plans import inputs
 from offerlake.plans.features import build_term_vocabulary
+from offerlake.scratch import scratch_path
 from offerlake.session import no_rows, spread
-from offerlake.sources.scratch import scratch_path
 
 
 def train_salary_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from offerlake.functions.text import skill_set
 from offerlake.operators.distributions import density_curves, histogram
 from offerlake.operators.lookup import join_on
 from offerlake.operators.ranking import top_per_group
-from offerlake.sources.scratch import materialize
+from offerlake.scratch import materialize
 
 
 def by_country(offers: DataFrame) -> DataFrame:

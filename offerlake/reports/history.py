@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlake.feeds import FLAT, NESTED
 from offerlake.functions.text import folded
 from offerlake.operators.components import connected_components
 from offerlake.operators.lookup import Lookup
 from offerlake.operators.offers import LANDING_ORDER
-from offerlake.sources.feeds import FLAT, NESTED
-from offerlake.sources.scratch import materialize
+from offerlake.scratch import materialize
 
 # A change in any of these makes a new version of an offer.
 VERSIONED_COLUMNS = ["name", "location", "tags", "company", "content"]

@@ -9,7 +9,7 @@ from offerlake.functions.text import skill_set
 from offerlake.functions.times import utc_day, week_start
 from offerlake.operators.lookup import Lookup, join_on
 from offerlake.operators.ranking import top_overall, top_per_group
-from offerlake.sources.scratch import materialize
+from offerlake.scratch import materialize
 
 # No skill is the empty text, so it can stand for "any offer" and be counted in the same pass.
 _ANY = ""

@@ -10,33 +10,10 @@ from offerlake.functions.json_values import as_members, repeated_members_allowed
 from offerlake.functions.text import shows_no_text
 from offerlake.functions.times import day_key, utc_day
 from offerlake.operators.offers import normalize
-from offerlake.sources.pages import HTTP_OK, PAGE_KEY, check_answers, page_offers, with_fetch_day
-from offerlake.sources.scratch import materialize
+from offerlake.scratch import materialize
+from offerlake.sources.pages import check_answers, page_offers, page_outcomes, with_fetch_day
 
 LATE_AFTER_DAYS = 7
-_PAGES_PER_BLOCK = 4096
-
-
-def page_outcomes(answers: DataFrame) -> DataFrame:
-    """For each page asked for on a day, its numbers of ``http_errors``, ``bad_bodies`` and ``good``."""
-    is_ok, is_good = F.col("is_ok"), F.col("is_good")
-    with repeated_members_allowed(answers.sparkSession):
-        distinct = (
-            check_answers(with_fetch_day(answers))
-            .select(
-                *PAGE_KEY,
-                "response_id",
-                F.col("status").eqNullSafe(HTTP_OK).alias("is_ok"),
-                F.col("results").isNotNull().alias("is_good"),
-            )
-            .distinct()
-        )
-        outcomes = distinct.groupBy(*PAGE_KEY).agg(
-            F.count_if(~is_ok).alias("http_errors"),
-            F.count_if(is_ok & ~is_good).alias("bad_bodies"),
-            F.count_if(is_good).alias("good"),
-        )
-        return materialize(outcomes)
 
 
 def fetch_health(answers: DataFrame) -> DataFrame:
@@ -54,17 +31,6 @@ def fetch_health(answers: DataFrame) -> DataFrame:
     )
 
 
-def missing_pages(answers: DataFrame) -> DataFrame:
-    """The pages, up to the last one asked for on a day, that have no good answer on that day."""
-    outcomes = page_outcomes(answers).where(F.col("page_no") >= 1)
-    ends = outcomes.groupBy("feed", "fetch_day").agg(F.max("page_no").cast("bigint").alias("last"))
-    # Listed in blocks, so that a day's pages are never one array in one task.
-    blocks = ends.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PAGES_PER_BLOCK))))
-    numbers = F.sequence("first", F.least("last", F.col("first") + _PAGES_PER_BLOCK - 1)).cast("array<int>")
-    expected = blocks.repartition("feed", "fetch_day", "first").withColumn("page_no", F.explode(numbers))
-    return expected.select(*PAGE_KEY).join(outcomes.where(F.col("good") > 0), PAGE_KEY, "left_anti")
-
-
 def schema_drift(answers: DataFrame) -> DataFrame:
     """Which top-level members each feed's offers have, with which JSON types, how often and when."""
     with repeated_members_allowed(answers.sparkSession):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.text import pieces, word_count
 from offerlake.operators.ranking import top_overall
-from offerlake.sources.scratch import materialize
+from offerlake.scratch import materialize
 
 _TRACKED_TERMS = 10_000
 _SKETCH_GROUPS = 256

@@ -25,7 +25,10 @@ def build_session(name: str = "offerlake") -> SparkSession:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and put the caller's values back afterwards."""
+    """Apply SQL settings for the length of a block and put the caller's values back afterwards.
+
+    Settings belong to the whole session, so jobs that run in parallel threads should each have their own.
+    """
     previous = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)

@@ -1 +1 @@
-"""Where data comes from and goes to: feeds, the lake, keyed tables, salary files and bulk files."""
+"""Where data comes from and goes to: feed pages, the lake, keyed tables, salary files and bulk files."""

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerlake.files import Files, Versions
 from offerlake.operators.ranking import latest
+from offerlake.scratch import Stored, store
 from offerlake.session import no_rows
-from offerlake.sources.files import Files, Versions
-from offerlake.sources.scratch import Stored, store
 
 BROADCAST_KEYS = 2_000_000
 
@@ -54,26 +54,23 @@ class KeyedTable:
         touched = [name for (name,) in rows.select(self._segment).distinct().collect()]
         return self._scan([segments[name] for name in touched if name in segments])
 
-    def merge(self, batch: DataFrame) -> int:
-        """Merge a batch, creating the table if need be, and return the number of rows in the batch.
+    def merge(self, batch: DataFrame) -> None:
+        """Merge a batch, which is read once, creating the table if need be.
 
         Columns that the batch lacks are null. On a tie in ``order`` the batch wins.
         """
-        loaded = Observation()
         columns = [
             (F.col(f.name) if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in self._schema
         ]
-        counted = batch.select(*columns).observe(loaded, F.count("*").alias("rows"))
-        newest = latest(counted, [self._key], self._order)
-        if self._segments():
-            incoming = store(newest)
-            changed = incoming.count > 0 and self._commit(self._merged(incoming))
-            incoming.discard()
-        else:
-            changed = self._commit(newest)
-        # Spark drops an empty branch from the plan, and its row count with it.
-        return loaded.get["rows"] if changed else 0
+        newest = latest(batch.select(*columns), [self._key], self._order)
+        if not self._segments():
+            self._commit(newest)
+            return
+        incoming = store(newest)
+        if incoming.count:
+            self._commit(self._merged(incoming))
+        incoming.discard()
 
     def live_folders(self) -> list[str]:
         """The segment folders in use. Older ones may be expired once no reader is left on them."""
@@ -94,15 +91,14 @@ class KeyedTable:
         named = F.xxhash64(self._key) == F.col("_hash")
         return stored.join(hashes, named, "left_anti").unionByName(contest(stored.join(hashes, named, "left_semi")))
 
-    def _commit(self, rows: DataFrame) -> bool:
-        """Write rows as the new content of their segments; returns whether there were any."""
+    def _commit(self, rows: DataFrame) -> None:
+        """Write rows as the new content of their segments."""
         earlier = self._segments()
         with self._versions.next() as (folder, record):
             rows.withColumn("segment", self._segment).write.partitionBy("segment").parquet(folder)
             written = [name for name in Files(self._spark).names(folder) if name.startswith("segment=")]
             version = folder.rsplit("/", 1)[1]
             record["segments"] = earlier | {name.removeprefix("segment="): f"{version}/{name}" for name in written}
-        return bool(written)
 
     def _segments(self) -> dict[str, str]:
         current = self._versions.current()

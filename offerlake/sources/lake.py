@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from offerlake.feeds import FEEDS, Feed
+from offerlake.files import Files
 from offerlake.session import no_rows
-from offerlake.sources.feeds import FEEDS, Feed
-from offerlake.sources.files import Files
 
 Days = Collection[date]
 

@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.feeds import FEEDS, Feed
 from offerlake.functions.json_values import repeated_members_allowed
-from offerlake.sources.feeds import FEEDS, Feed
+from offerlake.scratch import materialize, store
 from offerlake.sources.lake import PAGE_LOG, Days, Lake
 from offerlake.sources.pages import PAGE_KEY, check_answers
-from offerlake.sources.scratch import materialize, store
 
 Answer = tuple[int | None, str | None]
 Transport = Callable[[str, Mapping[str, str], float], Answer]

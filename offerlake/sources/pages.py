@@ -1,4 +1,4 @@
-"""A feed's answers: where they come from, which are good, and the offers inside them."""
+"""A feed's answers: where they come from, which are good, the offers inside them, and the gaps."""
 
 from __future__ import annotations
 
@@ -10,15 +10,17 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_values import as_list, as_members, member, parse_document
+from offerlake.feeds import Feed
+from offerlake.functions.json_values import as_list, as_members, member, parse_document, repeated_members_allowed
 from offerlake.functions.times import utc_day
 from offerlake.operators.ranking import latest
-from offerlake.sources.feeds import Feed
+from offerlake.scratch import materialize
 from offerlake.sources.lake import Days
 
 PAGE_KEY = ["feed", "fetch_day", "page_no"]
 HTTP_OK = 200
 _POSITION_BITS = 32
+_PAGES_PER_BLOCK = 4096
 
 
 class PageSource(Protocol):
@@ -97,3 +99,36 @@ def page_and_position(record_id: Column) -> list[Column]:
         F.shiftright(record_id, _POSITION_BITS).cast("int").alias("page_no"),
         record_id.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int").alias("position"),
     ]
+
+
+def page_outcomes(answers: DataFrame) -> DataFrame:
+    """For each page asked for on a day, its numbers of ``http_errors``, ``bad_bodies`` and ``good``."""
+    is_ok, is_good = F.col("is_ok"), F.col("is_good")
+    with repeated_members_allowed(answers.sparkSession):
+        distinct = (
+            check_answers(with_fetch_day(answers))
+            .select(
+                *PAGE_KEY,
+                "response_id",
+                F.col("status").eqNullSafe(HTTP_OK).alias("is_ok"),
+                F.col("results").isNotNull().alias("is_good"),
+            )
+            .distinct()
+        )
+        outcomes = distinct.groupBy(*PAGE_KEY).agg(
+            F.count_if(~is_ok).alias("http_errors"),
+            F.count_if(is_ok & ~is_good).alias("bad_bodies"),
+            F.count_if(is_good).alias("good"),
+        )
+        return materialize(outcomes)
+
+
+def missing_pages(answers: DataFrame) -> DataFrame:
+    """The pages, up to the last one asked for on a day, that have no good answer on that day."""
+    outcomes = page_outcomes(answers).where(F.col("page_no") >= 1)
+    ends = outcomes.groupBy("feed", "fetch_day").agg(F.max("page_no").cast("bigint").alias("last"))
+    # Listed in blocks, so that a day's pages are never one array in one task.
+    blocks = ends.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PAGES_PER_BLOCK))))
+    numbers = F.sequence("first", F.least("last", F.col("first") + _PAGES_PER_BLOCK - 1)).cast("array<int>")
+    expected = blocks.repartition("feed", "fetch_day", "first").withColumn("page_no", F.explode(numbers))
+    return expected.select(*PAGE_KEY).join(outcomes.where(F.col("good") > 0), PAGE_KEY, "left_anti")

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.feeds import Feed
 from offerlake.functions.json_values import as_integer, as_string
-from offerlake.sources.feeds import Feed
 from offerlake.sources.lake import RAW_OFFERS, Days, Lake, Written
 
 _ENVELOPE = {"record_id": "_record_id", "response_id": "_response_id", "offer": "_offer"}

@@ -39,7 +39,8 @@ class SalaryFile:
 
         Columns are found by their header, so their order and any others do not matter. A value that
         does not fit its type is null. Records without a ``line_no`` are numbered in the order read.
-        A file with multi-line fields cannot be split, so large inputs should come as many files.
+        A file with multi-line fields cannot be split, so large inputs should come as many files,
+        all with the same header.
         """
         options = {**_DIALECT, "sep": self.separator, "multiLine": "true", "nullValue": _NULL_TEXT}
         first_line = spark.read.options(**options).csv(path).columns

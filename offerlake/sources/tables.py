@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.sources.files import Files
+from offerlake.files import Files
 
 SCHEMAS = {
     "nested_offers": """

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from offerlake.feeds import FEEDS
 from offerlake.jobs.daily import index_offers
 from offerlake.jobs.ingest import land_pages
 from offerlake.models.saved import load_model, with_estimates
 from offerlake.session import cached
-from offerlake.sources.feeds import FEEDS
 from offerlake.sources.lake import COMBINED_OFFERS, FORMATTED_OFFERS, PAGE_LOG, Lake, days_of
 from offerlake.sources.pages import LoggedPages, with_fetch_day
 from offerlake.streaming.runner import StreamRun

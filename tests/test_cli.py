@@ -22,6 +22,8 @@ def run(spark, capsys):
 def test_the_stages_of_a_day_can_be_run_one_by_one_and_reported_on(spark, run, awkward_dir, model_path, tmp_path):
     day, table = f"--lake {tmp_path}/lake --day 20240415", f"--table {tmp_path}/table"
     assert "offers=6" in run(f"ingest {day} --page-log {awkward_dir}/feed_pages.parquet")
+    with pytest.raises(SystemExit, match="logged no pages"):
+        run(f"ingest {day}")
     assert run(f"format {day} --feed flat") == "3 offers formatted\n"
     assert "nested|20240415|     3|" in run(f"backfill {day} --until 2024-04-16")
     assert run(f"combine {day} --model {model_path}") == "6 offers combined\n"

@@ -6,10 +6,10 @@ from statistics import fmean
 
 import pytest
 
+from offerlake.feeds import FLAT
 from offerlake.jobs import daily
 from offerlake.operators.offers import CANONICAL_COLUMNS
 from offerlake.plans import analytics, dataflow, inputs, streams
-from offerlake.sources.feeds import FLAT
 from offerlake.sources.lake import COMBINED_OFFERS, FORMATTED_OFFERS
 from offerlake.sources.pages import LoggedPages
 from offerlake.sources.search import search_table

@@ -22,7 +22,7 @@ from tests.support import assert_same_rows, frame, table_rows, tuples
 @pytest.mark.parametrize("layout", [SALARY_BANDS, SALARY_MEANS], ids=["bands", "means"])
 def test_any_text_survives_the_trip_through_a_file(spark, tmp_path, layout):
     draw = random.Random(1)
-    pieces = ['"', '""', "\\", ",", ";", "\n", "\r", "\r\n", " ", "\t", "#", "a", "null", "é🚀", "\ufeff", "'"]
+    pieces = ['"', '""', "\\", ",", ";", "\n", "\r", "\r\n", " ", "\t", "#", "a", "null", "é🚀", "\ufeff", "'", "\0"]
     texts = [None, "", "x" * 200_000, *("".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(4_000))]
     table, rest = ("salary_ranges", (1.5, None)) if layout is SALARY_BANDS else ("salary_averages", (" 9,5 ",))
     rows = [(number, text, *rest) for number, text in enumerate(texts)]

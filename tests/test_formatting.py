@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from offerlake.feeds import FLAT, NESTED
 from offerlake.jobs import formatting, usage
 from offerlake.jobs.formatting import backfill, format_days, inventory
 from offerlake.operators.offers import CANONICAL_COLUMNS
-from offerlake.sources.feeds import FLAT, NESTED
 from offerlake.sources.lake import FORMATTED_OFFERS, RATING_STATISTICS, RATINGS, RAW_OFFERS, TOP_RATED
 from tests import brute_force
 from tests.support import frame, records, tuples

@@ -10,10 +10,10 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from offerlake.feeds import FLAT, NESTED
 from offerlake.jobs.ingest import Landing, fetch_missing_pages, land_pages
 from offerlake.plans import analytics, dataflow, streams
 from offerlake.sources import live
-from offerlake.sources.feeds import FLAT, NESTED
 from offerlake.sources.lake import PAGE_LOG, RAW_OFFERS, REJECTED_ANSWERS
 from offerlake.sources.live import FeedClient, LivePages
 from offerlake.sources.pages import LoggedPages

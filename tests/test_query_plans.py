@@ -6,13 +6,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from offerlake.feeds import FLAT
 from offerlake.models.saved import load_model, with_estimates
 from offerlake.plans import analytics, features, inputs, validation
 from offerlake.reports.usage import top_rated
+from offerlake.scratch import scratch_path
 from offerlake.session import spread
-from offerlake.sources.feeds import FLAT
 from offerlake.sources.pages import LoggedPages
-from offerlake.sources.scratch import scratch_path
 from offerlake.sources.tables import read_table
 from tests.support import physical_plan
 

@@ -10,14 +10,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from offerlake.files import Files
 from offerlake.jobs.daily import export_offers, index_offers
 from offerlake.operators.offers import LANDING_ORDER, current_offers
 from offerlake.plans import dataflow, inputs
+from offerlake.scratch import materialize
 from offerlake.session import settings
 from offerlake.sources import keyed_table, search
-from offerlake.sources.files import Files
 from offerlake.sources.lake import BULK_FILES, days_of
-from offerlake.sources.scratch import materialize
 from offerlake.sources.search import DOCUMENT_MEMBERS, BulkEndpoint, search_table, send_bulk
 from tests.support import records, tuples
 
@@ -68,7 +68,7 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, offers, tmp_path):
     table.merge(offers)
     before = set(table.live_folders())
     table.merge(offers.where(F.col("_id").startswith("202411")))
-    assert table.merge(offers.limit(0)) == 0
+    table.merge(offers.limit(0))
     assert set(table.live_folders()) - before == {f"{tmp_path}/v000002/segment=202411"}
     assert stored(spark, str(tmp_path), offers) == tuples(current_offers(offers))
 
