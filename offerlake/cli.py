@@ -19,11 +19,12 @@ from offerlake.operators.terms import stop_word_list
 from offerlake.plans import catalog, inputs
 from offerlake.reports.adhoc import run_sql
 from offerlake.session import build_session
-from offerlake.sources.lake import FORMATTED_OFFERS, PAGE_LOG, Lake
+from offerlake.sources.lake import FORMATTED_OFFERS, PAGE_LOG, RATINGS, Lake
 from offerlake.sources.live import FeedClient, LivePages
 from offerlake.sources.pages import LoggedPages, PageSource
+from offerlake.sources.raw import land_records
 from offerlake.sources.search import BulkEndpoint, Sender
-from offerlake.sources.tables import SCHEMAS, stream_table
+from offerlake.sources.tables import SCHEMAS, read_table, stream_table
 from offerlake.streaming import monitors, zones
 from offerlake.streaming.runner import StreamRun
 
@@ -126,6 +127,15 @@ def _refetch(spark: SparkSession, options: Namespace) -> DataFrame:
     return ingest.fetch_missing_pages(lake, _client(options), lake.read(PAGE_LOG, _days(options)))
 
 
+@_command("load-tables", "lake data")
+def _load_tables(spark: SparkSession, options: Namespace) -> str:
+    """Put a folder's tables of raw records and ratings into the lake, replacing the days they cover."""
+    lake = Lake(spark, options.lake)
+    offers = sum(land_records(lake, feed, inputs.feed_records(spark, options.data, feed)).rows for feed in FEEDS)
+    ratings = lake.replace(RATINGS, read_table(spark, options.data, "offer_ratings")).rows
+    return f"{offers} raw offers and {ratings} ratings loaded"
+
+
 @_command("format", "lake day", "until feed multi-line")
 def _format(spark: SparkSession, options: Namespace) -> str:
     """Turn raw JSON into canonical offers in the formatted zone."""

@@ -29,7 +29,6 @@ def test_the_stages_of_a_day_can_be_run_one_by_one_and_reported_on(spark, run, a
     assert run(f"combine {day} --model {model_path}") == "6 offers combined\n"
     assert run(f"index {day} {table}") == "6 offers loaded\n"
     assert run(f"export {day}") == "6 documents exported\n"
-    assert run(f"usage {day}") == "0 days summarised, 0 listings ranked\n"
     assert "Twice" in run(f"sql {day} --statement 'SELECT name FROM job'")
 
     run(f"report --report newest {day} {table} --output {tmp_path}/newest")
@@ -39,6 +38,12 @@ def test_the_stages_of_a_day_can_be_run_one_by_one_and_reported_on(spark, run, a
         reporting.run_report(name, Lake(spark, f"{tmp_path}/lake"), f"{tmp_path}/table").collect()
 
 
+def test_existing_tables_are_loaded_into_the_lake(run, awkward_dir, tmp_path):
+    assert run(f"load-tables --lake {tmp_path} --data {awkward_dir}") == "360 raw offers and 62 ratings loaded\n"
+    days = "--day 2024-03-06 --until 2024-03-08"
+    assert run(f"usage --lake {tmp_path} {days}") == "2 days summarised, 1 listings ranked\n"
+
+
 def test_models_are_trained_merged_and_validated_from_files(spark, run, awkward_dir, tmp_path):
     means, model = f"--file {inputs.mean_file(spark, awkward_dir)}", f"--model {tmp_path}/model"
     (tmp_path / "stop.txt").write_text("The\nour\n")
