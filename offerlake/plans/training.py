@@ -35,13 +35,13 @@ def train_chunk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one forest per fifty pairs of the mean-salary file, and score each pair with its own."""
     folder = scratch_path(spark, "chunk-models")
     chunked = training.train_chunks_from_means(spark, inputs.mean_file(spark, data_dir), folder)
-    return chunks.score_own_chunks(chunked, folder)
+    return chunks.score_own_chunks(spread(chunked, "chunk"), folder)
 
 
 def merge_chunk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train fourteen chunk forests, merge them into one saved model and score all pairs with it."""
     ensemble, chunked = _merged_forests(spark, data_dir)
-    scored = with_estimates(ensemble, chunked, keep_features=True)
+    scored = with_estimates(ensemble, spread(chunked, "line_no"), keep_features=True)
     return scored.select("line_no", F.col("chunk").cast("int"), "salary", "member_predictions", "prediction")
 
 

@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from datetime import datetime, timezone
 
+import numpy as np
+
 from offerlake.functions.places import US_STATE_CODES
 
 _ISO = re.compile(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?")
@@ -79,6 +81,18 @@ def hashed_counts(text):
     return Counter(map(bucket, tokens(text)))
 
 
+def assert_densities(rows, series):
+    """Sorted ``(*key, point, x, density)`` rows are, to 0.05%, the exact kernel sums of each key's values."""
+    varied = {key: np.array(values) for key, values in series.items() if len(set(values)) > 1}
+    assert Counter(row[:-3] for row in rows) == dict.fromkeys(varied, 200)
+    for key, values in varied.items():
+        grid, density = np.array([row[-2:] for row in rows if row[:-3] == key]).T
+        width = values.std(ddof=1) * len(values) ** -0.2
+        exact = np.exp(-0.5 * ((grid[:, None] - values) / width) ** 2).mean(axis=1) / (width * np.sqrt(2 * np.pi))
+        assert np.allclose(grid, np.linspace(values.min(), values.max(), 200))
+        assert np.abs(density - exact).max() <= 5e-4 * exact.max()
+
+
 def landed_offers(answers):
     """``(feed, day_key, page_no, position) -> (response_id, offer)`` for rows of the page log."""
     pages = {}

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from offerlake.plans.inputs import offer_model
 from offerlake.sources.lake import Lake
-from tests import awkward
+from tests import awkward, learnable
 
 
 @pytest.fixture(scope="session")
@@ -46,15 +46,23 @@ def awkward_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(spark, tmp_path_factory):
+    """The awkward tables, with enough regular rows added for a model to learn from."""
+    folder = tmp_path_factory.mktemp("learnable")
+    learnable.write_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
-def model_path(spark, sample_dir):
-    """A saved forest, trained on the realistic tables."""
-    return offer_model(spark, sample_dir)
+def model_path(spark, learnable_dir):
+    """A saved forest."""
+    return offer_model(spark, learnable_dir)
 
 
 @pytest.fixture

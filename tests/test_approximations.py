@@ -60,14 +60,7 @@ def test_density_curves(spark, data_dir):
     series = {}
     for model, (salary, prediction) in checked_pairs(data_dir).items():
         series[model, "actual"], series[model, "predicted"] = salary, prediction
-    rows = tuples(validation.salary_density_curves(spark, data_dir))
-    varied = {key: values for key, values in series.items() if len(set(values)) > 1}
-    assert Counter(row[:2] for row in rows) == dict.fromkeys(varied, 200)
-    for key, values in varied.items():
-        grid, density = np.array([row[3:] for row in rows if row[:2] == key]).T
-        width = values.std(ddof=1) * len(values) ** -0.2
-        exact = np.exp(-0.5 * ((grid[:, None] - values) / width) ** 2).mean(axis=1) / (width * math.sqrt(2 * math.pi))
-        assert np.abs(density - exact).max() <= 5e-4 * exact.max()
+    brute_force.assert_densities(tuples(validation.salary_density_curves(spark, data_dir)), series)
 
 
 def assert_frequent(rows, counts):

@@ -18,8 +18,8 @@ from tests.support import assert_same_rows, frame, records, rmse, tuples
 
 
 @pytest.fixture(scope="module")
-def chunked(spark, sample_dir):
-    pairs = inputs.mean_salary_pairs(spark, sample_dir).select("line_no", "description", "salary")
+def chunked(spark, learnable_dir):
+    pairs = inputs.mean_salary_pairs(spark, learnable_dir).select("line_no", "description", "salary")
     return equal_chunks(pairs, 3)[0]
 
 
@@ -66,9 +66,9 @@ def test_a_chunk_with_nothing_to_learn_gives_its_one_salary(counts):
     assert forest.predict(term_counts(np.eye(3, dtype=int))).tolist() == [40_000.0] * 3
 
 
-def test_each_chunk_of_fifty_is_fitted_by_its_own_model(spark, sample_dir):
-    rows = tuples(training.train_chunk_models(spark, sample_dir))
-    labels = tuples(inputs.mean_salary_pairs(spark, sample_dir), "line_no", "salary")
+def test_each_chunk_of_fifty_is_fitted_by_its_own_model(spark, learnable_dir):
+    rows = tuples(training.train_chunk_models(spark, learnable_dir))
+    labels = tuples(inputs.mean_salary_pairs(spark, learnable_dir), "line_no", "salary")
     full = labels[: len(labels) // 50 * 50]
     assert [row[:3] for row in rows] == [(line, place // 50, salary) for place, (line, salary) in enumerate(full)]
 
@@ -91,9 +91,9 @@ def test_the_ensemble_is_the_mean_of_its_fourteen_members(spark, data_dir):
         assert error < 0.9 * rmse((row["salary"], mean) for row in rows)
 
 
-def test_the_ensemble_estimates_current_offers_between_its_members(spark, sample_dir):
-    rows = tuples(training.ensemble_offer_estimates(spark, sample_dir))
-    offers = tuples(inputs.current(spark, sample_dir), "feed", "record_id", "name", "description")
+def test_the_ensemble_estimates_current_offers_between_its_members(spark, learnable_dir):
+    rows = tuples(training.ensemble_offer_estimates(spark, learnable_dir))
+    offers = tuples(inputs.current(spark, learnable_dir), "feed", "record_id", "name", "description")
     assert [row[:3] for row in rows] == [offer[:3] for offer in offers]
 
     by_level = {"senior": [], "junior": []}

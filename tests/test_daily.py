@@ -27,10 +27,10 @@ def trained_once(monkeypatch, model_path):
 
 
 @pytest.fixture(scope="module")
-def combined(spark, sample_dir, model_path):
+def combined(spark, learnable_dir, model_path):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(inputs, "offer_model", lambda spark, data_dir: model_path)
-        return records(dataflow.combine_and_score_offers(spark, sample_dir))
+        return records(dataflow.combine_and_score_offers(spark, learnable_dir))
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +51,8 @@ def estimates(rows):
     return [row["prediction"] for row in rows if row["prediction"] is not None]
 
 
-def test_every_offer_is_kept_and_estimated_from_its_description(spark, sample_dir, combined):
-    offers = tuples(inputs.offers(spark, sample_dir), *dataflow.OFFER_COLUMNS)
+def test_every_offer_is_kept_and_estimated_from_its_description(spark, learnable_dir, combined):
+    offers = tuples(inputs.offers(spark, learnable_dir), *dataflow.OFFER_COLUMNS)
     assert_same_rows([tuple(row.values())[:-1] for row in combined], offers)
     assert all((row["prediction"] is None) == (row["description"] is None) for row in combined)
     assert 40_000 <= min(estimates(combined)) and max(estimates(combined)) <= 400_000
@@ -63,50 +63,48 @@ def test_every_offer_is_kept_and_estimated_from_its_description(spark, sample_di
     assert fmean(estimates(by_token["senior"])) > fmean(estimates(by_token["junior"]))
 
 
-def test_a_stream_estimates_as_the_batch_does(spark, sample_dir, combined):
-    streamed = streams.stream_score_offers(spark, sample_dir)
+def test_a_stream_estimates_as_the_batch_does(spark, learnable_dir, combined):
+    streamed = streams.stream_score_offers(spark, learnable_dir)
     assert_same_rows(tuples(streamed), [tuple(row[name] for name in streamed.columns) for row in combined])
 
 
-def test_estimates_by_country(spark, sample_dir, current):
+def test_estimates_by_country(spark, learnable_dir, current):
     expected = []
     for country, rows in grouped(current, lambda row: [row["location"]]).items():
         values = estimates(rows)
         figures = (fmean(values), min(values), max(values)) if values else (None, None, None)
         expected.append((country, len(rows), len(values), *figures))
-    assert_same_rows(tuples(analytics.salary_estimates_by_country(spark, sample_dir)), expected)
+    assert_same_rows(tuples(analytics.salary_estimates_by_country(spark, learnable_dir)), expected)
 
 
-def test_estimates_by_tag(spark, sample_dir, current):
+def test_estimates_by_tag(spark, learnable_dir, current):
     market = fmean(estimates(current))
     tagged = grouped(current, lambda row: {tag.strip(" ").lower() for tag in row["tags"] or [] if tag} - {""})
     found = {tag: estimates(rows) for tag, rows in tagged.items() if estimates(rows)}
     expected = [(tag, len(values), fmean(values), market, fmean(values) / market) for tag, values in found.items()]
-    assert_same_rows(tuples(analytics.salary_estimates_by_tag(spark, sample_dir)), expected)
+    assert_same_rows(tuples(analytics.salary_estimates_by_tag(spark, learnable_dir)), expected)
 
 
-def test_best_paid_offers(spark, sample_dir, current):
+def test_best_paid_offers(spark, learnable_dir, current):
     expected = []
     for country, rows in grouped(current, lambda row: [row["location"]] * (row["prediction"] is not None)).items():
         best = sorted(rows, key=lambda row: (-row["prediction"], row["feed"], row["record_id"]))[:10]
         for rank, row in enumerate(best, 1):
             listed = [row[name] for name in ("feed", "record_id", "name", "company", "prediction")]
             expected.append((country, rank, len(rows), *listed))
-    assert_same_rows(tuples(analytics.best_paid_offers(spark, sample_dir)), expected)
+    assert_same_rows(tuples(analytics.best_paid_offers(spark, learnable_dir)), expected)
 
 
-def test_daily_distributions_cover_each_days_estimates(spark, sample_dir, combined):
+def test_daily_distributions_cover_each_days_estimates(spark, learnable_dir, combined):
     days = {day: estimates(rows) for day, rows in grouped(combined, lambda row: [row["fetch_day"]]).items()}
-    bins = tuples(analytics.offer_salary_distribution(spark, sample_dir))
+    bins = tuples(analytics.offer_salary_distribution(spark, learnable_dir))
     assert Counter(day for day, *_ in bins) == dict.fromkeys(days, 20)
     for day, number, scored, low, high, count in bins:
         inside = [value for value in days[day] if low <= value and (value < high or number == 20)]
         assert (scored, count) == (len(days[day]), len(inside))
 
-    curves = grouped(records(analytics.offer_salary_density(spark, sample_dir)), lambda row: [row["fetch_day"]])
-    for day, values in days.items():
-        area = sum(row["density"] for row in curves[day]) * (max(values) - min(values)) / 199
-        assert len(curves[day]) == 200 and 0.7 < area < 1
+    curves = tuples(analytics.offer_salary_density(spark, learnable_dir))
+    brute_force.assert_densities(curves, {(day,): values for day, values in days.items()})
 
 
 def test_the_daily_run_leaves_the_search_table_that_brute_force_gives(spark, data_dir):

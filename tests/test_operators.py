@@ -12,6 +12,7 @@ from offerlake.operators.components import connected_components
 from offerlake.operators.distributions import density_curves, histogram
 from offerlake.operators.ranking import number_rows, running_total
 from offerlake.session import settings
+from tests import brute_force
 from tests.support import frame, records, tuples
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -103,17 +104,11 @@ def test_histogram_bins_hold_their_edges(spark):
 def test_density_is_close_to_the_exact_sum_of_kernels(spark):
     draw = np.random.default_rng(1)
     series = {
-        "smooth": draw.lognormal(11, 0.5, 3_000),
-        "outlier": np.append(draw.normal(0, 1, 20_000), [-1e5, 3.3e5]),
-        "two": np.array([1.0, 2.0]),
+        ("smooth",): draw.lognormal(11, 0.5, 3_000),
+        ("outlier",): np.append(draw.normal(0, 1, 20_000), [-1e5, 3.3e5]),
+        ("two",): [1.0, 2.0],
+        ("flat",): [5.0] * 3,
+        ("one",): [1.0],
     }
-    rows = [(name, value) for name, values in series.items() for value in values] + [("flat", 5.0)] * 3 + [("one", 1.0)]
-    curves = tuples(density_curves(frame(spark, "g string, x double", rows), ["g"], "x"))
-
-    assert Counter(name for name, *_ in curves) == dict.fromkeys(series, 200)
-    for name, values in series.items():
-        grid, density = np.array([row[2:] for row in curves if row[0] == name]).T
-        width = values.std(ddof=1) * len(values) ** -0.2
-        exact = np.exp(-0.5 * ((grid[:, None] - values) / width) ** 2).mean(axis=1) / (width * np.sqrt(2 * np.pi))
-        assert grid == pytest.approx(np.linspace(values.min(), values.max(), 200))
-        assert np.abs(density - exact).max() <= 5e-4 * exact.max()
+    rows = frame(spark, "g string, x double", [(*key, value) for key, values in series.items() for value in values])
+    brute_force.assert_densities(tuples(density_curves(rows, ["g"], "x")), series)
