@@ -77,6 +77,7 @@ class TreeModel:
         return {field.name: getattr(self, field.name).tolist() for field in fields(self)}
 
     def predict(self, terms: TermCounts) -> np.ndarray:
+        """Estimates for some descriptions, made dense a block at a time and only in the buckets used."""
         column = np.minimum(np.searchsorted(self.buckets, terms.buckets), len(self.buckets) - 1)
         known = self.buckets[column] == terms.buckets
         rows, column = terms.rows[known], column[known]

@@ -44,6 +44,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Labels each component by its least node, so a task that is run again gives the same labels."""
     parent: dict = {}
 
     def root(node):
@@ -56,7 +57,8 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kind = batch.schema.types[0]
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
+            least, other = sorted((root(a), root(b)))
+            parent[other] = least
     if parent:
         nodes = list(parent)
         yield pa.record_batch({"node": pa.array(nodes, kind), "component": pa.array(map(root, nodes), kind)})

@@ -62,18 +62,22 @@ def mean_file(spark: SparkSession, data_dir: str) -> str:
 
 
 def mean_salary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training pairs of the mean-salary table."""
     return mean_pairs(read_table(spark, data_dir, "salary_averages"))
 
 
 def salary_band_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training pairs of the salary-band table."""
     return band_pairs(read_table(spark, data_dir, "salary_ranges"))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+    """The lower-cased stop words."""
     return stop_word_list(read_table(spark, data_dir, "stop_words"))
 
 
 def new_lake(spark: SparkSession) -> Lake:
+    """An empty lake in the shared checkpoint folder."""
     return Lake(spark, scratch_path(spark, "lake"))
 
 

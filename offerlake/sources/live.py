@@ -25,7 +25,6 @@ from offerlake.sources.pages import PAGE_KEY, check_answers
 Answer = tuple[int | None, str | None]
 Transport = Callable[[str, Mapping[str, str], float], Answer]
 
-ATTEMPTS = 2
 # The statuses with which feeds answer for a page beyond their last.
 _NO_SUCH_PAGE = [200, 400, 404, 410]
 _LAST_POSSIBLE_PAGE = 2**31 - 1
@@ -90,13 +89,11 @@ def fetch_pages(lake: Lake, client: FeedClient, pages: DataFrame) -> DataFrame:
     ``attempt``, ``status``, ``problem`` (null if good) and number of ``results``.
     """
     outcomes = _attempt(lake, client, pages, 1)
-    for attempt in range(2, ATTEMPTS + 1):
-        failed = outcomes.where((F.col("attempt") == attempt - 1) & F.col("problem").isNotNull())
-        if failed.isEmpty():
-            break
-        time.sleep(client.retry_delay)
-        outcomes = outcomes.unionByName(_attempt(lake, client, failed, attempt))
-    return outcomes
+    failed = outcomes.where(F.col("problem").isNotNull())
+    if failed.isEmpty():
+        return outcomes
+    time.sleep(client.retry_delay)
+    return outcomes.unionByName(_attempt(lake, client, failed, 2))
 
 
 @dataclass(frozen=True)
