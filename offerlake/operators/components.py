@@ -2,68 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.lookup import Lookup
 from offerlake.scratch import store
 
-# A graph that has shrunk to this many edges is finished by one task, which spares the last passes.
-TASK_EDGES = 100_000
-
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``a, b``, give each ``node`` a ``component``: one of the nodes it reaches.
 
     In each pass every node merges into whichever of itself and its neighbours comes first in a
-    fresh pseudo-random order. That removes a fixed share of the nodes on average, so even a long
-    chain needs only logarithmically many passes, each on a smaller graph. The result is exact.
-    Nodes that are linked only to themselves are left out.
+    fresh pseudo-random order, until no edge is left. That removes a fixed share of the nodes on
+    average, so even a long chain needs only logarithmically many passes, each on a smaller graph.
+    The result is exact. Nodes that are linked only to themselves are left out.
     """
     graph = store(_simple(edges))
     merges: list[Lookup] = []
-    while graph.count > task_edges:
+    while graph.count:
         merge = Lookup(_first_neighbours(graph.rows, len(merges)), ["node"])
         merges.append(merge)
         half = merge.attach(graph.rows, ["a"]).select(F.col("component").alias("a"), "b")
         smaller = store(_simple(merge.attach(half, ["b"]).select("a", F.col("component").alias("b"))))
         graph.discard()
         graph = smaller
+    if not merges:
+        return graph.rows.toDF("node", "component")
 
-    schema = graph.rows.toDF("node", "component").schema
-    components = graph.rows.coalesce(1).mapInArrow(_union_find, schema)
     # Resolved from the smallest graph back, so the largest mapping is joined only once.
-    for merge in reversed(merges):
-        earlier = merge.rows.withColumnRenamed("component", "via")
-        resolved = Lookup(components, ["node"]).attach(earlier, ["via"], "left")
-        components = resolved.select("node", F.coalesce("component", "via").alias("component"))
+    later = merges.pop()
+    components = later.rows
+    while merges:
+        earlier = merges.pop().rows.withColumnRenamed("component", "via")
+        components = later.attach(earlier, ["via"], "left").select(
+            "node", F.coalesce("component", "via").alias("component")
+        )
+        if merges:
+            later = Lookup(components, ["node"])
     return components
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Labels each component by its least node, so a task that is run again gives the same labels."""
-    parent: dict = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    kind = None
-    for batch in batches:
-        kind = batch.schema.types[0]
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            least, other = sorted((root(a), root(b)))
-            parent[other] = least
-    if parent:
-        nodes = list(parent)
-        yield pa.record_batch({"node": pa.array(nodes, kind), "component": pa.array(map(root, nodes), kind)})
-
-
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     proper = edges.where(F.col("a") != F.col("b"))

@@ -75,8 +75,7 @@ def test_the_split_follows_the_seed_and_not_the_layout(spark):
     assert abs(len(held_out(rows)) - 2_000) <= 200
 
 
-@pytest.mark.parametrize("task_edges", [0, 40, 10_000])
-def test_components_are_exact_for_long_chains_and_hubs(spark, task_edges):
+def test_components_are_exact_for_long_chains_and_hubs(spark):
     names = [f"n{number}" for number in range(260)]
     random.Random(1).shuffle(names)
     chain, star, pairs = names[:120], names[120:240], names[240:]
@@ -84,7 +83,7 @@ def test_components_are_exact_for_long_chains_and_hubs(spark, task_edges):
     edges += [(b, a) for a, b in edges[:20]] + [("alone", "alone")]
 
     groups = {}
-    for node, component in tuples(connected_components(frame(spark, "a string, b string", edges), task_edges)):
+    for node, component in tuples(connected_components(frame(spark, "a string, b string", edges))):
         groups.setdefault(component, []).append(node)
     expected = [chain, star, *map(list, zip(pairs[::2], pairs[1::2]))]
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
