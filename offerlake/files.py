@@ -37,14 +37,20 @@ class Files:
         listing = self._java.scala.Predef.genericWrapArray(paths).mkString("\0")
         return sorted(path.rsplit("/", 1)[1] for path in listing.split("\0") if path)
 
-    def read_json(self, path: str) -> Any:
+    def read_bytes(self, path: str, largest: int | None = None) -> bytes:
+        """A whole file, which is refused if it has more than ``largest`` bytes."""
         system, target = self.locate(path)
+        if largest is not None and system.getFileStatus(target).getLen() > largest:
+            raise ValueError(f"{path} has more than {largest} bytes")
         stream = system.open(target)
         try:
-            return json.loads(self._java.org.apache.commons.io.IOUtils.toByteArray(stream))
+            return bytes(self._java.org.apache.commons.io.IOUtils.toByteArray(stream))
         finally:
             stream.close()
 
+    def read_json(self, path: str) -> Any:
+        return json.loads(self.read_bytes(path))
+
     def publish_json(self, path: str, value: Any) -> None:
         """Create a new file that readers see whole or not at all."""
         system, target = self.locate(path)
