@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm import compression, decontamination, personal_data, pieces, simhash
+from offerlake.llm import (
+    compression,
+    decontamination,
+    language_model,
+    licenses,
+    personal_data,
+    pieces,
+    quality_model,
+    repeats,
+    simhash,
+    token_counts,
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,6 +24,28 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out(one_in: int) -> Column:
+    """Whether the CRC-32 of the id is divisible by ``one_in``. A row without an id is on neither side."""
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == 0
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models that learn from nine tenths of the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", is_held_out(10).alias("held_out"), "text")
+    return language_model.train_language_model(docs, learn=~F.col("held_out")).score(docs)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled good, learned from four fifths of the labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out(5))
+    stated_size = F.floor(F.log2(F.col("n_chars").cast("double") + 1))
+    model = quality_model.train_quality_model(docs, labels, metadata={"stated_size": stated_size})
+    return model.score(docs.select("doc_id", "text", "n_chars")).select(
+        "doc_id", is_held_out(5).alias("held_out"), "score", "predicted"
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the least id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
@@ -33,6 +66,28 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where it names one of the three most common."""
+    found = licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    names = F.filter("matches", lambda match: match["template"] < len(licenses.NAMES))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(names["first_word"]).alias("first_word"),
+        F.array_max(names["first_word"]).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(names["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's length in bytes and tokens, and whether it overflows a context of 2,048."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs).drop("text")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the word rules and the compression bands, with the figures behind it."""
     return compression.judge_quality(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
@@ -59,6 +114,17 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of what is left."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as SentencePiece ids, and whether decoding them gives the text back."""
     encoded = pieces.encode(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), verify=True)
