@@ -29,7 +29,7 @@ class RunLengthIndex:
 
         # Only the runs are kept, sorted by symbol and row, which is also their order in the first column.
         by_symbol = np.argsort(transform[runs[:-1]], kind="stable")
-        self._size, self._longest = len(symbols), longest
+        self._size, self._longest, self._least_suffix = len(symbols), longest, order[0]
         self._heads, self._lengths = runs[:-1][by_symbol], np.diff(runs)[by_symbol]
         self._symbols = transform[self._heads]
         self._keys = self._symbols * self._size + self._heads
@@ -43,7 +43,8 @@ class RunLengthIndex:
         # Longest first, so that the patterns still being read are always the leading ones.
         order = np.argsort(-patterns.sizes)
         sizes, ends, alphabets = patterns.sizes[order], patterns.offsets[1:][order], collections[order] * _SYMBOLS + 1
-        row, position, length = np.zeros((3, len(order)), np.int64)
+        row, length = np.zeros((2, len(order)), np.int64)
+        position = np.full(len(order), self._least_suffix)
         for read in range(int(sizes.max(initial=0))):
             active = int(np.count_nonzero(sizes > read))
             at = ends[:active] - 1 - read
