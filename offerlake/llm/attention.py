@@ -11,25 +11,23 @@ import numpy as np
 from offerlake.llm.arrays import owners_of, ranges
 
 WINDOW = 32
-STRIDE = 24
+STRIDE = 28
 WIDTH = 16
 INPUTS = 1024
-CLASSES = 64
+CLASSES = 32
 
 _SHAPES = {
     "embedding": (INPUTS, WIDTH),
     "position": (WINDOW, WIDTH),
     "query": (WIDTH, WIDTH),
-    "key": (WIDTH, WIDTH),
     "value": (WIDTH, WIDTH),
     "output": (WIDTH, CLASSES),
-    "bias": (CLASSES,),
 }
 PARAMETERS = sum(map(math.prod, _SHAPES.values()))
 
 _CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
-# Logits are clipped to this, which is cheaper than subtracting each short row's maximum.
-_LARGEST_LOGIT = 25.0
+_EMBEDDING_CELLS = np.arange(INPUTS * WIDTH).reshape(INPUTS, WIDTH)
+_SAFE_TOTAL = 1e12
 
 
 class Windows(NamedTuple):
@@ -60,14 +58,16 @@ def initial_parameters(class_shares: np.ndarray, seed: int = 0) -> np.ndarray:
     """A network that ignores its context and predicts each class by its share."""
     network = Network(np.random.default_rng(seed).normal(0, 0.2, PARAMETERS).astype(np.float32))
     network.parts["output"][:] = 0
-    network.parts["bias"][:] = np.log(np.maximum(class_shares * CLASSES, 1e-9))
+    network.parts["output"][-1] = np.log2(np.maximum(class_shares * CLASSES, 1e-9))
     return network.parameters
 
 
 class Network:
     """Embeddings, one masked attention head with a residual path, and a softmax over classes.
 
-    ``inputs`` and ``targets`` are integer arrays of shape (windows, ``WINDOW``).
+    With one head, a key projection would only multiply into the query's, so the embeddings are the keys.
+    The last hidden unit is held at one and serves as the output's bias. Logits are in bits. ``inputs`` and
+    ``targets`` are integer arrays of shape (windows, ``WINDOW``).
     """
 
     def __init__(self, parameters: np.ndarray) -> None:
@@ -77,52 +77,61 @@ class Network:
 
     def log10_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of each target class, given the inputs up to its position."""
-        odds, total = self._forward(inputs)[-2:]
-        return np.log10(odds.ravel().take(_cells(targets)) / total).reshape(targets.shape)
+        odds, totals = self._forward(inputs)[-2:]
+        chances = odds.ravel().take(_cells(targets)) / totals
+        return np.log10(np.maximum(chances, np.finfo(chances.dtype).tiny)).reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
-        """Of the mean cross-entropy at the scored positions."""
-        x, queries, keys, values, attention, hidden, d_logits, total = self._forward(inputs)
+        """Of the mean cross-entropy in bits at the scored positions."""
+        x, queries, values, weights, weight_totals, mixed, hidden, d_logits, totals = self._forward(inputs)
         share = (scored.ravel() / scored.sum()).astype(x.dtype)
-        d_logits *= (share / total)[:, None]
+        d_logits *= (share / totals)[:, None]
         d_logits.ravel()[_cells(targets)] -= share
+        d_x = d_logits @ np.ascontiguousarray(self.parts["output"].T)
+        d_x[:, -1] = 0
 
-        d_x = d_logits @ self.parts["output"].T
-        d_mixed = d_x.reshape(values.shape)
+        d_mixed = (d_x / weight_totals[:, None]).reshape(x.shape)
         d_scores = d_mixed @ _transposed(values)
-        d_scores -= _row_sums((hidden - x) * d_x).reshape(-1, WINDOW, 1)
-        d_scores *= attention
-        projections = {
-            "query": d_scores @ keys,
-            "key": d_scores.transpose(0, 2, 1) @ queries,
-            "value": attention.transpose(0, 2, 1) @ d_mixed,
-        }
-        found = {"output": hidden.T @ d_logits, "bias": np.ones(len(x), x.dtype) @ d_logits}
+        d_scores -= _row_sums((mixed * d_mixed).reshape(d_x.shape)).reshape(-1, WINDOW, 1)
+        d_scores *= weights
+        d_x += (d_scores.transpose(0, 2, 1) @ queries).reshape(d_x.shape) * math.log(2)
+        projections = {"query": (d_scores @ x) * math.log(2), "value": weights.transpose(0, 2, 1) @ d_mixed}
+
+        found = {"output": hidden.T @ d_logits, "embedding": np.zeros(INPUTS * WIDTH, x.dtype)}
         for name, d_projected in projections.items():
-            found[name] = x.T @ d_projected.reshape(x.shape)
-            d_x += d_projected.reshape(x.shape) @ self.parts[name].T
-        found["position"] = d_x.reshape(values.shape).sum(axis=0)
-        cells = inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-        found["embedding"] = np.bincount(cells.ravel(), d_x.ravel(), INPUTS * WIDTH).astype(x.dtype)
+            found[name] = x.reshape(d_x.shape).T @ d_projected.reshape(d_x.shape)
+            d_x += d_projected.reshape(d_x.shape) @ np.ascontiguousarray(self.parts[name].T)
+        found["position"] = d_x.reshape(x.shape).sum(axis=0)
+        np.add.at(found["embedding"], _EMBEDDING_CELLS.take(inputs, axis=0).ravel(), d_x.ravel())
         return np.concatenate([found[name].ravel() for name in _SHAPES])
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        embedded = self.parts["embedding"].take(inputs, axis=0)
-        embedded += self.parts["position"]
-        x = embedded.reshape(-1, WIDTH)
-        queries, keys, values = ((x @ self.parts[name]).reshape(embedded.shape) for name in ("query", "key", "value"))
-        attention = _exp(queries @ _transposed(keys))
-        attention *= _CAUSAL
-        attention *= (1 / _row_sums(attention.reshape(-1, WINDOW))).reshape(-1, WINDOW, 1)
-        hidden = x + (attention @ values).reshape(x.shape)
-        logits = hidden @ self.parts["output"]
-        logits += self.parts["bias"]
-        odds = _exp(logits)
-        return x, queries, keys, values, attention, hidden, odds, _row_sums(odds)
-
-
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+        x = self.parts["embedding"].take(inputs, axis=0)
+        x += self.parts["position"]
+        queries, values = ((x.reshape(-1, WIDTH) @ self.parts[name]).reshape(x.shape) for name in ("query", "value"))
+        weights, weight_totals = _odds(queries @ _transposed(x), _CAUSAL)
+        mixed = weights @ values
+        mixed /= weight_totals.reshape(-1, WINDOW, 1)
+        hidden = (x + mixed).reshape(-1, WIDTH)
+        hidden[:, -1] = 1
+        return x, queries, values, weights, weight_totals, mixed, hidden, *_odds(hidden @ self.parts["output"])
+
+
+def _odds(logits: np.ndarray, mask: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A softmax's numerators and each row's denominator.
+
+    Finding the maxima of many short rows is slow, so they are subtracted only if the plain powers go out of range.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        odds = np.exp2(logits)
+        if mask is not None:
+            odds *= mask
+        totals = _row_sums(odds.reshape(-1, odds.shape[-1]))
+    if 1 / _SAFE_TOTAL < totals.min() and totals.max() < _SAFE_TOTAL:
+        return odds, totals
+    logits = logits if mask is None else np.where(mask, logits, -np.inf)
+    odds = np.exp2(logits - logits.max(axis=-1, keepdims=True))
+    return odds, _row_sums(odds.reshape(-1, odds.shape[-1]))
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
