@@ -6,6 +6,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,11 @@ class Files:
         listing = self._java.scala.Predef.genericWrapArray(paths).mkString("\0")
         return sorted(path.rsplit("/", 1)[1] for path in listing.split("\0") if path)
 
+    def size(self, path: str) -> int:
+        """The bytes stored below a path."""
+        system, target = self.locate(path)
+        return system.getContentSummary(target).getLength()
+
     def read_bytes(self, path: str, largest: int | None = None) -> bytes:
         """A whole file, which is refused if it has more than ``largest`` bytes."""
         system, target = self.locate(path)
@@ -63,6 +69,12 @@ class Files:
         if system.exists(target) or not system.rename(draft, target):
             raise FileExistsError(f"another writer has published {path}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a small file or folder to a new path."""
+        self._java.org.apache.hadoop.fs.FileUtil.copy(
+            *self.locate(source), *self.locate(target), False, False, self._configuration
+        )
+
     def locate(self, path: str) -> tuple[Any, Any]:
         """The Hadoop file system and path objects for a path."""
         target = self._path(path)
@@ -103,11 +115,16 @@ class Versions:
 
     def current(self) -> tuple[str, dict[str, Any]] | None:
         """The current folder and what its writer recorded, or ``None`` before the first commit."""
-        for number in reversed(self._numbers()):
-            commit = f"{self._folder(number)}/{self._COMMIT}"
-            if self._files.exists(commit):
-                return self._folder(number), self._files.read_json(commit)
-        return None
+        return next(iter(self.committed(1)), None)
+
+    def committed(self, most: int) -> list[tuple[str, dict[str, Any]]]:
+        """The last committed folders with their records, newest first."""
+        done = (folder for folder in reversed(self.folders()) if self._files.exists(f"{folder}/{self._COMMIT}"))
+        return [(folder, self._files.read_json(f"{folder}/{self._COMMIT}")) for folder in islice(done, most)]
+
+    def folders(self) -> list[str]:
+        """All versions, oldest first, whether or not they were committed."""
+        return [self._folder(number) for number in self._numbers()]
 
     @contextmanager
     def next(self) -> Iterator[tuple[str, dict[str, Any]]]:

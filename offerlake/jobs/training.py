@@ -6,14 +6,15 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions.numbers import root_mean_square
-from offerlake.models.chunks import load_ensemble, train_chunks
-from offerlake.models.families import ModelSettings, fit_model
+from offerlake.models.chunks import load_ensemble, train_large_chunks, train_small_chunks
+from offerlake.models.families import TREE_FAMILIES, ModelSettings, fit_model
 from offerlake.models.saved import load_model, save_model, with_estimates
-from offerlake.operators.labels import CHUNK_SIZE, band_pairs, chunks_of_size, is_held_out, mean_pairs
+from offerlake.operators.labels import CHUNK_SIZE, band_pairs, chunks_of_size, equal_chunks, is_held_out, mean_pairs
+from offerlake.operators.ranking import number_rows
 from offerlake.scratch import materialize
 from offerlake.session import spread
 from offerlake.sources.salary_files import SALARY_BANDS, SALARY_MEANS
@@ -21,6 +22,8 @@ from offerlake.sources.salary_files import SALARY_BANDS, SALARY_MEANS
 log = logging.getLogger(__name__)
 
 ENSEMBLE_MEMBERS = 14
+BOOSTED_MEMBERS = 41
+HOLD_OUT_EVERY = 5
 
 PairReader = Callable[[SparkSession, str], DataFrame]
 
@@ -60,16 +63,8 @@ def train_and_test(pairs: DataFrame, model_path: str, settings: ModelSettings =
     All pairs are scored, by the model as loaded back, and ``is_test`` marks the held-out ones.
     """
     train_on_split(pairs, model_path, settings)
-    is_test, salary = F.col("is_test"), F.col("salary")
     marked = pairs.select("line_no", "description", "salary", is_held_out(seed=settings.seed).alias("is_test"))
-    scored = _scored(marked, model_path)
-    test_salary = F.when(is_test, salary)
-    rmse, baseline = scored.agg(
-        root_mean_square(test_salary - F.col("prediction")),
-        F.hypot(F.stddev_pop(test_salary), F.avg(test_salary) - F.avg(F.when(~is_test, salary))),
-    ).first()
-    log.info("held-out RMSE of the %s: %s (always guessing the mean: %s)", settings.family, rmse, baseline)
-    return Evaluation(scored, rmse, baseline)
+    return _tested(_scored(marked, model_path), F.col("is_test"), settings.family)
 
 
 def train_from_file(
@@ -89,16 +84,48 @@ def train_chunks_from_means(
     """Save one model per full chunk of a mean-salary file; returns the pairs with their ``chunk``."""
     pairs = materialize(read_mean_pairs(spark, path).select("line_no", "description", "salary"))
     chunked, chunks = chunks_of_size(pairs, chunk_size)
+    train_chunks = train_small_chunks if settings.family in TREE_FAMILIES else train_large_chunks
     fitted = train_chunks(chunked, folder, settings)
     log.info("%d of %d chunk models fitted, the others were already saved", fitted, chunks)
     return chunked
 
 
-def merge_chunks(
-    spark: SparkSession, folder: str, model_path: str, chunks: Sequence[int] = range(ENSEMBLE_MEMBERS)
-) -> None:
-    """Save the mean of the given chunk models as one model. Fails if any of them is missing."""
-    save_model(spark, load_ensemble(spark, folder, chunks), model_path)
+def merge_chunks(spark: SparkSession, folder: str, model_path: str, chunks: Sequence[int] | None = None) -> int:
+    """Save the mean of all chunk models in a folder, or of the given ones, as one model; returns their number.
+
+    Fails if one of them is missing.
+    """
+    ensemble = load_ensemble(spark, folder, chunks)
+    save_model(spark, ensemble, model_path)
+    return ensemble.size
+
+
+def train_ensemble(
+    spark: SparkSession, path: str, folder: str, members: int, settings: ModelSettings = ModelSettings()
+) -> Evaluation:
+    """Train a model on each of ``members`` equal chunks of a mean-salary file, merge them and test the result.
+
+    Every fifth pair is held out and has no ``chunk``. The members are saved under ``<folder>/members``
+    and the ensemble, which scores all pairs as loaded back, under ``<folder>/ensemble``.
+    """
+    learned, held_out = split_in_turn(read_mean_pairs(spark, path))
+    chunked, numbers = equal_chunks(learned, members)
+    train_large_chunks(chunked, f"{folder}/members", settings)
+    merge_chunks(spark, f"{folder}/members", f"{folder}/ensemble", numbers)
+
+    pairs = spread(chunked.unionByName(held_out, allowMissingColumns=True), "line_no")
+    estimates = with_estimates(load_model(spark, f"{folder}/ensemble"), pairs, keep_features=True)
+    scored = materialize(
+        estimates.select("line_no", F.col("chunk").cast("int"), "salary", "member_predictions", "prediction")
+    )
+    return _tested(scored, F.col("chunk").isNull(), f"{len(numbers)} merged models")
+
+
+def split_in_turn(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs to learn from, and every fifth in the order of the file."""
+    numbered, _ = number_rows(pairs.select("line_no", "description", "salary"), ["line_no"])
+    is_fifth = (F.col("place") + 1) % HOLD_OUT_EVERY == 0
+    return numbered.where(~is_fifth).drop("place"), numbered.where(is_fifth).drop("place")
 
 
 def validate(spark: SparkSession, path: str, model_path: str) -> Evaluation:
@@ -111,6 +138,17 @@ def validate(spark: SparkSession, path: str, model_path: str) -> Evaluation:
     return Evaluation(scored, rmse, baseline)
 
 
+def _tested(scored: DataFrame, is_test: Column, model: str) -> Evaluation:
+    salary = F.col("salary")
+    test_salary = F.when(is_test, salary)
+    rmse, baseline = scored.agg(
+        root_mean_square(test_salary - F.col("prediction")),
+        F.hypot(F.stddev_pop(test_salary), F.avg(test_salary) - F.avg(F.when(~is_test, salary))),
+    ).first()
+    log.info("held-out RMSE of the %s: %s (always guessing the mean: %s)", model, rmse, baseline)
+    return Evaluation(scored, rmse, baseline)
+
+
 def _scored(pairs: DataFrame, model_path: str) -> DataFrame:
     model = load_model(pairs.sparkSession, model_path)
     return materialize(with_estimates(model, spread(pairs, "line_no")).drop("description"))

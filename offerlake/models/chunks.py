@@ -1,92 +1,123 @@
-"""One model per chunk of training pairs, saved as a table with one row per chunk number.
+"""One model per chunk of training pairs, saved under the chunk's number.
 
-A tree model is held in its row. For the other families the row stands for a pipeline saved beside it.
+There are two jobs, and the size of the data never chooses between their learners:
+
+- :func:`train_small_chunks` fits very many tree models of a few pairs each, many to a task.
+- :func:`train_large_chunks` gives each of a few chunks a fit of its own across the cluster.
 """
 
 from __future__ import annotations
 
 import math
 import threading
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.files import Files
 from offerlake.models import families
-from offerlake.models.ensemble import Ensemble, with_hashed_counts
+from offerlake.models.ensemble import MEMBER_COLUMNS, Ensemble, saved_members, with_hashed_counts
 from offerlake.models.families import ModelSettings
-from offerlake.models.saved import load_model, save_model
-from offerlake.models.trees import TREE_COLUMNS, TermCounts, TreeModel, fit_boosted, fit_forest, tree_from_listing
+from offerlake.models.pipelines import save_stages
+from offerlake.models.trees import TermCounts, TreeModel, fit_boosted, fit_forest
 from offerlake.scratch import materialize
-from offerlake.session import arrow_schema, concurrently, no_rows, small_table
-
-MODEL_COLUMNS = f"chunk bigint, family string, fingerprint bigint, {TREE_COLUMNS}"
+from offerlake.session import arrow_schema, concurrently, small_table
 
-# Trees for a chunk up to this size are grown inside one task, all other models across the cluster.
-TASK_CHUNK_BYTES = 8 * 1024 * 1024
+# Beyond these a job fails and names the other one.
+SMALL_CHUNK_PAIRS = 5_000
+MOST_LARGE_CHUNKS = 100_000
 
 _ROW_OVERHEAD_BYTES = 64
 _BYTES_PER_TASK = 32 * 1024 * 1024
 _CHUNKS_PER_COMMIT = 100_000
 _MOST_COMMITS = 10
-_MOST_LARGE_CHUNKS = 100_000
+_FITS_AT_ONCE = 8
 
 
-def train_chunks(
-    pairs: DataFrame, folder: str, settings: ModelSettings = ModelSettings(), task_chunk_bytes: int = TASK_CHUNK_BYTES
-) -> int:
-    """Fit and save a model for each ``chunk`` of ``pairs`` that has none; returns how many were fitted.
+def train_small_chunks(pairs: DataFrame, folder: str, settings: ModelSettings = ModelSettings()) -> int:
+    """Fit and save trees for each ``chunk`` of ``pairs`` that has none; returns how many were fitted.
 
-    Each model learns its text steps and regressor from its own chunk alone. Models are committed in
-    several parts, so a run that stops is finished by running it again.
+    Each model learns from its own chunk alone. Models are committed in several parts, so a run that
+    stops is finished by running it again.
     """
+    if settings.family not in families.TREE_FAMILIES:
+        raise ValueError(f"only trees are fitted many to a task, not the family {settings.family}")
     missing = materialize(_missing_chunks(pairs, folder, settings))
-    fits_in_task = (F.col("bytes") <= task_chunk_bytes) & F.lit(settings.family in families.TREE_FAMILIES)
-    small, small_bytes, large = missing.agg(
-        F.count_if(fits_in_task), F.sum(F.when(fits_in_task, F.col("bytes"))), F.count_if(~fits_in_task)
-    ).first()
-    if large > _MOST_LARGE_CHUNKS:
-        raise ValueError(f"{large} chunks would each need a cluster-wide fit; choose fewer chunks")
+    count, size, largest = missing.agg(F.count("*"), F.sum("bytes"), F.max("pairs")).first()
+    if count and largest > SMALL_CHUNK_PAIRS:
+        raise ValueError(f"a chunk of {largest} pairs is too large for one task; ask for a number of chunks instead")
 
     cores = pairs.sparkSession.sparkContext.defaultParallelism
-    commits = min(_MOST_COMMITS, math.ceil(small / _CHUNKS_PER_COMMIT))
+    commits = min(_MOST_COMMITS, math.ceil(count / _CHUNKS_PER_COMMIT))
     for commit in range(commits):
-        due = missing.where(fits_in_task & (F.col("chunk") % commits == commit))
-        tasks = max(min(cores, small), math.ceil(small_bytes / commits / _BYTES_PER_TASK))
+        tasks = max(min(cores, count), math.ceil(size / commits / _BYTES_PER_TASK))
+        due = missing.where(F.col("chunk") % commits == commit)
         _fit_in_tasks(pairs, due, settings, tasks).write.mode("append").parquet(folder)
-    if large:
-        _fit_across_cluster(pairs, missing.where(~fits_in_task), folder, settings)
-    return small + large
+    return count
 
 
-def saved_models(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of chunk models in a folder; empty if there is none yet."""
-    if not Files(spark).exists(folder):
-        return no_rows(spark, MODEL_COLUMNS)
-    return spark.read.schema(MODEL_COLUMNS).parquet(folder)
+def train_large_chunks(pairs: DataFrame, folder: str, settings: ModelSettings = ModelSettings()) -> int:
+    """Fit and save a pipeline of any family for each ``chunk`` that has none; returns how many were fitted.
+
+    Each learns its text steps and regressor from its own chunk alone, and is committed as soon as it
+    is done, so a run that stops is finished by running it again.
+    """
+    spark = pairs.sparkSession
+    due = _missing_chunks(pairs, folder, settings).limit(MOST_LARGE_CHUNKS + 1).collect()
+    if len(due) > MOST_LARGE_CHUNKS:
+        raise ValueError(f"over {MOST_LARGE_CHUNKS} chunks would each need a cluster-wide fit; choose fewer chunks")
+    # Two Spark jobs that append to one folder at once would clear each other's unfinished files.
+    committing = threading.Lock()
+
+    def fit(planned: Row) -> None:
+        # The range of lines reaches the scan, which then skips the other chunks' files.
+        lines = F.col("line_no").between(planned["first_line"], planned["last_line"])
+        model = families.fit_model(pairs.where(lines & (F.col("chunk") == planned["chunk"])), settings)
+        # The leading underscore hides the pipelines from readers of the table.
+        pipeline = f"_pipelines/{planned['chunk']}-{uuid.uuid4().hex}"
+        saved = {name: planned[name] for name in ("chunk", "planned", "fingerprint")} | {"family": settings.family}
+        saved |= {"pipeline": pipeline, "stages": save_stages(spark, model, f"{folder}/{pipeline}")}
+        with committing:
+            small_table(spark, [saved], MEMBER_COLUMNS).write.mode("append").parquet(folder)
+
+    concurrently(spark, fit, due, _FITS_AT_ONCE)
+    return len(due)
 
 
 def load_chunk(spark: SparkSession, folder: str, chunk: int) -> Model:
     """One saved chunk model of any family, ready to score any text."""
-    pipeline = _pipeline_path(folder, chunk)
-    return load_model(spark, pipeline) if Files(spark).exists(pipeline) else load_ensemble(spark, folder, [chunk])
+    return load_ensemble(spark, folder, [chunk])
 
 
-def load_ensemble(spark: SparkSession, folder: str, chunks: Sequence[int]) -> Ensemble:
-    """The mean of some saved tree models. Fails if any of them is missing."""
-    if not Files(spark).exists(folder):
-        raise FileNotFoundError(f"no chunk models have been saved in {folder}")
-    return Ensemble.load(spark, folder, chunks)
+def load_ensemble(spark: SparkSession, folder: str, chunks: Sequence[int] | None = None) -> Ensemble:
+    """The mean of the given chunks' models, by default of all. Fails if one is missing.
+
+    Without ``chunks``, the numbers must run from 0 without a gap, to as many as the training set out to fit.
+    """
+    members = saved_members(spark, folder)
+    if chunks is None:
+        saved, last, planned = members.agg(F.count("*"), F.max("chunk"), F.max("planned")).first()
+        if not saved:
+            raise FileNotFoundError(f"no chunk models have been saved in {folder}")
+        wanted = spark.range(max(last + 1, planned)).toDF("chunk")
+    else:
+        members = members.where(F.col("chunk").isin(list(chunks)))
+        wanted = small_table(spark, [{"chunk": chunk} for chunk in chunks], "chunk bigint")
+    missing = wanted.join(members, "chunk", "left_anti").orderBy("chunk").head(20)
+    if missing:
+        raise FileNotFoundError(f"{folder} has no saved model for the chunks {[chunk for (chunk,) in missing]}")
+    return Ensemble(members, folder)
 
 
 def score_own_chunks(pairs: DataFrame, folder: str) -> DataFrame:
-    """``line_no, chunk, salary, prediction``, each pair scored by the saved trees of its own chunk.
+    """``line_no, chunk, salary, prediction``, each pair scored by the saved trees of its own small chunk.
 
-    A chunk is scored in one task, so this is for small chunks; score large ones by :func:`load_chunk`.
+    Score the pipeline of a large chunk by :func:`load_chunk`.
     """
 
     def score(rows: pa.Table, models: pa.Table) -> pa.Table:
@@ -98,14 +129,14 @@ def score_own_chunks(pairs: DataFrame, folder: str) -> DataFrame:
             estimates = TreeModel.from_row(arrays).predict(TermCounts.from_arrow(rows["counts"]))
         return rows.drop_columns("counts").append_column("prediction", pa.array(estimates, pa.float64()))
 
-    models = saved_models(pairs.sparkSession, folder).dropna().drop("family", "fingerprint")
+    models = saved_members(pairs.sparkSession, folder).select("chunk", *TreeModel.columns()).dropna()
     counted = with_hashed_counts(pairs).select("line_no", "chunk", "salary", "counts")
     together = counted.groupBy("chunk").cogroup(models.groupBy("chunk"))
     return together.applyInArrow(score, "line_no bigint, chunk bigint, salary double, prediction double")
 
 
 def _missing_chunks(pairs: DataFrame, folder: str, settings: ModelSettings) -> DataFrame:
-    """The lines, size and fingerprint of each chunk that has no model.
+    """The lines, size and fingerprint of each chunk that has no model, and how many chunks are ``planned``.
 
     A model saved from other pairs or settings is an error: resuming would silently mix two trainings.
     """
@@ -113,12 +144,14 @@ def _missing_chunks(pairs: DataFrame, folder: str, settings: ModelSettings) -> D
     planned = pairs.groupBy("chunk").agg(
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
+        F.count("*").alias("pairs"),
         F.sum(F.octet_length("description") + _ROW_OVERHEAD_BYTES).alias("bytes"),
         F.xxhash64(recipe, F.bit_xor(F.xxhash64("line_no", "description", "salary"))).alias("fingerprint"),
     )
+    planned = planned.withColumn("planned", planned.agg(F.count("*")).scalar())
     if not Files(pairs.sparkSession).exists(folder):
         return planned
-    saved = saved_models(pairs.sparkSession, folder).select("chunk", F.col("fingerprint").alias("saved"))
+    saved = saved_members(pairs.sparkSession, folder).select("chunk", F.col("fingerprint").alias("saved"))
     compared = materialize(planned.join(saved, "chunk", "left"))
     other = compared.where(F.col("saved") != F.col("fingerprint")).first()
     if other:
@@ -127,62 +160,24 @@ def _missing_chunks(pairs: DataFrame, folder: str, settings: ModelSettings) -> D
 
 
 def _fit_in_tasks(pairs: DataFrame, due: DataFrame, settings: ModelSettings, tasks: int) -> DataFrame:
-    schema = arrow_schema(MODEL_COLUMNS)
+    schema = arrow_schema(MEMBER_COLUMNS)
     family, depth, step, seed = settings.family, settings.depth, settings.step, settings.seed
     is_forest = family == families.FOREST
     trees = 1 if family == families.DECISION_TREE else settings.trees
 
     def fit(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("line_no")
-        chunk, fingerprint = rows["chunk"][0].as_py(), rows["fingerprint"][0].as_py()
+        saved = {name: rows[name][0].as_py() for name in ("chunk", "planned", "fingerprint")}
         terms, salary = TermCounts.from_arrow(rows["counts"]), rows["salary"].to_numpy()
         if is_forest:
-            model = fit_forest(terms, salary, trees, depth, np.random.default_rng([seed, chunk]))
+            model = fit_forest(terms, salary, trees, depth, np.random.default_rng([seed, saved["chunk"]]))
         else:
             model = fit_boosted(terms, salary, trees, depth, step)
-        saved = {"chunk": chunk, "family": family, "fingerprint": fingerprint, **model.to_row()}
-        return pa.Table.from_pylist([saved], schema)
-
-    grouped = pairs.repartition(tasks, "chunk").join(due.select("chunk", "fingerprint"), "chunk")
-    counted = with_hashed_counts(grouped).select("chunk", "fingerprint", "line_no", "salary", "counts")
-    return counted.groupBy("chunk").applyInArrow(fit, MODEL_COLUMNS)
-
-
-def _fit_across_cluster(pairs: DataFrame, due: DataFrame, folder: str, settings: ModelSettings) -> None:
-    spark = pairs.sparkSession
-    # Two Spark jobs that append to one folder at once would clear each other's unfinished files.
-    committing = threading.Lock()
-
-    def fit(planned: Row) -> None:
-        chunk = planned["chunk"]
-        # The range of lines reaches the scan, which then skips the other chunks' files.
-        lines = F.col("line_no").between(planned["first_line"], planned["last_line"])
-        own = pairs.where(lines & (F.col("chunk") == chunk))
-        saved = {"chunk": chunk, "family": settings.family, "fingerprint": planned["fingerprint"]}
-        if settings.family in families.TREE_FAMILIES:
-            saved |= _distributed_trees(own, settings).to_row()
-        else:
-            save_model(spark, families.fit_model(own, settings), _pipeline_path(folder, chunk))
-        with committing:
-            small_table(spark, [saved], MODEL_COLUMNS).write.mode("append").parquet(folder)
-
-    concurrently(spark, fit, due.collect())
-
-
-def _distributed_trees(pairs: DataFrame, settings: ModelSettings) -> TreeModel:
-    """Trees fitted by ``pyspark.ml``, in the same form as those grown inside a task."""
-    with families.fitted_features(pairs, settings, hashed=True) as ([*_, slicer, weights], examples):
-        fitted = families.fit_regressor(examples, settings)
-    if settings.family == families.DECISION_TREE:
-        trees, tree_weights = [fitted], [1.0]
-    elif settings.family == families.FOREST:
-        trees, tree_weights = fitted.trees, [1 / settings.trees] * settings.trees
-    else:
-        trees, tree_weights = fitted.trees, fitted.treeWeights
-    arrays = [tree_from_listing(tree.toDebugString, settings.depth) for tree in trees]
-    return TreeModel.compact(np.array(slicer.getIndices()), weights.idf.toArray(), tree_weights, arrays)
-
-
-def _pipeline_path(folder: str, chunk: int) -> str:
-    """The leading underscore hides the folder from readers of the table."""
-    return f"{folder}/_pipelines/{chunk}"
+        return pa.Table.from_pylist([{**saved, "family": family, **model.to_row()}], schema)
+
+    grouped = pairs.repartition(tasks, "chunk").join(due.select("chunk", "planned", "fingerprint"), "chunk")
+    if not is_forest:
+        filtered = PipelineModel(families.filtering_steps(settings)).transform(grouped)
+        grouped = filtered.withColumn("description", F.array_join("filtered_words", " ")).select(grouped.columns)
+    counted = with_hashed_counts(grouped).select("chunk", "planned", "fingerprint", "line_no", "salary", "counts")
+    return counted.groupBy("chunk").applyInArrow(fit, MEMBER_COLUMNS)

@@ -1,79 +1,120 @@
-"""Several chunk models acting as one."""
+"""Saved chunk models acting as one.
+
+A folder of members is a table with one row per chunk. The row holds the trees of a small chunk, or
+names the folder of a large chunk's ``pyspark.ml`` pipeline.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.files import Files
 from offerlake.models.families import hashing_steps
+from offerlake.models.pipelines import load_stages
 from offerlake.models.trees import TREE_COLUMNS, TermCounts, TreeModel
 from offerlake.operators.terms import sparse_entries
-from offerlake.session import small_table
+from offerlake.scratch import Stored, store
+from offerlake.session import concurrently, no_rows
+
+MEMBER_COLUMNS = f"""
+    chunk bigint, planned bigint, family string, fingerprint bigint, pipeline string, stages array<string>,
+    {TREE_COLUMNS}"""
+
+# How many members a scoring task holds at once. Twenty trees in a row take about 20 kB.
+ROWS_PER_PASS = 2_000
+PIPELINES_PER_PASS = 64
 
-# A member of twenty trees takes about 20 kB, and every scoring task holds all members.
-MAX_MEMBERS = 2_000
 
-_SAVED_COLUMNS = f"chunk bigint, {TREE_COLUMNS}"
+def saved_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of chunk models in a folder; empty if there is none yet."""
+    if not Files(spark).exists(folder):
+        return no_rows(spark, MEMBER_COLUMNS)
+    return spark.read.schema(MEMBER_COLUMNS).parquet(folder)
 
 
 class Ensemble(Model):
-    """Estimates a salary as the mean of its members' estimates, in one pass over the rows.
+    """Estimates a salary as the mean of its members' estimates, which it lists in chunk order.
 
     Members are averaged whole. For forests of equal size that is the same as pooling their trees;
-    the trees of a boosted model correct one another and could not be pooled.
+    the trees of a boosted model correct one another and could not be pooled. Any number of members
+    is allowed: more than a task should hold are applied in several passes, which a stream cannot do.
     """
 
-    def __init__(self, members: Mapping[int, TreeModel]) -> None:
+    def __init__(self, members: DataFrame, folder: str, per_pass: int | None = None) -> None:
         super().__init__()
-        if not members:
+        self.members, self._folder = members, folder
+        self.size, pipelines = members.agg(F.count("*"), F.count("pipeline")).first()
+        if not self.size:
             raise ValueError("an ensemble needs at least one member")
-        self.members = dict(sorted(members.items()))
+        if 0 < pipelines < self.size:
+            raise ValueError(f"{folder} mixes the models of small and of large chunks")
+        self._has_pipelines = pipelines > 0
+        self._per_pass = per_pass or (PIPELINES_PER_PASS if pipelines else ROWS_PER_PASS)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, chunks: Sequence[int] | None = None) -> Ensemble:
-        """Load the members numbered ``chunks`` from a table of saved models, or all of them."""
-        saved = spark.read.schema(_SAVED_COLUMNS).parquet(path).dropna()
-        if chunks is not None:
-            saved = saved.where(F.col("chunk").isin(list(chunks)))
-        rows = saved.limit(MAX_MEMBERS + 1).collect()
-        if len(rows) > MAX_MEMBERS:
-            raise ValueError(f"an ensemble may have at most {MAX_MEMBERS} members; train larger chunks")
-        members = {row["chunk"]: TreeModel.from_row(row) for row in rows}
-        missing = sorted(set(chunks or ()) - set(members))
-        if missing:
-            raise FileNotFoundError(f"{path} has no saved tree model for the chunks {missing}")
-        return cls(members)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the members to a new folder."""
-        rows = [{"chunk": chunk, **member.to_row()} for chunk, member in self.members.items()]
-        small_table(spark, rows, _SAVED_COLUMNS).coalesce(1).write.parquet(path)
+    def of_all(cls, spark: SparkSession, folder: str) -> Ensemble:
+        return cls(saved_members(spark, folder), folder)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        members = list(self.members.values())
-
-        @F.arrow_udf("struct<each array<double>, mean double>")
-        def estimate(counts: pa.Array) -> pa.Array:
-            terms = TermCounts.from_arrow(counts)
-            each = np.column_stack([member.predict(terms) for member in members])
-            offsets = np.arange(0, each.size + 1, len(members), dtype=np.int32)
-            listed = pa.ListArray.from_arrays(offsets, each.ravel())
-            return pa.StructArray.from_arrays([listed, pa.array(each.mean(axis=1))], ["each", "mean"])
+    def save(self, path: str) -> None:
+        """Copy the members to a new folder, which then needs no other."""
+        spark = self.members.sparkSession
+        self.members.write.parquet(path)
+        if self._has_pipelines:
+            names, files = [name for (name,) in self.members.select("pipeline").collect()], Files(spark)
+            concurrently(spark, lambda name: files.copy(f"{self._folder}/{name}", f"{path}/{name}"), names)
 
-        scored = with_hashed_counts(dataset).withColumn("_estimates", estimate("counts"))
-        return scored.select(
-            *dataset.columns,
-            F.col("_estimates.each").alias("member_predictions"),
-            F.col("_estimates.mean").alias("prediction"),
-        )
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        apply: Callable = self._apply_pipelines if self._has_pipelines else _apply_trees
+        scored = dataset.withColumn("member_predictions", F.array().cast("array<double>"))
+        remaining, written = self.members, None
+        for done in range(0, self.size, self._per_pass):
+            if done:
+                written = _replacing(written, scored)
+                scored = written.rows
+            block = remaining.orderBy("chunk").head(self._per_pass)
+            remaining = self.members.where(F.col("chunk") > block[-1]["chunk"])
+            scored = apply(scored, block)
+        total = F.aggregate("member_predictions", F.lit(0.0), lambda so_far, estimate: so_far + estimate)
+        return scored.withColumn("prediction", total / self.size)
+
+    def _apply_pipelines(self, rows: DataFrame, block: Sequence[Row]) -> DataFrame:
+        spark, columns = rows.sparkSession, rows.columns
+        models = concurrently(spark, lambda row: load_stages(spark, f"{self._folder}/{row.pipeline}", row.stages), block)
+        estimates: list[str] = []
+        for model in models:
+            name = f"_member_{len(estimates)}"
+            rows = model.transform(rows).select(*columns, *estimates, F.col("prediction").alias(name))
+            estimates.append(name)
+        return rows.withColumn("member_predictions", F.concat("member_predictions", F.array(*estimates))).select(columns)
 
 
 def with_hashed_counts(rows: DataFrame) -> DataFrame:
-    """Add ``counts``, the description's hashed token counts in the form that tree models read."""
+    """Add ``counts``, the description's hashed token counts in the form that the trees of small chunks read."""
     hashed = PipelineModel(hashing_steps()).transform(rows)
     return hashed.select(*rows.columns, sparse_entries(F.col("hashed_counts")).alias("counts"))
+
+
+def _apply_trees(rows: DataFrame, block: Sequence[Row]) -> DataFrame:
+    members = [TreeModel.from_row(row) for row in block]
+
+    @F.arrow_udf("array<double>")
+    def estimate(counts: pa.Array) -> pa.Array:
+        terms = TermCounts.from_arrow(counts)
+        each = np.column_stack([member.predict(terms) for member in members])
+        return pa.ListArray.from_arrays(np.arange(0, each.size + 1, len(members), dtype=np.int32), each.ravel())
+
+    extended = F.concat("member_predictions", estimate("counts"))
+    return with_hashed_counts(rows).withColumn("member_predictions", extended).drop("counts")
+
+
+def _replacing(earlier: Stored | None, rows: DataFrame) -> Stored:
+    written = store(rows)
+    if earlier is not None:
+        earlier.discard()
+    return written

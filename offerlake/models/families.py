@@ -32,7 +32,11 @@ ISOTONIC = "isotonic"
 FAMILIES = (FOREST, BOOSTED_TREES, DECISION_TREE, ELASTIC_NET, LASSO, ISOTONIC)
 TREE_FAMILIES = (FOREST, BOOSTED_TREES, DECISION_TREE)
 
-# Keeps one task's dense rows to a few hundred megabytes when a few thousand terms are common.
+# Spark's trees hold every row dense, so the forest hashes all tokens into a fixed, moderate space.
+FOREST_BUCKETS = 16_384
+
+# Keeps one task's dense rows to a few hundred megabytes.
+_CELLS_PER_TASK = 100_000_000
 _MOST_PAIRS_PER_TASK = 25_000
 
 
@@ -40,13 +44,9 @@ _MOST_PAIRS_PER_TASK = 25_000
 class ModelSettings:
     """What to fit.
 
-    The forest reads TF-IDF weights of hashed tokens, the other families counts of the terms that are
-    not ``stop_words`` (by default Spark's English list).
-
-    No leaf of a tree holds less than ``smallest_leaf`` of the pairs. Terms too rare to fill such a leaf
-    cannot be split on and are left out beforehand, which matters because Spark's trees hold every row
-    dense. With 0, every term goes in. The linear families get the ``linear_terms`` most frequent
-    terms; up to 4096 of them are solved in one pass, and up to 262144 iteratively.
+    The forest reads TF-IDF weights of all tokens, hashed into ``buckets``. The other families read the
+    counts of the 262,144 most frequent terms that are not ``stop_words`` (by default Spark's English list).
+    No term is left out for being rare, and a leaf may hold a single pair.
     """
 
     family: str = FOREST
@@ -54,9 +54,8 @@ class ModelSettings:
     trees: int = 20
     depth: int = 5
     step: float = 0.1
-    smallest_leaf: float = 0.005
     penalty: float = 0.1
-    linear_terms: int = 1024
+    buckets: int = FOREST_BUCKETS
     feature_index: int = 0
     seed: int = SEED
 
@@ -64,10 +63,6 @@ class ModelSettings:
         if self.family not in FAMILIES:
             raise ValueError(f"unknown model family {self.family!r}; choose from {', '.join(FAMILIES)}")
 
-    def support_needed(self, pairs: int) -> int:
-        """In how many pairs a term must occur: half a leaf, since a forest may draw pairs repeatedly."""
-        return math.ceil(pairs * self.smallest_leaf / 2)
-
 
 def fit_model(pairs: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
     """Learn text steps and regressor from ``line_no, description, salary`` and from nothing else."""
@@ -77,24 +72,26 @@ def fit_model(pairs: DataFrame, settings: ModelSettings = ModelSettings()) -> Pi
 
 @contextmanager
 def fitted_features(
-    pairs: DataFrame, settings: ModelSettings, *, hashed: bool | None = None, vocabulary: list[str] | None = None
+    pairs: DataFrame, settings: ModelSettings, *, vocabulary: list[str] | None = None
 ) -> Iterator[tuple[list[Transformer], DataFrame]]:
     """Yield the learned text steps and the pairs as cached ``features, salary`` rows.
 
-    ``hashed`` overrides the family's kind of features. A given ``vocabulary`` is used as it is.
+    A given ``vocabulary`` is counted as it is, whatever the family.
     """
-    if hashed is None:
-        hashed = settings.family == FOREST and vocabulary is None
+    hashed = settings.family == FOREST and vocabulary is None
     size = pairs.count()
     if size == 0:
         raise ValueError("there are no training pairs")
-    steps = hashing_steps() if hashed else _filtering_steps(settings)
+    steps = hashing_steps(settings.buckets) if hashed else filtering_steps(settings)
     with cached(_through(steps, _laid_out(pairs, size))) as rows:
         if hashed:
-            learned = _learn_weights(rows, settings.support_needed(size))
+            learned = _learn_weights(rows)
+            width = learned[-1].idf.size
         else:
-            counted = _learn_vocabulary(rows, settings, size) if vocabulary is None else vocabulary
-            learned = _count_steps(rows, settings, counted)
+            counted = _learn_vocabulary(rows, settings) if vocabulary is None else vocabulary
+            learned, width = _count_steps(rows, settings, counted), len(counted)
+        if settings.family in TREE_FAMILIES and width * size > _CELLS_PER_TASK * _tasks(size):
+            rows = _through(steps, _laid_out(pairs, size, width))
         with cached(_through(learned, rows)) as examples:
             yield [*steps, *learned], examples
 
@@ -109,33 +106,33 @@ def fit_regressor(examples: DataFrame, settings: ModelSettings) -> Model:
     return _regressor(settings).fit(examples)
 
 
-def hashing_steps() -> list[Transformer]:
+def hashing_steps(buckets: int = terms.HASH_BUCKETS) -> list[Transformer]:
     """``description`` to ``words`` to ``hashed_counts``. Nothing in these steps is learned."""
-    hashing = HashingTF(inputCol="words", outputCol="hashed_counts", numFeatures=terms.HASH_BUCKETS)
+    hashing = HashingTF(inputCol="words", outputCol="hashed_counts", numFeatures=buckets)
     return [Tokenizer(inputCol="description", outputCol="words"), hashing]
 
 
-def _filtering_steps(settings: ModelSettings) -> list[Transformer]:
+def filtering_steps(settings: ModelSettings) -> list[Transformer]:
+    """``description`` to ``words`` to ``filtered_words``."""
     remover = StopWordsRemover(inputCol="words", outputCol="filtered_words", caseSensitive=True)
     if settings.stop_words is not None:
         remover.setStopWords(sorted({word.lower() for word in settings.stop_words}))
     return [Tokenizer(inputCol="description", outputCol="words"), remover]
 
 
-def _learn_weights(rows: DataFrame, support: int) -> list[Transformer]:
+def _learn_weights(rows: DataFrame) -> list[Transformer]:
+    """Only buckets that no pair has are left out, since nothing can be learned about them."""
     documents = rows.select(terms.sparse_entries(F.col("hashed_counts")).alias("counts"))
-    usable = terms.learn_bucket_weights(documents).where((F.col("bucket") >= 0) & (F.col("doc_count") >= support))
+    usable = terms.learn_bucket_weights(documents).where(F.col("bucket") >= 0)
     buckets = sorted(usable.toArrow()["bucket"].to_pylist())
     slicer = VectorSlicer(inputCol="hashed_counts", outputCol="usable_counts", indices=buckets or [0])
     return [slicer, IDF(inputCol="usable_counts", outputCol="features").fit(slicer.transform(rows))]
 
 
-def _learn_vocabulary(rows: DataFrame, settings: ModelSettings, size: int) -> list[str]:
+def _learn_vocabulary(rows: DataFrame, settings: ModelSettings) -> list[str]:
     documents = rows.select(F.col("filtered_words").alias("words"))
-    if settings.family in TREE_FAMILIES:
-        return terms.term_list(terms.rank_terms(documents, min_documents=settings.support_needed(size)))
     if settings.family != ISOTONIC:
-        return terms.term_list(terms.rank_terms(documents, size=settings.linear_terms))
+        return terms.term_list(terms.rank_terms(documents))
     leading = terms.term_list(terms.rank_terms(documents, size=settings.feature_index + 1))
     if 0 < len(leading) <= settings.feature_index:
         raise ValueError(f"feature {settings.feature_index} is beyond the {len(leading)} terms found")
@@ -153,13 +150,9 @@ def _count_steps(rows: DataFrame, settings: ModelSettings, vocabulary: list[str]
 def _regressor(settings: ModelSettings) -> Estimator:
     if settings.family in (ELASTIC_NET, LASSO):
         l1_share = 1.0 if settings.family == LASSO else 0.5
-        return LinearRegression(labelCol="salary", regParam=settings.penalty, elasticNetParam=l1_share)
-    tree = {
-        "labelCol": "salary",
-        "maxDepth": settings.depth,
-        "minWeightFractionPerNode": settings.smallest_leaf,
-        "seed": settings.seed,
-    }
+        # The iterative solver keeps rows sparse; the direct one would square the vocabulary.
+        return LinearRegression(labelCol="salary", regParam=settings.penalty, elasticNetParam=l1_share, solver="l-bfgs")
+    tree = {"labelCol": "salary", "maxDepth": settings.depth, "seed": settings.seed}
     if settings.family == FOREST:
         return RandomForestRegressor(numTrees=settings.trees, **tree)
     if settings.family == BOOSTED_TREES:
@@ -167,14 +160,18 @@ def _regressor(settings: ModelSettings) -> Estimator:
     return DecisionTreeRegressor(**tree)
 
 
-def _laid_out(pairs: DataFrame, size: int) -> DataFrame:
+def _laid_out(pairs: DataFrame, size: int, width: int = 0) -> DataFrame:
     """Spark seeds its samples per partition, so a fit repeats only if the rows lie the same way."""
-    # Each task adds its own statistics to every step of a fit, so tasks grow with the root of the size.
-    balanced = 2 ** max(0, round(math.log2(math.sqrt(size) / 30)))
-    tasks = max(balanced, math.ceil(size / _MOST_PAIRS_PER_TASK))
+    tasks = max(_tasks(size), math.ceil(size * width / _CELLS_PER_TASK))
     rows = pairs.select("line_no", "description", "salary")
     return rows.repartition(tasks, "line_no").sortWithinPartitions("line_no")
 
 
+def _tasks(size: int) -> int:
+    # Each task adds its own statistics to every step of a fit, so tasks grow with the root of the size.
+    balanced = 2 ** max(0, round(math.log2(math.sqrt(size) / 30)))
+    return max(balanced, math.ceil(size / _MOST_PAIRS_PER_TASK))
+
+
 def _through(steps: list[Transformer], rows: DataFrame) -> DataFrame:
     return PipelineModel(steps).transform(rows).select(steps[-1].getOutputCol(), "salary")

@@ -2,33 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Model, PipelineModel, Transformer, feature, regression
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlake.files import Files, Versions
 from offerlake.models.ensemble import Ensemble
-from offerlake.session import concurrently
+from offerlake.models.pipelines import load_stages, save_stages
 
 
 def save_model(spark: SparkSession, model: PipelineModel | Ensemble, path: str) -> None:
     """Make ``model``, with its text steps, the one that ``path`` stands for.
 
     It is saved as a new version beside any earlier one, so jobs that are scoring are not disturbed
-    and a failed save loses nothing. Each stage of a pipeline takes a few tiny Spark jobs to write or
-    read, so the stages are handled side by side.
+    and a failed save loses nothing.
     """
     with Versions(spark, path).next() as (folder, record):
         if isinstance(model, Ensemble):
-            model.save(spark, f"{folder}/members")
-            return
-
-        def save_stage(number: int) -> None:
-            model.stages[number].write().session(spark).save(f"{folder}/stage-{number}")
-
-        concurrently(spark, save_stage, range(len(model.stages)))
-        record["stages"] = [type(stage).__name__ for stage in model.stages]
+            model.save(f"{folder}/members")
+        else:
+            record["stages"] = save_stages(spark, model, folder)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel | Ensemble:
@@ -39,15 +33,9 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel | Ensemble:
             raise FileNotFoundError(f"no model has been saved under {path}")
         return PipelineModel.read().session(spark).load(path)
     folder, record = current
-    if "stages" not in record:
-        return Ensemble.load(spark, f"{folder}/members")
-
-    def load_stage(number: int) -> Transformer:
-        name = record["stages"][number]
-        kind = getattr(feature, name, None) or getattr(regression, name)
-        return kind.read().session(spark).load(f"{folder}/stage-{number}")
-
-    return PipelineModel(concurrently(spark, load_stage, range(len(record["stages"]))))
+    if "stages" in record:
+        return load_stages(spark, folder, record["stages"])
+    return Ensemble.of_all(spark, f"{folder}/members")
 
 
 def with_estimates(model: Model, rows: DataFrame, *, keep_features: bool = False) -> DataFrame:

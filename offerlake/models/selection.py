@@ -74,12 +74,9 @@ def cross_validate_depth(
 
 
 def term_importance(pairs: DataFrame, vocabulary: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Each vocabulary term's share of the variance that a forest's splits on its count remove.
-
-    Terms that are too rare to be split on get 0 without being carried through the fit.
-    """
+    """Each vocabulary term's share of the variance that a forest's splits on its count remove."""
     forest = replace(settings, family=families.FOREST, stop_words=())
-    terms = term_list(vocabulary.where(F.col("doc_count") >= forest.support_needed(pairs.count())))
+    terms = term_list(vocabulary)
     with families.fitted_features(pairs, forest, vocabulary=terms) as (_, examples):
         shares = families.fit_regressor(examples, forest).featureImportances.toArray()
     used = [{"term": term, "importance": share} for term, share in zip(terms, shares) if share > 0]

@@ -7,7 +7,6 @@ many to a task.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
@@ -26,7 +25,6 @@ Trees = tuple[np.ndarray, np.ndarray, np.ndarray]
 _NO_SPLIT = sys.float_info.max
 _ROWS_PER_BLOCK = 2048
 _ENTRIES_AT_ONCE = 100_000
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -69,12 +67,16 @@ class TreeModel:
         used, renumbered = np.unique(features, return_inverse=True)
         return cls(buckets[used], idf[used], np.array(weights), renumbered, thresholds, leaves)
 
+    @classmethod
+    def columns(cls) -> list[str]:
+        return [field.name for field in fields(cls)]
+
     @classmethod
     def from_row(cls, row: Mapping[str, Any]) -> TreeModel:
-        return cls(*(np.asarray(row[field.name]) for field in fields(cls)))
+        return cls(*(np.asarray(row[name]) for name in cls.columns()))
 
     def to_row(self) -> dict[str, list]:
-        return {field.name: getattr(self, field.name).tolist() for field in fields(self)}
+        return {name: getattr(self, name).tolist() for name in self.columns()}
 
     def predict(self, terms: TermCounts) -> np.ndarray:
         """Estimates for some descriptions, made dense a block at a time and only in the buckets used."""
@@ -126,27 +128,6 @@ def fit_boosted(terms: TermCounts, salary: np.ndarray, trees: int, depth: int, s
     return TreeModel.compact(chunk.buckets, chunk.idf, [1.0] + [step] * (trees - 1), grown)
 
 
-def tree_from_listing(listing: str, depth: int) -> Trees:
-    """The arrays of a ``pyspark.ml`` tree, from the pre-order listing in its ``toDebugString``."""
-    inner = (1 << depth) - 1
-    features, thresholds, leaves = np.zeros(inner, dtype=np.int64), np.full(inner, _NO_SPLIT), np.zeros(inner + 1)
-    nodes = _NODE.finditer(listing)
-
-    def place(node: int) -> None:
-        feature, threshold, value = next(nodes).groups()
-        if value is None:
-            features[node], thresholds[node] = int(feature), float(threshold)
-            place(2 * node + 1)
-            place(2 * node + 2)
-            return
-        while node < inner:
-            node = 2 * node + 1
-        leaves[node - inner] = float(value)
-
-    place(0)
-    return features, thresholds, leaves
-
-
 class _Chunk:
     """A chunk's non-zero TF-IDF weights, ordered by bucket and then by falling weight."""
 

@@ -77,9 +77,7 @@ def apply_bucket_weights(documents: DataFrame, weights: DataFrame) -> DataFrame:
     return known.withColumn("weight", F.col("term_count") * F.log((corpus + 1) / (F.col("doc_count") + 1)))
 
 
-def rank_terms(
-    documents: DataFrame, stop_words: Collection[str] = (), size: int = VOCABULARY_SIZE, min_documents: int = 0
-) -> DataFrame:
+def rank_terms(documents: DataFrame, stop_words: Collection[str] = (), size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` most frequent terms among ``words``: ``term, term_index, total_count, doc_count``.
 
     Ties go to the lesser term, so the indexes do not depend on how the documents are stored.
@@ -95,9 +93,8 @@ def rank_terms(
         listed.where(~F.col("term").isin(list(stop_words)))
         .groupBy("term")
         .agg(F.count_if(~is_first).alias("total_count"), F.count_if(is_first).alias("doc_count"))
-        .where(F.col("doc_count") >= min_documents)
     )
-    contenders = _contenders(counts, size) if size > _SHORT_VOCABULARY and not min_documents else counts
+    contenders = _contenders(counts, size) if size > _SHORT_VOCABULARY else counts
     ranked = top_overall(contenders, [F.desc("total_count"), "term"], size)
     return ranked.select("term", (F.col("rank") - 1).alias("term_index"), "total_count", "doc_count")
 

@@ -54,6 +54,12 @@ def ensemble_offer_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("feed", "record_id", "name", "prediction", *members)
 
 
+def boosted_chunk_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge 41 boosted models of word counts, each from its own chunk, and score all pairs, a fifth held out."""
+    path, settings = inputs.mean_file(spark, data_dir), _settings(spark, data_dir, families.BOOSTED_TREES)
+    return training.train_ensemble(spark, path, scratch_path(spark, "models"), training.BOOSTED_MEMBERS, settings).scored
+
+
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn salary from word counts with gradient-boosted trees."""
     return _fit(spark, data_dir, families.BOOSTED_TREES)
@@ -105,7 +111,7 @@ def _merged_forests(spark: SparkSession, data_dir: str) -> tuple[Model, DataFram
     folder, model_path = scratch_path(spark, "chunk-models"), scratch_path(spark, "model")
     pairs = inputs.mean_salary_pairs(spark, data_dir).select("line_no", "description", "salary")
     chunked, numbers = equal_chunks(pairs, training.ENSEMBLE_MEMBERS)
-    chunks.train_chunks(chunked, folder)
+    chunks.train_large_chunks(chunked, folder)
     training.merge_chunks(spark, folder, model_path, numbers)
     return load_model(spark, model_path), chunked
 

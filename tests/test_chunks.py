@@ -4,15 +4,16 @@ from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from offerlake.jobs.training import merge_chunks
+from offerlake.jobs.training import merge_chunks, train_ensemble
 from offerlake.models import chunks, families
+from offerlake.models.ensemble import Ensemble, saved_members
 from offerlake.models.families import ModelSettings
+from offerlake.models.pipelines import load_stages
 from offerlake.models.saved import load_model, with_estimates
 from offerlake.models.trees import TermCounts, fit_boosted, fit_forest
-from offerlake.operators.labels import equal_chunks
+from offerlake.operators.labels import chunks_of_size, equal_chunks
 from offerlake.plans import inputs, training
 from tests.support import assert_same_rows, frame, records, rmse, tuples
 
@@ -109,18 +110,19 @@ def test_the_ensemble_estimates_current_offers_between_its_members(spark, learna
 
 def test_a_stopped_training_fits_only_the_missing_chunks(spark, chunked, tmp_path):
     resumed, unbroken = str(tmp_path / "resumed"), str(tmp_path / "unbroken")
-    assert chunks.train_chunks(chunked.where("chunk = 1"), resumed) == 1
+    assert chunks.train_small_chunks(chunked.where("chunk = 1"), resumed) == 1
     with pytest.raises(FileNotFoundError, match=r"chunks \[0, 2\]"):
         merge_chunks(spark, resumed, str(tmp_path / "model"), range(3))
-    assert [chunks.train_chunks(chunked, folder) for folder in (resumed, resumed, unbroken)] == [2, 0, 3]
-    assert tuples(chunks.saved_models(spark, resumed)) == tuples(chunks.saved_models(spark, unbroken))
+    assert [chunks.train_small_chunks(chunked, folder) for folder in (resumed, resumed, unbroken)] == [2, 0, 3]
+    models = [tuples(saved_members(spark, folder).drop("planned")) for folder in (resumed, unbroken)]
+    assert models[0] == models[1]
     with pytest.raises(ValueError, match="other pairs or settings"):
-        chunks.train_chunks(chunked.withColumn("salary", F.col("salary") + 1), resumed)
+        chunks.train_small_chunks(chunked.withColumn("salary", F.col("salary") + 1), resumed)
 
 
 def test_boosted_members_are_averaged_whole_and_score_new_text(spark, chunked, tmp_path):
     folder, model_path = str(tmp_path / "members"), str(tmp_path / "model")
-    chunks.train_chunks(chunked, folder, ModelSettings(families.BOOSTED_TREES))
+    chunks.train_small_chunks(chunked, folder, ModelSettings(families.BOOSTED_TREES))
     merge_chunks(spark, folder, model_path, [0, 2])
 
     texts = frame(spark, "description string", [("senior data engineer",), ("",), (" ",), (None,)])
@@ -130,23 +132,63 @@ def test_boosted_members_are_averaged_whole_and_score_new_text(spark, chunked, t
     assert_same_rows(tuples(with_estimates(load_model(spark, model_path), texts)), expected)
 
 
+def test_a_merge_takes_every_saved_member_and_names_a_missing_one(spark, chunked, tmp_path):
+    folder, model_path = str(tmp_path / "members"), str(tmp_path / "model")
+    pairs, count = chunks_of_size(chunked.drop("chunk"))
+    chunks.train_small_chunks(pairs, folder)
+    assert merge_chunks(spark, folder, model_path) == count > 14
+
+    texts = frame(spark, "description string", [("senior spark",), ("intern",)])
+    at_once, in_passes = load_model(spark, model_path), Ensemble(saved_members(spark, folder), folder, per_pass=5)
+    estimates = tuples(with_estimates(at_once, texts, keep_features=True))
+    assert len(estimates[0][1]) == count and estimates == tuples(with_estimates(in_passes, texts, keep_features=True))
+
+    for lost in (3, count - 1):
+        saved_members(spark, folder).where(F.col("chunk") != lost).write.parquet(f"{tmp_path}/without-{lost}")
+        with pytest.raises(FileNotFoundError, match=rf"chunks \[{lost}\]"):
+            merge_chunks(spark, f"{tmp_path}/without-{lost}", model_path)
+
+
+def test_a_chunk_too_large_for_one_task_is_refused_rather_than_fitted_otherwise(chunked, tmp_path, monkeypatch):
+    monkeypatch.setattr(chunks, "SMALL_CHUNK_PAIRS", 100)
+    with pytest.raises(ValueError, match="too large for one task"):
+        chunks.train_small_chunks(chunked, str(tmp_path))
+
+
 @pytest.mark.parametrize("family", families.TREE_FAMILIES)
-def test_a_chunk_too_large_for_one_task_is_fitted_by_spark_ml_and_saved_alike(spark, chunked, tmp_path, family):
+def test_a_large_chunk_gets_the_very_model_of_a_single_fit(spark, chunked, tmp_path, family):
     settings, own = ModelSettings(family, trees=3), chunked.where("chunk = 1")
-    chunks.train_chunks(own, str(tmp_path / "members"), settings, task_chunk_bytes=0)
-    with families.fitted_features(own, settings, hashed=True) as (steps, examples):
-        direct = PipelineModel([*steps, families.fit_regressor(examples, settings)])
-    saved = chunks.load_chunk(spark, str(tmp_path / "members"), 1)
+    chunks.train_large_chunks(own, str(tmp_path / "members"), settings)
+    saved, direct = chunks.load_chunk(spark, str(tmp_path / "members"), 1), families.fit_model(own, settings)
     assert_same_rows(*(tuples(with_estimates(model, chunked), "line_no", "prediction") for model in (saved, direct)))
 
 
-def test_other_families_are_saved_per_chunk_but_cannot_be_merged(spark, tmp_path):
+def test_boosted_members_learn_their_own_vocabulary_and_beat_the_mean_together(spark, learnable_dir, tmp_path):
+    settings = ModelSettings(families.BOOSTED_TREES, stop_words=("the", "our"), trees=4)
+    result = train_ensemble(spark, inputs.mean_file(spark, learnable_dir), str(tmp_path), 3, settings)
+    rows = sorted(records(result.scored), key=lambda row: row["line_no"])
+    learned = [row for place, row in enumerate(rows) if place % 5 != 4]
+    assert all(row["chunk"] is None for row in rows[4::5])
+    assert [row["chunk"] for row in learned] == [3 * place // len(learned) for place in range(len(learned))]
+    assert all(row["prediction"] == pytest.approx(fmean(row["member_predictions"])) for row in rows)
+    assert result.rmse == pytest.approx(rmse((row["salary"], row["prediction"]) for row in rows[4::5]))
+    assert result.rmse < 0.75 * result.baseline_rmse
+
+    member = saved_members(spark, f"{tmp_path}/members").where("chunk = 2").first()
+    vocabulary = load_stages(spark, f"{tmp_path}/members/{member.pipeline}", member.stages).stages[2].vocabulary
+    own = {row["line_no"] for row in learned if row["chunk"] == 2}
+    pairs = tuples(inputs.mean_salary_pairs(spark, learnable_dir), "line_no", "description")
+    assert set(vocabulary) == {word for line, text in pairs if line in own for word in text.lower().split()} - {"the", "our"}
+
+
+def test_other_families_are_saved_per_chunk_and_merged_too(spark, tmp_path):
     rows = [(n, n // 4, "sql " * (n % 4), 50e3 + (n // 4 + 1) * 1e3 * (n % 4)) for n in range(8)]
     pairs = frame(spark, "line_no bigint, chunk bigint, description string, salary double", rows)
-    assert [chunks.train_chunks(pairs, str(tmp_path), ModelSettings(families.ELASTIC_NET)) for _ in range(2)] == [2, 0]
+    folder, settings = str(tmp_path / "members"), ModelSettings(families.ELASTIC_NET)
+    assert [chunks.train_large_chunks(pairs, folder, settings) for _ in range(2)] == [2, 0]
 
     text = frame(spark, "description string", [("sql " * 10,)])
-    estimates = [with_estimates(chunks.load_chunk(spark, str(tmp_path), n), text).first()[1] for n in range(2)]
+    estimates = [with_estimates(chunks.load_chunk(spark, folder, n), text).first()[1] for n in range(2)]
     assert estimates == pytest.approx([60e3, 70e3], rel=1e-3)
-    with pytest.raises(FileNotFoundError, match="no saved tree model"):
-        merge_chunks(spark, str(tmp_path), str(tmp_path / "model"), range(2))
+    merge_chunks(spark, folder, str(tmp_path / "model"))
+    assert with_estimates(load_model(spark, str(tmp_path / "model")), text).first()[1] == pytest.approx(65e3, rel=1e-3)
