@@ -6,24 +6,26 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from offerlake.feeds import FEEDS, Feed
-from offerlake.jobs import daily, formatting, ingest, reporting, training, usage
+from offerlake.jobs import daily, formatting, ingest, refresh, reporting, training, usage
 from offerlake.models.families import FAMILIES, FOREST, ModelSettings
 from offerlake.operators.labels import CHUNK_SIZE
 from offerlake.operators.terms import stop_word_list
 from offerlake.plans import catalog, inputs
 from offerlake.reports.adhoc import run_sql
 from offerlake.session import build_session
+from offerlake.sources.history import OfferHistory
 from offerlake.sources.lake import FORMATTED_OFFERS, PAGE_LOG, RATINGS, Lake
 from offerlake.sources.live import FeedClient, LivePages
 from offerlake.sources.pages import LoggedPages, PageSource
 from offerlake.sources.raw import land_records
-from offerlake.sources.search import BulkEndpoint, Sender
+from offerlake.sources.search import BulkEndpoint, Sender, search_table
 from offerlake.sources.tables import SCHEMAS, read_table, stream_table
 from offerlake.streaming import monitors, zones
 from offerlake.streaming.runner import StreamRun
@@ -48,13 +50,15 @@ _OPTIONS = {
     "file": {"metavar": "PATH", "help": "a salary CSV file, or a folder of them"},
     "layout": {"choices": ["bands", "means"], "default": "bands", "help": "which kind of salary file it is"},
     "family": {"choices": FAMILIES, "default": FOREST, "help": "the kind of model"},
-    "smallest-leaf": {"type": float, "default": ModelSettings.smallest_leaf, "help": "a leaf's least share of pairs"},
-    "linear-terms": {"type": int, "default": ModelSettings.linear_terms, "help": "a linear model's vocabulary size"},
+    "buckets": {"type": int, "default": ModelSettings.buckets, "help": "the size of the forest's hash space"},
     "feature-index": {"type": int, "default": 0, "help": "for isotonic: which term to use, 0 being the most frequent"},
     "stop-words": {"metavar": "PATH", "help": "a text file with one stop word per line"},
     "folder": {"metavar": "PATH", "help": "the folder of chunk models"},
     "chunk-size": {"type": int, "default": CHUNK_SIZE, "help": "training pairs per chunk"},
-    "members": {"type": int, "default": training.ENSEMBLE_MEMBERS, "help": "merge the chunks below this number"},
+    "members": {"type": int, "help": "how many chunk models make up the ensemble"},
+    "bands": {"metavar": "PATH", "help": "a salary-band file with new training pairs"},
+    "history": {"metavar": "PATH", "help": "the history of offer versions"},
+    "versions-kept": {"type": int, "default": 2, "help": "how many versions of the table must stay readable"},
     "statement": {"metavar": "SQL", "help": "a statement over the view job"},
     "report": {"choices": reporting.REPORTS, "metavar": "NAME", "help": ", ".join(reporting.REPORTS)},
     "query": {"choices": list(catalog.queries()), "metavar": "NAME", "help": "a name from the list command"},
@@ -164,6 +168,24 @@ def _index(spark: SparkSession, options: Namespace) -> str:
     return f"{daily.index_days(Lake(spark, options.lake), _days(options), options.table)} offers loaded"
 
 
+@_command("expired", "table", "versions-kept")
+def _expired(spark: SparkSession, options: Namespace) -> str:
+    """List the search table's folders that its last versions do not read, for storage to drop."""
+    return "\n".join(search_table(spark, options.table).expired_folders(options.versions_kept))
+
+
+@_command("record-history", "lake day history", "until")
+def _record_history(spark: SparkSession, options: Namespace) -> str:
+    """Merge formatted offers into the history of offer versions."""
+    return f"{daily.record_history(Lake(spark, options.lake), _days(options), options.history)} offers recorded"
+
+
+@_command("as-of", "history day", "output")
+def _as_of(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the version of each offer that was current on a day."""
+    return OfferHistory(spark, options.history).as_of(options.day)
+
+
 @_command("export", "lake day", "until bulk-url")
 def _export(spark: SparkSession, options: Namespace) -> str:
     """Write combined offers as bulk files for a search index."""
@@ -177,29 +199,41 @@ def _usage(spark: SparkSession, options: Namespace) -> str:
     return f"{usage.write_statistics(lake, days)} days summarised, {usage.write_top_rated(lake, days)} listings ranked"
 
 
-@_command("train", "file model", "layout family smallest-leaf linear-terms feature-index stop-words")
+@_command("train", "file model", "layout family buckets feature-index stop-words")
 def _train(spark: SparkSession, options: Namespace) -> str:
     """Train a salary model, save it and report its error on a held-out fifth."""
-    listed = options.stop_words and tuple(stop_word_list(spark.read.text(options.stop_words).toDF("word")))
-    tuning = {name: getattr(options, name) for name in ("smallest_leaf", "linear_terms", "feature_index")}
-    settings = ModelSettings(options.family, stop_words=listed, **tuning)
+    settings = replace(_settings(spark, options), buckets=options.buckets, feature_index=options.feature_index)
     read = training.read_band_pairs if options.layout == "bands" else training.read_mean_pairs
     return _figures(training.train_from_file(spark, options.file, options.model, settings, read))
 
 
-@_command("train-chunks", "file folder", "chunk-size family")
+@_command("train-chunks", "file folder", "chunk-size family stop-words")
 def _train_chunks(spark: SparkSession, options: Namespace) -> str:
-    """Train the missing models for consecutive chunks of a mean-salary file."""
-    settings = ModelSettings(options.family)
-    training.train_chunks_from_means(spark, options.file, options.folder, options.chunk_size, settings)
+    """Train the missing models for small consecutive chunks of a mean-salary file."""
+    training.train_chunks_from_means(spark, options.file, options.folder, options.chunk_size, _settings(spark, options))
     return f"every full chunk has a model in {options.folder}"
 
 
 @_command("merge", "folder model", "members")
 def _merge(spark: SparkSession, options: Namespace) -> str:
-    """Merge the first chunk models into one saved model."""
-    training.merge_chunks(spark, options.folder, options.model, range(options.members))
-    return f"{options.members} members merged into {options.model}"
+    """Merge all chunk models of a folder, or the first --members, into one saved model."""
+    chunks = None if options.members is None else range(options.members)
+    return f"{training.merge_chunks(spark, options.folder, options.model, chunks)} members merged into {options.model}"
+
+
+@_command("train-ensemble", "file folder members", "family stop-words")
+def _train_ensemble(spark: SparkSession, options: Namespace) -> str:
+    """Train one model on each equal share of a mean-salary file, merge them and report the held-out error."""
+    settings = _settings(spark, options)
+    return _figures(training.train_ensemble(spark, options.file, options.folder, options.members, settings))
+
+
+@_command("refresh", "file bands lake model table")
+def _refresh(spark: SparkSession, options: Namespace) -> str:
+    """Retrain with new salary bands; if the result is better, serve it and estimate the stored offers again."""
+    lake = Lake(spark, options.lake)
+    contest = refresh.refresh_model(lake, options.file, options.bands, options.model, options.table)
+    return f"RMSE {contest.new_rmse} against {contest.old_rmse}: {'promoted' if contest.promoted else 'not promoted'}"
 
 
 @_command("validate", "file model", "output")
@@ -280,6 +314,11 @@ def _feeds(options: Namespace) -> list[Feed]:
     return [feed for feed in FEEDS if not options.feed or feed.name in options.feed]
 
 
+def _settings(spark: SparkSession, options: Namespace) -> ModelSettings:
+    listed = options.stop_words and tuple(stop_word_list(spark.read.text(options.stop_words).toDF("word")))
+    return ModelSettings(options.family, stop_words=listed)
+
+
 def _client(options: Namespace) -> FeedClient:
     return FeedClient(dict(address.partition("=")[::2] for address in options.address))
 

@@ -9,25 +9,12 @@ from pyspark.sql import functions as F
 
 from offerlake.session import settings
 
-_END_MARK = "end of document"
-
 
 def repeated_members_allowed(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block the last of two members with one name counts; Spark would reject both."""
     return settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
-def parse_document(text: Column) -> Column:
-    """Parse a text that is exactly one well-formed JSON value; null otherwise.
-
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first element of a list whose second element must be a known mark.
-    """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-    return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
-
-
 def member(value: Column, name: str) -> Column:
     """One member of a JSON object."""
     return F.try_variant_get(value, f"$.{name}", "variant")

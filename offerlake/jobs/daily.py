@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from offerlake.jobs.formatting import format_days
 from offerlake.jobs.ingest import land_pages
 from offerlake.models.saved import load_model, with_estimates
+from offerlake.operators.offers import current_offers
+from offerlake.sources.history import OfferHistory
 from offerlake.sources.lake import COMBINED_OFFERS, FORMATTED_OFFERS, Days, Lake
 from offerlake.sources.pages import PageSource
 from offerlake.sources.search import Sender, search_table, send_bulk, write_bulk_files
@@ -44,8 +46,7 @@ def combine_days(lake: Lake, days: Days, model_path: str) -> int:
 
 def index_offers(offers: DataFrame, table_path: str) -> int:
     """Merge offers of any days into the search table; returns the number of offers loaded."""
-    search_table(offers.sparkSession, table_path).merge(offers)
-    loaded = offers.count()
+    loaded = search_table(offers.sparkSession, table_path).merge(offers)
     log.info("%d offers loaded into %s", loaded, table_path)
     return loaded
 
@@ -55,11 +56,19 @@ def index_days(lake: Lake, days: Days, table_path: str) -> int:
     return index_offers(lake.read(COMBINED_OFFERS, days), table_path)
 
 
+def record_history(lake: Lake, days: Days, history_path: str) -> int:
+    """Merge the formatted zone's days into the history of offer versions; returns the offers that have an id."""
+    return OfferHistory(lake.spark, history_path).merge(lake.read(FORMATTED_OFFERS, days))
+
+
 def export_offers(lake: Lake, offers: DataFrame, days: Days | None = None, sender: Sender | None = None) -> int:
-    """Replace the days' bulk files and, given a ``sender``, deliver the documents; returns their number."""
+    """Replace the days' bulk files and, given a ``sender``, deliver each id's last document.
+
+    Returns the number of documents in the files.
+    """
     documents = write_bulk_files(lake, offers, days).rows
     if sender is not None:
-        send_bulk(offers, sender)
+        send_bulk(current_offers(offers), sender)
     log.info("%d documents exported", documents)
     return documents
 

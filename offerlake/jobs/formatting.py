@@ -15,8 +15,8 @@ from offerlake.functions.json_values import repeated_members_allowed
 from offerlake.functions.times import day_key
 from offerlake.operators.offers import format_offers
 from offerlake.session import small_table
-from offerlake.sources.lake import FORMATTED_OFFERS, RAW_OFFERS, Days, Lake
-from offerlake.sources.raw import read_records
+from offerlake.sources.lake import FORMATTED_OFFERS, Days, Lake
+from offerlake.sources.raw import landed_days, read_records
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def backfill(lake: Lake, first: date, last: date, days_per_step: int = DAYS_PER_
     recorded = progress.current()
     resume_at = recorded[1]["resume_at"] if recorded else None
     start = date.fromisoformat(resume_at) if resume_at else first
-    known = {*lake.stored_days(RAW_OFFERS), *lake.stored_days(FORMATTED_OFFERS)}
+    known = {*landed_days(lake), *lake.stored_days(FORMATTED_OFFERS)}
     due = sorted(day for day in known if start <= day <= last)
 
     for offset in range(0, max(len(due), 1), days_per_step):

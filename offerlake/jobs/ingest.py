@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.feeds import FEEDS, Feed
-from offerlake.functions.json_values import repeated_members_allowed
+from offerlake.functions.times import utc_day
 from offerlake.session import cached
 from offerlake.sources.lake import REJECTED_ANSWERS, Days, Lake
 from offerlake.sources.live import FeedClient, fetch_pages
-from offerlake.sources.pages import PAGE_KEY, PageSource, check_answers, missing_pages, page_offers
+from offerlake.sources.pages import PAGE_KEY, PageSource, check_answers, latest_good, missing_pages, page_offers, rejections
 from offerlake.sources.raw import land_offers
 
 log = logging.getLogger(__name__)
@@ -33,12 +33,9 @@ def land_pages(lake: Lake, source: PageSource, days: Days, feeds: Sequence[Feed]
 
     Bad answers do not fail the job. They go to the table of rejected answers with their reason.
     """
-    answers = source.answers(feeds, days)
-    with repeated_members_allowed(lake.spark), cached(check_answers(answers)) as checked:
-        landed = land_offers(lake, page_offers(checked), days, feeds)
-        bad = checked.where(F.col("problem").isNotNull())
-        reasons = bad.select(*PAGE_KEY, "response_id", "fetched_at", "status", "problem").distinct()
-        rejected = lake.replace(REJECTED_ANSWERS, reasons, days, feeds)
+    with cached(check_answers(source.answers(feeds, days))) as checked:
+        landed = land_offers(lake, page_offers(latest_good(checked)), days, feeds)
+        rejected = lake.replace(REJECTED_ANSWERS, rejections(checked), days, feeds)
     if rejected.rows:
         log.warning("%d answers were rejected; see %s", rejected.rows, lake.path(REJECTED_ANSWERS))
     return Landing(landed.rows, rejected.rows)
@@ -47,11 +44,18 @@ def land_pages(lake: Lake, source: PageSource, days: Days, feeds: Sequence[Feed]
 def fetch_missing_pages(lake: Lake, client: FeedClient, answers: DataFrame) -> DataFrame:
     """Fetch every page for which ``answers`` hold nothing good, and add the replies to the page log.
 
-    Returns one row per page with the outcome of its last request. Landing the affected days again
-    then brings the recovered offers into the raw zone.
+    Returns one row per page with the outcome of its last request; a page of a feed without an address
+    has no attempts and is ``unreachable``. Landing the affected days again then brings the recovered
+    offers into the raw zone. Feeds show only the present, so a page that is ``recovered_late``, after
+    the day that lacked it, may list other offers than it did then.
     """
-    reachable = answers.where(F.col("feed").isin(list(client.addresses)))
-    requests = fetch_pages(lake, client, missing_pages(reachable))
-    last = F.max_by(F.struct("status", "problem", "results"), "attempt").alias("last")
-    pages = requests.groupBy(*PAGE_KEY).agg(F.max("attempt").alias("attempts"), last)
-    return pages.select(*PAGE_KEY, "attempts", "last.*")
+    missing = missing_pages(answers.where(F.col("feed").isin([feed.name for feed in client.feeds])))
+    has_address = F.col("feed").isin(list(client.addresses))
+    requests = fetch_pages(lake, client, missing.where(has_address))
+    is_late = F.col("problem").isNull() & (utc_day(F.col("fetched_at")) > F.col("fetch_day"))
+    last = F.max_by(F.struct("status", "problem", "results", is_late.alias("recovered_late")), "attempt").alias("last")
+    asked = requests.groupBy(*PAGE_KEY).agg(F.max("attempt").alias("attempts"), last)
+    unasked = {"attempts": F.lit(0), "problem": F.lit("unreachable"), "recovered_late": F.lit(False)}
+    return asked.select(*PAGE_KEY, "attempts", "last.*").unionByName(
+        missing.where(~has_address).withColumns(unasked), allowMissingColumns=True
+    )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from offerlake.operators.offers import append_feeds
 from offerlake.reports import estimates, history, market, quality
-from offerlake.sources.lake import COMBINED_OFFERS, PAGE_LOG, RAW_OFFERS, Days, Lake
-from offerlake.sources.raw import read_records
+from offerlake.sources.lake import COMBINED_OFFERS, PAGE_LOG, Days, Lake
+from offerlake.sources.raw import landed_days, read_records
 from offerlake.sources.search import search_table
 
 _ON_CURRENT_OFFERS = {
@@ -46,7 +46,7 @@ def run_report(name: str, lake: Lake, table_path: str | None = None, days: Days
     if name in _ON_COMBINED_OFFERS:
         return _ON_COMBINED_OFFERS[name](lake.read(COMBINED_OFFERS, days))
     if name in _ON_RAW_OFFERS:
-        landed = lake.stored_days(RAW_OFFERS) if days is None else days
+        landed = landed_days(lake) if days is None else days
         return _ON_RAW_OFFERS[name](append_feeds(lambda feed: read_records(lake, feed, landed)))
     if name in _ON_PAGE_LOG:
         return _ON_PAGE_LOG[name](lake.read(PAGE_LOG, days))

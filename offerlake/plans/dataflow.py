@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.feeds import FEEDS, FLAT, NESTED, Feed
 from offerlake.functions.times import day_key
-from offerlake.jobs import daily, formatting, ingest, usage
+from offerlake.jobs import daily, formatting, ingest, refresh, usage
+from offerlake.models.saved import load_model, with_estimates
 from offerlake.operators.offers import CANONICAL_COLUMNS
 from offerlake.plans import inputs
 from offerlake.scratch import materialize, scratch_path
 from offerlake.sources import lake as zones
+from offerlake.sources.history import OfferHistory
 from offerlake.sources.lake import Days, Lake
+from offerlake.sources.live import FeedClient, configured_client
 from offerlake.sources.pages import LoggedPages, page_and_position, with_fetch_day
 from offerlake.sources.raw import land_records, read_landed
 from offerlake.sources.search import search_table, with_bulk_lines
@@ -22,6 +26,8 @@ from offerlake.sources.tables import read_table
 
 OFFER_COLUMNS = ["feed", "record_id", "fetch_day", *CANONICAL_COLUMNS]
 
+_SINGLE_DAYS = 2
+
 
 def ingest_nested_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the nested feed's logged pages in the raw zone, one record per offer."""
@@ -33,6 +39,12 @@ def ingest_flat_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, FLAT)
 
 
+def fetch_live_feeds(spark: SparkSession, data_dir: str, client: FeedClient | None = None) -> DataFrame:
+    """Ask the feeds for every page that the page log lacks; without a feed's address, its pages are unreachable."""
+    client = client or configured_client(spark)
+    return ingest.fetch_missing_pages(inputs.new_lake(spark), client, inputs.page_log(spark, data_dir))
+
+
 def rejected_feed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both feeds' logged pages, and list each answer that was turned down with its reason."""
     lake = inputs.new_lake(spark)
@@ -68,12 +80,39 @@ def combine_and_score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all days' offers into the search table, where the latest offer of an id wins."""
+    """Merge the days' offers into the search table, where the latest offer of an id wins."""
     table_path = scratch_path(spark, "search")
-    daily.index_offers(inputs.offers(spark, data_dir), table_path)
+    for batch in _daily_batches(spark, data_dir):
+        daily.index_offers(batch, table_path)
     return search_table(spark, table_path).read().select(*OFFER_COLUMNS)
 
 
+def offer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every version of each offer, with the days on which it was current."""
+    history = OfferHistory(spark, scratch_path(spark, "history"))
+    for batch in _daily_batches(spark, data_dir):
+        history.merge(batch)
+    return history.versions()
+
+
+def refresh_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the forest with the salary bands added, and estimate the stored offers again if it is better."""
+    lake, table_path, model_path = inputs.new_lake(spark), scratch_path(spark, "search"), inputs.offer_model(spark, data_dir)
+    old = load_model(spark, model_path)
+    days = lake.replace(zones.COMBINED_OFFERS, with_estimates(old, inputs.offers(spark, data_dir, text_heavy=True))).days
+    daily.index_days(lake, days, table_path)
+
+    files = inputs.mean_file(spark, data_dir), inputs.band_file(spark, data_dir)
+    contest = refresh.refresh_model(lake, *files, model_path, table_path)
+    new = load_model(spark, refresh.candidate_path(model_path))
+    stored = search_table(spark, table_path).read().withColumnRenamed("prediction", "stored")
+    return refresh.with_both_estimates(old, new, stored).select(
+        *("feed", "record_id", "_id", "old_prediction", "new_prediction", F.col("stored").alias("prediction")),
+        *(F.lit(value).cast("double").alias(name) for name, value in asdict(contest).items()),
+        F.lit(contest.promoted).alias("promoted"),
+    )
+
+
 def export_search_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every offer to its day's bulk files, and return each one's action and document."""
     offers = materialize(inputs.offers(spark, data_dir, text_heavy=True))
@@ -111,6 +150,13 @@ def raw_zone(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return read_landed(lake, feeds).select("feed", *_landing_place(), "response_id", "title", "offer")
 
 
+def _daily_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The formatted offers as a backfill of the earlier days, followed by the last days one at a time."""
+    offers, day = inputs.offers(spark, data_dir), F.col("fetch_day")
+    recent = zones.days_of(offers)[-_SINGLE_DAYS:]
+    return [offers.where(day < recent[0]), *(offers.where(day == one) for one in recent)] if recent else []
+
+
 def _landing_place() -> list[Column]:
     return [day_key(F.col("fetch_day")).alias("day_key"), *page_and_position(F.col("record_id"))]
 

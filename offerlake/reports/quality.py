@@ -11,7 +11,7 @@ from offerlake.functions.text import shows_no_text
 from offerlake.functions.times import day_key, utc_day
 from offerlake.operators.offers import normalize
 from offerlake.scratch import materialize
-from offerlake.sources.pages import check_answers, page_offers, page_outcomes, with_fetch_day
+from offerlake.sources.pages import check_answers, latest_good, page_offers, page_outcomes, with_fetch_day
 
 LATE_AFTER_DAYS = 7
 
@@ -34,7 +34,8 @@ def fetch_health(answers: DataFrame) -> DataFrame:
 def schema_drift(answers: DataFrame) -> DataFrame:
     """Which top-level members each feed's offers have, with which JSON types, how often and when."""
     with repeated_members_allowed(answers.sparkSession):
-        offers = page_offers(check_answers(with_fetch_day(answers)))
+        texts = page_offers(latest_good(check_answers(with_fetch_day(answers))))
+        offers = texts.withColumn("offer", F.parse_json("offer"))
         members = offers.select(
             "feed", "fetch_day", F.posexplode_outer(as_members(F.col("offer"))).alias("index", "member", "value")
         )

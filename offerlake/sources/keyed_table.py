@@ -3,37 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlake.files import Files, Versions
 from offerlake.operators.ranking import latest
-from offerlake.scratch import Stored, store
 from offerlake.session import no_rows
 
 BROADCAST_KEYS = 2_000_000
+MOST_LAYERS = 8
+
+# For each segment, the versions that hold a layer of it, oldest first.
+Layers = dict[str, list[str]]
 
 
 class KeyedTable:
     """Of all rows ever merged with one ``key``, holds the one that is greatest in ``order``.
 
     Merging is therefore safe to repeat and to do out of order. The table is cut into segments by
-    ``segment``, a short alphanumeric text that follows from the key. A merge rewrites only the
-    segments that its batch touches, as a new version, so readers never see half of one.
-    There must be only one writer at a time.
+    ``segment``, a short alphanumeric text that follows from the key. A merge writes only its batch,
+    as a new layer of the segments that it touches, and readers resolve the layers by key. A segment
+    with more than ``MOST_LAYERS`` is compacted. Each write is a new version, so readers never see
+    half of one. There must be only one writer at a time.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        *,
-        key: Column,
-        order: Sequence[str],
-        segment: Column,
+        self, spark: SparkSession, path: str, schema: str, *, key: Column, order: Sequence[str], segment: Column
     ) -> None:
         self._spark = spark
         self._versions = Versions(spark, path)
@@ -42,20 +40,21 @@ class KeyedTable:
         self._order = list(order)
         self._segment = segment
 
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing has been merged yet."""
-        return self._scan(self._segments().values())
+    def segments(self) -> list[str]:
+        return sorted(self._state()["layers"])
+
+    def read(self, segments: Collection[str] | None = None) -> DataFrame:
+        """The current rows of some segments, or of all; none if nothing has been merged yet."""
+        state = self._state()
+        wanted = {name: layers for name, layers in state["layers"].items() if segments is None or name in segments}
+        return self._resolve(wanted, state["rows"]).drop("_layer")
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of the segments that ``rows`` fall into."""
-        segments = self._segments()
-        if not segments:
-            return self._scan([])
-        touched = [name for (name,) in rows.select(self._segment).distinct().collect()]
-        return self._scan([segments[name] for name in touched if name in segments])
+        return self.read({name for (name,) in rows.select(self._segment).distinct().collect()})
 
-    def merge(self, batch: DataFrame) -> None:
-        """Merge a batch, which is read once, creating the table if need be.
+    def merge(self, batch: DataFrame) -> int:
+        """Merge a batch, which is read once, creating the table if need be; returns the batch's number of rows.
 
         Columns that the batch lacks are null. On a tie in ``order`` the batch wins.
         """
@@ -63,49 +62,84 @@ class KeyedTable:
             (F.col(f.name) if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in self._schema
         ]
-        newest = latest(batch.select(*columns), [self._key], self._order)
-        if not self._segments():
-            self._commit(newest)
-            return
-        incoming = store(newest)
-        if incoming.count:
-            self._commit(self._merged(incoming))
-        incoming.discard()
+        seen = Observation()
+        rows = batch.select(*columns).observe(seen, F.count("*").alias("rows"))
+        written = self._commit(latest(rows, [self._key], self._order), replaced={})
+        self._compact()
+        return seen.get["rows"] if written else 0
 
     def live_folders(self) -> list[str]:
-        """The segment folders in use. Older ones may be expired once no reader is left on them."""
-        return sorted(f"{self._versions.path}/{folder}" for folder in self._segments().values())
-
-    def _merged(self, incoming: Stored) -> DataFrame:
-        """The touched segments with the batch merged in, for the price of at most one shuffle of them."""
-        stored = self.read_near(incoming.rows)
-
-        def contest(old: DataFrame) -> DataFrame:
-            both = old.withColumn("_new", F.lit(False)).unionByName(incoming.rows.withColumn("_new", F.lit(True)))
-            return latest(both, [self._key], [*self._order, "_new"]).drop("_new")
-
-        if incoming.count > BROADCAST_KEYS:
-            return contest(stored)
-        # Key hashes have a fixed size. One that matches by chance only sends a row to a contest it wins.
-        hashes = F.broadcast(incoming.rows.select(F.xxhash64(self._key).alias("_hash")))
-        named = F.xxhash64(self._key) == F.col("_hash")
-        return stored.join(hashes, named, "left_anti").unionByName(contest(stored.join(hashes, named, "left_semi")))
-
-    def _commit(self, rows: DataFrame) -> None:
-        """Write rows as the new content of their segments."""
-        earlier = self._segments()
+        """The folders that the current version reads."""
+        return self._folders(self._state()["layers"])
+
+    def expired_folders(self, versions_kept: int = 2) -> list[str]:
+        """The folders that none of the last ``versions_kept`` versions reads, and that storage may drop.
+
+        A version that nothing refers to is listed whole. Keep enough versions to outlast the slowest reader.
+        """
+        kept = self._versions.committed(versions_kept)
+        needed = {folder for _, record in kept for folder in self._folders(record["layers"])}
+        files, expired = Files(self._spark), []
+        for version in self._versions.folders():
+            if kept and version < kept[-1][0]:
+                layers = [f"{version}/{name}" for name in files.names(version) if name.startswith("segment=")]
+                unused = [layer for layer in layers if layer not in needed]
+                expired += [version] if unused == layers else unused
+        return expired
+
+    def _compact(self) -> None:
+        """Fold the layers of crowded segments. A first layer joins in only once the rest has grown to half its
+        size, so a large segment is not rewritten for the sake of a few small batches.
+        """
+        state, files, folded = self._state(), Files(self._spark), {}
+        for name, layers in state["layers"].items():
+            if len(layers) > MOST_LAYERS:
+                first, *rest = map(files.size, self._folders({name: layers}))
+                folded[name] = layers if 2 * sum(rest) >= first else layers[1:]
+        if folded:
+            self._commit(self._resolve(folded, state["rows"]).drop("_layer"), replaced=folded)
+
+    def _resolve(self, layers: Layers, rows_of: dict[str, int]) -> DataFrame:
+        """The winning rows. Those of a first layer are not shuffled unless a later layer has their key."""
+        settled = self._scan({name: own for name, own in layers.items() if len(own) == 1})
+        layered = {name: own for name, own in layers.items() if len(own) > 1}
+        if not layered:
+            return settled
+        first = self._scan({name: own[:1] for name, own in layered.items()})
+        later = self._scan({name: own[1:] for name, own in layered.items()})
+        if sum(rows_of[version] for version in {v for own in layered.values() for v in own[1:]}) <= BROADCAST_KEYS:
+            # Key hashes have a fixed size. One that matches by chance only sends a row to a contest it wins.
+            hashes = F.broadcast(later.select(F.xxhash64(self._key).alias("_hash")))
+            named = F.xxhash64(self._key) == F.col("_hash")
+            settled, first = settled.union(first.join(hashes, named, "left_anti")), first.join(hashes, named, "left_semi")
+        return settled.union(latest(first.union(later), [self._key], [*self._order, "_layer"]))
+
+    def _commit(self, rows: DataFrame, replaced: Layers) -> int:
+        """Write rows as the newest layer of their segments, in place of the ``replaced`` ones."""
+        state, seen = self._state(), Observation()
         with self._versions.next() as (folder, record):
-            rows.withColumn("segment", self._segment).write.partitionBy("segment").parquet(folder)
-            written = [name for name in Files(self._spark).names(folder) if name.startswith("segment=")]
             version = folder.rsplit("/", 1)[1]
-            record["segments"] = earlier | {name.removeprefix("segment="): f"{version}/{name}" for name in written}
-
-    def _segments(self) -> dict[str, str]:
+            # Clustered by segment, with large segments split, so that files are few and of even size.
+            clustered = rows.withColumns({"_layer": F.lit(version), "segment": self._segment}).hint("rebalance", "segment")
+            clustered.observe(seen, F.count("*").alias("rows")).write.partitionBy("segment").parquet(folder)
+            layers = dict(state["layers"])
+            for entry in Files(self._spark).names(folder):
+                if entry.startswith("segment="):
+                    name = entry.removeprefix("segment=")
+                    layers[name] = [*(v for v in layers.get(name, []) if v not in replaced.get(name, [])), version]
+            counts = state["rows"] | {version: seen.get["rows"]}
+            record |= {"layers": layers, "rows": {v: counts[v] for own in layers.values() for v in own}}
+        return counts[version]
+
+    def _state(self) -> dict[str, Any]:
         current = self._versions.current()
-        return current[1]["segments"] if current else {}
+        return current[1] if current else {"layers": {}, "rows": {}}
+
+    def _folders(self, layers: Layers) -> list[str]:
+        return [f"{self._versions.path}/{version}/segment={name}" for name in layers for version in layers[name]]
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self._spark, self._schema)
-        paths = [f"{self._versions.path}/{folder}" for folder in folders]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _scan(self, layers: Layers) -> DataFrame:
+        schema = StructType(list(self._schema)).add("_layer", "string")
+        if not layers:
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*self._folders(layers))

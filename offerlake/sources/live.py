@@ -13,11 +13,10 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.feeds import FEEDS, Feed
-from offerlake.functions.json_values import repeated_members_allowed
 from offerlake.scratch import materialize, store
 from offerlake.sources.lake import PAGE_LOG, Days, Lake
 from offerlake.sources.pages import PAGE_KEY, check_answers
@@ -26,7 +25,7 @@ Answer = tuple[int | None, str | None]
 Transport = Callable[[str, Mapping[str, str], float], Answer]
 
 # The statuses with which feeds answer for a page beyond their last.
-_NO_SUCH_PAGE = [200, 400, 404, 410]
+_NO_SUCH_PAGE = [400, 404, 410]
 _LAST_POSSIBLE_PAGE = 2**31 - 1
 _PAGES_PER_BATCH = 32
 _FETCHED = "feed string, fetch_day date, page_no int, fetched_at timestamp, status int, body string"
@@ -82,11 +81,17 @@ class FeedClient:
         return status, body and body.replace(token, "[token]")
 
 
+def configured_client(spark: SparkSession, transport: Transport = http_get) -> FeedClient:
+    """A client for the feeds whose URL the session has in ``spark.offerlake.address.<feed>``."""
+    addresses = {feed.name: spark.conf.get(f"spark.offerlake.address.{feed.name}", None) for feed in FEEDS}
+    return FeedClient({name: address for name, address in addresses.items() if address}, transport)
+
+
 def fetch_pages(lake: Lake, client: FeedClient, pages: DataFrame) -> DataFrame:
     """Fetch the given ``feed, fetch_day, page_no`` rows, asking once more for those that fail.
 
     Every answer is added to the lake's page log. The result has one row per request, with its
-    ``attempt``, ``status``, ``problem`` (null if good) and number of ``results``.
+    ``attempt``, ``fetched_at``, ``status``, ``problem`` (null if good) and number of ``results``.
     """
     outcomes = _attempt(lake, client, pages, 1)
     failed = outcomes.where(F.col("problem").isNotNull())
@@ -100,9 +105,10 @@ def fetch_pages(lake: Lake, client: FeedClient, pages: DataFrame) -> DataFrame:
 class LivePages:
     """A page source that reads the feeds themselves, a wave of pages at a time.
 
-    A feed ends with the first wave in which no page holds an offer, or at ``last_page``. A wave that
-    fails as a whole for another reason fails the job. Feeds only show the present, so of several
-    days the last is fetched and the others come from the page log.
+    A feed ends at ``last_page``, or with a wave that holds no offer and whose last page says so: by a
+    good answer with no results, or by a status that means "no such page". Any other wave without
+    offers is an outage and fails the job. Feeds only show the present, so of several days the last is
+    fetched and the others come from the page log.
     """
 
     lake: Lake
@@ -124,19 +130,21 @@ class LivePages:
             wave = self.lake.spark.range(first, min(first + self.pages_per_wave, end)).select(
                 F.lit(feed.name).alias("feed"), F.lit(day).alias("fetch_day"), F.col("id").cast("int").alias("page_no")
             )
-            most_offers, problems, all_past_the_end = (
+            is_end = (F.col("results") == 0) | F.col("status").isin(_NO_SUCH_PAGE)
+            most_offers, problems, has_ended = (
                 fetch_pages(self.lake, self.client, wave)
                 .agg(
                     F.max("results"),
                     F.array_sort(F.collect_set("problem")),
-                    F.every(F.coalesce("status", F.lit(0)).isin(_NO_SUCH_PAGE)),
+                    F.max_by(is_end, F.struct("page_no", "attempt")),
                 )
                 .first()
             )
-            if most_offers is None and (first == 1 or not all_past_the_end):
+            if most_offers:
+                continue
+            if not has_ended or (first == 1 and most_offers is None):
                 raise RuntimeError(f"the {feed.name} feed failed from page {first} on: {', '.join(problems)}")
-            if not most_offers:
-                return
+            return
 
 
 def _attempt(lake: Lake, client: FeedClient, pages: DataFrame, attempt: int) -> DataFrame:
@@ -159,8 +167,7 @@ def _attempt(lake: Lake, client: FeedClient, pages: DataFrame, attempt: int) ->
     # Written down at once: recomputing these rows would send the requests again.
     answers = store(requests.withColumn("response_id", F.xxhash64(*PAGE_KEY, "fetched_at")))
     lake.append(PAGE_LOG, answers.rows)
-    with repeated_members_allowed(lake.spark):
-        figures = [F.lit(attempt).alias("attempt"), "status", "problem", F.array_size("results").alias("results")]
-        outcomes = materialize(check_answers(answers.rows).select(*PAGE_KEY, *figures))
+    figures = [F.lit(attempt).alias("attempt"), "fetched_at", "status", "problem", F.array_size("results").alias("results")]
+    outcomes = materialize(check_answers(answers.rows).select(*PAGE_KEY, *figures))
     answers.discard()
     return outcomes

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.feeds import Feed
-from offerlake.functions.json_values import as_list, as_members, member, parse_document, repeated_members_allowed
+from offerlake.functions.page_bodies import split_body
 from offerlake.functions.times import utc_day
 from offerlake.operators.ranking import latest
 from offerlake.scratch import materialize
 from offerlake.sources.lake import Days
 
 PAGE_KEY = ["feed", "fetch_day", "page_no"]
+ANSWER_ORDER = ["fetched_at", "response_id"]
 HTTP_OK = 200
 _POSITION_BITS = 32
 _PAGES_PER_BLOCK = 4096
@@ -60,35 +61,37 @@ def check_answers(answers: DataFrame) -> DataFrame:
     """Replace ``body`` by ``results`` (good answers) or ``problem`` (bad ones).
 
     An answer is good if its status is 200 and its body is a JSON object with a ``results`` array.
-    Compute the result inside :func:`~offerlake.functions.json_values.repeated_members_allowed`.
+    ``results`` holds each object's own text, and null in place of any other element.
     """
-    status, body, page = F.col("status"), F.col("body"), F.col("page")
-    parsed = answers.withColumn("page", F.when(status == HTTP_OK, parse_document(body)))
-    listed = parsed.withColumn("results", as_list(member(page, "results")))
+    status = F.col("status")
+    split = answers.withColumn("split", split_body(F.when(status == HTTP_OK, F.coalesce("body", F.lit("")))))
     problem = (
-        F.when(F.col("results").isNotNull(), F.lit(None))
-        .when(status.isNull(), "no answer")
+        F.when(status.isNull(), "no answer")
         .when(status != HTTP_OK, F.concat(F.lit("HTTP status "), status.cast("string")))
-        .when(body.isNull() | (body == ""), "empty body")
-        .when(page.isNull(), "malformed JSON")
-        .when(as_members(page).isNull(), "body is not an object")
-        .when(member(page, "results").isNull(), "results is missing")
-        .otherwise("results is not an array")
+        .otherwise(F.col("split.problem"))
     )
-    return listed.withColumn("problem", problem).drop("body", "page")
+    return split.withColumns({"results": F.col("split.results"), "problem": problem}).drop("body", "split")
 
 
-def page_offers(checked: DataFrame) -> DataFrame:
-    """One row per JSON object in each page's latest good answer; a bad answer never hides a good one.
+def rejections(checked: DataFrame) -> DataFrame:
+    """Each bad answer once, with its reason."""
+    bad = checked.where(F.col("problem").isNotNull())
+    return bad.select(*PAGE_KEY, "response_id", "fetched_at", "status", "problem").distinct()
+
+
+def latest_good(checked: DataFrame) -> DataFrame:
+    """Each page's latest good answer; a bad answer never hides a good one."""
+    return latest(checked.where(F.col("problem").isNull()), PAGE_KEY, ANSWER_ORDER)
+
+
+def page_offers(pages: DataFrame) -> DataFrame:
+    """One row per JSON object in the ``results`` of some pages.
 
     ``record_id`` packs page and position into one number that sorts like the pair.
     """
-    preference = [F.col("problem").isNull(), F.col("fetched_at"), F.col("response_id")]
-    elements = latest(checked, PAGE_KEY, preference).select(
-        *PAGE_KEY, "response_id", F.posexplode("results").alias("index", "offer")
-    )
+    elements = pages.select(*PAGE_KEY, "response_id", F.posexplode("results").alias("index", "offer"))
     record_id = F.shiftleft(F.col("page_no").cast("bigint"), _POSITION_BITS) + F.col("index") + 1
-    return elements.where(as_members(F.col("offer")).isNotNull()).select(
+    return elements.where(F.col("offer").isNotNull()).select(
         "feed", "fetch_day", record_id.alias("record_id"), "response_id", "offer"
     )
 
@@ -104,23 +107,22 @@ def page_and_position(record_id: Column) -> list[Column]:
 def page_outcomes(answers: DataFrame) -> DataFrame:
     """For each page asked for on a day, its numbers of ``http_errors``, ``bad_bodies`` and ``good``."""
     is_ok, is_good = F.col("is_ok"), F.col("is_good")
-    with repeated_members_allowed(answers.sparkSession):
-        distinct = (
-            check_answers(with_fetch_day(answers))
-            .select(
-                *PAGE_KEY,
-                "response_id",
-                F.col("status").eqNullSafe(HTTP_OK).alias("is_ok"),
-                F.col("results").isNotNull().alias("is_good"),
-            )
-            .distinct()
-        )
-        outcomes = distinct.groupBy(*PAGE_KEY).agg(
-            F.count_if(~is_ok).alias("http_errors"),
-            F.count_if(is_ok & ~is_good).alias("bad_bodies"),
-            F.count_if(is_good).alias("good"),
+    distinct = (
+        check_answers(with_fetch_day(answers))
+        .select(
+            *PAGE_KEY,
+            "response_id",
+            F.col("status").eqNullSafe(HTTP_OK).alias("is_ok"),
+            F.col("results").isNotNull().alias("is_good"),
         )
-        return materialize(outcomes)
+        .distinct()
+    )
+    outcomes = distinct.groupBy(*PAGE_KEY).agg(
+        F.count_if(~is_ok).alias("http_errors"),
+        F.count_if(is_ok & ~is_good).alias("bad_bodies"),
+        F.count_if(is_good).alias("good"),
+    )
+    return materialize(outcomes)
 
 
 def missing_pages(answers: DataFrame) -> DataFrame:

@@ -3,32 +3,55 @@
 Each line that this library lands is ``{"_record_id": ..., "_response_id": ..., "_offer": {...}}``,
 where the record id is the offer's place in the landing order. Files put into a day's folder by
 other tools may instead hold bare offers, as one JSON array or one to a line.
+
+A stream keeps its feeds and days in a table keyed by page instead, so that a newer answer replaces
+one page and not the whole day. The readers here take each feed and day from wherever it is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.feeds import Feed
+from offerlake.feeds import FEEDS, Feed
 from offerlake.functions.json_values import as_integer, as_string
+from offerlake.functions.times import day_key
+from offerlake.sources.keyed_table import KeyedTable
 from offerlake.sources.lake import RAW_OFFERS, Days, Lake, Written
+from offerlake.sources.pages import ANSWER_ORDER, PAGE_KEY, page_offers
 
 _ENVELOPE = {"record_id": "_record_id", "response_id": "_response_id", "offer": "_offer"}
+_PAGE = "feed string, fetch_day date, page_no int, response_id bigint, fetched_at timestamp, results array<string>"
+
+
+def streamed_pages(lake: Lake) -> KeyedTable:
+    """The latest good answer to each page that a stream has landed, in one segment per day and feed."""
+    segment = F.concat(day_key(F.col("fetch_day")), "feed")
+    return KeyedTable(
+        lake.spark, f"{lake.root}/raw/job_pages", _PAGE, key=F.struct(*PAGE_KEY), order=ANSWER_ORDER, segment=segment
+    )
+
+
+def landed_days(lake: Lake) -> list[date]:
+    """The days for which the raw zone holds anything."""
+    return sorted({*lake.stored_days(RAW_OFFERS), *(day for feed in FEEDS for day in _streamed_days(lake, feed))})
 
 
-def land_offers(lake: Lake, offers: DataFrame, days: Days | None, feeds: Sequence[Feed]) -> Written:
-    """Replace days of the raw zone with rows of ``feed, fetch_day, record_id, offer``."""
-    return lake.replace(RAW_OFFERS, offers.withColumnsRenamed(_ENVELOPE), days, feeds)
+def land_offers(lake: Lake, offers: DataFrame, days: Days, feeds: Sequence[Feed]) -> Written:
+    """Replace days of the raw zone with rows of ``feed, fetch_day, record_id, response_id`` and the ``offer``'s JSON."""
+    if any(_streamed_days(lake, feed, days) for feed in feeds):
+        raise ValueError(f"these days of {lake.root} are kept by a stream; give batch jobs their own lake root")
+    return lake.replace(RAW_OFFERS.as_text(), _as_lines(offers), days, feeds)
 
 
 def land_records(lake: Lake, feed: Feed, records: DataFrame) -> Written:
     """Put a table of one feed's numbered records into the raw zone, replacing the days it covers."""
     offer = F.struct(F.col("source_id").alias("id"), *feed.members)
     lines = records.select(F.lit(feed.name).alias("feed"), "fetch_day", "record_id", offer.alias("offer"))
-    return land_offers(lake, lines, None, [feed])
+    return lake.replace(RAW_OFFERS, lines.withColumnsRenamed(_ENVELOPE), None, [feed])
 
 
 def read_records(lake: Lake, feed: Feed, days: Days, *, multi_line: bool = False) -> DataFrame:
@@ -41,7 +64,10 @@ def read_records(lake: Lake, feed: Feed, days: Days, *, multi_line: bool = False
     members = ", ".join(f"{name} variant" for name in names)
     # With an array as the declared type, a line that holds one object reads as a list of one.
     declared = f"array<struct<_record_id bigint, _offer struct<{members}>, {members}>>"
-    texts = lake.read(RAW_OFFERS.as_text(multi_line), days, [feed])
+    streamed = _streamed_days(lake, feed, days)
+    texts = lake.read(RAW_OFFERS.as_text(multi_line), set(days) - streamed, [feed])
+    if streamed:
+        texts = texts.unionByName(_as_lines(_streamed_offers(lake, feed, streamed)))
     parsed = F.from_json("value", declared, {"mode": "FAILFAST"})
     lines = texts.select("fetch_day", F.explode(parsed).alias("line")).where(F.col("line").isNotNull())
 
@@ -69,4 +95,24 @@ def read_landed(lake: Lake, feeds: Sequence[Feed], days: Days | None = None) ->
         for feed in feeds
     ]
     landed = lake.read(RAW_OFFERS, days, feeds).withColumnsRenamed({stored: name for name, stored in _ENVELOPE.items()})
+    for feed in feeds:
+        if streamed := _streamed_days(lake, feed, days):
+            elsewhere = (F.col("feed") != feed.name) | ~F.col("fetch_day").isin(list(streamed))
+            landed = landed.where(elsewhere).unionByName(_streamed_offers(lake, feed, streamed))
     return landed.withColumn("title", F.coalesce(*titles))
+
+
+def _as_lines(offers: DataFrame) -> DataFrame:
+    """Put together as text, so that no number or escape of the offer is written anew."""
+    ids = F.to_json(F.struct(*(F.col(name).alias(_ENVELOPE[name]) for name in ("record_id", "response_id"))))
+    line = F.concat(F.rtrim(ids, F.lit("}")), F.lit(f',"{_ENVELOPE["offer"]}":'), "offer", F.lit("}"))
+    return offers.select(line.alias("value"), "feed", "fetch_day")
+
+
+def _streamed_days(lake: Lake, feed: Feed, days: Days | None = None) -> set[date]:
+    kept = {date.fromisoformat(name[:8]) for name in streamed_pages(lake).segments() if name[8:] == feed.name}
+    return kept if days is None else kept & set(days)
+
+
+def _streamed_offers(lake: Lake, feed: Feed, days: Days) -> DataFrame:
+    return page_offers(streamed_pages(lake).read({f"{day:%Y%m%d}{feed.name}" for day in days}))

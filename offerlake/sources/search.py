@@ -37,7 +37,7 @@ def search_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of current offers: the last one landed for each id, and all those without an id.
 
     An id starts with the month of publication, which makes that month a segment that an offer
-    never leaves. Months that the feeds no longer show are not rewritten.
+    never leaves.
     """
     segment = F.coalesce(F.substring("_id", 1, 6), F.concat(F.lit("noid"), month_key(F.col("fetch_day"))))
     return KeyedTable(

@@ -8,26 +8,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offerlake.feeds import FEEDS
 from offerlake.jobs.daily import index_offers
-from offerlake.jobs.ingest import land_pages
 from offerlake.models.saved import load_model, with_estimates
-from offerlake.session import cached
-from offerlake.sources.lake import COMBINED_OFFERS, FORMATTED_OFFERS, PAGE_LOG, Lake, days_of
-from offerlake.sources.pages import LoggedPages, with_fetch_day
+from offerlake.operators.lookup import join_on
+from offerlake.session import cached, spread
+from offerlake.sources.lake import COMBINED_OFFERS, FORMATTED_OFFERS, PAGE_LOG, REJECTED_ANSWERS, Lake, days_of
+from offerlake.sources.pages import check_answers, rejections, with_fetch_day
+from offerlake.sources.raw import streamed_pages
 from offerlake.streaming.runner import StreamRun
 
 
 def land_answers(lake: Lake, answers: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep the raw zone at each page's latest good answer, in whatever order answers arrive.
 
-    A batch is added to the page log, and the days that it touches are landed again from there.
-    Landing counts a repeated answer once, so a batch that is replayed does no harm.
+    A batch is added to the page log, and only its own answers are parsed. The good ones are merged by
+    page and the bad ones are listed unless they already are, so a batch that is replayed does no harm.
     """
 
     def land(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            days = days_of(batch)
-            lake.append(PAGE_LOG, batch)
-        land_pages(lake, LoggedPages(lake.read(PAGE_LOG, days)), days)
+        lake.append(PAGE_LOG, batch)
+        with cached(check_answers(spread(batch, "response_id"))) as checked:
+            streamed_pages(lake).merge(checked.where(F.col("problem").isNull()))
+            bad = rejections(checked)
+            listed = lake.read(REJECTED_ANSWERS, days_of(bad))
+            lake.append(REJECTED_ANSWERS, join_on(bad, listed.select(bad.columns), bad.columns, "left_anti"))
 
     known = with_fetch_day(answers).where(F.col("feed").isin([feed.name for feed in FEEDS]))
     return run.start(known.writeStream.foreachBatch(land))

@@ -28,6 +28,9 @@ def test_the_stages_of_a_day_can_be_run_one_by_one_and_reported_on(spark, run, a
     assert "nested|20240415|     3|" in run(f"backfill {day} --until 2024-04-16")
     assert run(f"combine {day} --model {model_path}") == "6 offers combined\n"
     assert run(f"index {day} {table}") == "6 offers loaded\n"
+    assert run(f"expired {table}") == "\n"
+    assert run(f"record-history {day} --history {tmp_path}/history") == "2 offers recorded\n"
+    assert "Twice" in run(f"as-of --history {tmp_path}/history --day 2024-04-16")
     assert run(f"export {day}") == "6 documents exported\n"
     assert "Twice" in run(f"sql {day} --statement 'SELECT name FROM job'")
 
@@ -50,6 +53,7 @@ def test_models_are_trained_merged_and_validated_from_files(spark, run, awkward_
     assert "RMSE" in run(f"train {means} --layout means --family lasso --stop-words {tmp_path}/stop.txt {model}")
     run(f"train-chunks {means} --folder {tmp_path}/chunks --chunk-size 20")
     assert "3 members merged" in run(f"merge --folder {tmp_path}/chunks {model} --members 3")
+    assert "members merged" in run(f"merge --folder {tmp_path}/chunks {model}")
     assert "prediction" in run(f"validate {means} {model}")
 
 

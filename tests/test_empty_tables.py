@@ -10,6 +10,8 @@ EXPECTED = {
     "ingest_flat_feed": [],
     "backfill_offer_lake": [],
     "index_offers": [],
+    "offer_version_history": [],
+    "fetch_live_feeds": [],
     "train_chunk_models": [],
     "fit_isotonic": [],
     "scale_term_counts": [],

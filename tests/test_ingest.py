@@ -4,13 +4,14 @@ import io
 import json
 import urllib.error
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
 from offerlake.feeds import FLAT, NESTED
+from offerlake.jobs.formatting import format_days
 from offerlake.jobs.ingest import Landing, fetch_missing_pages, land_pages
 from offerlake.plans import analytics, dataflow, streams
 from offerlake.sources import live
@@ -18,9 +19,9 @@ from offerlake.sources.lake import PAGE_LOG, RAW_OFFERS, REJECTED_ANSWERS
 from offerlake.sources.live import FeedClient, LivePages
 from offerlake.sources.pages import LoggedPages
 from offerlake.sources.raw import read_landed
-from offerlake.sources.tables import read_table
+from offerlake.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.support import assert_same_rows, records, table_rows, tuples
+from tests.support import assert_same_rows, frame, records, table_rows, tuples
 
 DAY, EVE = date(2024, 4, 15), date(2024, 4, 14)
 TOKEN = "made-up-token-123"
@@ -116,12 +117,21 @@ def test_a_feed_that_gives_no_good_answer_fails_the_job(lake, tmp_path):
         land_pages(lake, source, [DAY], [FLAT])
 
 
-def test_an_outage_is_not_taken_for_the_end_of_a_feed(lake, tmp_path):
-    source = LivePages(lake, client(tmp_path, pages=1, beyond=503), pages_per_wave=2)
-    with pytest.raises(RuntimeError, match="from page 3 on: HTTP status 503"):
+@pytest.mark.parametrize(("status", "problem"), [(503, "HTTP status 503"), (200, "results is missing")])
+def test_an_outage_is_not_taken_for_the_end_of_a_feed(lake, tmp_path, status, problem):
+    source = LivePages(lake, client(tmp_path, pages=1, beyond=status), pages_per_wave=2)
+    with pytest.raises(RuntimeError, match=f"from page 3 on: {problem}"):
         land_pages(lake, source, [DAY], [NESTED])
 
 
+def test_a_good_page_without_results_ends_a_feed(lake):
+    def transport(url, headers, timeout):
+        return 200, '{"results": [{}]}' if url.endswith("page=1") else '{"results": []}'
+
+    source = LivePages(lake, FeedClient(ADDRESSES, transport, connections=1), pages_per_wave=1)
+    assert land_pages(lake, source, [DAY], [NESTED]) == Landing(offers=1, rejected_answers=0)
+
+
 def test_a_missing_token_is_named():
     with pytest.raises(RuntimeError, match=FLAT.token_variable):
         FeedClient(ADDRESSES, secret=lambda name: None).get("flat", 1)
@@ -130,14 +140,54 @@ def test_a_missing_token_is_named():
 def test_only_missing_pages_are_fetched_and_failures_are_tried_once_more(spark, lake, awkward_dir, tmp_path):
     log = read_table(spark, awkward_dir, "feed_pages").where("NOT (feed = 'flat' AND page_no = 2)")
     assert tuples(fetch_missing_pages(lake, client(tmp_path, pages=3), log)) == [
-        ("flat", DAY, 2, 2, 200, None, 1),
-        ("flat", DAY, 3, 1, 200, None, 1),
-        ("nested", DAY, 3, 1, 200, None, 1),
-        ("nested", DAY, 4, 2, 404, "HTTP status 404", None),
+        ("flat", DAY, 2, 2, 200, None, 1, True),
+        ("flat", DAY, 3, 1, 200, None, 1, True),
+        ("nested", DAY, 3, 1, 200, None, 1, True),
+        ("nested", DAY, 4, 2, 404, "HTTP status 404", None, False),
     ]
     assert lake.read(PAGE_LOG, [DAY]).count() == 6
 
 
+def test_exactly_the_missing_pages_are_asked_for_or_reported_unreachable(spark, data_dir):
+    last, good = {}, set()
+    for answer in table_rows(data_dir, "feed_pages"):
+        if answer["feed"] in ("nested", "flat"):
+            day = answer["feed"], answer["fetched_at"].date()
+            last[day] = max(last.get(day, 0), answer["page_no"])
+            if brute_force.good_results(answer) is not None:
+                good.add((*day, answer["page_no"]))
+    missing = sorted({(*day, page) for day, end in last.items() for page in range(1, end + 1)} - good)
+    unreachable = (0, None, "unreachable", None, False)
+    assert tuples(dataflow.fetch_live_feeds(spark, data_dir)) == [(*page, *unreachable) for page in missing]
+
+    only_nested = FeedClient({"nested": ADDRESSES["nested"]}, lambda *_: (200, '{"results": [1]}'), connections=2)
+    assert tuples(dataflow.fetch_live_feeds(spark, data_dir, only_nested)) == [
+        (*page, *((1, 200, None, 1, True) if page[0] == "nested" else unreachable)) for page in missing
+    ]
+
+
+def logged(spark, *bodies):
+    rows = [(n, "nested", datetime(2024, 4, 15, 12), n, 200, body) for n, body in enumerate(bodies, 1)]
+    return LoggedPages(frame(spark, SCHEMAS["feed_pages"], rows))
+
+
+def test_offers_are_landed_as_the_feed_wrote_them(spark, lake):
+    offers = ['{"a": 1e400, "b": 0.10000000000000000000001}', '{"id": ' + "123456" * 7 + "}", '{"name":"\\u00e9"}']
+    oversized = '{"name": "long", "notes": "' + "x" * 20_000_001 + '"}'
+    bodies = [f'{{"results": [{", ".join(offers)}, "{{}}"]}}', f'{{"results": [{oversized}]}}', '{"results": [{\r\n}]}']
+    assert land_pages(lake, logged(spark, *bodies), [DAY]) == Landing(offers=5, rejected_answers=0)
+    landed = tuples(read_landed(lake, [NESTED]), "record_id", "title", "offer")
+    assert [row[1:] for row in landed] == [*zip([None, None, "é"], offers), ("long", oversized), (None, "{  }")]
+    assert format_days(lake, [DAY]) == 5
+
+
+def test_nothing_may_follow_or_break_the_page(spark, lake):
+    bodies = ['{"results":[{"a":1}]},"end of document"] junk', '{"results": [NaN]}', '{"results": [{},]}']
+    bodies += ['{"results": [{} {}]}', '{"results": [{}],}', '{1: 2, "results": [{}]}', '{"results": [{}]}}']
+    assert land_pages(lake, logged(spark, *bodies), [DAY]) == Landing(offers=0, rejected_answers=len(bodies))
+    assert set(tuples(lake.read(REJECTED_ANSWERS), "problem")) == {("malformed JSON",)}
+
+
 def test_http_errors_keep_their_status_and_timeouts_have_none(monkeypatch):
     def open_url(request, timeout):
         assert timeout == 3 and request.unredirected_hdrs == {"Authorization": "x"}

@@ -2,6 +2,7 @@
 
 import io
 import json
+import shutil
 import time
 import uuid
 from datetime import date, datetime
@@ -63,16 +64,45 @@ def test_a_day_that_is_loaded_again_brings_its_new_values(spark, offers, tmp_pat
     assert set(tuples(search_table(spark, str(tmp_path)).read(), "prediction")) == {(2.0,)}
 
 
-def test_a_merge_rewrites_only_the_months_it_touches(spark, offers, tmp_path):
+def test_a_merge_writes_only_its_batch(spark, offers, tmp_path):
     table = search_table(spark, str(tmp_path))
     table.merge(offers)
     before = set(table.live_folders())
-    table.merge(offers.where(F.col("_id").startswith("202411")))
-    table.merge(offers.limit(0))
-    assert set(table.live_folders()) - before == {f"{tmp_path}/v000002/segment=202411"}
+    assert table.merge(offers.where(F.col("_id").startswith("202403")).orderBy("_id").limit(1)) == 1
+    assert table.merge(offers.limit(0)) == table.merge(offers.where("record_id % 2 = 5")) == 0
+    (added,) = set(table.live_folders()) - before
+    assert before < set(table.live_folders()) and added == f"{tmp_path}/v000002/segment=202403"
+    assert spark.read.parquet(added).count() == 1
     assert stored(spark, str(tmp_path), offers) == tuples(current_offers(offers))
 
 
+def test_layers_are_compacted_and_old_versions_can_go(spark, offers, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_LAYERS", 2)
+    table = search_table(spark, str(tmp_path))
+    for estimate in range(4):
+        table.merge(offers.withColumn("prediction", F.lit(estimate)))
+    assert len(table.live_folders()) <= 2 * len(table.segments())
+
+    expired = table.expired_folders(versions_kept=1)
+    assert f"{tmp_path}/v000001" in expired
+    for folder in expired:
+        shutil.rmtree(folder)
+    assert table.expired_folders(versions_kept=1) == []
+    assert stored(spark, str(tmp_path), offers) == tuples(current_offers(offers))
+    assert set(tuples(table.read(), "prediction")) == {(3.0,)}
+
+
+def test_a_large_segment_is_not_rewritten_for_small_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_LAYERS", 2)
+    columns = "id bigint, value string"
+    table = keyed_table.KeyedTable(spark, str(tmp_path), columns, key=F.col("id"), order=["id"], segment=F.lit("all"))
+    table.merge(spark.range(5_000).withColumn("value", F.md5(F.col("id").cast("string"))))
+    for value in "abc":
+        table.merge(spark.range(1).withColumn("value", F.lit(value)))
+    assert f"{tmp_path}/v000001/segment=all" in table.live_folders() and len(table.live_folders()) == 2
+    assert table.read().count() == 5_000 and tuples(table.read().where("id = 0")) == [(0, "c")]
+
+
 def test_a_stop_during_a_merge_leaves_the_earlier_table(spark, offers, tmp_path, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt

@@ -6,12 +6,16 @@ from pathlib import Path
 
 import pytest
 
+from offerlake.jobs.formatting import format_days
+from offerlake.jobs.ingest import land_pages
 from offerlake.models.saved import load_model, with_estimates
 from offerlake.operators.offers import format_offers
-from offerlake.plans import inputs, plain_sql
+from offerlake.plans import dataflow, inputs, plain_sql
 from offerlake.plans.dataflow import OFFER_COLUMNS, raw_zone
 from offerlake.session import settings
-from offerlake.sources.lake import COMBINED_OFFERS, FORMATTED_OFFERS
+from offerlake.sources.lake import COMBINED_OFFERS, FORMATTED_OFFERS, PAGE_LOG, REJECTED_ANSWERS
+from offerlake.sources.pages import LoggedPages, check_answers
+from offerlake.sources.raw import landed_days
 from offerlake.sources.search import search_table
 from offerlake.sources.tables import stream_table
 from offerlake.streaming import monitors, zones
@@ -60,9 +64,25 @@ def stated(awkward_dir, query):
     return run_duckdb(awkward_dir, plain_sql.statement(query))[1]
 
 
-def test_the_raw_zone_ends_at_each_pages_latest_good_answer(lake, awkward_dir, deliver):
+def test_the_raw_zone_ends_at_each_pages_latest_good_answer(spark, lake, awkward_dir, deliver, monkeypatch):
+    parsed = []
+
+    def check_and_count(answers):
+        parsed.append(answers.count())
+        return check_answers(answers)
+
+    monkeypatch.setattr(zones, "check_answers", check_and_count)
     deliver(["feed_pages"], lambda answers, run: zones.land_answers(lake, answers, run))
-    assert_landed(records(raw_zone(lake)), table_rows(awkward_dir, "feed_pages"), ["nested", "flat"])
+    log, landed = table_rows(awkward_dir, "feed_pages"), records(raw_zone(lake))
+    assert_landed(landed, log, ["nested", "flat"])
+    # Three batches and one replay, each of which parses only its own third.
+    assert len(parsed) == 4 and max(parsed) <= len(log) // 3 + 1
+    rejected = dataflow.rejected_feed_answers(spark, awkward_dir)
+    assert tuples(lake.read(REJECTED_ANSWERS), *rejected.columns) == tuples(rejected)
+
+    assert format_days(lake, landed_days(lake)) == len(landed)
+    with pytest.raises(ValueError, match="kept by a stream"):
+        land_pages(lake, LoggedPages(lake.read(PAGE_LOG)), landed_days(lake))
 
 
 def test_each_offer_is_formatted_exactly_once(lake, awkward_dir, deliver):
