@@ -74,8 +74,11 @@ def _packed(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def _unpacked(packed: DataFrame, row: str, like: DataFrame, text: Column | None = None) -> DataFrame:
-    columns = {name: F.col(row)[name] for name in like.columns} | {"text": F.col("text") if text is None else text}
-    if text is not None and "n_chars" in columns:
-        length = F.when(F.size("spans") > 0, F.length(text).cast(like.schema["n_chars"].dataType))
-        columns["n_chars"] = F.coalesce(length, columns["n_chars"])
+    """The columns of ``like`` again, with ``text`` in place of the texts that have ``spans``."""
+    columns = {name: F.col(row)[name] for name in like.columns} | {"text": F.col("text")}
+    if text is not None:
+        packed = packed.withColumn("text", text)
+        if "n_chars" in columns:
+            length = F.when(F.size("spans") > 0, F.length("text").cast(like.schema["n_chars"].dataType))
+            columns["n_chars"] = F.coalesce(length, columns["n_chars"])
     return packed.select(*(column.alias(name) for name, column in columns.items()))
