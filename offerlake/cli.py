@@ -336,7 +336,11 @@ def _source(lake: Lake, options: Namespace) -> PageSource:
 
 
 def _sender(options: Namespace) -> Sender | None:
-    return BulkEndpoint(options.bulk_url) if options.bulk_url else None
+    if not options.bulk_url:
+        return None
+    endpoint = BulkEndpoint(options.bulk_url)
+    endpoint.create_index()
+    return endpoint
 
 
 def _figures(evaluation: training.Evaluation) -> str:

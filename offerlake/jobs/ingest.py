@@ -14,7 +14,15 @@ from offerlake.functions.times import utc_day
 from offerlake.session import cached
 from offerlake.sources.lake import REJECTED_ANSWERS, Days, Lake
 from offerlake.sources.live import FeedClient, fetch_pages
-from offerlake.sources.pages import PAGE_KEY, PageSource, check_answers, latest_good, missing_pages, page_offers, rejections
+from offerlake.sources.pages import (
+    PAGE_KEY,
+    PageSource,
+    check_answers,
+    latest_good,
+    missing_pages,
+    page_offers,
+    rejections,
+)
 from offerlake.sources.raw import land_offers
 
 log = logging.getLogger(__name__)

@@ -41,7 +41,12 @@ def candidate_path(model_path: str) -> str:
 
 
 def refresh_model(
-    lake: Lake, mean_file: str, band_file: str, model_path: str, table_path: str, settings: ModelSettings = ModelSettings()
+    lake: Lake,
+    mean_file: str,
+    band_file: str,
+    model_path: str,
+    table_path: str,
+    settings: ModelSettings = ModelSettings(),
 ) -> Contest:
     """Train on the mean salaries and four fifths of the bands, and meet the serving model on the other fifth.
 

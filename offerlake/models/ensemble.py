@@ -6,7 +6,7 @@ names the folder of a large chunk's ``pyspark.ml`` pipeline.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +70,7 @@ class Ensemble(Model):
             concurrently(spark, lambda name: files.copy(f"{self._folder}/{name}", f"{path}/{name}"), names)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        apply: Callable = self._apply_pipelines if self._has_pipelines else _apply_trees
+        apply = self._apply_pipelines if self._has_pipelines else _apply_trees
         scored = dataset.withColumn("member_predictions", F.array().cast("array<double>"))
         remaining, written = self.members, None
         for done in range(0, self.size, self._per_pass):
@@ -84,14 +84,15 @@ class Ensemble(Model):
         return scored.withColumn("prediction", total / self.size)
 
     def _apply_pipelines(self, rows: DataFrame, block: Sequence[Row]) -> DataFrame:
-        spark, columns = rows.sparkSession, rows.columns
-        models = concurrently(spark, lambda row: load_stages(spark, f"{self._folder}/{row.pipeline}", row.stages), block)
+        spark, columns, folder = rows.sparkSession, rows.columns, self._folder
+        models = concurrently(spark, lambda row: load_stages(spark, f"{folder}/{row.pipeline}", row.stages), block)
         estimates: list[str] = []
         for model in models:
             name = f"_member_{len(estimates)}"
             rows = model.transform(rows).select(*columns, *estimates, F.col("prediction").alias(name))
             estimates.append(name)
-        return rows.withColumn("member_predictions", F.concat("member_predictions", F.array(*estimates))).select(columns)
+        extended = F.concat("member_predictions", F.array(*estimates))
+        return rows.withColumn("member_predictions", extended).select(columns)
 
 
 def with_hashed_counts(rows: DataFrame) -> DataFrame:

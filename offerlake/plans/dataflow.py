@@ -97,10 +97,11 @@ def offer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the forest with the salary bands added, and estimate the stored offers again if it is better."""
-    lake, table_path, model_path = inputs.new_lake(spark), scratch_path(spark, "search"), inputs.offer_model(spark, data_dir)
+    lake, table_path = inputs.new_lake(spark), scratch_path(spark, "search")
+    model_path = inputs.offer_model(spark, data_dir)
     old = load_model(spark, model_path)
-    days = lake.replace(zones.COMBINED_OFFERS, with_estimates(old, inputs.offers(spark, data_dir, text_heavy=True))).days
-    daily.index_days(lake, days, table_path)
+    scored = with_estimates(old, inputs.offers(spark, data_dir, text_heavy=True))
+    daily.index_days(lake, lake.replace(zones.COMBINED_OFFERS, scored).days, table_path)
 
     files = inputs.mean_file(spark, data_dir), inputs.band_file(spark, data_dir)
     contest = refresh.refresh_model(lake, *files, model_path, table_path)

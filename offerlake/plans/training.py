@@ -57,7 +57,8 @@ def ensemble_offer_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_chunk_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge 41 boosted models of word counts, each from its own chunk, and score all pairs, a fifth held out."""
     path, settings = inputs.mean_file(spark, data_dir), _settings(spark, data_dir, families.BOOSTED_TREES)
-    return training.train_ensemble(spark, path, scratch_path(spark, "models"), training.BOOSTED_MEMBERS, settings).scored
+    folder = scratch_path(spark, "models")
+    return training.train_ensemble(spark, path, folder, training.BOOSTED_MEMBERS, settings).scored
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:

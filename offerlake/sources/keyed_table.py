@@ -111,7 +111,8 @@ class KeyedTable:
             # Key hashes have a fixed size. One that matches by chance only sends a row to a contest it wins.
             hashes = F.broadcast(later.select(F.xxhash64(self._key).alias("_hash")))
             named = F.xxhash64(self._key) == F.col("_hash")
-            settled, first = settled.union(first.join(hashes, named, "left_anti")), first.join(hashes, named, "left_semi")
+            settled = settled.union(first.join(hashes, named, "left_anti"))
+            first = first.join(hashes, named, "left_semi")
         return settled.union(latest(first.union(later), [self._key], [*self._order, "_layer"]))
 
     def _commit(self, rows: DataFrame, replaced: Layers) -> int:
@@ -119,8 +120,9 @@ class KeyedTable:
         state, seen = self._state(), Observation()
         with self._versions.next() as (folder, record):
             version = folder.rsplit("/", 1)[1]
+            placed = rows.withColumns({"_layer": F.lit(version), "segment": self._segment})
             # Clustered by segment, with large segments split, so that files are few and of even size.
-            clustered = rows.withColumns({"_layer": F.lit(version), "segment": self._segment}).hint("rebalance", "segment")
+            clustered = placed.hint("rebalance", "segment")
             clustered.observe(seen, F.count("*").alias("rows")).write.partitionBy("segment").parquet(folder)
             layers = dict(state["layers"])
             for entry in Files(self._spark).names(folder):

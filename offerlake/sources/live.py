@@ -167,7 +167,7 @@ def _attempt(lake: Lake, client: FeedClient, pages: DataFrame, attempt: int) ->
     # Written down at once: recomputing these rows would send the requests again.
     answers = store(requests.withColumn("response_id", F.xxhash64(*PAGE_KEY, "fetched_at")))
     lake.append(PAGE_LOG, answers.rows)
-    figures = [F.lit(attempt).alias("attempt"), "fetched_at", "status", "problem", F.array_size("results").alias("results")]
-    outcomes = materialize(check_answers(answers.rows).select(*PAGE_KEY, *figures))
+    figures = ["fetched_at", "status", "problem", F.array_size("results").alias("results")]
+    outcomes = materialize(check_answers(answers.rows).select(*PAGE_KEY, F.lit(attempt).alias("attempt"), *figures))
     answers.discard()
     return outcomes

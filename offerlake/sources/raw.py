@@ -41,7 +41,7 @@ def landed_days(lake: Lake) -> list[date]:
 
 
 def land_offers(lake: Lake, offers: DataFrame, days: Days, feeds: Sequence[Feed]) -> Written:
-    """Replace days of the raw zone with rows of ``feed, fetch_day, record_id, response_id`` and the ``offer``'s JSON."""
+    """Replace days of the raw zone with rows of ``feed, fetch_day, record_id, response_id, offer``."""
     if any(_streamed_days(lake, feed, days) for feed in feeds):
         raise ValueError(f"these days of {lake.root} are kept by a stream; give batch jobs their own lake root")
     return lake.replace(RAW_OFFERS.as_text(), _as_lines(offers), days, feeds)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -106,23 +107,37 @@ def send_bulk(
 class BulkEndpoint:
     """A sender that posts to a search cluster's bulk URL, such as ``https://host:9200/_bulk``.
 
-    The cluster creates the index with the first batch. User and password are read from the
-    executor's environment when a batch is sent, and certificates are verified.
+    User and password are read from the environment when a request is made, and certificates are verified.
     """
 
     url: str
     timeout: float = 120.0
     open_url: Callable[..., IO[bytes]] = urllib.request.urlopen
 
+    def create_index(self, index: str = INDEX_NAME) -> bool:
+        """Create the index unless it exists, for clusters that do not do so by themselves; returns whether it did."""
+        url = f"{self.url.partition('/_bulk')[0].removesuffix('/' + index)}/{index}"
+        try:
+            self._request("HEAD", url)
+        except urllib.error.HTTPError as refusal:
+            if refusal.code != 404:
+                raise
+            self._request("PUT", url)
+            return True
+        return False
+
     def __call__(self, body: str) -> None:
-        request = urllib.request.Request(self.url, body.encode(), {"Content-Type": "application/x-ndjson"})
+        outcome = json.loads(self._request("POST", self.url, body.encode()))
+        # A bulk request succeeds as a whole even if documents in it were turned down.
+        if outcome.get("errors"):
+            errors = [item["index"]["error"] for item in outcome["items"] if "error" in item["index"]]
+            raise RuntimeError(f"{len(errors)} documents were rejected, the first with {errors[0]}")
+
+    def _request(self, method: str, url: str, body: bytes | None = None) -> bytes:
+        request = urllib.request.Request(url, body, {"Content-Type": "application/x-ndjson"}, method=method)
         user = os.getenv(USER_VARIABLE)
         if user:
             login = base64.b64encode(f"{user}:{os.getenv(PASSWORD_VARIABLE, '')}".encode()).decode()
             request.add_unredirected_header("Authorization", f"Basic {login}")
         with self.open_url(request, timeout=self.timeout) as response:
-            outcome = json.load(response)
-        # A bulk request succeeds as a whole even if documents in it were turned down.
-        if outcome.get("errors"):
-            errors = [item["index"]["error"] for item in outcome["items"] if "error" in item["index"]]
-            raise RuntimeError(f"{len(errors)} documents were rejected, the first with {errors[0]}")
+            return response.read()

@@ -178,7 +178,8 @@ def test_boosted_members_learn_their_own_vocabulary_and_beat_the_mean_together(s
     vocabulary = load_stages(spark, f"{tmp_path}/members/{member.pipeline}", member.stages).stages[2].vocabulary
     own = {row["line_no"] for row in learned if row["chunk"] == 2}
     pairs = tuples(inputs.mean_salary_pairs(spark, learnable_dir), "line_no", "description")
-    assert set(vocabulary) == {word for line, text in pairs if line in own for word in text.lower().split()} - {"the", "our"}
+    words = {word for line, text in pairs if line in own for word in text.lower().split()}
+    assert set(vocabulary) == words - {"the", "our"}
 
 
 def test_other_families_are_saved_per_chunk_and_merged_too(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Offer versions against a walk through the days."""
 
 from datetime import date
+from operator import itemgetter
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tests.support import assert_same_rows, frame, records, tuples
 
 def test_versions_match_a_walk_through_the_days(spark, data_dir):
     counted, versions, newest = {}, [], {}
-    for offer in sorted(records(inputs.offers(spark, data_dir)), key=lambda o: (o["fetch_day"], o["feed"], o["record_id"])):
+    for offer in sorted(records(inputs.offers(spark, data_dir)), key=itemgetter("fetch_day", "feed", "record_id")):
         if offer["_id"] is not None:
             counted[offer["_id"], offer["fetch_day"]] = offer
     for (offer_id, day), offer in counted.items():
@@ -21,7 +22,8 @@ def test_versions_match_a_walk_through_the_days(spark, data_dir):
             continue
         if last:
             last[3] = day
-        newest[offer_id] = [offer_id, last[1] + 1 if last else 1, day, None, day, offer["feed"], offer["record_id"], *shown]
+        number = last[1] + 1 if last else 1
+        newest[offer_id] = [offer_id, number, day, None, day, offer["feed"], offer["record_id"], *shown]
         versions.append(newest[offer_id])
     assert_same_rows(tuples(dataflow.offer_version_history(spark, data_dir)), list(map(tuple, versions)))
 

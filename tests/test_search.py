@@ -4,6 +4,7 @@ import io
 import json
 import shutil
 import time
+import urllib.error
 import uuid
 from datetime import date, datetime
 from pathlib import Path
@@ -178,3 +179,17 @@ def test_the_endpoint_logs_in_and_notices_rejected_documents(monkeypatch):
     endpoint("é\n")
     with pytest.raises(RuntimeError, match="1 documents were rejected, the first with bad date"):
         endpoint("é\n")
+
+
+def test_the_index_is_created_only_if_it_is_absent():
+    requests = []
+
+    def open_url(request, timeout):
+        requests.append((request.method, request.full_url))
+        if len(requests) == 1:
+            raise urllib.error.HTTPError(request.full_url, 404, "no such index", {}, io.BytesIO())
+        return io.BytesIO()
+
+    endpoint = BulkEndpoint("https://search.example/_bulk", open_url=open_url)
+    assert [endpoint.create_index(), endpoint.create_index()] == [True, False]
+    assert requests == [(method, "https://search.example/jobs") for method in ("HEAD", "PUT", "HEAD")]
