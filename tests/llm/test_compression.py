@@ -47,5 +47,6 @@ def test_the_bands_catch_what_the_word_rules_miss(spark):
     faulty = [filler(100), noise(3000), f"{prose(1, 2000)} {filler(130)}", f"{prose(1, 2000)} {noise(6000)}"]
     rows = in_order(judge_quality(corpus(spark, clean + faulty)))
     assert not any(row["base_failed"] for row in rows)
-    assert [row["compression_fault"] for row in rows] == [None] * 5 + ["repetitive", "incompressible"] + ["bad_chunks"] * 2
+    faults = ["repetitive", "incompressible", "bad_chunks", "bad_chunks"]
+    assert [row["compression_fault"] for row in rows] == [None] * 5 + faults
     assert [row["kept"] for row in rows] == [True] * 5 + [False] * 4

@@ -45,7 +45,8 @@ def test_the_report_equals_a_plain_search(spark, sample_dir):
 @pytest.mark.parametrize("benchmark_bytes", [1 << 20, 400])
 def test_odd_items_and_texts_in_one_pass_or_several(spark, benchmark_bytes):
     long, half = prose(1, 40), " ".join(plain_words(prose(1, 40))[:7])
-    items = [(10, long), (9, long), (9, "ab ab"), (None, "two words"), (2, None), (3, "..."), (4, "ONE"), (5, prose(2, 13))]
+    items = [(10, long), (9, long), (9, "ab ab"), (None, "two words"), (2, None), (3, "...")]
+    items += [(4, "ONE"), (5, prose(2, 13))]
     rest = " ".join(plain_words(long)[7:19])
     texts = [*ODD_TEXTS, f"{prose(3, 900)} {long}, one", half, rest, f"{prose(2, 13)}!{long}", "one" + " zz" * 19]
     found = in_order(find_contamination(corpus(spark, texts), benchmark(spark, items), benchmark_bytes=benchmark_bytes))

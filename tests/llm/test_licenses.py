@@ -16,7 +16,8 @@ def test_the_report_finds_every_name(spark, sample_dir):
         words, row = plain_words(doc["text"]), found[doc["doc_id"]]
         places = [(at, PHRASES[p]) for at in range(len(words)) for p in PHRASES if tuple(words[at : at + len(p)]) == p]
         starts, labels = [at for at, _ in places], {label for _, label in places}
-        assert tuple(row.values())[1:5] == (len(words), len(places), min(starts, default=None), max(starts, default=None))
+        assert (row["n_words"], row["n_base"]) == (len(words), len(places))
+        assert (row["first_word"], row["last_word"]) == (min(starts, default=None), max(starts, default=None))
         assert row["base_labels"] == ",".join(sorted(labels)) and labels <= set(row["labels"].split(","))
         assert ("cc-by-nc" in row["labels"]) == ("CC BY-NC" in doc["text"])
         assert row["score"] == bool(row["labels"])

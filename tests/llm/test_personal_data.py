@@ -36,7 +36,7 @@ def plain_spans(text):
     ]
 
 
-FRAGMENTS = ["a", "@", "b.c", ".", "_", " ", "-", "+1", "(", "0", "25", "256", "1.2", ".3", "4111 1111 1111 1111", "😀", "٣"]
+FRAGMENTS = [*"a@._ -(0😀٣", "b.c", "+1", "25", "256", "1.2", ".3", "4111 1111 1111 1111"]
 
 
 @settings(max_examples=1500, deadline=None, database=None)

@@ -23,7 +23,8 @@ def write_tables(spark, folder, texts, ids):
     extra = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
     clashing = dict.fromkeys(["kept", "spans", "contaminated", "sanitized", "fingerprint", "a.b"], F.lit("own"))
     corpus(spark, texts, ids).withColumns(extra | clashing).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(0, ITEM), (None, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(0, ITEM), (None, None)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

@@ -43,8 +43,8 @@ def test_edges_odd_texts_and_odd_keys(spark):
     text = prose(1, 200)
     fifty = "".join(random.Random(0).choices("abcdefgh", k=50))
     rows = [(-4, text), (-4, text), (None, text), (-4, text[100:] + "!"), (9, text[:300] + "?" + text[301:]), (9, text)]
-    rows += [(1, fifty), (2, f"<{fifty}>"), (3, fifty[:49]), (4, fifty[:25]), (5, fifty[25:]), (6, fifty * 2), (2**62, fifty)]
-    rows += [(None, prose(2, 40)), (10, prose(2, 40)), (11, prose(3, 40) * 3)]
+    rows += [(1, fifty), (2, f"<{fifty}>"), (3, fifty[:49]), (4, fifty[:25]), (5, fifty[25:])]
+    rows += [(6, fifty * 2), (2**62, fifty), (None, prose(2, 40)), (10, prose(2, 40)), (11, prose(3, 40) * 3)]
     assert_exact(spark, rows + list(enumerate(ODD_TEXTS * 2, 100)))
 
 

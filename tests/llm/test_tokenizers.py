@@ -47,7 +47,8 @@ def test_the_count_report(spark, sample_dir):
 
 def test_the_encoding_report_has_the_library_ids_and_round_trips(spark, sample_dir):
     rows = in_order(queries.piece_encodings(spark, sample_dir))
-    assert [row["piece_ids"] for row in rows] == library_ids(tokenizer_file(pieces.MODEL_FILE), sample_texts(sample_dir))
+    expected = library_ids(tokenizer_file(pieces.MODEL_FILE), sample_texts(sample_dir))
+    assert [row["piece_ids"] for row in rows] == expected
     assert all(row["round_trips"] for row in rows)
 
 
