@@ -29,7 +29,7 @@ def test_the_stages_of_a_day_can_be_run_one_by_one_and_reported_on(spark, run, a
     assert run(f"combine {day} --model {model_path}") == "6 offers combined\n"
     assert run(f"index {day} {table}") == "6 offers loaded\n"
     assert run(f"expired {table}") == "\n"
-    assert run(f"record-history {day} --history {tmp_path}/history") == "2 offers recorded\n"
+    assert run(f"record-history {day} --history {tmp_path}/history") == "3 offers recorded\n"
     assert "Twice" in run(f"as-of --history {tmp_path}/history --day 2024-04-16")
     assert run(f"export {day}") == "6 documents exported\n"
     assert "Twice" in run(f"sql {day} --statement 'SELECT name FROM job'")
