@@ -26,7 +26,7 @@ _SHAPES = {
 PARAMETERS = sum(map(math.prod, _SHAPES.values()))
 
 _CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
-_EMBEDDING_CELLS = np.arange(INPUTS * WIDTH).reshape(INPUTS, WIDTH)
+_COLUMN_PAIRS = np.arange(INPUTS * WIDTH // 2).reshape(INPUTS, -1)
 _SAFE_TOTAL = 1e12
 
 
@@ -91,18 +91,21 @@ class Network:
         d_x[:, -1] = 0
 
         d_mixed = (d_x / weight_totals[:, None]).reshape(x.shape)
-        d_scores = d_mixed @ _transposed(values)
-        d_scores -= _row_sums((mixed * d_mixed).reshape(d_x.shape)).reshape(-1, WINDOW, 1)
+        d_scaled = d_mixed * math.log(2)
+        d_scores = d_scaled @ _transposed(values)
+        d_scores -= _row_sums((mixed * d_scaled).reshape(d_x.shape)).reshape(-1, WINDOW, 1)
         d_scores *= weights
-        d_x += (d_scores.transpose(0, 2, 1) @ queries).reshape(d_x.shape) * math.log(2)
-        projections = {"query": (d_scores @ x) * math.log(2), "value": weights.transpose(0, 2, 1) @ d_mixed}
+        d_x += (d_scores.transpose(0, 2, 1) @ queries).reshape(d_x.shape)
+        projections = {"query": d_scores @ x, "value": weights.transpose(0, 2, 1) @ d_mixed}
 
         found = {"output": hidden.T @ d_logits, "embedding": np.zeros(INPUTS * WIDTH, x.dtype)}
         for name, d_projected in projections.items():
             found[name] = x.reshape(d_x.shape).T @ d_projected.reshape(d_x.shape)
             d_x += d_projected.reshape(d_x.shape) @ np.ascontiguousarray(self.parts[name].T)
         found["position"] = d_x.reshape(x.shape).sum(axis=0)
-        np.add.at(found["embedding"], _EMBEDDING_CELLS.take(inputs, axis=0).ravel(), d_x.ravel())
+        # Viewed as complex numbers, two columns are scattered at a time.
+        pairs = np.result_type(x.dtype, np.complex64)
+        np.add.at(found["embedding"].view(pairs), _COLUMN_PAIRS.take(inputs, axis=0).ravel(), d_x.ravel().view(pairs))
         return np.concatenate([found[name].ravel() for name in _SHAPES])
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:

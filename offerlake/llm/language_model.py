@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.adam import Adam
-from offerlake.llm.arrays import distinct, list_array, offsets_of, ranges, run_sums
+from offerlake.llm.arrays import binary_array, distinct, list_array, offsets_of, ranges, run_sums
 from offerlake.llm.attention import CLASSES, INPUTS, PARAMETERS, Network, initial_parameters, windows_of
-from offerlake.llm.texts import WHITE_SPACE, Texts, Words, annotate, derive, text_bytes, texts_of, word_counts
+from offerlake.llm.texts import WHITE_SPACE, Texts, Words, annotate, derive, texts_of, word_counts
 from offerlake.llm.vocabularies import read_vocabulary
 from offerlake.scratch import materialize
 
@@ -52,23 +52,19 @@ class Subwords:
     def __init__(self, rank_file: bytes) -> None:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.end = max(self.ranks.values()) + 1
+        self.id_type = np.min_scalar_type(self.end)
         self._encoding = tiktoken.Encoding("subwords", pat_str=_CHUNKS, mergeable_ranks=self.ranks, special_tokens={})
         self._begins_word = np.zeros(self.end, bool)
         self._begins_word[[rank for token, rank in self.ranks.items() if token.startswith(b" ")]] = True
 
-    def of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and the offsets of each word's."""
-        letters = texts_of(words)
+    def of_texts(self, vocabulary: pa.Array, word_of: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For texts given as places in a vocabulary: their ids, each text's with its end, and their offsets."""
+        letters = texts_of(vocabulary)
         spaced = np.insert(letters.data, letters.offsets[:-1], ord(" ")).tobytes().decode(errors="replace")
-        ids = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(np.int32)
-        return ids, np.append(np.flatnonzero(self._begins_word[ids]), len(ids))
-
-    def of_texts(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each with its end, and the offsets of each text's. A word is encoded once."""
-        vocabulary, word_of = distinct(words.values)
-        ids, bounds = self.of_words(vocabulary)
+        ids = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(self.id_type)
+        bounds = np.append(np.flatnonzero(self._begins_word[ids]), len(ids))
         sizes = np.diff(bounds)[word_of]
-        offsets = offsets_of(sizes)[words.offsets]
+        offsets = offsets_of(sizes)[offsets]
         stream = np.insert(ids[ranges(bounds[word_of], sizes)], offsets[1:], self.end)
         return stream, offsets + np.arange(len(offsets))
 
@@ -87,100 +83,126 @@ class SubwordTables:
         return self.input_of[np.roll(ids, 1)], self.class_of[ids]
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """The trained network with its vocabulary, and the word counts of the baseline."""
+class TextEncoder:
+    """Turns texts into subword ids, and looks their words up in the training texts' counts on the way."""
 
-    rank_file: bytes
-    tables: SubwordTables
-    parameters: np.ndarray
-    word_counts: DataFrame
-    training_texts: int
-
-    def score(self, docs: DataFrame, text: str = "text", common_words: int = COMMON_WORDS) -> DataFrame:
-        """The columns of ``docs`` other than the text, and each text's log10 probabilities.
-
-        ``score`` is the network's, over ``n_subwords`` ids, and ``base_score`` the baseline's, over
-        ``n_tokens`` white-space-separated words. Both count one end token, which is all that a null or
-        empty text has. ``n_known`` tokens occur among the ``train_tokens`` of the training texts.
-        """
-        totals = self.word_counts.agg(F.sum("occurrences"), F.sum("weight"), F.count_if(F.col("weight") > 0)).first()
+    def __init__(self, rank_file: bytes, word_counts: DataFrame, training_texts: int, common_words: int) -> None:
+        totals = word_counts.agg(F.sum("occurrences"), F.sum("weight"), F.count_if(F.col("weight") > 0)).first()
         occurrences, trained, kinds = (total or 0 for total in totals)
-        tokens, kinds = trained + self.training_texts, kinds + (self.training_texts > 0)
+        self._rank_file, self._training_texts = rank_file, training_texts
+        self._tokens, self._kinds = trained + training_texts, kinds + (training_texts > 0)
         is_common = (F.col("occurrences") > occurrences // common_words) & (F.length("word") <= _COMMON_WORD_BYTES)
-        common = self.word_counts.where(is_common).select("word", "weight").toArrow()
-
-        narrow = docs.select(F.struct(F.lit(0).alias(text), *_others(docs, text)).alias("row"), F.col(text).alias("text"))
-        scored = materialize(self._scan(narrow, common).drop("text").withColumn("id", F.monotonically_increasing_id()))
-        rare_counts = self.word_counts.where(~is_common & (F.col("weight") > 0))
-        rare = scored.select("id", F.explode("rare_words").alias("word")).join(rare_counts, "word").groupBy("id")
-        gains = rare.agg(F.count("*").alias("known"), F.sum(F.log10(1 + F.col("weight") / SMOOTHING)).alias("gain"))
+        self._common = word_counts.where(is_common).select("word", "weight").toArrow()
+        self._rare = word_counts.where(~is_common & (F.col("weight") > 0))
+        self.subwords = Subwords(rank_file)
 
-        # Every token has the probability of an unseen one, times what it gains from its count.
-        unseen = math.log10(SMOOTHING / (tokens + SMOOTHING * (kinds + 1)))
-        end_gain = math.log10(1 + self.training_texts / SMOOTHING)
-        results = {
-            "n_tokens": F.col("n_tokens"),
-            "n_known": F.col("common_known") + F.col("known") + int(self.training_texts > 0),
-            "train_tokens": F.lit(tokens).cast("long"),
-            "base_score": F.col("n_tokens") * unseen + F.col("common_gain") + F.col("gain") + end_gain,
-            "score": F.col("score"),
-            "n_subwords": F.col("n_subwords"),
-        }
-        passed = {name: F.col("row")[name] for name in docs.columns if name != text and name.lower() not in results}
-        complete = scored.drop("rare_words").join(gains, "id", "left").fillna(0, ["known", "gain"])
-        return complete.select(*(column.alias(name) for name, column in (passed | results).items()))
-
-    def _scan(self, docs: DataFrame, common: pa.Table) -> DataFrame:
-        rank_file, tables, parameters = self.rank_file, self.tables, self.parameters
-        common_words = common["word"].combine_chunks().cast(pa.large_binary())
+    def encode(self, docs: DataFrame, text: str, learn: Column) -> DataFrame:
+        """A stored table of each text's packed ``ids``, with the other columns of ``docs`` in ``row``."""
+        rank_file, common_words = self._rank_file, self._common["word"].combine_chunks().cast(pa.large_binary())
         # One more entry stands for the words that are not common.
-        counts = np.append(common["weight"].to_numpy(), 0)
+        counts = np.append(self._common["weight"].to_numpy(), 0)
         gains = np.log10(1 + counts / SMOOTHING)
 
         def compute(blocks: Iterator[Texts]) -> Iterator[dict]:
-            subwords, network = Subwords(rank_file), Network(parameters)
+            subwords = Subwords(rank_file)
             for block in blocks:
                 words = Words(block.lower(), WHITE_SPACE)
-                ids, offsets = subwords.of_texts(words)
-                entries = pc.index_in(words.values, common_words).fill_null(-1).to_numpy()
+                vocabulary, word_of = distinct(words.values)
+                ids, offsets = subwords.of_texts(vocabulary, word_of, words.offsets)
+                entries = pc.index_in(vocabulary, common_words).fill_null(-1).to_numpy()[word_of]
                 rare = np.flatnonzero(entries < 0)
                 yield {
-                    "score": score_ids(network, tables, ids, offsets),
-                    "n_subwords": np.diff(offsets),
+                    "ids": binary_array(ids, offsets * ids.itemsize),
                     "n_tokens": words.counts + 1,
-                    "common_known": run_sums(counts[entries] > 0, words.offsets),
+                    "common_known": run_sums((counts > 0)[entries], words.offsets),
                     "common_gain": run_sums(gains[entries], words.offsets, float),
                     "rare_words": list_array(words.values.take(rare), np.searchsorted(rare, words.offsets)),
                 }
 
-        schema = """
-            score double, n_subwords long, n_tokens long, common_known long, common_gain double,
-            rare_words array<binary>"""
-        return annotate(docs, "text", compute, schema, BLOCK_BYTES)
+        others = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns if name != text]
+        # Parquet has no empty structs, so the text's name stays in the row as a placeholder.
+        row = F.struct(F.lit(0).alias(text), *others).alias("row")
+        narrow = docs.select(row, learn.alias("learn"), F.col(text).alias("text"))
+        schema = "ids binary, n_tokens long, common_known long, common_gain double, rare_words array<binary>"
+        encoded = annotate(narrow, "text", compute, schema, BLOCK_BYTES).drop("text")
+        return materialize(encoded.withColumn("id", F.monotonically_increasing_id()))
+
+    def baseline(self, encoded: DataFrame) -> DataFrame:
+        """For each ``id`` of an encoded table, the figures of the unigram model."""
+        rare = encoded.select("id", F.explode("rare_words").alias("word")).join(self._rare, "word").groupBy("id")
+        gains = rare.agg(F.count("*").alias("known"), F.sum(F.log10(1 + F.col("weight") / SMOOTHING)).alias("gain"))
+        # Every token has the probability of an unseen one, times what it gains from its count.
+        unseen = math.log10(SMOOTHING / (self._tokens + SMOOTHING * (self._kinds + 1)))
+        end_gain = math.log10(1 + self._training_texts / SMOOTHING)
+        complete = encoded.join(gains, "id", "left").fillna(0, ["known", "gain"])
+        return complete.select(
+            "id",
+            "n_tokens",
+            (F.col("common_known") + F.col("known") + int(self._training_texts > 0)).alias("n_known"),
+            F.lit(self._tokens).cast("long").alias("train_tokens"),
+            (F.col("n_tokens") * unseen + F.col("common_gain") + F.col("gain") + end_gain).alias("base_score"),
+        )
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The trained network, its vocabulary, and the encoded corpus that it came from."""
+
+    encoder: TextEncoder
+    tables: SubwordTables
+    parameters: np.ndarray
+    corpus: DataFrame
+
+    def score(self, docs: DataFrame | None = None, text: str = "text") -> DataFrame:
+        """Each text's log10 probabilities, beside the other columns of ``docs``; by default, of the model's corpus.
+
+        ``score`` is the network's, over ``n_subwords`` ids, and ``base_score`` the baseline's, over
+        ``n_tokens`` white-space-separated words. Both count one end token, which is all that a null or
+        empty text has. ``n_known`` tokens occur among the ``train_tokens`` of the training texts.
+        """
+        encoded = self.corpus if docs is None else self.encoder.encode(docs, text, F.lit(False))
+        tables, parameters, id_type = self.tables, self.parameters, self.encoder.subwords.id_type
+
+        def compute(blocks: Iterator[Texts]) -> Iterator[dict]:
+            for block in blocks:
+                ids, offsets = _unpacked(block, id_type)
+                yield {"score": score_ids(Network(parameters), tables, ids, offsets), "n_subwords": np.diff(offsets)}
+
+        scored = annotate(encoded.select("id", "row", "ids"), "ids", compute, "score double, n_subwords long")
+        results = self.encoder.baseline(encoded).join(scored.drop("ids"), "id").drop("id")
+        figures = [name for name in results.columns if name != "row"]
+        passed = [name for name in encoded.schema["row"].dataType.names[1:] if name.lower() not in figures]
+        return results.select(*(F.col("row")[name].alias(name) for name in passed), *figures)
 
 
 def train_language_model(
-    docs: DataFrame, learn: Column | None = None, text: str = "text", rank_path: str | None = None, seed: int = 0
+    docs: DataFrame,
+    learn: Column | None = None,
+    text: str = "text",
+    rank_path: str | None = None,
+    seed: int = 0,
+    common_words: int = COMMON_WORDS,
 ) -> LanguageModel:
     """Learn from every text for which ``learn`` is true, by default from all; null counts as false.
 
     Repeated texts count each time, and without any text all subwords are equally likely. The baseline is
     exact. The network repeats for the same partitioning of the input and varies a little with another.
+    All of ``docs`` is encoded once, for training and for :meth:`LanguageModel.score`.
     """
     rank_file = read_vocabulary(docs.sparkSession, rank_path, RANK_FILE)
     learn = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
     words = materialize(word_counts(docs, text, WHITE_SPACE, weight=learn))
-    training = docs.where(learn).select(text_bytes(text).alias("text"))
-    texts = training.count()
+    encoder = TextEncoder(rank_file, words, docs.where(learn).count(), common_words)
+    corpus, subwords = encoder.encode(docs, text, learn), encoder.subwords
 
-    tables = subword_tables(Subwords(rank_file), _subword_counts(words, rank_file, texts))
+    training = corpus.where("learn").select("ids")
+    tables = subword_tables(subwords, _subword_counts(training, subwords.id_type, subwords.end + 1))
     parameters = initial_parameters(tables.class_shares, seed)
-    lot, drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(sum(share for share, _ in ROUNDS))), 0
+    lot, drawn = F.pmod(F.xxhash64("ids", F.lit(seed)), F.lit(sum(share for share, _ in ROUNDS))), 0
     for share, rate in ROUNDS:
-        parameters = _train_round(training.where(lot.between(drawn, drawn + share - 1)), rank_file, tables, parameters, rate)
-        drawn += share
-    return LanguageModel(rank_file, tables, parameters, words, texts)
+        due = training.where(lot.between(drawn, drawn + share - 1))
+        parameters, drawn = _train_round(due, subwords.id_type, tables, parameters, rate), drawn + share
+    return LanguageModel(encoder, tables, parameters, corpus)
 
 
 def score_ids(network: Network, tables: SubwordTables, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -212,36 +234,34 @@ def subword_tables(subwords: Subwords, counts: np.ndarray) -> SubwordTables:
     return SubwordTables(input_of.astype(np.int32), class_of.astype(np.int8), shares, class_counts / smoothed.sum())
 
 
-def _others(docs: DataFrame, text: str) -> list[Column]:
-    return [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns if name != text]
+def _unpacked(block: Texts, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    return block.data.view(id_type), block.offsets // id_type.itemsize
 
 
-def _subword_counts(words: DataFrame, rank_file: bytes, texts: int) -> np.ndarray:
+def _subword_counts(encoded: DataFrame, id_type: np.dtype, size: int) -> np.ndarray:
     def count(blocks: Iterator[Texts]) -> Iterator[dict]:
-        subwords = Subwords(rank_file)
-        counts = np.zeros(subwords.end)
+        counts = np.zeros(size, np.int64)
         for block in blocks:
-            ids, offsets = subwords.of_words(block.columns["text"])
-            counts += np.bincount(ids, np.repeat(block.columns["weight"].to_numpy(), np.diff(offsets)), subwords.end)
+            counts += np.bincount(_unpacked(block, id_type)[0], minlength=size)
         yield {"id": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    partial = derive(words.where(F.col("weight") > 0), "word", count, "id long, count long", weight=F.col("weight"))
-    found = partial.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(Subwords(rank_file).end + 1)
-    counts[found["id"].to_numpy()], counts[-1] = found["count"].to_numpy(), texts
+    by_task = derive(encoded, "ids", count, "id long, count long")
+    found = by_task.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(size)
+    counts[found["id"].to_numpy()] = found["count"].to_numpy()
     return counts
 
 
 def _train_round(
-    texts: DataFrame, rank_file: bytes, tables: SubwordTables, parameters: np.ndarray, rate: float
+    encoded: DataFrame, id_type: np.dtype, tables: SubwordTables, parameters: np.ndarray, rate: float
 ) -> np.ndarray:
     """The mean, weighted by tokens, of what each task makes of the parameters."""
 
     def train(blocks: Iterator[Texts]) -> Iterator[dict]:
-        subwords, network, tokens = Subwords(rank_file), Network(parameters.copy()), 0
+        network, tokens = Network(parameters.copy()), 0
         optimiser = Adam(network.parameters)
         for block in blocks:
-            ids, offsets = subwords.of_texts(Words(block.lower(), WHITE_SPACE))
+            ids, offsets = _unpacked(block, id_type)
             inputs, targets = tables.streams(ids)
             for _, positions, scored in windows_of(offsets, TRAINING_WINDOWS, np.random.default_rng(len(ids))):
                 optimiser.step(network.gradient(inputs[positions], targets[positions], scored), rate)
@@ -249,7 +269,7 @@ def _train_round(
         if tokens:
             yield {"place": np.arange(PARAMETERS), "value": network.parameters, "tokens": np.full(PARAMETERS, tokens)}
 
-    trained = derive(texts, "text", train, "place int, value float, tokens long", BLOCK_BYTES)
+    trained = derive(encoded, "ids", train, "place int, value float, tokens long", BLOCK_BYTES)
     # Summed as decimals, whose total does not depend on the order in which tasks finish.
     total = F.sum((F.col("value").cast("double") * F.col("tokens")).cast("decimal(30, 6)")).cast("double")
     means = trained.groupBy("place").agg((total / F.sum("tokens")).alias("mean")).toArrow()

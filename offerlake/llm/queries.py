@@ -32,7 +32,7 @@ def is_held_out(one_in: int) -> Column:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under models that learn from nine tenths of the corpus."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", is_held_out(10).alias("held_out"), "text")
-    return language_model.train_language_model(docs, learn=~F.col("held_out")).score(docs)
+    return language_model.train_language_model(docs, learn=~F.col("held_out")).score()
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

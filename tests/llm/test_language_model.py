@@ -76,7 +76,8 @@ def test_batched_windows_score_each_token_once_with_its_own_context(network):
             padded = np.pad(context, (0, WINDOW - len(context)))[None]
             yield network.log10_probabilities(padded, np.full_like(padded, target))[0, len(context) - 1]
 
-    assert score_ids(network, tables, np.concatenate(texts), offsets) == pytest.approx([sum(one_by_one(t)) for t in texts])
+    expected = [sum(one_by_one(ids)) for ids in texts]
+    assert score_ids(network, tables, np.concatenate(texts), offsets) == pytest.approx(expected)
 
 
 def test_the_report_has_the_exact_baseline(spark, sample_dir):
@@ -90,10 +91,10 @@ def test_the_report_has_the_exact_baseline(spark, sample_dir):
 def test_context_pays_on_held_out_texts_and_rare_words_count_exactly(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(seed, 1500) for seed in range(150))]
     docs = corpus(spark, texts).withColumn("learn", F.when(F.col("doc_id") > 2, F.col("doc_id") % 4 > 0))
-    model = train_language_model(docs, F.col("learn"))
+    model = train_language_model(docs, F.col("learn"), common_words=100)
     assert (10**model.tables.log10_share * model.tables.class_shares[model.tables.class_of]).sum() == pytest.approx(1)
 
-    rows = in_order(model.score(docs, common_words=100))
+    rows = in_order(model.score())
     assert_baseline(rows, texts, [row["learn"] for row in rows])
     untrained = in_order(replace(model, parameters=attention.initial_parameters(model.tables.class_shares)).score(docs))
     with_context, without = (sum(row["score"] for row in found[20::4]) for found in (rows, untrained))
