@@ -35,6 +35,7 @@ from offerlake.llm.texts import (
     annotate,
     derive,
     spare_name,
+    spread_scan,
     text_bytes,
     word_counts,
 )
@@ -97,7 +98,8 @@ def sanitize(docs: DataFrame, text: str = "text", policy: Policy = Policy()) ->
     revealing = Lookup(_disclosures(docs, text, contexts, policy).select("entity", "term"), ["entity", "term"])
     digest, terms = spare_name(), spare_name()
     by_text = revealing.attach(contexts).groupBy(F.col("digest").alias(digest)).agg(F.collect_set("term").alias(terms))
-    known = Lookup(by_text, [digest]).attach(docs.withColumn(digest, F.xxhash64(text_bytes(text))), how="left")
+    identified = spread_scan(docs).withColumn(digest, F.xxhash64(text_bytes(text)))
+    known = Lookup(by_text, [digest]).attach(identified, how="left")
 
     def compute(blocks: Iterator[Texts]) -> Iterator[dict]:
         for block in blocks:

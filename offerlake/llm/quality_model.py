@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from offerlake.llm.adam import Adam
 from offerlake.llm.arrays import distinct, list_array, list_parts, offsets_of, owners_of, ranges, run_sums
 from offerlake.llm.compression import word_statistics
-from offerlake.llm.texts import WHITE_SPACE, Texts, Words, annotate, texts_of
+from offerlake.llm.texts import WHITE_SPACE, Texts, Words, annotate, spread_scan, texts_of
 
 TRAINING_ROWS = 10_000
 THRESHOLD = 0.3
@@ -143,7 +143,7 @@ def train_quality_model(
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).dropna()
     sample = known.groupBy("key").agg(F.avg("label").alias("label")).orderBy(F.xxhash64("key", F.lit(seed)), "key")
     narrow = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), _hashed(metadata).alias("metadata"))
-    labelled = narrow.join(F.broadcast(sample.limit(training_rows)), "key")
+    labelled = spread_scan(narrow).join(F.broadcast(sample.limit(training_rows)), "key")
 
     def compute(blocks: Iterator[Texts]) -> Iterator[dict]:
         for rows in map(features_of, blocks):

@@ -50,7 +50,11 @@ CROWDED_PASSAGES = 1 << 15
 # A passage has at most this many windows, so that a start and a bit for each window fit into one long.
 _WINDOWS = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Each step's result is written down, tightly, so its shuffle files can go before the next step makes its own.
+_LITTLE_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 _REMOVED = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -84,8 +88,7 @@ def remove_repeats(
     texts = identified.select(F.col(order).alias("key"), F.col(digest).alias("digest"), F.col(text).alias("text"))
     texts = texts.where(F.col("key").isNotNull())
 
-    # Each step's result is written down, so its shuffle files can go before the next step makes its own.
-    with settings(docs.sparkSession, _FREE_SHUFFLES):
+    with settings(docs.sparkSession, _LITTLE_DISK):
         candidates = store(_candidates(texts, match_bytes))
         occurrences = store(_cut_out(texts.join(candidates.rows.hint("merge"), "key"), match_bytes))
         candidates.discard()
@@ -171,8 +174,7 @@ def _cut_out(texts: DataFrame, match_bytes: int) -> DataFrame:
             yield identity | {"start": start, "windows": windows, "anchor": anchor, "passage": passage}
 
     schema = "key long, digest long, start int, windows byte, anchor long, passage binary"
-    rows = derive(texts, "text", compute, schema, **{name: F.col(name) for name in ("key", "digest", "places")})
-    return rows.withColumn("content", F.xxhash64("passage"))
+    return derive(texts, "text", compute, schema, **{name: F.col(name) for name in ("key", "digest", "places")})
 
 
 def _verdicts(passages: DataFrame, match_bytes: int, crowded_passages: int) -> DataFrame:
@@ -228,7 +230,8 @@ def _marks(occurrences: DataFrame, verdicts: Lookup) -> DataFrame:
     all_windows = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("windows").cast("int")) - 1
     repeated = F.when(F.col("key") > F.col("first"), all_windows).otherwise(F.col("earlier"))
     mark = F.shiftleft(F.col("start").cast("long"), _WINDOWS) + repeated
-    marks = verdicts.attach(occurrences.drop("passage")).where(repeated != 0).select("key", "digest", mark.alias("mark"))
+    judged = verdicts.attach(occurrences.withColumn("content", F.xxhash64("passage")).drop("passage"))
+    marks = judged.where(repeated != 0).select("key", "digest", mark.alias("mark"))
     return marks.repartition("key", "digest").groupBy("key", "digest").agg(F.collect_set("mark").alias("marks"))
 
 

@@ -116,7 +116,12 @@ Compute = Callable[[Iterator[Texts]], Iterator[Mapping[str, Any]]]
 
 
 def annotate(
-    docs: DataFrame, text: Column | str, compute: Compute, schema: str, block_bytes: int = BLOCK_BYTES, **columns: Column
+    docs: DataFrame,
+    text: Column | str,
+    compute: Compute,
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
+    **columns: Column,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` yields for each block of a task, one row per text.
 
@@ -132,12 +137,17 @@ def annotate(
     # Declared non-deterministic only so that a filter on the result does not compute it a second time.
     function = F.arrow_udf(run, fields).asNondeterministic()
     result = spare_name()
-    computed = spread(docs).withColumn(result, function(F.struct(*_inputs(text, columns))))
+    computed = spread_scan(docs).withColumn(result, function(F.struct(*_inputs(text, columns))))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
 def derive(
-    docs: DataFrame, text: Column | str, compute: Compute, schema: str, block_bytes: int = BLOCK_BYTES, **columns: Column
+    docs: DataFrame,
+    text: Column | str,
+    compute: Compute,
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
+    **columns: Column,
 ) -> DataFrame:
     """Like :func:`annotate`, but the result is only what ``compute`` yields, in any number of rows."""
     layout = arrow_schema(schema)
@@ -145,7 +155,13 @@ def derive(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_batch(result, layout) for result in compute(_blocks(batches, block_bytes)))
 
-    return spread(docs.select(*_inputs(text, columns))).mapInArrow(run, schema)
+    return spread_scan(docs.select(*_inputs(text, columns))).mapInArrow(run, schema)
+
+
+def spread_scan(docs: DataFrame) -> DataFrame:
+    """Hand a scan with few splits to all cores. A plan with exchanges stays: counting its splits would run them."""
+    has_exchanges = docs._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan"
+    return docs if has_exchanges else spread(docs)
 
 
 def text_bytes(text: Column | str) -> Column:
