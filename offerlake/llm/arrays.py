@@ -123,7 +123,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
     order, rows, rank = np.arange(size), np.arange(size), np.zeros(size + 1, np.int64)
     while len(rows):
-        by_key = np.argsort(keys)
+        by_key = _argsort(keys)
         suffixes = order[rows][by_key]
         order[rows] = suffixes
         first = run_starts(keys[by_key])
@@ -134,3 +134,11 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         keys = ranks[tied] * (size + 1) + rank[np.minimum(suffixes[tied] + depth, size)]
         depth *= 2
     return order
+
+
+def _argsort(keys: np.ndarray) -> np.ndarray:
+    """Sorting values is much faster than sorting indexes, so the index rides in the low bits where it fits."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        return np.argsort(keys)
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)

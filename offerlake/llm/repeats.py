@@ -219,7 +219,7 @@ def _earlier_windows(batch: pa.RecordBatch, match_bytes: int) -> np.ndarray:
         indexed = np.flatnonzero(~is_later & (np.bincount(pair, is_later)[pair] > 0))
         index = RunLengthIndex(texts_of(batch["passage"].take(indexed)), pair[indexed], match_bytes)
         patterns = texts_of(batch["passage"].take(later))
-        long_match = index.matching_statistics(patterns, pair[later]) >= match_bytes
+        long_match = index.matching_statistics(patterns, pair[later], shortest=match_bytes) >= match_bytes
         window = ranges(np.zeros_like(later), patterns.sizes)
         earlier[later] |= run_sums(long_match.astype(np.int64) << window, patterns.offsets)
     return earlier

@@ -37,20 +37,24 @@ class RunLengthIndex:
         self._first_samples, self._last_samples = order[self._heads], order[self._heads + self._lengths - 1]
         self._ahead = sliding_window_view(np.append(letters, np.zeros(longest, np.uint16)), longest)
 
-    def matching_statistics(self, patterns: Texts, collections: np.ndarray) -> np.ndarray:
-        """For each byte of the patterns, the length of the longest match from there in the pattern's collection."""
+    def matching_statistics(self, patterns: Texts, collections: np.ndarray, shortest: int = 0) -> np.ndarray:
+        """For each byte of the patterns, the length of the longest match from there in the pattern's collection.
+
+        A pattern is read from its end, and given up as zeros once no match can still reach ``shortest``.
+        """
         statistics = np.zeros(len(patterns.data), np.int64)
-        # Longest first, so that the patterns still being read are always the leading ones.
-        order = np.argsort(-patterns.sizes)
-        sizes, ends, alphabets = patterns.sizes[order], patterns.offsets[1:][order], collections[order] * _SYMBOLS + 1
-        row, length = np.zeros((2, len(order)), np.int64)
-        position = np.full(len(order), self._least_suffix)
-        for read in range(int(sizes.max(initial=0))):
-            active = int(np.count_nonzero(sizes > read))
-            at = ends[:active] - 1 - read
-            self._prepend(alphabets[:active] + patterns.data[at], row[:active], position[:active], length[:active])
-            statistics[at] = length[:active]
-        return statistics
+        row, length = np.zeros((2, len(patterns)), np.int64)
+        position = np.full(len(patterns), self._least_suffix)
+        state = np.stack([patterns.offsets[1:], patterns.sizes, collections * _SYMBOLS + 1, row, position, length])
+        while True:
+            unread, length = state[1], state[-1]
+            state = state.compress((unread > 0) & (unread + length >= shortest), axis=1)
+            if not state.size:
+                return statistics
+            state[:2] -= 1
+            at, _, alphabet, row, position, length = state
+            self._prepend(alphabet + patterns.data[at], row, position, length)
+            statistics[at] = length
 
     def _prepend(self, symbol: np.ndarray, row: np.ndarray, position: np.ndarray, length: np.ndarray) -> None:
         """Extend each match, held as a suffix's row and text position and the length matched, one symbol left."""
@@ -74,7 +78,9 @@ class RunLengthIndex:
         position -= 1
         np.minimum(length + 1, self._longest, out=length)
 
-    def _agreement(self, exists: np.ndarray, sample: np.ndarray, position: np.ndarray, length: np.ndarray) -> np.ndarray:
+    def _agreement(
+        self, exists: np.ndarray, sample: np.ndarray, position: np.ndarray, length: np.ndarray
+    ) -> np.ndarray:
         """How much of each match a sampled suffix keeps; -1 where there is no such run."""
         kept = np.where(exists, 0, -1)
         compared = np.flatnonzero(exists & (length > 0))

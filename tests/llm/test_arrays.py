@@ -29,7 +29,8 @@ def test_the_fm_index_locates_every_occurrence(text, pattern):
     assert sorted(index.locate(np.arange(low, high))) == expected
 
 
-collected_texts = st.lists(st.tuples(st.integers(0, 2), st.text("ab\x00", min_size=1, max_size=30)), min_size=1, max_size=6)
+collected_text = st.tuples(st.integers(0, 2), st.text("ab\x00", min_size=1, max_size=30))
+collected_texts = st.lists(collected_text, min_size=1, max_size=6)
 
 
 @unhurried
@@ -46,6 +47,20 @@ def test_matching_statistics_are_the_longest_matches_in_the_own_collection(index
     assert found.tolist() == [longest(number, text[at:]) for number, text in patterns for at in range(len(text))]
 
 
+def test_long_matches_are_exact_among_many_similar_collections():
+    chance = np.random.default_rng(0)
+    texts = ["".join(chance.choice(list("aaab"), size)) for size in chance.integers(1, 25, 8000)]
+    indexed, patterns = texts[:4000], texts[4000:]
+    numbers = np.arange(4000) // 4
+    index = RunLengthIndex(texts_of(pa.array(indexed)), numbers, longest=7)
+    found = index.matching_statistics(texts_of(pa.array(patterns)), numbers, shortest=7) == 7
+    assert found.tolist() == [
+        at + 7 <= len(text) and any(text[at : at + 7] in own for own in indexed[4 * number : 4 * number + 4])
+        for number, text in zip(numbers, patterns)
+        for at in range(len(text))
+    ]
+
+
 @unhurried
 @given(st.lists(st.none() | st.text("aé \n\x0b ", max_size=8), max_size=8))
 def test_words_never_cross_texts(texts):
