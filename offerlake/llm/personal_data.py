@@ -233,7 +233,8 @@ def _disclosures(docs: DataFrame, text: str, contexts: DataFrame, policy: Policy
     per_entity = contexts.where(F.col("level") == 0).groupBy("entity").agg(F.sum("near").alias("all_near"))
 
     pairs = contexts.groupBy("entity", "term").agg(F.sum("near").alias("near"), F.count_distinct("digest").alias("n"))
-    supported = pairs.where(F.col("n") >= policy.least_texts).join(per_term, "term").join(per_entity, "entity")
+    supported = materialize(pairs.where(F.col("n") >= policy.least_texts))
+    supported = Lookup(per_entity, ["entity"]).attach(Lookup(per_term, ["term"]).attach(supported))
     content = -F.log2(F.col("all_near") / total)
     disclosed = F.log2(F.col("near") / F.col("occurrences")) + content
     measured = supported.select("entity", "term", content.alias("entity_bits"), disclosed.alias("disclosed_bits"))
