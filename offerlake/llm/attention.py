@@ -27,6 +27,8 @@ PARAMETERS = sum(map(math.prod, _SHAPES.values()))
 
 _CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 _COLUMN_PAIRS = np.arange(INPUTS * WIDTH // 2).reshape(INPUTS, -1)
+_LARGEST_SCORE = 24.0
+_CAPS = (2**-_LARGEST_SCORE, 2**_LARGEST_SCORE)
 _SAFE_TOTAL = 1e12
 
 
@@ -95,6 +97,7 @@ class Network:
         d_scores = d_scaled @ _transposed(values)
         d_scores -= _row_sums((mixed * d_scaled).reshape(d_x.shape)).reshape(-1, WINDOW, 1)
         d_scores *= weights
+        np.copyto(d_scores, 0, where=(weights == _CAPS[0]) | (weights == _CAPS[1]))
         d_x += (d_scores.transpose(0, 2, 1) @ queries).reshape(d_x.shape)
         projections = {"query": d_scores @ x, "value": weights.transpose(0, 2, 1) @ d_mixed}
 
@@ -112,7 +115,7 @@ class Network:
         x = self.parts["embedding"].take(inputs, axis=0)
         x += self.parts["position"]
         queries, values = ((x.reshape(-1, WIDTH) @ self.parts[name]).reshape(x.shape) for name in ("query", "value"))
-        weights, weight_totals = _odds(queries @ _transposed(x), _CAUSAL)
+        weights, weight_totals = _attention(queries @ _transposed(x))
         mixed = weights @ values
         mixed /= weight_totals.reshape(-1, WINDOW, 1)
         hidden = (x + mixed).reshape(-1, WIDTH)
@@ -120,21 +123,29 @@ class Network:
         return x, queries, values, weights, weight_totals, mixed, hidden, *_odds(hidden @ self.parts["output"])
 
 
-def _odds(logits: np.ndarray, mask: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _attention(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The masked softmax's numerators and each row's denominator.
+
+    Scores are capped. Sharp attention would otherwise fill the weights with subnormal numbers, on which
+    processors are several times slower.
+    """
+    weights = np.exp2(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+    weights *= _CAUSAL
+    return weights, _row_sums(weights.reshape(-1, WINDOW))
+
+
+def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A softmax's numerators and each row's denominator.
 
     Finding the maxima of many short rows is slow, so they are subtracted only if the plain powers go out of range.
     """
     with np.errstate(over="ignore", invalid="ignore"):
         odds = np.exp2(logits)
-        if mask is not None:
-            odds *= mask
-        totals = _row_sums(odds.reshape(-1, odds.shape[-1]))
+        totals = _row_sums(odds)
     if 1 / _SAFE_TOTAL < totals.min() and totals.max() < _SAFE_TOTAL:
         return odds, totals
-    logits = logits if mask is None else np.where(mask, logits, -np.inf)
-    odds = np.exp2(logits - logits.max(axis=-1, keepdims=True))
-    return odds, _row_sums(odds.reshape(-1, odds.shape[-1]))
+    odds = np.exp2(logits - logits.max(axis=1, keepdims=True))
+    return odds, _row_sums(odds)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:

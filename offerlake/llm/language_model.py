@@ -30,7 +30,7 @@ from offerlake.scratch import materialize
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SMOOTHING = 0.1
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 
 # Each round's share of the training texts, in sixteenths, and its learning rate.
 ROUNDS = ((1, 0.02), (3, 0.015), (4, 0.008), (8, 0.003))

@@ -31,7 +31,9 @@ def assert_baseline(rows, texts, learns):
         assert -math.inf < row["score"] < 0
 
 
-def test_the_gradient_is_that_of_the_loss(network):
+@pytest.mark.parametrize("sharpness", [1, 30])
+def test_the_gradient_is_that_of_the_loss(network, sharpness):
+    network.parts["query"][:] *= sharpness
     random = np.random.default_rng(1)
     inputs, targets = random.integers(0, 5, (3, WINDOW)), random.integers(0, CLASSES, (3, WINDOW))
     scored = random.random((3, WINDOW)) < 0.7
