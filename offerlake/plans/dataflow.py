@@ -14,7 +14,7 @@ from offerlake.jobs import daily, formatting, ingest, refresh, usage
 from offerlake.models.saved import load_model, with_estimates
 from offerlake.operators.offers import CANONICAL_COLUMNS
 from offerlake.plans import inputs
-from offerlake.scratch import materialize, scratch_path
+from offerlake.scratch import scratch_path
 from offerlake.sources import lake as zones
 from offerlake.sources.history import OfferHistory
 from offerlake.sources.lake import Days, Lake
@@ -73,9 +73,7 @@ def backfill_offer_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_and_score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append both formatted feeds and give every offer a salary estimate from the saved forest."""
-    lake = inputs.new_lake(spark)
-    days = lake.replace(zones.FORMATTED_OFFERS, inputs.offers(spark, data_dir, text_heavy=True)).days
-    daily.combine_days(lake, days, inputs.offer_model(spark, data_dir))
+    lake, _ = _combined_lake(spark, data_dir)
     return lake.read(zones.COMBINED_OFFERS).select(*OFFER_COLUMNS, "prediction")
 
 
@@ -115,10 +113,11 @@ def refresh_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_search_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every offer to its day's bulk files, and return each one's action and document."""
-    offers = materialize(inputs.offers(spark, data_dir, text_heavy=True))
-    daily.export_offers(inputs.new_lake(spark), offers)
-    return with_bulk_lines(offers).select("feed", "record_id", "fetch_day", "_id", "action", "document")
+    """Write every offer of the combined zone to its day's bulk files, and return each one's action and document."""
+    lake, days = _combined_lake(spark, data_dir)
+    daily.export_days(lake, days)
+    documents = with_bulk_lines(lake.read(zones.COMBINED_OFFERS))
+    return documents.select("feed", "record_id", "fetch_day", "_id", "action", "document", "prediction")
 
 
 def daily_offers_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +150,13 @@ def raw_zone(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return read_landed(lake, feeds).select("feed", *_landing_place(), "response_id", "title", "offer")
 
 
+def _combined_lake(spark: SparkSession, data_dir: str) -> tuple[Lake, Days]:
+    lake = inputs.new_lake(spark)
+    days = lake.replace(zones.FORMATTED_OFFERS, inputs.offers(spark, data_dir, text_heavy=True)).days
+    daily.combine_days(lake, days, inputs.offer_model(spark, data_dir))
+    return lake, days
+
+
 def _daily_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The formatted offers as a backfill of the earlier days, followed by the last days one at a time."""
     offers, day = inputs.offers(spark, data_dir), F.col("fetch_day")

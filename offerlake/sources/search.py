@@ -9,7 +9,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import IO
+from typing import IO, Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,6 @@ from offerlake.operators.offers import LANDING_ORDER, offer_key
 from offerlake.sources.keyed_table import KeyedTable
 from offerlake.sources.lake import BULK_FILES, COMBINED_OFFERS, Days, Lake, Written
 
-Sender = Callable[[str], None]
-
 INDEX_NAME = "jobs"
 DOCUMENT_MEMBERS = ["date", "name", "location", "tags", "company", "content", "description"]
 BATCH_BYTES = 5 * 1024 * 1024
@@ -34,6 +32,16 @@ _DOCUMENT_FORMAT = {
 }
 
 
+class Sender(Protocol):
+    """The way to a search cluster. It is copied to the executors, which call it."""
+
+    def create_index(self, index: str) -> bool:
+        """Create the index unless it exists; returns whether it did."""
+
+    def __call__(self, body: str) -> None:
+        """Deliver one bulk body, and raise if any of its documents is turned down."""
+
+
 def search_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of current offers: the last one landed for each id, and all those without an id.
 
@@ -80,9 +88,10 @@ def send_bulk(
 ) -> None:
     """Hand all offers to ``sender``, on the executors, as bulk bodies of about ``batch_bytes``.
 
-    An exception from the sender fails the job. The offers of one id must arrive in landing order,
-    so one task streams them; pass :func:`~offerlake.operators.offers.current_offers` to send only
-    the last of each. A task that is run again sends its batches again.
+    The sender first creates the index if it is absent, and an exception from it fails the job. The
+    offers of one id must arrive in landing order, so one task streams them; pass
+    :func:`~offerlake.operators.offers.current_offers` to send only the last of each. A task that is
+    run again sends its batches again.
     """
 
     def send(rows: Iterator[Row]) -> None:
@@ -97,6 +106,7 @@ def send_bulk(
         if batch:
             sender("".join(batch))
 
+    sender.create_index(index)
     grouped = offers.repartition(connections, offer_key()) if connections else offers.repartition(offer_key())
     arranged = with_bulk_lines(grouped.sortWithinPartitions(*LANDING_ORDER), index)
     lines = arranged.select(F.concat("action", F.lit("\n"), "document", F.lit("\n")).alias("lines"))

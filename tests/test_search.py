@@ -119,14 +119,17 @@ def test_a_stop_during_a_merge_leaves_the_earlier_table(spark, offers, tmp_path,
 
 
 def test_documents_parse_back_to_their_offers(spark, data_dir):
-    originals = {(row["feed"], row["record_id"]): row for row in records(inputs.offers(spark, data_dir))}
+    combined = records(dataflow.combine_and_score_offers(spark, data_dir))
+    originals = {(row["feed"], row["record_id"]): row for row in combined}
     exported = records(dataflow.export_search_bulk(spark, data_dir))
     assert len(exported) == len(originals)
     for row in exported:
         offer, document = originals[row["feed"], row["record_id"]], json.loads(row["document"])
         if document["date"]:
             document["date"] = datetime.fromisoformat(document["date"].removesuffix("Z"))
-        assert document == {member: offer[member] for member in DOCUMENT_MEMBERS}
+        assert document == {member: offer[member] for member in [*DOCUMENT_MEMBERS, "prediction"]}
+        assert row["prediction"] == offer["prediction"]
+        assert (row["prediction"] is None) == (offer["description"] is None)
         assert "\n" not in row["document"]
         target = f',"_id":"{offer["_id"]}"' if offer["_id"] else ""
         assert row["action"] == '{"index":{"_index":"jobs"' + target + "}}"
@@ -147,23 +150,32 @@ def test_bulk_files_list_each_id_in_landing_order_and_a_rerun_replaces_its_day(s
 
 
 def test_a_sender_gets_every_document_in_batches_and_in_order(offers, tmp_path):
-    folder = str(tmp_path)
+    index = tmp_path / "jobs"
 
-    def keep(body):
-        Path(folder, f"{time.monotonic_ns():020d}-{uuid.uuid4().hex}").write_text(body)
+    class FolderSender:
+        """Can deliver nothing until the index's folder has been made."""
 
-    send_bulk(offers, keep, batch_bytes=4_000, connections=3)
-    bodies = [file.read_text() for file in sorted(tmp_path.iterdir())]
+        def create_index(self, name):
+            index.with_name(name).mkdir()
+            return True
+
+        def __call__(self, body):
+            (index / f"{time.monotonic_ns():020d}-{uuid.uuid4().hex}").write_text(body)
+
+    send_bulk(offers, FolderSender(), batch_bytes=4_000, connections=3)
+    bodies = [file.read_text() for file in sorted(index.iterdir())]
     assert len(bodies) > 10 and all(body.endswith("\n") for body in bodies)
     assert_each_id_in_landing_order("".join(bodies).splitlines(), offers)
 
 
 def test_a_failed_batch_fails_the_job(lake, offers):
-    def refuse(body):
-        raise ConnectionError("the index is down")
+    def open_url(request, timeout):
+        if request.method == "POST":
+            raise ConnectionError("the index is down")
+        return io.BytesIO()
 
     with pytest.raises(Exception, match="the index is down"):
-        export_offers(lake, offers, sender=refuse)
+        export_offers(lake, offers, sender=BulkEndpoint("https://search.example/_bulk", open_url=open_url))
 
 
 def test_the_endpoint_logs_in_and_notices_rejected_documents(monkeypatch):
