@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,16 +39,15 @@ def model_errors_table(spark: SparkSession, path: str) -> KeyedTable:
 def count_offers(offers: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
     """Count each id once per publication day and country, however often it is fetched.
 
-    The stream remembers the first and last batch that saw each id; if they are the same, the id is
-    new. Unlike ``dropDuplicates``, this merges an id's copies before the shuffle. The table belongs
-    to the checkpoint: start both afresh or neither.
+    An id is new if the stream's state does not hold it. Its copies are merged before the shuffle, so
+    a much-fetched id does not load one task. The table belongs to the checkpoint: start both afresh
+    or neither.
     """
     group = ["day", "country"]
 
     def add_new_offers(batch: DataFrame, batch_id: int) -> None:
         table = offer_counts_table(batch.sparkSession, table_path)
-        new = batch.where(F.col("_id").isNotNull() & (F.col("first_batch") == F.col("last_batch")))
-        with cached(new.groupBy(*group).agg(F.count("*").alias("added"))) as added:
+        with cached(batch.groupBy(*group).agg(F.count("*").alias("added"))) as added:
             # A row that already carries this batch's number was written before a restart.
             due = join_on(added, table.read_near(added), group, "left").where(
                 F.coalesce(F.col("batch_id") < batch_id, F.lit(True))
@@ -53,16 +55,9 @@ def count_offers(offers: DataFrame, table_path: str, run: StreamRun) -> Streamin
             total = F.coalesce("offers", F.lit(0)) + F.col("added")
             table.merge(due.withColumns({"offers": total, "batch_id": F.lit(batch_id)}))
 
-    sightings = offers.select(
-        utc_day(F.col("date")).alias("day"),
-        F.col("location").alias("country"),
-        "_id",
-        F.current_timestamp().alias("batch_time"),
-    )
-    seen = sightings.groupBy(*group, "_id").agg(
-        F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch")
-    )
-    return run.start_with_state(offers.sparkSession, seen.writeStream.foreachBatch(add_new_offers), _STATE_ON_DISK)
+    sightings = offers.select(utc_day(F.col("date")).alias("day"), F.col("location").alias("country"), "_id")
+    new = sightings.mapInArrow(_merge_copies, sightings.schema).where(F.col("_id").isNotNull()).dropDuplicates()
+    return run.start_with_state(offers.sparkSession, new.writeStream.foreachBatch(add_new_offers), _STATE_ON_DISK)
 
 
 def monitor_errors(scores: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
@@ -74,6 +69,12 @@ def monitor_errors(scores: DataFrame, table_path: str, run: StreamRun) -> Stream
     return run.start_with_state(scores.sparkSession, daily_errors(scores).writeStream.foreachBatch(store_changed_days))
 
 
+def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's different rows. In a stream, ``dropDuplicates`` has no such step before its shuffle."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def _daily_figures(spark: SparkSession, path: str, columns: str, subject: str) -> KeyedTable:
     return KeyedTable(
         spark,

@@ -115,6 +115,19 @@ def test_an_offer_is_counted_once_however_often_it_arrives(spark, awkward_dir, t
     assert_same_rows(tuples(counts), stated(awkward_dir, "stream_offers_per_day"))
 
 
+def test_copies_of_a_much_fetched_offer_are_merged_before_they_reach_the_state(spark, tmp_path):
+    arrivals, path = str(tmp_path / "arrivals"), str(tmp_path / "table")
+    offer_id = "IF(id % 3 = 0, CAST(id AS string), IF(id % 3 = 1, 'hot', NULL)) AS _id"
+    published = "timestamp'2024-03-04 12:00:00Z' AS date"
+    offers = spark.range(0, 9_000, 1, 1).selectExpr(published, "'US' AS location", offer_id)
+    offers.write.parquet(arrivals)
+    run = StreamRun(str(tmp_path / "checkpoint"), state_partitions=2)
+    stream = monitors.count_offers(spark.readStream.schema(offers.schema).parquet(arrivals), path, run)
+    stream.awaitTermination()
+    assert tuples(monitors.offer_counts_table(spark, path).read().drop("batch_id")) == [(date(2024, 3, 4), "US", 3_001)]
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_late_scores_count_on_their_own_day(spark, awkward_dir, tmp_path, deliver):
     path = str(tmp_path / "table")
     deliver(["validation_scores"], lambda scores, run: monitors.monitor_errors(scores, path, run))
