@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,11 +122,12 @@ def export_search_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_offers_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the logged pages through every zone, and return the scored search table."""
-    table_path = scratch_path(spark, "search")
+    """Take the logged pages through every zone, the last day after the others, and return the scored search table."""
+    lake, table_path = inputs.new_lake(spark), scratch_path(spark, "search")
     source, days = _logged_pages(spark, data_dir)
     model_path = inputs.offer_model(spark, data_dir)
-    daily.run_daily(inputs.new_lake(spark), source, days, model_path, table_path, retry_delay=1)
+    for due in filter(None, (days[:-1], days[-1:])):
+        daily.run_daily(lake, source, due, model_path, table_path, retry_delay=1)
     offers = search_table(spark, table_path).read()
     return offers.select("feed", *_landing_place(), *CANONICAL_COLUMNS, "prediction")
 
@@ -168,7 +170,7 @@ def _landing_place() -> list[Column]:
     return [day_key(F.col("fetch_day")).alias("day_key"), *page_and_position(F.col("record_id"))]
 
 
-def _logged_pages(spark: SparkSession, data_dir: str) -> tuple[LoggedPages, Days]:
+def _logged_pages(spark: SparkSession, data_dir: str) -> tuple[LoggedPages, list[date]]:
     days = zones.days_of(with_fetch_day(read_table(spark, data_dir, "feed_pages")))
     return LoggedPages(inputs.page_log(spark, data_dir)), days
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlake.feeds import FEEDS
+from offerlake.operators.offers import format_offers
 from offerlake.plans import inputs
 from offerlake.plans.dataflow import OFFER_COLUMNS, raw_zone
 from offerlake.scratch import scratch_path
@@ -38,9 +42,11 @@ def stream_score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the search table current from both feeds' streams."""
+    """Keep the search table current from both feeds' streams, which take turns as its one writer."""
     path = scratch_path(spark, "search")
-    zones.upsert_offers(inputs.offers(spark, data_dir, as_stream=True), path, _new_run(spark)).awaitTermination()
+    for feed in FEEDS:
+        offers = format_offers(partial(inputs.feed_records, spark, data_dir, as_stream=True), [feed])
+        zones.upsert_offers(offers, path, _new_run(spark)).awaitTermination()
     return search_table(spark, path).read().select(*OFFER_COLUMNS)
 
 
