@@ -22,9 +22,10 @@ from offerlake.reports.adhoc import run_sql
 from offerlake.session import build_session
 from offerlake.sources.history import OfferHistory
 from offerlake.sources.lake import FORMATTED_OFFERS, PAGE_LOG, RATINGS, Lake
-from offerlake.sources.live import FeedClient, LivePages
+from offerlake.sources.live import FeedClient, LivePages, Requester
 from offerlake.sources.pages import LoggedPages, PageSource
 from offerlake.sources.raw import land_records
+from offerlake.sources.recorded import RecordedReplies
 from offerlake.sources.search import BulkEndpoint, Sender, search_table
 from offerlake.sources.tables import SCHEMAS, read_table, stream_table
 from offerlake.streaming import monitors, zones
@@ -41,6 +42,7 @@ _OPTIONS = {
     "feed": {"action": "append", "choices": [feed.name for feed in FEEDS], "help": "only this feed"},
     "page-log": {"metavar": "PATH", "help": "take the pages from this Parquet table of answers"},
     "address": {"action": "append", "metavar": "FEED=URL", "help": "fetch a feed's pages from this URL"},
+    "replies": {"metavar": "PATH", "help": "ask this Parquet table of recorded replies instead of the feeds"},
     "last-page": {"type": int, "help": "fetch no page beyond this one"},
     "multi-line": {"action": "store_true", "help": "each raw file is one JSON value that may span lines"},
     "model": {"metavar": "PATH", "help": "the saved salary model"},
@@ -109,7 +111,7 @@ def _command(name: str, needed: str, optional: str = "") -> Callable[[Command],
     return register
 
 
-@_command("daily", "lake day model table", "until page-log address last-page bulk-url retry-delay")
+@_command("daily", "lake day model table", "until page-log address replies last-page bulk-url retry-delay")
 def _daily(spark: SparkSession, options: Namespace) -> daily.RunReport:
     """Take a day from the feeds' pages to the search table and the bulk files."""
     lake = Lake(spark, options.lake)
@@ -117,18 +119,17 @@ def _daily(spark: SparkSession, options: Namespace) -> daily.RunReport:
     return daily.run_daily(lake, source, days, options.model, options.table, _sender(options), options.retry_delay)
 
 
-@_command("ingest", "lake day", "until feed page-log address last-page")
+@_command("ingest", "lake day", "until feed page-log address replies last-page")
 def _ingest(spark: SparkSession, options: Namespace) -> ingest.Landing:
     """Land the feeds' pages in the raw zone."""
     lake = Lake(spark, options.lake)
     return ingest.land_pages(lake, _source(lake, options), _days(options), _feeds(options))
 
 
-@_command("refetch", "lake day address", "until output")
+@_command("refetch", "lake day", "until address replies output")
 def _refetch(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Fetch the pages for which the lake's page log has no good answer."""
-    lake = Lake(spark, options.lake)
-    return ingest.fetch_missing_pages(lake, _client(options), lake.read(PAGE_LOG, _days(options)))
+    """Fetch the pages for which the lake's page log has no good answer, and land their days again."""
+    return ingest.recover_pages(Lake(spark, options.lake), _client(spark, options), _days(options))
 
 
 @_command("load-tables", "lake data")
@@ -319,14 +320,18 @@ def _settings(spark: SparkSession, options: Namespace) -> ModelSettings:
     return ModelSettings(options.family, stop_words=listed)
 
 
-def _client(options: Namespace) -> FeedClient:
+def _client(spark: SparkSession, options: Namespace) -> Requester:
+    if bool(options.address) == bool(options.replies):
+        raise SystemExit("give either --address or --replies")
+    if options.replies:
+        return RecordedReplies(spark.read.schema(SCHEMAS["feed_replies"]).parquet(options.replies))
     return FeedClient(dict(address.partition("=")[::2] for address in options.address))
 
 
 def _source(lake: Lake, options: Namespace) -> PageSource:
-    """The live feeds, a given log, or else the lake's own page log."""
-    if options.address:
-        return LivePages(lake, _client(options), last_page=options.last_page)
+    """The live or recorded feeds, a given log, or else the lake's own page log."""
+    if options.address or options.replies:
+        return LivePages(lake, _client(lake.spark, options), last_page=options.last_page)
     if options.page_log:
         return LoggedPages(lake.spark.read.schema(SCHEMAS["feed_pages"]).parquet(options.page_log))
     if not set(lake.stored_days(PAGE_LOG)) & set(_days(options)):

@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 
 from offerlake.feeds import FEEDS, Feed
 from offerlake.functions.times import utc_day
+from offerlake.scratch import materialize
 from offerlake.session import cached
-from offerlake.sources.lake import REJECTED_ANSWERS, Days, Lake
-from offerlake.sources.live import FeedClient, fetch_pages
+from offerlake.sources.lake import PAGE_LOG, REJECTED_ANSWERS, Days, Lake, days_of
+from offerlake.sources.live import Requester, fetch_pages
 from offerlake.sources.pages import (
     PAGE_KEY,
+    LoggedPages,
     PageSource,
     check_answers,
     latest_good,
     missing_pages,
+    page_and_position,
     page_offers,
     rejections,
 )
-from offerlake.sources.raw import land_offers
+from offerlake.sources.raw import land_offers, read_landed
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +52,7 @@ def land_pages(lake: Lake, source: PageSource, days: Days, feeds: Sequence[Feed]
     return Landing(landed.rows, rejected.rows)
 
 
-def fetch_missing_pages(lake: Lake, client: FeedClient, answers: DataFrame) -> DataFrame:
+def fetch_missing_pages(lake: Lake, client: Requester, answers: DataFrame) -> DataFrame:
     """Fetch every page for which ``answers`` hold nothing good, and add the replies to the page log.
 
     Returns one row per page with the outcome of its last request; a page of a feed without an address
@@ -58,7 +61,7 @@ def fetch_missing_pages(lake: Lake, client: FeedClient, answers: DataFrame) -> D
     the day that lacked it, may list other offers than it did then.
     """
     missing = missing_pages(answers.where(F.col("feed").isin([feed.name for feed in client.feeds])))
-    has_address = F.col("feed").isin(list(client.addresses))
+    has_address = F.col("feed").isin(list(client.reachable))
     requests = fetch_pages(lake, client, missing.where(has_address))
     is_late = F.col("problem").isNull() & (utc_day(F.col("fetched_at")) > F.col("fetch_day"))
     last = F.max_by(F.struct("status", "problem", "results", is_late.alias("recovered_late")), "attempt").alias("last")
@@ -67,3 +70,17 @@ def fetch_missing_pages(lake: Lake, client: FeedClient, answers: DataFrame) -> D
     return asked.select(*PAGE_KEY, "attempts", "last.*").unionByName(
         missing.where(~has_address).withColumns(unasked), allowMissingColumns=True
     )
+
+
+def recover_pages(lake: Lake, client: Requester, days: Days) -> DataFrame:
+    """Fetch what the lake's page log lacks on ``days``, and land those days again that gained a page.
+
+    Returns the rows of :func:`fetch_missing_pages`, each with the ``offers_landed`` from its page.
+    """
+    outcomes = materialize(fetch_missing_pages(lake, client, lake.read(PAGE_LOG, days)))
+    mended = days_of(outcomes.where(F.col("problem").isNull()))
+    if mended:
+        land_pages(lake, LoggedPages(lake.read(PAGE_LOG, mended)), mended, client.feeds)
+    landed = read_landed(lake, client.feeds, mended).select("feed", "fetch_day", *page_and_position(F.col("record_id")))
+    counts = landed.groupBy(*PAGE_KEY).agg(F.count("*").alias("offers_landed"))
+    return outcomes.join(counts, PAGE_KEY, "left").fillna(0, ["offers_landed"])

@@ -19,9 +19,10 @@ from offerlake.scratch import scratch_path
 from offerlake.sources import lake as zones
 from offerlake.sources.history import OfferHistory
 from offerlake.sources.lake import Days, Lake
-from offerlake.sources.live import FeedClient, configured_client
+from offerlake.sources.live import FeedClient, LivePages, configured_client
 from offerlake.sources.pages import LoggedPages, page_and_position, with_fetch_day
 from offerlake.sources.raw import land_records, read_landed
+from offerlake.sources.recorded import RecordedReplies
 from offerlake.sources.search import search_table, with_bulk_lines
 from offerlake.sources.tables import read_table
 
@@ -46,6 +47,27 @@ def fetch_live_feeds(spark: SparkSession, data_dir: str, client: FeedClient | No
     return ingest.fetch_missing_pages(inputs.new_lake(spark), client, inputs.page_log(spark, data_dir))
 
 
+def replay_page_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask the recorded feeds for every page that the page log lacks, and count the offers that this wins back."""
+    lake = inputs.new_lake(spark)
+    source, days = _logged_pages(spark, data_dir)
+    lake.append(zones.PAGE_LOG, source.answers(FEEDS, days))
+    outcomes = ingest.recover_pages(lake, RecordedReplies(read_table(spark, data_dir, "feed_replies")), days)
+    recovered = F.col("problem").isNull().alias("recovered")
+    return outcomes.select("feed", "fetch_day", "page_no", "attempts", "status", "problem", recovered, "offers_landed")
+
+
+def replay_feed_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the recorded feeds' newest day from the first page to their end, and land its offers."""
+    lake, replies = inputs.new_lake(spark), read_table(spark, data_dir, "feed_replies")
+    newest = zones.days_of(replies)[-1:]
+    of_day = replies.where(F.col("fetch_day").isin(newest))
+    feeds = [feed for feed in FEEDS if not of_day.where(F.col("feed") == feed.name).isEmpty()]
+    if feeds:
+        ingest.land_pages(lake, LivePages(lake, RecordedReplies(of_day)), newest, feeds)
+    return raw_zone(lake).drop("response_id")
+
+
 def rejected_feed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both feeds' logged pages, and list each answer that was turned down with its reason."""
     lake = inputs.new_lake(spark)

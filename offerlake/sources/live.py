@@ -11,6 +11,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,22 @@ Transport = Callable[[str, Mapping[str, str], float], Answer]
 # The statuses with which feeds answer for a page beyond their last.
 _NO_SUCH_PAGE = [400, 404, 410]
 _LAST_POSSIBLE_PAGE = 2**31 - 1
+_MOST_PAGES_PER_WAVE = 65_536
 _PAGES_PER_BATCH = 32
 _FETCHED = "feed string, fetch_day date, page_no int, fetched_at timestamp, status int, body string"
 
 
+class Requester(Protocol):
+    """Anything that can ask the feeds for pages. Requests go only to the ``reachable`` ones of its ``feeds``."""
+
+    feeds: Sequence[Feed]
+    reachable: Sequence[str]
+    retry_delay: float
+
+    def request(self, pages: DataFrame, attempt: int) -> DataFrame:
+        """Add ``fetched_at, status, body`` to each row of ``feed, fetch_day, page_no``."""
+
+
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
     """The status and body of one request, or two nulls if nothing came back in time.
 
@@ -66,6 +79,18 @@ class FeedClient:
     connections: int = 16
     feeds: Sequence[Feed] = FEEDS
 
+    @property
+    def reachable(self) -> list[str]:
+        return list(self.addresses)
+
+    def request(self, pages: DataFrame, attempt: int) -> DataFrame:
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
+                    yield self._answered(batch.slice(start, _PAGES_PER_BATCH))
+
+        return pages.repartition(self.connections, *PAGE_KEY).mapInArrow(fetch, _FETCHED)
+
     def get(self, feed_name: str, page_no: int) -> Answer:
         """Ask one feed for one page."""
         feed = next(feed for feed in self.feeds if feed.name == feed_name)
@@ -80,6 +105,15 @@ class FeedClient:
         status, body = self.transport(url, {"Authorization": f"Token {token}"}, self.timeout)
         return status, body and body.replace(token, "[token]")
 
+    def _answered(self, pages: pa.RecordBatch) -> pa.RecordBatch:
+        replies = [(*self.get(page["feed"], page["page_no"]), datetime.now(timezone.utc)) for page in pages.to_pylist()]
+        statuses, bodies, times = zip(*replies)
+        return (
+            pages.append_column("fetched_at", pa.array(times, pa.timestamp("us", "UTC")))
+            .append_column("status", pa.array(statuses, pa.int32()))
+            .append_column("body", pa.array(bodies, pa.string()))
+        )
+
 
 def configured_client(spark: SparkSession, transport: Transport = http_get) -> FeedClient:
     """A client for the feeds whose URL the session has in ``spark.offerlake.address.<feed>``."""
@@ -87,7 +121,7 @@ def configured_client(spark: SparkSession, transport: Transport = http_get) -> F
     return FeedClient({name: address for name, address in addresses.items() if address}, transport)
 
 
-def fetch_pages(lake: Lake, client: FeedClient, pages: DataFrame) -> DataFrame:
+def fetch_pages(lake: Lake, client: Requester, pages: DataFrame) -> DataFrame:
     """Fetch the given ``feed, fetch_day, page_no`` rows, asking once more for those that fail.
 
     Every answer is added to the lake's page log. The result has one row per request, with its
@@ -109,15 +143,17 @@ class LivePages:
     good answer with no results, or by a status that means "no such page". Any other wave without
     offers is an outage and fails the job. Feeds only show the present, so of several days the last is
     fetched and the others come from the page log.
+
+    Waves start at ``pages_per_wave`` and grow to half of the pages read, so a long feed takes few jobs.
     """
 
     lake: Lake
-    client: FeedClient
+    client: Requester
     pages_per_wave: int = 64
     last_page: int | None = None
 
     def answers(self, feeds: Sequence[Feed], days: Days) -> DataFrame:
-        unreachable = [feed.name for feed in feeds if feed.name not in self.client.addresses]
+        unreachable = [feed.name for feed in feeds if feed.name not in self.client.reachable]
         if unreachable:
             raise ValueError(f"no address was given for the feeds {unreachable}")
         for feed in feeds if days else []:
@@ -125,9 +161,8 @@ class LivePages:
         return self.lake.read(PAGE_LOG, days, feeds)
 
     def _read_feed(self, feed: Feed, day: date) -> None:
-        end = (self.last_page or _LAST_POSSIBLE_PAGE) + 1
-        for first in range(1, end, self.pages_per_wave):
-            wave = self.lake.spark.range(first, min(first + self.pages_per_wave, end)).select(
+        for first, end in self._waves():
+            wave = self.lake.spark.range(first, end).select(
                 F.lit(feed.name).alias("feed"), F.lit(day).alias("fetch_day"), F.col("id").cast("int").alias("page_no")
             )
             is_end = (F.col("results") == 0) | F.col("status").isin(_NO_SUCH_PAGE)
@@ -146,26 +181,19 @@ class LivePages:
                 raise RuntimeError(f"the {feed.name} feed failed from page {first} on: {', '.join(problems)}")
             return
 
+    def _waves(self) -> Iterator[tuple[int, int]]:
+        """The first page of each wave, and the page after its last."""
+        read, last = 0, self.last_page or _LAST_POSSIBLE_PAGE
+        while read < last:
+            size = min(max(self.pages_per_wave, min(read // 2, _MOST_PAGES_PER_WAVE)), last - read)
+            yield read + 1, read + size + 1
+            read += size
 
-def _attempt(lake: Lake, client: FeedClient, pages: DataFrame, attempt: int) -> DataFrame:
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                wanted = batch.slice(start, _PAGES_PER_BATCH)
-                replies = [
-                    (*client.get(page["feed"], page["page_no"]), datetime.now(timezone.utc))
-                    for page in wanted.to_pylist()
-                ]
-                statuses, bodies, times = zip(*replies)
-                yield (
-                    wanted.append_column("fetched_at", pa.array(times, pa.timestamp("us", "UTC")))
-                    .append_column("status", pa.array(statuses, pa.int32()))
-                    .append_column("body", pa.array(bodies, pa.string()))
-                )
 
-    requests = pages.select(*PAGE_KEY).repartition(client.connections, *PAGE_KEY).mapInArrow(fetch, _FETCHED)
+def _attempt(lake: Lake, client: Requester, pages: DataFrame, attempt: int) -> DataFrame:
+    requests = client.request(pages.select(*PAGE_KEY), attempt)
     # Written down at once: recomputing these rows would send the requests again.
-    answers = store(requests.withColumn("response_id", F.xxhash64(*PAGE_KEY, "fetched_at")))
+    answers = store(requests.withColumn("response_id", F.xxhash64(*PAGE_KEY, "fetched_at", F.lit(attempt))))
     lake.append(PAGE_LOG, answers.rows)
     figures = ["fetched_at", "status", "problem", F.array_size("results").alias("results")]
     outcomes = materialize(check_answers(answers.rows).select(*PAGE_KEY, F.lit(attempt).alias("attempt"), *figures))

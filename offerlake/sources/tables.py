@@ -18,6 +18,8 @@ SCHEMAS = {
         location string, keywords array<string>, company_name string, text string""",
     "feed_pages": """
         response_id bigint, feed string, fetched_at timestamp, page_no int, status int, body string""",
+    "feed_replies": """
+        reply_id bigint, feed string, fetch_day date, page_no int, attempt int, status int, body string""",
     "salary_ranges": "line_no bigint, description string, sal_low double, sal_high double",
     "salary_averages": "line_no bigint, job_description string, avg_salary string",
     "offer_ratings": "tconst string, fetch_day date, average_rating double, num_votes bigint",

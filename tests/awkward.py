@@ -79,6 +79,7 @@ def write_tables(folder):
         "flat_offers": _flat_offers(),
         "nested_offers": _nested_offers(),
         "feed_pages": feed_pages(),
+        "feed_replies": _feed_replies(),
         "salary_averages": [(3 * n + 2, *row) for n, row in enumerate(_deal(260, TEXTS, AMOUNTS))],
         "salary_ranges": [(5 * n, text, *bounds) for n, (text, bounds) in enumerate(_deal(110, TEXTS, BOUNDS))],
         "offer_ratings": _ratings(),
@@ -164,6 +165,24 @@ def feed_pages():
     return [*reversed(rows), rows[1], rows[2], eve]
 
 
+def _feed_replies():
+    day, next_day = date(2024, 4, 15), date(2024, 4, 16)
+    good, other = '{"results": [{"name": "A"}, null, 3, {"role": "B"}]}', '{"results": [{"name": "C"}]}'
+    replies = [
+        ("nested", day, 3, 1, 200, "<html>maintenance</html>"),
+        ("nested", day, 3, 2, 503, good),
+        ("nested", day, 3, 2, 200, good),
+        ("flat", day, 3, 1, 200, good + " trailing"),
+        ("flat", day, 3, 3, 200, good),
+        ("flat", next_day, 1, 1, 200, good),
+        ("flat", next_day, 1, 2, 200, other),
+        ("flat", next_day, 2, 1, 200, '{"results": []}'),
+        ("flat", next_day, 3, 1, None, None),
+        ("flat", next_day, 5, 2, 200, other),
+    ]
+    return [(number, *reply) for number, reply in enumerate(replies)]
+
+
 def _ratings():
     ratings, votes = [9.0, None, NAN, 9.0, INF, 1.5, 7.0], [50_001, 50_000, 10**9, None]
     rows = _deal(60, ["b", "a", None, "É", "a"], DAYS[:2], ratings, votes)

@@ -93,6 +93,17 @@ def assert_densities(rows, series):
         assert np.abs(density - exact).max() <= 5e-4 * exact.max()
 
 
+def missing_pages(answers):
+    last, good = {}, set()
+    for answer in answers:
+        if answer["feed"] in ("nested", "flat"):
+            day = answer["feed"], answer["fetched_at"].date()
+            last[day] = max(last.get(day, 0), answer["page_no"])
+            if good_results(answer) is not None:
+                good.add((*day, answer["page_no"]))
+    return sorted({(*day, page) for day, end in last.items() for page in range(1, end + 1)} - good)
+
+
 def landed_offers(answers):
     """``(feed, day_key, page_no, position) -> (response_id, offer)`` for rows of the page log."""
     pages = {}

@@ -12,6 +12,8 @@ EXPECTED = {
     "index_offers": [],
     "offer_version_history": [],
     "fetch_live_feeds": [],
+    "replay_page_recovery": [],
+    "replay_feed_crawl": [],
     "train_chunk_models": [],
     "fit_isotonic": [],
     "scale_term_counts": [],

@@ -149,14 +149,7 @@ def test_only_missing_pages_are_fetched_and_failures_are_tried_once_more(spark,
 
 
 def test_exactly_the_missing_pages_are_asked_for_or_reported_unreachable(spark, data_dir):
-    last, good = {}, set()
-    for answer in table_rows(data_dir, "feed_pages"):
-        if answer["feed"] in ("nested", "flat"):
-            day = answer["feed"], answer["fetched_at"].date()
-            last[day] = max(last.get(day, 0), answer["page_no"])
-            if brute_force.good_results(answer) is not None:
-                good.add((*day, answer["page_no"]))
-    missing = sorted({(*day, page) for day, end in last.items() for page in range(1, end + 1)} - good)
+    missing = brute_force.missing_pages(table_rows(data_dir, "feed_pages"))
     unreachable = (0, None, "unreachable", None, False)
     assert tuples(dataflow.fetch_live_feeds(spark, data_dir)) == [(*page, *unreachable) for page in missing]
 
