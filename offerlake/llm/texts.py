@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
@@ -133,6 +135,7 @@ def annotate(
     def run(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for result in compute(_blocks(map(pa.RecordBatch.from_struct_array, rows), block_bytes)):
             yield _batch(result, layout).to_struct_array()
+        _release_memory()
 
     # Declared non-deterministic only so that a filter on the result does not compute it a second time.
     function = F.arrow_udf(run, fields).asNondeterministic()
@@ -153,7 +156,9 @@ def derive(
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(result, layout) for result in compute(_blocks(batches, block_bytes)))
+        for result in compute(_blocks(batches, block_bytes)):
+            yield _batch(result, layout)
+        _release_memory()
 
     return spread_scan(docs.select(*_inputs(text, columns))).mapInArrow(run, schema)
 
@@ -203,6 +208,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[Tex
             yield texts_of(batch["text"][rows], batch[rows])
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its workers, which would otherwise stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _batch(columns: Mapping[str, Any], layout: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values := columns[field.name], pa.Array) else pa.array(values, field.type)
