@@ -57,7 +57,9 @@ def concurrently(
 ) -> list[Result]:
     """Submit independent Spark jobs side by side, so that one's short stages leave no cores idle."""
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(work), items))
+        # Wrapped for each item: one wrapper would give all threads the same local properties to overwrite.
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [job.result() for job in started]
 
 
 def spread(rows: DataFrame, *by: Column | str, sized_like: DataFrame | None = None) -> DataFrame:
