@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.llm import (
+    bpe,
     compression,
     decontamination,
+    fill_in_middle,
     language_model,
     licenses,
     personal_data,
     pieces,
     quality_model,
     repeats,
+    resampling,
     simhash,
     token_counts,
 )
@@ -129,3 +132,31 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as SentencePiece ids, and whether decoding them gives the text back."""
     encoded = pieces.encode(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), verify=True)
     return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "round_trips")
+
+
+def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
+    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return bpe.decode(bpe.pack(encoded)).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is in the tenth that is drawn."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    weighed = resampling.fit_importance(docs, target).weigh(docs.select("doc_id", "text"))
+    return resampling.draw(weighed.drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with digests of the example and of the text restored from it."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fill_in_middle.restore(fill_in_middle.transform(docs)).select(
+        *("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )

@@ -179,6 +179,12 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def seeded_draws(key: str, seed: int, count: int) -> list[Column]:
+    """Up to eight uniform 32-bit numbers for a row: the leading groups of the SHA-256 of ``<seed>:<key>``."""
+    digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col(key).cast("string")), 256)
+    return [F.conv(F.substring(digest, 8 * group + 1, 8), 16, 10).cast("long") for group in range(count)]
+
+
 def word_counts(docs: DataFrame, text: str, separators: bytes, weight: Column | None = None) -> DataFrame:
     """Each lower-cased ``word`` of the corpus, as bytes, with its ``occurrences`` and their summed ``weight``.
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from offerlake.llm import bpe, fill_in_middle, resampling
 from offerlake.llm.compression import judge_quality
 from offerlake.llm.decontamination import find_contamination
 from offerlake.llm.language_model import train_language_model
@@ -17,6 +18,8 @@ from tests.llm.support import corpus, prose
 
 WORKING_NAMES = ["key", "digest", "id", "row", "word", "label", "terms", "marks", "weight", "metadata", "a.b `c`"]
 RESULT_NAMES = ["score", "spans", "kept", "n_words", "n_tokens", "piece_ids", "labels", "sanitized", "fingerprint"]
+WORKING_NAMES += ["place", "chunk", "ids", "first", "count"]
+RESULT_NAMES += ["token_ids", "decoded", "rank", "n_features", "form", "output", "prefix_chars", "restored"]
 
 
 def decontaminate(docs):
@@ -31,8 +34,22 @@ def score(docs):
     return train_language_model(docs).score(docs)
 
 
+def round_trip(docs):
+    return bpe.decode(bpe.pack(bpe.encode(docs)))
+
+
+def rank(docs):
+    ranked = resampling.draw(resampling.fit_importance(docs, docs).weigh(docs), percent=50)
+    # Here the weight is a result, and has replaced the input's.
+    return ranked.withColumn("weight", F.lit("own"))
+
+
+def infill(docs):
+    return fill_in_middle.restore(fill_in_middle.transform(docs))
+
+
 OPERATORS = [score, classify, drop_near_duplicates, decontaminate, scan_licenses]
-OPERATORS += [count_tokens, judge_quality, sanitize, remove_repeats, encode]
+OPERATORS += [count_tokens, judge_quality, sanitize, remove_repeats, encode, round_trip, rank, infill]
 
 
 @pytest.mark.parametrize("operator", OPERATORS)
