@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import numpy as np
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ SALARY_FLOOR = 40_000.0
 SALARY_CAP = 400_000.0
 
 _DECIMAL = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
+_JAVA_NUMBERS = {"int": ("int", ">i4"), "bigint": ("long", ">i8"), "double": ("double", ">f8")}
 
 
 def is_finite(number: Column) -> Column:
@@ -46,3 +51,13 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 def root_mean_square(error: Column) -> Column:
     """Aggregate: the root of the mean squared ``error``."""
     return F.sqrt(F.avg(error * error))
+
+
+def number_array(values: Iterable[float], kind: str) -> Column:
+    """A constant array of ``int``, ``bigint`` or ``double``. It crosses to the JVM at once, not number by number."""
+    name, layout = _JAVA_NUMBERS[kind]
+    numbers, gateway = np.fromiter(values, layout), SparkContext._gateway
+    array = gateway.new_array(getattr(gateway.jvm, name), len(numbers))
+    buffer = getattr(gateway.jvm, "java.nio.ByteBuffer").wrap(numbers.tobytes())
+    getattr(buffer, f"as{name.title()}Buffer")().get(array)
+    return F.lit(array)

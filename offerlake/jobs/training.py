@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.numbers import root_mean_square
 from offerlake.models.chunks import load_ensemble, train_large_chunks, train_small_chunks
-from offerlake.models.families import TREE_FAMILIES, ModelSettings, fit_model
+from offerlake.models.families import fit_model
 from offerlake.models.saved import load_model, save_model, with_estimates
+from offerlake.models.settings import TREE_FAMILIES, ModelSettings
 from offerlake.operators.labels import CHUNK_SIZE, band_pairs, chunks_of_size, equal_chunks, is_held_out, mean_pairs
 from offerlake.operators.ranking import number_rows
 from offerlake.scratch import materialize

@@ -3,7 +3,7 @@
 There are two jobs, and the size of the data never chooses between their learners:
 
 - :func:`train_small_chunks` fits very many tree models of a few pairs each, many to a task.
-- :func:`train_large_chunks` gives each of a few chunks a fit of its own across the cluster.
+- :func:`train_large_chunks` spreads the pairs of every chunk over the cluster, and grows all their trees together.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.files import Files
-from offerlake.models import families
 from offerlake.models.ensemble import MEMBER_COLUMNS, Ensemble, saved_members, with_hashed_counts
-from offerlake.models.families import ModelSettings
+from offerlake.models.families import fit_model
+from offerlake.models.growing import chunks_per_pass, grow_trees
 from offerlake.models.pipelines import save_stages
+from offerlake.models.settings import DECISION_TREE, FOREST, TREE_FAMILIES, ModelSettings, filtering_steps
 from offerlake.models.trees import TermCounts, TreeModel, fit_boosted, fit_forest
 from offerlake.scratch import materialize
 from offerlake.session import arrow_schema, concurrently, small_table
@@ -45,7 +46,7 @@ def train_small_chunks(pairs: DataFrame, folder: str, settings: ModelSettings =
     Each model learns from its own chunk alone. Models are committed in several parts, so a run that
     stops is finished by running it again.
     """
-    if settings.family not in families.TREE_FAMILIES:
+    if settings.family not in TREE_FAMILIES:
         raise ValueError(f"only trees are fitted many to a task, not the family {settings.family}")
     missing = materialize(_missing_chunks(pairs, folder, settings))
     count, size, largest = missing.agg(F.count("*"), F.sum("bytes"), F.max("pairs")).first()
@@ -62,30 +63,16 @@ def train_small_chunks(pairs: DataFrame, folder: str, settings: ModelSettings =
 
 
 def train_large_chunks(pairs: DataFrame, folder: str, settings: ModelSettings = ModelSettings()) -> int:
-    """Fit and save a pipeline of any family for each ``chunk`` that has none; returns how many were fitted.
+    """Fit and save a model of any family for each ``chunk`` that has none; returns how many were fitted.
 
-    Each learns its text steps and regressor from its own chunk alone, and is committed as soon as it
-    is done, so a run that stops is finished by running it again.
+    Each learns its text steps and regressor from its own chunk alone. The trees of nearly two hundred
+    chunks take the same Spark jobs as those of one, while the other families take a ``pyspark.ml`` fit
+    each. Models are committed as they are done, so a run that stops is finished by running it again.
     """
-    spark = pairs.sparkSession
-    due = _missing_chunks(pairs, folder, settings).limit(MOST_LARGE_CHUNKS + 1).collect()
+    due = _missing_chunks(pairs, folder, settings).orderBy("chunk").head(MOST_LARGE_CHUNKS + 1)
     if len(due) > MOST_LARGE_CHUNKS:
-        raise ValueError(f"over {MOST_LARGE_CHUNKS} chunks would each need a cluster-wide fit; choose fewer chunks")
-    # Two Spark jobs that append to one folder at once would clear each other's unfinished files.
-    committing = threading.Lock()
-
-    def fit(planned: Row) -> None:
-        # The range of lines reaches the scan, which then skips the other chunks' files.
-        lines = F.col("line_no").between(planned["first_line"], planned["last_line"])
-        model = families.fit_model(pairs.where(lines & (F.col("chunk") == planned["chunk"])), settings)
-        # The leading underscore hides the pipelines from readers of the table.
-        pipeline = f"_pipelines/{planned['chunk']}-{uuid.uuid4().hex}"
-        saved = {name: planned[name] for name in ("chunk", "planned", "fingerprint")} | {"family": settings.family}
-        saved |= {"pipeline": pipeline, "stages": save_stages(spark, model, f"{folder}/{pipeline}")}
-        with committing:
-            small_table(spark, [saved], MEMBER_COLUMNS).write.mode("append").parquet(folder)
-
-    concurrently(spark, fit, due, _FITS_AT_ONCE)
+        raise ValueError(f"over {MOST_LARGE_CHUNKS} chunks would each be spread over the cluster; choose fewer chunks")
+    (_grow_together if settings.family in TREE_FAMILIES else _fit_pipelines)(pairs, due, folder, settings)
     return len(due)
 
 
@@ -159,11 +146,47 @@ def _missing_chunks(pairs: DataFrame, folder: str, settings: ModelSettings) -> D
     return compared.where(F.col("saved").isNull()).drop("saved")
 
 
+def _grow_together(pairs: DataFrame, due: Sequence[Row], folder: str, settings: ModelSettings) -> None:
+    for first in range(0, len(due), chunks_per_pass(settings)):
+        together = due[first : first + chunks_per_pass(settings)]
+        grown = grow_trees(_pairs_of(pairs, together), settings)
+        members = [_member(planned, settings) | {"trees": vars(grown[planned["chunk"]])} for planned in together]
+        _commit(pairs.sparkSession, members, folder)
+
+
+def _fit_pipelines(pairs: DataFrame, due: Sequence[Row], folder: str, settings: ModelSettings) -> None:
+    # Two Spark jobs that append to one folder at once would clear each other's unfinished files.
+    spark, committing = pairs.sparkSession, threading.Lock()
+
+    def fit(planned: Row) -> None:
+        # The leading underscore hides the pipelines from readers of the table.
+        pipeline = f"_pipelines/{planned['chunk']}-{uuid.uuid4().hex}"
+        stages = save_stages(spark, fit_model(_pairs_of(pairs, [planned]), settings), f"{folder}/{pipeline}")
+        with committing:
+            _commit(spark, [_member(planned, settings) | {"pipeline": pipeline, "stages": stages}], folder)
+
+    concurrently(spark, fit, due, _FITS_AT_ONCE)
+
+
+def _pairs_of(pairs: DataFrame, chunks: Sequence[Row]) -> DataFrame:
+    """The range of lines reaches the scan, which then skips the other chunks' files."""
+    lines = F.col("line_no").between(min(row["first_line"] for row in chunks), max(row["last_line"] for row in chunks))
+    return pairs.where(lines & F.col("chunk").isin([row["chunk"] for row in chunks]))
+
+
+def _member(planned: Row, settings: ModelSettings) -> dict:
+    return {name: planned[name] for name in ("chunk", "planned", "fingerprint")} | {"family": settings.family}
+
+
+def _commit(spark: SparkSession, members: Sequence[dict], folder: str) -> None:
+    small_table(spark, members, MEMBER_COLUMNS).coalesce(1).write.mode("append").parquet(folder)
+
+
 def _fit_in_tasks(pairs: DataFrame, due: DataFrame, settings: ModelSettings, tasks: int) -> DataFrame:
     schema = arrow_schema(MEMBER_COLUMNS)
     family, depth, step, seed = settings.family, settings.depth, settings.step, settings.seed
-    is_forest = family == families.FOREST
-    trees = 1 if family == families.DECISION_TREE else settings.trees
+    is_forest = family == FOREST
+    trees = 1 if family == DECISION_TREE else settings.trees
 
     def fit(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("line_no")
@@ -177,7 +200,7 @@ def _fit_in_tasks(pairs: DataFrame, due: DataFrame, settings: ModelSettings, tas
 
     grouped = pairs.repartition(tasks, "chunk").join(due.select("chunk", "planned", "fingerprint"), "chunk")
     if not is_forest:
-        filtered = PipelineModel(families.filtering_steps(settings)).transform(grouped)
+        filtered = PipelineModel(filtering_steps(settings)).transform(grouped)
         grouped = filtered.withColumn("description", F.array_join("filtered_words", " ")).select(grouped.columns)
     counted = with_hashed_counts(grouped).select("chunk", "planned", "fingerprint", "line_no", "salary", "counts")
     return counted.groupBy("chunk").applyInArrow(fit, MEMBER_COLUMNS)

@@ -1,34 +1,39 @@
 """Saved chunk models acting as one.
 
-A folder of members is a table with one row per chunk. The row holds the trees of a small chunk, or
-names the folder of a large chunk's ``pyspark.ml`` pipeline.
+A folder of members is a table with one row per chunk. The row holds the chunk's trees, or names the folder
+of its ``pyspark.ml`` pipeline. Whatever their kind, the members of a pass share one tokenising of the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model, PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml.feature import StopWordsRemover, Tokenizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.files import Files
-from offerlake.models.families import hashing_steps
 from offerlake.models.pipelines import load_stages
+from offerlake.models.settings import hashing_steps, tokenizer
+from offerlake.models.term_trees import TREES_TYPE, TermTrees, Trees
 from offerlake.models.trees import TREE_COLUMNS, TermCounts, TreeModel
 from offerlake.operators.terms import sparse_entries
-from offerlake.scratch import Stored, store
+from offerlake.scratch import store
 from offerlake.session import concurrently, no_rows
 
 MEMBER_COLUMNS = f"""
     chunk bigint, planned bigint, family string, fingerprint bigint, pipeline string, stages array<string>,
-    {TREE_COLUMNS}"""
+    trees {TREES_TYPE}, {TREE_COLUMNS}"""
 
-# How many members a scoring task holds at once. Twenty trees in a row take about 20 kB.
-ROWS_PER_PASS = 2_000
-PIPELINES_PER_PASS = 64
+# For the column that each kind of member fills, how many of them a scoring task holds at once.
+MEMBERS_PER_PASS = {"trees": 200, "leaves": 2_000, "pipeline": 64}
+
+Pass = Callable[[DataFrame], DataFrame]
 
 
 def saved_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,13 +54,13 @@ class Ensemble(Model):
     def __init__(self, members: DataFrame, folder: str, per_pass: int | None = None) -> None:
         super().__init__()
         self.members, self._folder = members, folder
-        self.size, pipelines = members.agg(F.count("*"), F.count("pipeline")).first()
+        self.size, *filled = members.agg(F.count("*"), *map(F.count, MEMBERS_PER_PASS)).first()
         if not self.size:
             raise ValueError("an ensemble needs at least one member")
-        if 0 < pipelines < self.size:
-            raise ValueError(f"{folder} mixes the models of small and of large chunks")
-        self._has_pipelines = pipelines > 0
-        self._per_pass = per_pass or (PIPELINES_PER_PASS if pipelines else ROWS_PER_PASS)
+        if self.size not in filled:
+            raise ValueError(f"{folder} mixes the models of different training jobs")
+        self._kind = list(MEMBERS_PER_PASS)[filled.index(self.size)]
+        self._per_pass = per_pass or MEMBERS_PER_PASS[self._kind]
 
     @classmethod
     def of_all(cls, spark: SparkSession, folder: str) -> Ensemble:
@@ -65,34 +70,48 @@ class Ensemble(Model):
         """Copy the members to a new folder, which then needs no other."""
         spark = self.members.sparkSession
         self.members.write.parquet(path)
-        if self._has_pipelines:
+        if self._kind == "pipeline":
             names, files = [name for (name,) in self.members.select("pipeline").collect()], Files(spark)
             concurrently(spark, lambda name: files.copy(f"{self._folder}/{name}", f"{path}/{name}"), names)
 
+    def as_trees(self) -> TermTrees:
+        """All members as one model, if they are trees of large chunks and take only one pass."""
+        if self._kind != "trees" or self.size > self._per_pass:
+            raise ValueError(f"this needs at most {MEMBERS_PER_PASS['trees']} tree models of large chunks")
+        return _term_trees(self._block_after(None))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        apply = self._apply_pipelines if self._has_pipelines else _apply_trees
-        scored = dataset.withColumn("member_predictions", F.array().cast("array<double>"))
-        remaining, written = self.members, None
-        for done in range(0, self.size, self._per_pass):
-            if done:
-                written = _replacing(written, scored)
-                scored = written.rows
-            block = remaining.orderBy("chunk").head(self._per_pass)
-            remaining = self.members.where(F.col("chunk") > block[-1]["chunk"])
-            scored = apply(scored, block)
+        if dataset.isStreaming and self.size > self._per_pass:
+            raise ValueError(f"a stream can be scored by at most {self._per_pass} of these members, not {self.size}")
+        last, apply = self._first_pass
+        scored, written = apply(dataset.withColumn("member_predictions", F.array().cast("array<double>"))), None
+        for _ in range(self._per_pass, self.size, self._per_pass):
+            written = written.replaced_by(scored) if written else store(scored)
+            last, apply = self._pass_after(last)
+            scored = apply(written.rows)
         total = F.aggregate("member_predictions", F.lit(0.0), lambda so_far, estimate: so_far + estimate)
         return scored.withColumn("prediction", total / self.size)
 
-    def _apply_pipelines(self, rows: DataFrame, block: Sequence[Row]) -> DataFrame:
-        spark, columns, folder = rows.sparkSession, rows.columns, self._folder
-        models = concurrently(spark, lambda row: load_stages(spark, f"{folder}/{row.pipeline}", row.stages), block)
-        estimates: list[str] = []
-        for model in models:
-            name = f"_member_{len(estimates)}"
-            rows = model.transform(rows).select(*columns, *estimates, F.col("prediction").alias(name))
-            estimates.append(name)
-        extended = F.concat("member_predictions", F.array(*estimates))
-        return rows.withColumn("member_predictions", extended).select(columns)
+    @cached_property
+    def _first_pass(self) -> tuple[int, Pass]:
+        """Kept, so an ensemble that takes one pass loads its members only once."""
+        return self._pass_after(None)
+
+    def _pass_after(self, chunk: int | None) -> tuple[int, Pass]:
+        """The last chunk of the next members, and the step that appends their estimates."""
+        block, spark = self._block_after(chunk), self.members.sparkSession
+        if self._kind == "trees":
+            apply = partial(_apply_term_trees, _term_trees(block))
+        elif self._kind == "leaves":
+            apply = partial(_apply_small_trees, [TreeModel.from_row(row) for row in block])
+        else:
+            saved = [(f"{self._folder}/{row['pipeline']}", row["stages"]) for row in block]
+            apply = partial(_apply_pipelines, concurrently(spark, lambda one: load_stages(spark, *one), saved))
+        return block[-1]["chunk"], apply
+
+    def _block_after(self, chunk: int | None) -> list[dict[str, Any]]:
+        remaining = self.members if chunk is None else self.members.where(F.col("chunk") > chunk)
+        return remaining.orderBy("chunk").limit(self._per_pass).toArrow().to_pylist()
 
 
 def with_hashed_counts(rows: DataFrame) -> DataFrame:
@@ -101,9 +120,28 @@ def with_hashed_counts(rows: DataFrame) -> DataFrame:
     return hashed.select(*rows.columns, sparse_entries(F.col("hashed_counts")).alias("counts"))
 
 
-def _apply_trees(rows: DataFrame, block: Sequence[Row]) -> DataFrame:
-    members = [TreeModel.from_row(row) for row in block]
+def _term_trees(block: Sequence[dict[str, Any]]) -> TermTrees:
+    return TermTrees([Trees(**row["trees"]) for row in block])
+
+
+def _apply_term_trees(model: TermTrees, rows: DataFrame) -> DataFrame:
+    extended = F.concat("member_predictions", "_estimates")
+    scored = model.with_member_estimates(rows, "_estimates")
+    return scored.withColumn("member_predictions", extended).select(rows.columns)
 
+
+def _apply_pipelines(models: Sequence[PipelineModel], rows: DataFrame) -> DataFrame:
+    """No vocabulary holds a stop word, so each member can count straight from the shared tokens."""
+    scored = tokenizer().setOutputCol("filtered_words").transform(rows)
+    kept = scored.columns
+    for model in models:
+        learned = PipelineModel([step for step in model.stages if not isinstance(step, Tokenizer | StopWordsRemover)])
+        extended = F.array_append("member_predictions", F.col("prediction"))
+        scored = learned.transform(scored).withColumn("member_predictions", extended).select(kept)
+    return scored.select(rows.columns)
+
+
+def _apply_small_trees(members: Sequence[TreeModel], rows: DataFrame) -> DataFrame:
     @F.arrow_udf("array<double>")
     def estimate(counts: pa.Array) -> pa.Array:
         terms = TermCounts.from_arrow(counts)
@@ -112,10 +150,3 @@ def _apply_trees(rows: DataFrame, block: Sequence[Row]) -> DataFrame:
 
     extended = F.concat("member_predictions", estimate("counts"))
     return with_hashed_counts(rows).withColumn("member_predictions", extended).drop("counts")
-
-
-def _replacing(earlier: Stored | None, rows: DataFrame) -> Stored:
-    written = store(rows)
-    if earlier is not None:
-        earlier.discard()
-    return written

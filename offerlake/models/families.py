@@ -1,138 +1,65 @@
-"""The six model families, each fitted across the cluster as a ``pyspark.ml`` pipeline."""
+"""Fit a model of any family across the cluster: trees by :mod:`~offerlake.models.growing`, the rest by ``pyspark.ml``."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-
-from pyspark.ml import Estimator, Model, PipelineModel, Transformer
-from pyspark.ml.feature import IDF, HashingTF, StandardScaler, StopWordsRemover, Tokenizer, VectorSlicer
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressor,
-    IsotonicRegression,
-    LinearRegression,
-    RandomForestRegressor,
-)
+
+from pyspark.ml import Model, PipelineModel, Transformer
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.regression import IsotonicRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.models.growing import grow_trees
+from offerlake.models.settings import ISOTONIC, LASSO, TREE_FAMILIES, ModelSettings, filtering_steps
+from offerlake.models.term_trees import TermTrees
 from offerlake.operators import terms
-from offerlake.operators.labels import SEED
 from offerlake.session import cached
 
-FOREST = "random_forest"
-BOOSTED_TREES = "boosted_trees"
-DECISION_TREE = "decision_tree"
-ELASTIC_NET = "elastic_net"
-LASSO = "lasso"
-ISOTONIC = "isotonic"
-FAMILIES = (FOREST, BOOSTED_TREES, DECISION_TREE, ELASTIC_NET, LASSO, ISOTONIC)
-TREE_FAMILIES = (FOREST, BOOSTED_TREES, DECISION_TREE)
-
-# Spark's trees hold every row dense, so the forest hashes all tokens into a fixed, moderate space.
-FOREST_BUCKETS = 16_384
-
-# Keeps one task's dense rows to a few hundred megabytes.
-_CELLS_PER_TASK = 100_000_000
 _MOST_PAIRS_PER_TASK = 25_000
+_NO_PAIRS = "there are no training pairs"
 
 
-@dataclass(frozen=True)
-class ModelSettings:
-    """What to fit.
-
-    The forest reads TF-IDF weights of all tokens, hashed into ``buckets``. The other families read the
-    counts of the 262,144 most frequent terms that are not ``stop_words`` (by default Spark's English list).
-    No term is left out for being rare, and a leaf may hold a single pair.
-    """
-
-    family: str = FOREST
-    stop_words: tuple[str, ...] | None = None
-    trees: int = 20
-    depth: int = 5
-    step: float = 0.1
-    penalty: float = 0.1
-    buckets: int = FOREST_BUCKETS
-    feature_index: int = 0
-    seed: int = SEED
-
-    def __post_init__(self) -> None:
-        if self.family not in FAMILIES:
-            raise ValueError(f"unknown model family {self.family!r}; choose from {', '.join(FAMILIES)}")
-
-
-def fit_model(pairs: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
+def fit_model(pairs: DataFrame, settings: ModelSettings = ModelSettings()) -> TermTrees | PipelineModel:
     """Learn text steps and regressor from ``line_no, description, salary`` and from nothing else."""
-    with fitted_features(pairs, settings) as (steps, examples):
-        return PipelineModel([*steps, fit_regressor(examples, settings)])
+    return fit_trees(pairs, settings) if settings.family in TREE_FAMILIES else _fit_pipeline(pairs, settings)
 
 
-@contextmanager
-def fitted_features(
-    pairs: DataFrame, settings: ModelSettings, *, vocabulary: list[str] | None = None
-) -> Iterator[tuple[list[Transformer], DataFrame]]:
-    """Yield the learned text steps and the pairs as cached ``features, salary`` rows.
+def fit_trees(pairs: DataFrame, settings: ModelSettings, vocabulary: DataFrame | None = None) -> TermTrees:
+    """Grow one model's trees on all pairs, over the counts of a ``vocabulary`` if one is given."""
+    grown = grow_trees(pairs.withColumn("chunk", F.lit(0)), settings, vocabulary)
+    if not grown:
+        raise ValueError(_NO_PAIRS)
+    return TermTrees([grown[0]])
 
-    A given ``vocabulary`` is counted as it is, whatever the family.
-    """
-    hashed = settings.family == FOREST and vocabulary is None
+
+def _fit_pipeline(pairs: DataFrame, settings: ModelSettings) -> PipelineModel:
     size = pairs.count()
     if size == 0:
-        raise ValueError("there are no training pairs")
-    steps = hashing_steps(settings.buckets) if hashed else filtering_steps(settings)
+        raise ValueError(_NO_PAIRS)
+    steps = filtering_steps(settings)
     with cached(_through(steps, _laid_out(pairs, size))) as rows:
-        if hashed:
-            learned = _learn_weights(rows)
-            width = learned[-1].idf.size
-        else:
-            counted = _learn_vocabulary(rows, settings) if vocabulary is None else vocabulary
-            learned, width = _count_steps(rows, settings, counted), len(counted)
-        if settings.family in TREE_FAMILIES and width * size > _CELLS_PER_TASK * _tasks(size):
-            rows = _through(steps, _laid_out(pairs, size, width))
+        learned = _count_steps(rows, settings, _learn_vocabulary(rows, settings))
         with cached(_through(learned, rows)) as examples:
-            yield [*steps, *learned], examples
+            return PipelineModel([*steps, *learned, _fit_regressor(examples, settings)])
 
 
-def fit_regressor(examples: DataFrame, settings: ModelSettings) -> Model:
-    """Fit the family's regressor to ``features, salary`` rows."""
+def _fit_regressor(examples: DataFrame, settings: ModelSettings) -> Model:
     if settings.family == ISOTONIC:
         # Equal counts are pooled first. The fit is the same, and Spark, which sends all rows with one
         # feature value to one task, gets a few weighted points instead.
         pooled = examples.groupBy("features").agg(F.avg("salary").alias("salary"), F.count("*").alias("pairs"))
         return IsotonicRegression(labelCol="salary", weightCol="pairs").fit(pooled)
-    return _regressor(settings).fit(examples)
-
-
-def hashing_steps(buckets: int = terms.HASH_BUCKETS) -> list[Transformer]:
-    """``description`` to ``words`` to ``hashed_counts``. Nothing in these steps is learned."""
-    hashing = HashingTF(inputCol="words", outputCol="hashed_counts", numFeatures=buckets)
-    return [Tokenizer(inputCol="description", outputCol="words"), hashing]
-
-
-def filtering_steps(settings: ModelSettings) -> list[Transformer]:
-    """``description`` to ``words`` to ``filtered_words``."""
-    remover = StopWordsRemover(inputCol="words", outputCol="filtered_words", caseSensitive=True)
-    if settings.stop_words is not None:
-        remover.setStopWords(sorted({word.lower() for word in settings.stop_words}))
-    return [Tokenizer(inputCol="description", outputCol="words"), remover]
-
-
-def _learn_weights(rows: DataFrame) -> list[Transformer]:
-    """Only buckets that no pair has are left out, since nothing can be learned about them."""
-    documents = rows.select(terms.sparse_entries(F.col("hashed_counts")).alias("counts"))
-    usable = terms.learn_bucket_weights(documents).where(F.col("bucket") >= 0)
-    buckets = sorted(usable.toArrow()["bucket"].to_pylist())
-    slicer = VectorSlicer(inputCol="hashed_counts", outputCol="usable_counts", indices=buckets or [0])
-    return [slicer, IDF(inputCol="usable_counts", outputCol="features").fit(slicer.transform(rows))]
+    l1_share = 1.0 if settings.family == LASSO else 0.5
+    # The iterative solver keeps rows sparse; the direct one would square the vocabulary.
+    linear = LinearRegression(labelCol="salary", regParam=settings.penalty, elasticNetParam=l1_share, solver="l-bfgs")
+    return linear.fit(examples)
 
 
 def _learn_vocabulary(rows: DataFrame, settings: ModelSettings) -> list[str]:
     documents = rows.select(F.col("filtered_words").alias("words"))
     if settings.family != ISOTONIC:
-        return terms.term_list(terms.rank_terms(documents))
+        return terms.term_list(terms.rank_terms(documents, size=settings.vocabulary_size))
     leading = terms.term_list(terms.rank_terms(documents, size=settings.feature_index + 1))
     if 0 < len(leading) <= settings.feature_index:
         raise ValueError(f"feature {settings.feature_index} is beyond the {len(leading)} terms found")
@@ -147,30 +74,12 @@ def _count_steps(rows: DataFrame, settings: ModelSettings, vocabulary: list[str]
     return [counter, StandardScaler(inputCol=output, outputCol="features").fit(counter.transform(rows))]
 
 
-def _regressor(settings: ModelSettings) -> Estimator:
-    if settings.family in (ELASTIC_NET, LASSO):
-        l1_share = 1.0 if settings.family == LASSO else 0.5
-        # The iterative solver keeps rows sparse; the direct one would square the vocabulary.
-        return LinearRegression(labelCol="salary", regParam=settings.penalty, elasticNetParam=l1_share, solver="l-bfgs")
-    tree = {"labelCol": "salary", "maxDepth": settings.depth, "seed": settings.seed}
-    if settings.family == FOREST:
-        return RandomForestRegressor(numTrees=settings.trees, **tree)
-    if settings.family == BOOSTED_TREES:
-        return GBTRegressor(maxIter=settings.trees, stepSize=settings.step, **tree)
-    return DecisionTreeRegressor(**tree)
-
-
-def _laid_out(pairs: DataFrame, size: int, width: int = 0) -> DataFrame:
-    """Spark seeds its samples per partition, so a fit repeats only if the rows lie the same way."""
-    tasks = max(_tasks(size), math.ceil(size * width / _CELLS_PER_TASK))
-    rows = pairs.select("line_no", "description", "salary")
-    return rows.repartition(tasks, "line_no").sortWithinPartitions("line_no")
-
-
-def _tasks(size: int) -> int:
-    # Each task adds its own statistics to every step of a fit, so tasks grow with the root of the size.
+def _laid_out(pairs: DataFrame, size: int) -> DataFrame:
+    """The solver's sums depend on their order, so a fit repeats only if the rows lie the same way."""
+    # Each task adds its own gradient to every step of a fit, so tasks grow with the root of the size.
     balanced = 2 ** max(0, round(math.log2(math.sqrt(size) / 30)))
-    return max(balanced, math.ceil(size / _MOST_PAIRS_PER_TASK))
+    tasks = max(balanced, math.ceil(size / _MOST_PAIRS_PER_TASK))
+    return pairs.select("line_no", "description", "salary").repartition(tasks, "line_no").sortWithinPartitions("line_no")
 
 
 def _through(steps: list[Transformer], rows: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import asdict
+
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +13,12 @@ from pyspark.sql.types import StructType
 from offerlake.files import Files, Versions
 from offerlake.models.ensemble import Ensemble
 from offerlake.models.pipelines import load_stages, save_stages
+from offerlake.models.term_trees import TermTrees, Trees
+
+SalaryModel = TermTrees | PipelineModel | Ensemble
 
 
-def save_model(spark: SparkSession, model: PipelineModel | Ensemble, path: str) -> None:
+def save_model(spark: SparkSession, model: SalaryModel, path: str) -> None:
     """Make ``model``, with its text steps, the one that ``path`` stands for.
 
     It is saved as a new version beside any earlier one, so jobs that are scoring are not disturbed
@@ -21,11 +27,13 @@ def save_model(spark: SparkSession, model: PipelineModel | Ensemble, path: str)
     with Versions(spark, path).next() as (folder, record):
         if isinstance(model, Ensemble):
             model.save(f"{folder}/members")
+        elif isinstance(model, TermTrees):
+            record["trees"] = [asdict(member) for member in model.members]
         else:
             record["stages"] = save_stages(spark, model, folder)
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel | Ensemble:
+def load_model(spark: SparkSession, path: str) -> SalaryModel:
     """The model last saved under ``path``. A folder written by ``PipelineModel.save`` is accepted too."""
     current = Versions(spark, path).current()
     if current is None:
@@ -33,6 +41,8 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel | Ensemble:
             raise FileNotFoundError(f"no model has been saved under {path}")
         return PipelineModel.read().session(spark).load(path)
     folder, record = current
+    if "trees" in record:
+        return TermTrees([Trees(**member) for member in record["trees"]])
     if "stages" in record:
         return load_stages(spark, folder, record["stages"])
     return Ensemble.of_all(spark, f"{folder}/members")
@@ -55,6 +65,14 @@ def with_estimates(model: Model, rows: DataFrame, *, keep_features: bool = False
     return kept.drop("_described")
 
 
+def explain_estimates(model: SalaryModel, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What each word adds to each row's estimate, for trees or a merger of them; see :meth:`TermTrees.explain`."""
+    trees = model.as_trees() if isinstance(model, Ensemble) else model
+    if not isinstance(trees, TermTrees):
+        raise ValueError("only the estimates of trees can be explained")
+    return trees.explain(rows, key)
+
+
 def save_statistics(table: DataFrame, path: str) -> None:
     """Keep a learned table, such as a vocabulary or bucket weights, for featurising later text."""
     with Versions(table.sparkSession, path).next() as (folder, record):

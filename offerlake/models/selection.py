@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.numbers import root_mean_square
-from offerlake.models import families
-from offerlake.models.families import ModelSettings
+from offerlake.models.families import fit_model, fit_trees
+from offerlake.models.growing import grow_trees
 from offerlake.models.saved import with_estimates
+from offerlake.models.settings import FAMILIES, FOREST, ModelSettings
+from offerlake.models.term_trees import TermTrees
 from offerlake.operators.ranking import number_rows
-from offerlake.operators.terms import term_list
-from offerlake.session import concurrently, small_table
+from offerlake.session import concurrently, small_table, spread
 
 
 def compare_families(pairs: DataFrame, settings: ModelSettings, hold_out_every: int = 5) -> DataFrame:
@@ -28,10 +29,10 @@ def compare_families(pairs: DataFrame, settings: ModelSettings, hold_out_every:
     train_pairs, mean = train.agg(F.count("*"), F.avg("salary")).first()
 
     def measure(family: str) -> dict:
-        model = families.fit_model(train, replace(settings, family=family))
+        model = fit_model(train, replace(settings, family=family))
         return {"model": family, "train_pairs": train_pairs, **_errors(model, test, mean).asDict()}
 
-    measured = concurrently(pairs.sparkSession, measure, families.FAMILIES)
+    measured = concurrently(pairs.sparkSession, measure, FAMILIES)
     measured.sort(key=lambda row: (row["rmse"] or 0, row["model"]))
     return small_table(
         pairs.sparkSession,
@@ -43,26 +44,28 @@ def compare_families(pairs: DataFrame, settings: ModelSettings, hold_out_every:
 def cross_validate_depth(
     pairs: DataFrame, settings: ModelSettings, depths: Sequence[int] = (2, 5, 8), folds: int = 3
 ) -> DataFrame:
-    """The error of each depth on each fold, and which depth is best on average.
+    """The forest's error at each depth on each fold, and which depth is best on average.
 
-    Pairs are dealt to the folds in turn. Each fold's text steps are learned once, without that fold,
-    and shared by all depths.
+    Pairs are dealt to the folds in turn. The forests of all folds are grown in the same jobs, each without
+    its fold, and only to the greatest depth: a shallower forest is exactly the top of a deeper one.
     """
     spark = pairs.sparkSession
-    numbered, _ = number_rows(pairs.select("line_no", "description", "salary"), ["line_no"])
+    numbered, size = number_rows(pairs.select("line_no", "description", "salary"), ["line_no"])
+    if size < 2:
+        raise ValueError("there are no training pairs once a fold is held out")
+    dealt = numbered.withColumn("fold", (F.col("place") % folds).cast("int"))
+    training = dealt.withColumn("chunk", F.explode(F.lit(list(range(folds))))).where("chunk != fold")
+    forests = grow_trees(training, replace(settings, family=FOREST, depth=max(depths)))
+    means = dict(training.groupBy("chunk").agg(F.avg("salary")).collect())
 
     def measure_fold(fold: int) -> list[dict]:
-        held_out = F.col("place") % folds == fold
-        train, test = numbered.where(~held_out), numbered.where(held_out)
-        with families.fitted_features(train, settings) as (steps, examples):
-            mean = examples.agg(F.avg("salary")).first()[0]
-
-            def measure(depth: int) -> dict:
-                regressor = families.fit_regressor(examples, replace(settings, depth=depth))
-                errors = _errors(PipelineModel([*steps, regressor]), test, mean)
-                return {"depth": depth, "fold": fold, **errors.asDict()}
-
-            return concurrently(spark, measure, depths)
+        by_depth = TermTrees([forests[fold].cut_to(depth) for depth in depths])
+        scored = by_depth.with_member_estimates(spread(dealt.where(F.col("fold") == fold), "line_no"), "estimates")
+        guesses = [F.lit(means[fold]), *(F.col("estimates")[index] for index in range(len(depths)))]
+        errors = (root_mean_square(F.col("salary") - guess) for guess in guesses)
+        test_pairs, baseline, *by_model = scored.agg(F.count("*"), *errors).first()
+        shared = {"fold": fold, "test_pairs": test_pairs, "baseline_rmse": baseline}
+        return [{"depth": depth, "rmse": error, **shared} for depth, error in zip(depths, by_model)]
 
     measured = [row for rows in concurrently(spark, measure_fold, range(folds)) for row in rows]
     best = min(sorted(depths), key=lambda d: fmean(row["rmse"] or 0 for row in measured if row["depth"] == d))
@@ -75,11 +78,8 @@ def cross_validate_depth(
 
 def term_importance(pairs: DataFrame, vocabulary: DataFrame, settings: ModelSettings) -> DataFrame:
     """Each vocabulary term's share of the variance that a forest's splits on its count remove."""
-    forest = replace(settings, family=families.FOREST, stop_words=())
-    terms = term_list(vocabulary)
-    with families.fitted_features(pairs, forest, vocabulary=terms) as (_, examples):
-        shares = families.fit_regressor(examples, forest).featureImportances.toArray()
-    used = [{"term": term, "importance": share} for term, share in zip(terms, shares) if share > 0]
+    (forest,) = fit_trees(pairs, replace(settings, family=FOREST), vocabulary).members
+    used = [{"term": term, "importance": share} for term, share in forest.importances().items()]
     importance = small_table(pairs.sparkSession, used, "term string, importance double")
     explained = vocabulary.join(F.broadcast(importance), "term", "left")
     return explained.select("term", "total_count", F.coalesce("importance", F.lit(0.0)).alias("importance"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions import text
-from offerlake.operators.ranking import top_overall
+from offerlake.operators.ranking import top_overall, top_per_group
 from offerlake.scratch import materialize, store
 
 # The size of the hash space, and the most terms that a vocabulary holds.
@@ -94,11 +94,17 @@ def rank_terms(documents: DataFrame, stop_words: Collection[str] = (), size: int
         .groupBy("term")
         .agg(F.count_if(~is_first).alias("total_count"), F.count_if(is_first).alias("doc_count"))
     )
-    contenders = _contenders(counts, size) if size > _SHORT_VOCABULARY else counts
+    contenders = _contenders(counts, size, F.lit("all")) if size > _SHORT_VOCABULARY else counts
     ranked = top_overall(contenders, [F.desc("total_count"), "term"], size)
     return ranked.select("term", (F.col("rank") - 1).alias("term_index"), "total_count", "doc_count")
 
 
+def rank_terms_within(counts: DataFrame, group: str, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The vocabulary of each of a few groups: their ``term, total_count`` rows that get a ``term_index``."""
+    ranked = top_per_group(_contenders(counts, size, F.col(group)), [group], [F.desc("total_count"), "term"], size)
+    return ranked.withColumn("term_index", F.col("rank") - 1).drop("rank")
+
+
 def term_list(vocabulary: DataFrame) -> list[str]:
     """The terms of a vocabulary from :func:`rank_terms`, whose size is bounded, in index order."""
     return vocabulary.select("term_index", "term").toArrow().sort_by("term_index")["term"].to_pylist()
@@ -155,8 +161,8 @@ def scaled_counts(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return entries.select(*documents.drop("words").columns, "term", "term_std", scaled.alias("scaled"))
 
 
-def _contenders(counts: DataFrame, size: int) -> DataFrame:
-    """The terms that are frequent enough to be among the first ``size``.
+def _contenders(counts: DataFrame, size: int, group: Column) -> DataFrame:
+    """The terms that are frequent enough to be among the first ``size`` of their group.
 
     A top list takes ``size`` rows from every task into one. For a long list that is too many, so the
     least count that can still get in is first read off the short table of how many terms have each count.
@@ -164,7 +170,9 @@ def _contenders(counts: DataFrame, size: int) -> DataFrame:
     terms = store(counts)
     if terms.count <= size:
         return terms.rows
-    at_least = F.sum("count").over(Window.orderBy(F.desc("total_count")))
-    tally = terms.rows.groupBy("total_count").count().withColumn("at_least", at_least)
-    cutoff = tally.where(F.col("at_least") >= size).agg(F.max("total_count")).scalar()
-    return terms.rows.where(F.col("total_count") >= cutoff)
+    grouped = terms.rows.withColumn("_group", group)
+    before = F.sum("count").over(Window.partitionBy("_group").orderBy(F.desc("total_count"))) - F.col("count")
+    tally = grouped.groupBy("_group", "total_count").count().withColumn("before", before)
+    one_per_group = tally.where(F.col("before") < size).groupBy("_group").agg(F.min("total_count").alias("_cutoff"))
+    reaching = grouped.join(F.broadcast(one_per_group), "_group").where(F.col("total_count") >= F.col("_cutoff"))
+    return reaching.select(counts.columns)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.jobs import training
-from offerlake.models import chunks, families, selection
-from offerlake.models.families import ModelSettings
+from offerlake.models import chunks, selection
 from offerlake.models.saved import load_model, with_estimates
+from offerlake.models.settings import BOOSTED_TREES, DECISION_TREE, ELASTIC_NET, FOREST, ISOTONIC, LASSO, ModelSettings
 from offerlake.operators.labels import equal_chunks
 from offerlake.plans import inputs
 from offerlake.plans.features import build_term_vocabulary
@@ -56,29 +56,29 @@ def ensemble_offer_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_chunk_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge 41 boosted models of word counts, each from its own chunk, and score all pairs, a fifth held out."""
-    path, settings = inputs.mean_file(spark, data_dir), _settings(spark, data_dir, families.BOOSTED_TREES)
+    path, settings = inputs.mean_file(spark, data_dir), _settings(spark, data_dir, BOOSTED_TREES)
     folder = scratch_path(spark, "models")
     return training.train_ensemble(spark, path, folder, training.BOOSTED_MEMBERS, settings).scored
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn salary from word counts with gradient-boosted trees."""
-    return _fit(spark, data_dir, families.BOOSTED_TREES)
+    return _fit(spark, data_dir, BOOSTED_TREES)
 
 
 def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn salary from word counts with one regression tree."""
-    return _fit(spark, data_dir, families.DECISION_TREE)
+    return _fit(spark, data_dir, DECISION_TREE)
 
 
 def fit_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn salary as a linear function of word counts, with L1 and L2 penalties."""
-    return _fit(spark, data_dir, families.ELASTIC_NET)
+    return _fit(spark, data_dir, ELASTIC_NET)
 
 
 def fit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn salary as a linear function of scaled word counts, with an L1 penalty."""
-    return _fit(spark, data_dir, families.LASSO)
+    return _fit(spark, data_dir, LASSO)
 
 
 def fit_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def fit_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = inputs.mean_salary_pairs(spark, data_dir)
     if pairs.isEmpty():
         return no_rows(spark, "term_count int, term string, pairs bigint, mean_salary double, fitted double")
-    training.train(pairs, model_path, _settings(spark, data_dir, families.ISOTONIC))
+    training.train(pairs, model_path, _settings(spark, data_dir, ISOTONIC))
     return selection.isotonic_steps(load_model(spark, model_path), spread(pairs, "line_no"))
 
 
@@ -117,7 +117,7 @@ def _merged_forests(spark: SparkSession, data_dir: str) -> tuple[Model, DataFram
     return load_model(spark, model_path), chunked
 
 
-def _settings(spark: SparkSession, data_dir: str, family: str = families.FOREST) -> ModelSettings:
+def _settings(spark: SparkSession, data_dir: str, family: str = FOREST) -> ModelSettings:
     return ModelSettings(family, stop_words=tuple(inputs.stop_words(spark, data_dir)))
 
 

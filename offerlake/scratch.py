@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """An unused folder that every executor can reach, and that its user may remove again."""
+    return OwnFolder(spark, _scratch_root(spark))
+
+
 @dataclass(frozen=True)
 class Stored:
     """An intermediate result that has been written down, and how large it turned out."""
@@ -36,6 +41,16 @@ class Stored:
         """Free the space now, for work that would otherwise pile up tables. The rows are then unreadable."""
         self._folder.remove()
 
+    def replaced_by(self, rows: DataFrame) -> Stored:
+        """Store the next step's rows, which may read these, and then discard these."""
+        following = store(rows)
+        self.discard()
+        return following
+
+    def read_by(self, spark: SparkSession) -> Stored:
+        """The same table in another session."""
+        return replace(self, rows=spark.read.schema(self.rows.schema).parquet(self._folder.path))
+
 
 def store(rows: DataFrame) -> Stored:
     """Compute rows once into a shared table, which cuts their lineage and outlives any executor.
@@ -43,7 +58,7 @@ def store(rows: DataFrame) -> Stored:
     The table lasts until the application ends.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(spark, _scratch_root(spark))
+    folder = scratch_folder(spark)
     written = Observation()
     rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.path)
     folder.remove_at_exit()

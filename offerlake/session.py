@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -42,6 +43,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@lru_cache(maxsize=16)
+def fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session for many short jobs of a known size, which need not be planned again between stages.
+
+    It is kept for later callers, because Spark compiles its generated code once for each session.
+    """
+    sized = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+        # The JVM only interprets a longer method, which is far slower than running the operators one by one.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+    }
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), sized)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block reads them several times."""

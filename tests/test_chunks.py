@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlake.jobs.training import merge_chunks, train_ensemble
-from offerlake.models import chunks, families
+from offerlake.models import chunks
 from offerlake.models.ensemble import Ensemble, saved_members
-from offerlake.models.families import ModelSettings
-from offerlake.models.pipelines import load_stages
+from offerlake.models.families import fit_model
 from offerlake.models.saved import load_model, with_estimates
+from offerlake.models.settings import BOOSTED_TREES, ELASTIC_NET, TREE_FAMILIES, ModelSettings
 from offerlake.models.trees import TermCounts, fit_boosted, fit_forest
 from offerlake.operators.labels import chunks_of_size, equal_chunks
 from offerlake.plans import inputs, training
@@ -122,7 +122,7 @@ def test_a_stopped_training_fits_only_the_missing_chunks(spark, chunked, tmp_pat
 
 def test_boosted_members_are_averaged_whole_and_score_new_text(spark, chunked, tmp_path):
     folder, model_path = str(tmp_path / "members"), str(tmp_path / "model")
-    chunks.train_small_chunks(chunked, folder, ModelSettings(families.BOOSTED_TREES))
+    chunks.train_small_chunks(chunked, folder, ModelSettings(BOOSTED_TREES))
     merge_chunks(spark, folder, model_path, [0, 2])
 
     texts = frame(spark, "description string", [("senior data engineer",), ("",), (" ",), (None,)])
@@ -155,16 +155,16 @@ def test_a_chunk_too_large_for_one_task_is_refused_rather_than_fitted_otherwise(
         chunks.train_small_chunks(chunked, str(tmp_path))
 
 
-@pytest.mark.parametrize("family", families.TREE_FAMILIES)
+@pytest.mark.parametrize("family", TREE_FAMILIES)
 def test_a_large_chunk_gets_the_very_model_of_a_single_fit(spark, chunked, tmp_path, family):
     settings, own = ModelSettings(family, trees=3), chunked.where("chunk = 1")
     chunks.train_large_chunks(own, str(tmp_path / "members"), settings)
-    saved, direct = chunks.load_chunk(spark, str(tmp_path / "members"), 1), families.fit_model(own, settings)
+    saved, direct = chunks.load_chunk(spark, str(tmp_path / "members"), 1), fit_model(own, settings)
     assert_same_rows(*(tuples(with_estimates(model, chunked), "line_no", "prediction") for model in (saved, direct)))
 
 
 def test_boosted_members_learn_their_own_vocabulary_and_beat_the_mean_together(spark, learnable_dir, tmp_path):
-    settings = ModelSettings(families.BOOSTED_TREES, stop_words=("the", "our"), trees=4)
+    settings = ModelSettings(BOOSTED_TREES, stop_words=("the", "our"), trees=4)
     result = train_ensemble(spark, inputs.mean_file(spark, learnable_dir), str(tmp_path), 3, settings)
     rows = sorted(records(result.scored), key=lambda row: row["line_no"])
     learned = [row for place, row in enumerate(rows) if place % 5 != 4]
@@ -175,17 +175,33 @@ def test_boosted_members_learn_their_own_vocabulary_and_beat_the_mean_together(s
     assert result.rmse < 0.75 * result.baseline_rmse
 
     member = saved_members(spark, f"{tmp_path}/members").where("chunk = 2").first()
-    vocabulary = load_stages(spark, f"{tmp_path}/members/{member.pipeline}", member.stages).stages[2].vocabulary
     own = {row["line_no"] for row in learned if row["chunk"] == 2}
     pairs = tuples(inputs.mean_salary_pairs(spark, learnable_dir), "line_no", "description")
     words = {word for line, text in pairs if line in own for word in text.lower().split()}
-    assert set(vocabulary) == words - {"the", "our"}
+    assert set() < set(member.trees.terms) - {None} <= words - {"the", "our"}
+    alone = fit_model(inputs.mean_salary_pairs(spark, learnable_dir).where(F.col("line_no").isin(own)), settings)
+    assert member.trees.asDict() == vars(alone.members[0])
+
+
+def test_forty_one_boosted_members_fit_their_chunks_and_beat_the_mean_together(spark, sample_dir):
+    rows = sorted(records(training.boosted_chunk_ensemble(spark, sample_dir)), key=lambda row: row["line_no"])
+    learned, held_out = [row for row in rows if row["chunk"] is not None], rows[4::5]
+    assert [row["chunk"] for row in learned] == [41 * place // len(learned) for place in range(len(learned))]
+    assert all(len(row["member_predictions"]) == 41 for row in rows)
+    assert all(row["prediction"] == pytest.approx(fmean(row["member_predictions"])) for row in rows)
+
+    means = [fmean(row["salary"] for row in learned if row["chunk"] == chunk) for chunk in range(41)]
+    own_error = rmse((row["salary"], row["member_predictions"][row["chunk"]]) for row in learned)
+    assert own_error <= 0.7 * rmse((row["salary"], means[row["chunk"]]) for row in learned)
+    mean = fmean(row["salary"] for row in learned)
+    error = rmse((row["salary"], row["prediction"]) for row in held_out)
+    assert error < rmse((row["salary"], mean) for row in held_out)
 
 
 def test_other_families_are_saved_per_chunk_and_merged_too(spark, tmp_path):
     rows = [(n, n // 4, "sql " * (n % 4), 50e3 + (n // 4 + 1) * 1e3 * (n % 4)) for n in range(8)]
     pairs = frame(spark, "line_no bigint, chunk bigint, description string, salary double", rows)
-    folder, settings = str(tmp_path / "members"), ModelSettings(families.ELASTIC_NET)
+    folder, settings = str(tmp_path / "members"), ModelSettings(ELASTIC_NET)
     assert [chunks.train_large_chunks(pairs, folder, settings) for _ in range(2)] == [2, 0]
 
     text = frame(spark, "description string", [("sql " * 10,)])
