@@ -7,44 +7,63 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offerlake.operators.ranking import latest
 from offerlake.sources.keyed_table import KeyedTable
 
 COMPARED_COLUMNS = ["name", "location", "tags", "company", "content"]
 
-_SIGHTING = """
-    _id string, fetch_day date, feed string, record_id bigint,
-    name string, location string, tags array<string>, company string, content string"""
+_SIGHTING = "_id string, fetch_day date, feed string, record_id bigint, digest string"
+_CONTENT = """
+    _id string, digest string, name string, location string, tags array<string>, company string, content string"""
 
 
 class OfferHistory:
-    """Stores what each id showed on each day, and derives the versions from that.
+    """Stores a digest of what each id showed on each day, and each different content once.
 
-    A day that lands late can split a version in two, which the versions alone could not tell. Days may
-    therefore be merged in any order, and again. An id has one row a day, so the calendar bounds its window.
+    A day that lands late can split a version in two, which the versions alone could not tell. They are
+    therefore derived from the digests, and days may be merged in any order, and again. An id has one
+    narrow row a day, so the calendar bounds its window.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._sightings = KeyedTable(
             spark,
-            path,
+            f"{path}/sightings",
             _SIGHTING,
             key=F.struct("_id", "fetch_day"),
             order=["feed", "record_id"],
             # By month of fetch, so that the months before a new day are left alone.
             segment=F.date_format("fetch_day", "yyyyMM"),
         )
+        month = F.substring("_id", 1, 6)
+        self._contents = KeyedTable(spark, f"{path}/contents", _CONTENT, key=F.col("digest"), order=[], segment=month)
 
     def merge(self, offers: DataFrame) -> int:
         """Add offers of any days, of which an id's last of the day counts; returns how many have an id."""
-        return self._sightings.merge(offers.where(F.col("_id").isNotNull()))
+        shown = F.struct("_id", *(name for name in COMPARED_COLUMNS if name in offers.columns))
+        named = offers.where(F.col("_id").isNotNull()).withColumn("digest", F.sha2(F.to_json(shown), 256))
+        # Contents go first, so that a merge that stops leaves no sighting without one.
+        unseen = latest(named, ["digest"], ["fetch_day"]).join(self._contents.read(), "digest", "left_anti")
+        self._contents.merge(unseen)
+        return self._sightings.merge(named)
 
     def versions(self) -> DataFrame:
         """One row per run of days on which an id showed the same values; days of absence end none."""
+        return self._with_contents(self._runs())
+
+    def as_of(self, day: date) -> DataFrame:
+        """The versions that were current on a day."""
+        is_current = (F.col("valid_from") <= day) & F.coalesce(F.col("valid_to") > day, F.lit(True))
+        return self._with_contents(self._runs().where(is_current))
+
+    def _with_contents(self, runs: DataFrame) -> DataFrame:
+        return runs.join(self._contents.read().drop("_id"), "digest").drop("digest")
+
+    def _runs(self) -> DataFrame:
         by_day = Window.partitionBy("_id").orderBy("fetch_day")
-        shown = F.struct(*COMPARED_COLUMNS)
         sightings = self._sightings.read().withColumns(
             {
-                "starts": ~shown.eqNullSafe(F.lag(shown).over(by_day)),
+                "starts": ~F.col("digest").eqNullSafe(F.lag("digest").over(by_day)),
                 "seen_before": F.lag("fetch_day").over(by_day),
                 "final_day": F.max("fetch_day").over(Window.partitionBy("_id")),
             }
@@ -57,9 +76,5 @@ class OfferHistory:
             F.coalesce(F.lead("seen_before").over(by_day), "final_day").alias("last_seen"),
             "feed",
             "record_id",
-            *COMPARED_COLUMNS,
+            "digest",
         )
-
-    def as_of(self, day: date) -> DataFrame:
-        """The versions that were current on a day."""
-        return self.versions().where((F.col("valid_from") <= day) & F.coalesce(F.col("valid_to") > day, F.lit(True)))

@@ -3,31 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerlake.buckets import bucket_of, read_buckets, write_buckets
 from offerlake.files import Files, Versions
 from offerlake.operators.ranking import latest
 from offerlake.session import no_rows
 
-BROADCAST_KEYS = 2_000_000
 MOST_LAYERS = 8
+BUCKET_BYTES = 256 * 1024 * 1024
 
-# For each segment, the versions that hold a layer of it, oldest first.
-Layers = dict[str, list[str]]
+_MOST_BUCKETS = 65_536
+_BOOKKEEPING = "_key string, _segment string, _deleted boolean, _layer string"
+
+
+class Layer(NamedTuple):
+    """What one version wrote of one segment."""
+
+    version: str
+    buckets: int
+    size: int
+
+
+# The layers of each segment, oldest first.
+Layers = dict[str, list[Layer]]
 
 
 class KeyedTable:
-    """Of all rows ever merged with one ``key``, holds the one that is greatest in ``order``.
+    """Of all rows ever merged with one ``key``, holds the one that is greatest in ``order``, unless it was deleted.
 
     Merging is therefore safe to repeat and to do out of order. The table is cut into segments by
-    ``segment``, a short alphanumeric text that follows from the key. A merge writes only its batch,
-    as a new layer of the segments that it touches, and readers resolve the layers by key. A segment
-    with more than ``MOST_LAYERS`` is compacted. Each write is a new version, so readers never see
-    half of one. There must be only one writer at a time.
+    ``segment``, a short alphanumeric text that follows from the key. A merge writes only its batch, as a
+    new layer of the segments that it touches, and a segment with more than ``MOST_LAYERS`` is compacted.
+
+    Layers are bucketed by key, so all rows of a key meet in one task and a read shuffles nothing. The
+    number of buckets doubles as the segments being merged into grow. Each write is a new version, so
+    readers never see half of one. There must be only one writer at a time.
     """
 
     def __init__(
@@ -36,41 +51,46 @@ class KeyedTable:
         self._spark = spark
         self._versions = Versions(spark, path)
         self._schema = StructType.fromDDL(schema)
+        self._stored_schema = StructType.fromDDL(f"{schema}, {_BOOKKEEPING}")
         self._key = key
         self._order = list(order)
         self._segment = segment
 
     def segments(self) -> list[str]:
-        return sorted(self._state()["layers"])
+        return sorted(self._state()[0])
 
     def read(self, segments: Collection[str] | None = None) -> DataFrame:
         """The current rows of some segments, or of all; none if nothing has been merged yet."""
-        state = self._state()
-        wanted = {name: layers for name, layers in state["layers"].items() if segments is None or name in segments}
-        return self._resolve(wanted, state["rows"]).drop("_layer")
+        wanted = {name: layers for name, layers in self._state()[0].items() if segments is None or name in segments}
+        return self._resolve(wanted).where(~F.col("_deleted")).select(self._schema.names)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of the segments that ``rows`` fall into."""
         return self.read({name for (name,) in rows.select(self._segment).distinct().collect()})
 
-    def merge(self, batch: DataFrame) -> int:
+    def merge(self, batch: DataFrame, deleted: DataFrame | None = None) -> int:
         """Merge a batch, which is read once, creating the table if need be; returns the batch's number of rows.
 
-        Columns that the batch lacks are null. On a tie in ``order`` the batch wins.
+        Columns that the batch lacks are null. On a tie in ``order`` the batch wins. The rows ``deleted`` go
+        in the same version. Their key and order are remembered, so only a greater row brings a key back.
         """
-        columns = [
-            (F.col(f.name) if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in self._schema
-        ]
         seen = Observation()
-        rows = batch.select(*columns).observe(seen, F.count("*").alias("rows"))
-        written = self._commit(latest(rows, [self._key], self._order), replaced={})
+        rows = self._keyed(batch).observe(seen, F.count("*").alias("rows"))
+        if deleted is not None:
+            rows = rows.union(self._keyed(deleted, is_deleted=True))
+        has_written = self._commit(self._one_per_key(rows), replaced={})
         self._compact()
-        return seen.get["rows"] if written else 0
+        return seen.get["rows"] if has_written else 0
+
+    def update(self, rows: DataFrame) -> None:
+        """Replace all current rows by ``rows``, which have the same keys, and leave one layer of each segment."""
+        layers, _ = self._state()
+        deletions = self._resolve(layers).where("_deleted").drop("_layer")
+        self._commit(self._keyed(rows).union(deletions), replaced=layers)
 
     def live_folders(self) -> list[str]:
         """The folders that the current version reads."""
-        return self._folders(self._state()["layers"])
+        return self._folders(self._state()[0])
 
     def expired_folders(self, versions_kept: int = 2) -> list[str]:
         """The folders that none of the last ``versions_kept`` versions reads, and that storage may drop.
@@ -78,7 +98,7 @@ class KeyedTable:
         A version that nothing refers to is listed whole. Keep enough versions to outlast the slowest reader.
         """
         kept = self._versions.committed(versions_kept)
-        needed = {folder for _, record in kept for folder in self._folders(record["layers"])}
+        needed = {folder for _, record in kept for folder in self._folders(_layers_in(record))}
         files, expired = Files(self._spark), []
         for version in self._versions.folders():
             if kept and version < kept[-1][0]:
@@ -87,61 +107,92 @@ class KeyedTable:
                 expired += [version] if unused == layers else unused
         return expired
 
+    def _keyed(self, batch: DataFrame, is_deleted: bool = False) -> DataFrame:
+        """Rows in the stored form. A deleted one keeps no values but its order."""
+
+        def typed(kept: Collection[str]) -> list[str]:
+            values = ((f"`{f.name}`" if f.name in kept else "NULL", f) for f in self._schema)
+            return [f"CAST({value} AS {f.dataType.simpleString()}) AS `{f.name}`" for value, f in values]
+
+        key = F.to_json(F.array(self._key), {"timeZone": "UTC", "timestampFormat": "yyyyMMddHHmmssSSSSSS"})
+        added = {"_key": key, "_segment": self._segment, "_deleted": F.lit(is_deleted)}
+        rows = batch.selectExpr(*typed(batch.columns)).withColumns(added)
+        return rows.selectExpr(*typed(self._order), *added) if is_deleted else rows
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, ["_key"], [*self._order, "_deleted"])
+
     def _compact(self) -> None:
-        """Fold the layers of crowded segments. A first layer joins in only once the rest has grown to half its
-        size, so a large segment is not rewritten for the sake of a few small batches.
+        """Fold layers that have too few buckets, and, once a segment is crowded, those of all half-crowded ones.
+
+        A first layer joins in only once the rest has grown to half its size, so a large segment is not
+        rewritten for the sake of a few small batches.
         """
-        state, files, folded = self._state(), Files(self._spark), {}
-        for name, layers in state["layers"].items():
-            if len(layers) > MOST_LAYERS:
-                first, *rest = map(files.size, self._folders({name: layers}))
-                folded[name] = layers if 2 * sum(rest) >= first else layers[1:]
+        (layers, buckets), folded = self._state(), {}
+        is_due = any(len(own) > MOST_LAYERS for own in layers.values())
+        for name, (first, *rest) in layers.items():
+            if rest and any(layer.buckets != buckets for layer in (first, *rest)):
+                folded[name] = [first, *rest]
+            elif is_due and 2 * len(rest) >= MOST_LAYERS:
+                folded[name] = [first, *rest] if 2 * sum(layer.size for layer in rest) >= first.size else rest
         if folded:
-            self._commit(self._resolve(folded, state["rows"]).drop("_layer"), replaced=folded)
+            self._commit(self._resolve(folded).drop("_layer"), replaced=folded)
 
-    def _resolve(self, layers: Layers, rows_of: dict[str, int]) -> DataFrame:
-        """The winning rows. Those of a first layer are not shuffled unless a later layer has their key."""
+    def _resolve(self, layers: Layers) -> DataFrame:
+        """The winning rows, deletions included. Winners are chosen on narrow columns, so no text is sorted."""
         settled = self._scan({name: own for name, own in layers.items() if len(own) == 1})
         layered = {name: own for name, own in layers.items() if len(own) > 1}
         if not layered:
             return settled
-        first = self._scan({name: own[:1] for name, own in layered.items()})
-        later = self._scan({name: own[1:] for name, own in layered.items()})
-        if sum(rows_of[version] for version in {v for own in layered.values() for v in own[1:]}) <= BROADCAST_KEYS:
-            # Key hashes have a fixed size. One that matches by chance only sends a row to a contest it wins.
-            hashes = F.broadcast(later.select(F.xxhash64(self._key).alias("_hash")))
-            named = F.xxhash64(self._key) == F.col("_hash")
-            settled = settled.union(first.join(hashes, named, "left_anti"))
-            first = first.join(hashes, named, "left_semi")
-        return settled.union(latest(first.union(later), [self._key], [*self._order, "_layer"]))
-
-    def _commit(self, rows: DataFrame, replaced: Layers) -> int:
-        """Write rows as the newest layer of their segments, in place of the ``replaced`` ones."""
-        state, seen = self._state(), Observation()
+        rows = self._scan(layered, by_bucket=True)
+        winner = F.max(F.struct(*self._order, "_deleted", "_layer"))["_layer"].alias("_winner")
+        contests = rows.groupBy(F.col("_key").alias("_contested")).agg(winner, F.count("*").alias("_rivals"))
+        loses = (F.col("_key") == F.col("_contested")) & (F.col("_layer") != F.col("_winner"))
+        return settled.union(rows.join(contests.where("_rivals > 1").hint("shuffle_hash"), loses, "left_anti"))
+
+    def _commit(self, rows: DataFrame, replaced: Layers) -> bool:
+        """Write rows as the newest layer of their segments, in place of the ``replaced`` ones; true if any."""
+        (layers, buckets), files = self._state(), Files(self._spark)
         with self._versions.next() as (folder, record):
             version = folder.rsplit("/", 1)[1]
-            placed = rows.withColumns({"_layer": F.lit(version), "segment": self._segment})
-            # Clustered by segment, with large segments split, so that files are few and of even size.
-            clustered = placed.hint("rebalance", "segment")
-            clustered.observe(seen, F.count("*").alias("rows")).write.partitionBy("segment").parquet(folder)
-            layers = dict(state["layers"])
-            for entry in Files(self._spark).names(folder):
-                if entry.startswith("segment="):
-                    name = entry.removeprefix("segment=")
-                    layers[name] = [*(v for v in layers.get(name, []) if v not in replaced.get(name, [])), version]
-            counts = state["rows"] | {version: seen.get["rows"]}
-            record |= {"layers": layers, "rows": {v: counts[v] for own in layers.values() for v in own}}
-        return counts[version]
-
-    def _state(self) -> dict[str, Any]:
+            places = {"_layer": F.lit(version), "segment": F.col("_segment"), "_bucket": bucket_of("_key", buckets)}
+            # Clustered by file, with large ones split, so that files are few and of even size.
+            clustered = rows.withColumns(places).hint("rebalance", "segment", "_bucket").drop("_bucket")
+            write_buckets(clustered, folder, "_key", buckets, ["segment"])
+
+            written = [name.removeprefix("segment=") for name in files.names(folder) if name.startswith("segment=")]
+            layers = {name: [one for one in own if one not in replaced.get(name, ())] for name, own in layers.items()}
+            for name in written:
+                layers.setdefault(name, []).append(Layer(version, buckets, files.size(f"{folder}/segment={name}")))
+            needed = sum(layer.size for name in written for layer in layers[name]) // BUCKET_BYTES
+            record["layers"] = {name: own for name, own in layers.items() if own}
+            record["buckets"] = max(buckets, min(1 << needed.bit_length(), _MOST_BUCKETS))
+        return bool(written)
+
+    def _state(self) -> tuple[Layers, int]:
+        """The current layers, and the number of buckets that new ones get."""
         current = self._versions.current()
-        return current[1] if current else {"layers": {}, "rows": {}}
+        return (_layers_in(current[1]), current[1]["buckets"]) if current else ({}, 1)
 
     def _folders(self, layers: Layers) -> list[str]:
-        return [f"{self._versions.path}/{version}/segment={name}" for name in layers for version in layers[name]]
+        return [f"{self._versions.path}/{folder}" for folder in _relative_folders(layers)]
 
-    def _scan(self, layers: Layers) -> DataFrame:
-        schema = StructType(list(self._schema)).add("_layer", "string")
+    def _scan(self, layers: Layers, by_bucket: bool = False) -> DataFrame:
         if not layers:
-            return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*self._folders(layers))
+            return no_rows(self._spark, self._stored_schema)
+        # Numbers of buckets differ only if a writer stopped before it had compacted. Spark then shuffles.
+        buckets = {layer.buckets for own in layers.values() for layer in own}
+        if by_bucket and len(buckets) == 1:
+            pattern = f"{self._versions.path}/{{{','.join(_relative_folders(layers))}}}"
+            return read_buckets(self._spark, pattern, self._stored_schema, "_key", *buckets)
+        return self._spark.read.schema(self._stored_schema).parquet(*self._folders(layers))
+
+
+def _layers_in(record: dict[str, Any]) -> Layers:
+    if "buckets" not in record:
+        raise ValueError("this table was written without buckets; merge its days into a new one")
+    return {name: [Layer(*layer) for layer in own] for name, own in record["layers"].items()}
+
+
+def _relative_folders(layers: Layers) -> list[str]:
+    return [f"{layer.version}/segment={name}" for name, own in layers.items() for layer in own]
