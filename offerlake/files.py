@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import islice
 from typing import Any
 
@@ -38,6 +39,12 @@ class Files:
         listing = self._java.scala.Predef.genericWrapArray(paths).mkString("\0")
         return sorted(path.rsplit("/", 1)[1] for path in listing.split("\0") if path)
 
+    def stamps(self, folder: str) -> dict[str, list[int]]:
+        """The time of the last change and the length of each data file in a folder."""
+        system, target = self.locate(folder)
+        listed = {status.getPath().getName(): status for status in system.listStatus(target)}
+        return {name: [one.getModificationTime(), one.getLen()] for name, one in listed.items() if name[0] not in "._"}
+
     def size(self, path: str) -> int:
         """The bytes stored below a path."""
         system, target = self.locate(path)
@@ -100,6 +107,38 @@ class OwnFolder:
         self._system.delete(self._target, True)
 
 
+class Manifest:
+    """A JSON object that changes in atomic steps, each of which is a numbered file under one path."""
+
+    # Some file systems cannot refuse a rename onto an existing file, so the threads of one process take turns.
+    _publishing = threading.Lock()
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path, self._files = path, Files(spark)
+
+    def read(self) -> dict[str, Any]:
+        """The object as it is now; empty before the first step."""
+        return next(self.history(), {})
+
+    def history(self) -> Iterator[dict[str, Any]]:
+        """The object after each step, newest first."""
+        return (self._files.read_json(self._step(number)) for number in reversed(self._numbers()))
+
+    def update(self, members: dict[str, Any]) -> None:
+        """Set some members. If another writer takes the step first, its changes are kept and the next one is taken."""
+        while True:
+            with self._publishing, suppress(FileExistsError):
+                last = max(self._numbers(), default=0)
+                before = self._files.read_json(self._step(last)) if last else {}
+                return self._files.publish_json(self._step(last + 1), before | members)
+
+    def _numbers(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self._files.names(self._path) if name.endswith(".json")]
+
+    def _step(self, number: int) -> str:
+        return f"{self._path}/{number:09d}.json"
+
+
 class Versions:
     """Numbered folders under one path, of which the newest committed one is current.
 

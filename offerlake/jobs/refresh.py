@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.numbers import clamped, root_mean_square
 from offerlake.jobs import training
-from offerlake.models.families import ModelSettings
 from offerlake.models.saved import load_model, save_model, with_estimates
+from offerlake.models.settings import ModelSettings
 from offerlake.scratch import store
 from offerlake.sources.lake import COMBINED_OFFERS, Lake
 from offerlake.sources.search import search_table
 
 log = logging.getLogger(__name__)
 
-DAYS_PER_STEP = 28
-
 
 @dataclass(frozen=True)
 class Contest:
@@ -81,12 +79,6 @@ def with_both_estimates(old: Model, new: Model, rows: DataFrame) -> DataFrame:
 
 
 def _estimate_again(lake: Lake, table_path: str, model: Model) -> None:
-    days = lake.stored_days(COMBINED_OFFERS)
-    for first in range(0, len(days), DAYS_PER_STEP):
-        step = days[first : first + DAYS_PER_STEP]
-        # Written aside first, since the folders that are read are the ones to be replaced.
-        scored = store(with_estimates(model, lake.read(COMBINED_OFFERS, step)))
-        lake.replace(COMBINED_OFFERS, scored.rows, step)
-        scored.discard()
+    lake.replace(COMBINED_OFFERS, with_estimates(model, lake.read(COMBINED_OFFERS)))
     table = search_table(lake.spark, table_path)
-    table.merge(with_estimates(model, table.read()))
+    table.update(with_estimates(model, table.read()))

@@ -1,22 +1,31 @@
 """The lake: tables addressed by zone, name, feed and day under any root that Spark can write to.
 
-A day's folder is ``<root>/<zone>/<table>[/feed=<feed>]/fetch_day=<yyyy-MM-dd>``. The day is the
-unit of work: jobs read only the folders of their days, and a rerun replaces only those.
+The day is the unit of work: jobs read only the folders of their days, and a rerun replaces only those.
+A replacement writes ``<root>/<zone>/<table>/_writes/write=<id>[/feed=<feed>]/fetch_day=<yyyy-MM-dd>`` and
+then names those folders in the table's manifest, in one atomic step. A reader therefore sees all of a
+replacement or none of it, and keeps the days that it started with. No file is ever overwritten.
+
+Appended rows, and files from other tools, lie directly in ``<table>[/feed=<feed>]/fetch_day=<yyyy-MM-dd>``.
+They count as part of their day, except for those that were already there when it was last replaced.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from itertools import islice
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerlake.feeds import FEEDS, Feed
-from offerlake.files import Files
+from offerlake.files import Files, Manifest
 from offerlake.session import no_rows
 
 Days = Collection[date]
@@ -32,6 +41,7 @@ class LakeTable:
     per_feed: bool = False
     format: str = "parquet"
     read_options: tuple[tuple[str, str], ...] = ()
+    day: str = "fetch_day"
 
     def as_text(self, whole_files: bool = False) -> LakeTable:
         """The same folders, read as lines of text or as one text per file."""
@@ -40,11 +50,15 @@ class LakeTable:
 
     @property
     def partitions(self) -> list[str]:
-        return ["feed", "fetch_day"] if self.per_feed else ["fetch_day"]
+        return ["feed", self.day] if self.per_feed else [self.day]
 
     @property
     def schema(self) -> str:
-        return self.columns + (", feed string" if self.per_feed else "") + ", fetch_day date"
+        return self.columns + (", feed string" if self.per_feed else "") + f", {self.day} date"
+
+    def part(self, feed: str | None, day: date | None) -> str:
+        """The end of the path of a feed's or a day's folder."""
+        return (f"/feed={feed}" if feed else "") + (f"/{self.day}={day.isoformat()}" if day else "")
 
 
 _OFFER_FIELDS = """
@@ -64,6 +78,16 @@ COMBINED_OFFERS = LakeTable("combined", "job", f"feed string, {_OFFER_FIELDS}, p
 RATING_STATISTICS = LakeTable("usage", "job_statistics", _RATING_FIGURES)
 TOP_RATED = LakeTable("usage", "job_top10", "rank int, tconst string, average_rating double")
 BULK_FILES = LakeTable("export", "job_bulk", "value string", format="text")
+ARCHIVED_OFFERS = LakeTable("archive", "job", COMBINED_OFFERS.schema, day="expired_on")
+BULK_DELETES = LakeTable("export", "job_deletes", "value string", format="text", day="expired_on")
+
+TABLES = {
+    f"{table.zone}/{table.name}": table
+    for table in (
+        *(PAGE_LOG, REJECTED_ANSWERS, RAW_OFFERS, FORMATTED_OFFERS, RATINGS, COMBINED_OFFERS),
+        *(RATING_STATISTICS, TOP_RATED, BULK_FILES, ARCHIVED_OFFERS, BULK_DELETES),
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -83,58 +107,64 @@ class Lake:
         self._files = Files(spark)
 
     def path(self, table: LakeTable, feed: str | None = None, day: date | None = None) -> str:
-        """The folder of a table, of one of its feeds, or of one day."""
-        feed_part = f"/feed={feed}" if feed else ""
-        day_part = f"/fetch_day={day.isoformat()}" if day else ""
-        return f"{self.root}/{table.zone}/{table.name}{feed_part}{day_part}"
+        """The folder of a table, or the one in which a feed's or a day's appended files lie."""
+        return f"{self.root}/{table.zone}/{table.name}{table.part(feed, day)}"
 
     def stored_days(self, table: LakeTable, feeds: Sequence[Feed] = FEEDS) -> list[date]:
-        """The days for which the table has a folder."""
-        return sorted({day for _, day in self._folders(table, None, feeds)})
+        """The days that have been written, even if with no rows."""
+        parts = [*self._manifest(table).read(), *self._appended_parts(table, feeds)]
+        return sorted({_day_in(part) for part in _wanted(parts, table, None, feeds)})
+
+    def folders(self, table: LakeTable, days: Days | None = None, feeds: Sequence[Feed] = FEEDS) -> list[str]:
+        """The folders, or single files, that now make up some days. Other tools should read these and no others."""
+        return [path for paths in self._snapshot(table, days, feeds).values() for path in paths]
+
+    def expired_folders(self, table: LakeTable, versions_kept: int = 2) -> list[str]:
+        """The replaced folders that none of the last ``versions_kept`` manifests names, and that storage may drop."""
+        named = (set(self._written(table, manifest, manifest)) for manifest in self._manifest(table).history())
+        needed = set().union(*islice(named, max(1, versions_kept)))
+        return sorted(filter(self._files.exists, set().union(*named) - needed))
 
     def read(self, table: LakeTable, days: Days | None = None, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-        """The rows of some days, or of all. Days without a folder have no rows."""
-        reader = self.spark.read.format(table.format).schema(table.schema).options(**dict(table.read_options))
-        if days is None or self._is_streamed(table):
-            if not self._files.exists(self.path(table)):
-                return no_rows(self.spark, table.schema)
-            return _only(reader.load(self.path(table)), table, days, feeds)
-        folders = [self.path(table, feed, day) for feed, day in self._folders(table, days, feeds)]
-        if not folders:
-            return no_rows(self.spark, table.schema)
-        return reader.option("basePath", self.path(table)).load(folders)
+        """The rows that some days, or all, have at this moment. Days without a folder have no rows."""
+
+        def scan(paths: list[str], **options: str) -> DataFrame:
+            rows = self.spark.read.load(paths, table.format, table.schema, **dict(table.read_options), **options)
+            return rows.drop("write")
+
+        if self._is_streamed(table):
+            return _only(scan([self.path(table)]), table, days, feeds)
+        scans = [scan(paths, basePath=base) for base, paths in self._snapshot(table, days, feeds).items() if paths]
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, table.schema)
 
     def replace(
         self, table: LakeTable, rows: DataFrame, days: Days | None = None, feeds: Sequence[Feed] = FEEDS
     ) -> Written:
-        """Make ``rows`` the whole content of ``days``, or of the days that they belong to.
+        """Make ``rows`` the whole content of ``days``, or of the days that they belong to, all at once.
 
-        All days are written by one job and swapped in when it commits. A given day that gets no
-        rows is emptied, so nothing of an earlier run is left behind.
+        A given day that gets no rows is emptied. The rows may be computed from the days that they replace,
+        and jobs that replace other days or feeds of the table may run at the same time.
         """
         if self._is_streamed(table):
             raise ValueError(f"{self.path(table)} is kept by a stream; give batch jobs their own lake root")
-        outdated = set(self._folders(table, days, feeds)) if days is not None else set()
         feed = F.col("feed") if table.per_feed else F.lit(None).cast("string")
-        seen = Observation()
+        seen, write = Observation(), f"w{uuid.uuid4().hex}"
         observed = _only(rows, table, days, feeds).observe(
             seen,
             F.count("*").alias("rows"),
-            F.collect_set(F.struct(feed, F.col("fetch_day").cast("string"))).alias("folders"),
-        )
-        (
-            observed.write.format(table.format)
-            .mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", ignoreNullFields="false")
-            .partitionBy(*table.partitions)
-            .save(self.path(table))
+            F.collect_set(F.struct(feed, F.col(table.day).cast("string"))).alias("folders"),
         )
-        metrics = seen.get
-        filled = {(name, date.fromisoformat(day)) for name, day in metrics["folders"]}
-        for name, day in outdated - filled:
-            blank = no_rows(self.spark, table.columns).write.format(table.format)
-            blank.mode("overwrite").save(self.path(table, name, day))
-        return Written(metrics["rows"], sorted({day for _, day in filled}))
+        writer = observed.write.format(table.format).options(ignoreNullFields="false").partitionBy(*table.partitions)
+        writer.save(f"{self.path(table)}/_writes/write={write}")
+
+        metrics, manifest, appended = seen.get, self._manifest(table), self._appended_parts(table, feeds)
+        filled = {table.part(name, date.fromisoformat(day)) for name, day in metrics["folders"]}
+        outdated = [] if days is None else _wanted([*manifest.read(), *appended], table, days, feeds)
+        entries = {part: {"write": write if part in filled else None, "hides": {}} for part in {*filled, *outdated}}
+        for part in entries.keys() & appended:
+            entries[part]["hides"] = self._files.stamps(self.path(table) + part)
+        manifest.update(entries)
+        return Written(metrics["rows"], sorted(set(map(_day_in, filled))))
 
     def append(self, table: LakeTable, rows: DataFrame) -> None:
         """Add rows to their days' folders."""
@@ -145,16 +175,30 @@ class Lake:
         writer = rows.writeStream.format(table.format).partitionBy(*table.partitions)
         return writer.option("path", self.path(table))
 
-    def _folders(
-        self, table: LakeTable, days: Days | None, feeds: Sequence[Feed]
-    ) -> list[tuple[str | None, date]]:
-        wanted = None if days is None else set(days)
-        found = []
-        for feed in [feed.name for feed in feeds] if table.per_feed else [None]:
-            for name in self._files.names(self.path(table, feed)):
-                if name.startswith("fetch_day="):
-                    found.append((feed, date.fromisoformat(name.removeprefix("fetch_day="))))
-        return [(feed, day) for feed, day in found if wanted is None or day in wanted]
+    def _manifest(self, table: LakeTable) -> Manifest:
+        return Manifest(self.spark, f"{self.path(table)}/_manifests")
+
+    def _snapshot(self, table: LakeTable, days: Days | None, feeds: Sequence[Feed]) -> dict[str, list[str]]:
+        """The current paths of some days, under the folder at which their partition columns begin."""
+        manifest, appended = self._manifest(table).read(), []
+        for part in _wanted(self._appended_parts(table, feeds), table, days, feeds):
+            folder, hidden = self.path(table) + part, manifest.get(part, {}).get("hides")
+            if hidden:
+                stamps = self._files.stamps(folder)
+                appended += [f"{folder}/{name}" for name in sorted(stamps) if stamps[name] != hidden.get(name)]
+            else:
+                appended.append(folder)
+        written = self._written(table, manifest, _wanted(manifest, table, days, feeds))
+        return {f"{self.path(table)}/_writes": written, self.path(table): appended}
+
+    def _written(self, table: LakeTable, manifest: dict[str, Any], parts: Collection[str]) -> list[str]:
+        writes = ((manifest[part]["write"], part) for part in parts)
+        return [f"{self.path(table)}/_writes/write={write}{part}" for write, part in writes if write]
+
+    def _appended_parts(self, table: LakeTable, feeds: Sequence[Feed]) -> set[str]:
+        parents = [table.part(feed.name, None) for feed in feeds] if table.per_feed else [""]
+        listed = ((parent, name) for parent in parents for name in self._files.names(self.path(table) + parent))
+        return {f"{parent}/{name}" for parent, name in listed if name.startswith(f"{table.day}=")}
 
     def _is_streamed(self, table: LakeTable) -> bool:
         """A streaming sink lists its committed files in a log, which readers must go through."""
@@ -166,7 +210,17 @@ def days_of(rows: DataFrame) -> list[date]:
     return sorted(day for (day,) in rows.select("fetch_day").distinct().collect())
 
 
+def _day_in(part: str) -> date:
+    return date.fromisoformat(part.rpartition("=")[2])
+
+
+def _wanted(parts: Collection[str], table: LakeTable, days: Days | None, feeds: Sequence[Feed]) -> list[str]:
+    """Those of some days' parts that belong to the given days and feeds, in order."""
+    of_feeds = tuple(f"{table.part(feed.name, None)}/" for feed in feeds) if table.per_feed else ""
+    return sorted(part for part in parts if part.startswith(of_feeds) and (days is None or _day_in(part) in days))
+
+
 def _only(rows: DataFrame, table: LakeTable, days: Days | None, feeds: Sequence[Feed]) -> DataFrame:
     if table.per_feed:
         rows = rows.where(F.col("feed").isin([feed.name for feed in feeds]))
-    return rows if days is None else rows.where(F.col("fetch_day").isin(list(days)))
+    return rows if days is None else rows.where(F.col(table.day).isin(list(days)))

@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlake.jobs import daily, refresh, training
-from offerlake.models import families
-from offerlake.models.families import ModelSettings
 from offerlake.models.saved import load_model, with_estimates
+from offerlake.models.settings import DECISION_TREE, ModelSettings
 from offerlake.plans import dataflow, inputs
 from offerlake.sources.lake import COMBINED_OFFERS
 from offerlake.sources.search import search_table
@@ -16,7 +15,7 @@ from tests.support import records, tuples
 @pytest.mark.parametrize(("old_depth", "new_depth"), [(1, 5), (5, 1)])
 def test_only_the_better_model_serves(spark, lake, learnable_dir, tmp_path, old_depth, new_depth):
     model_path, table_path = str(tmp_path / "model"), str(tmp_path / "table")
-    old, new = (ModelSettings(families.DECISION_TREE, depth=depth) for depth in (old_depth, new_depth))
+    old, new = (ModelSettings(DECISION_TREE, depth=depth) for depth in (old_depth, new_depth))
     training.train(inputs.mean_salary_pairs(spark, learnable_dir), model_path, old)
     offers = inputs.offers(spark, learnable_dir)
     days = lake.replace(COMBINED_OFFERS, with_estimates(load_model(spark, model_path), offers)).days
@@ -26,11 +25,11 @@ def test_only_the_better_model_serves(spark, lake, learnable_dir, tmp_path, old_
     files = inputs.mean_file(spark, learnable_dir), inputs.band_file(spark, learnable_dir)
     contest = refresh.refresh_model(lake, *files, model_path, table_path, new)
     serving = load_model(spark, model_path)
-    assert contest.promoted == (new_depth == 5) and serving.stages[-1].depth == 5
+    assert contest.promoted == (new_depth == 5) and serving.depth == 5
 
     zone, table = lake.read(COMBINED_OFFERS), search_table(spark, table_path)
     assert (stored == [zone.inputFiles(), table.live_folders()]) != contest.promoted
-    assert zone.count() == offers.count()
+    assert zone.count() == offers.count() and len(table.live_folders()) == len(table.segments())
     for rows in (zone, table.read()):
         assert tuples(rows) == tuples(with_estimates(serving, rows), *rows.columns)
 
