@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+
+from offerlake.sources.quoted_records import read_quoted_records
 
 # Fields are quoted, may span lines, and double their quotes; backslash and NUL are ordinary characters.
 _DIALECT = {
@@ -21,6 +22,8 @@ _DIALECT = {
 # A bare empty field is null. Spark would also read a quoted one as null unless the text that
 # stands for null is something else, so it is set to a pair of Unicode non-characters.
 _NULL_TEXT = "\ufdd0\ufdd1"
+# ``from_csv`` takes U+FFFF for the end of a line, so another such pair stands in for it while a record is parsed.
+_LINE_END, _LINE_END_TEXT = "\uffff", "\ufdd2\ufdd3"
 
 
 @dataclass(frozen=True)
@@ -39,24 +42,28 @@ class SalaryFile:
         """Read a file, or a folder of files, into ``line_no`` and the declared columns.
 
         Columns are found by their header, so their order and any others do not matter. A value that
-        does not fit its type is null. Records without a ``line_no`` are numbered in the order read.
-        A file with multi-line fields cannot be split, so large inputs should come as many files,
-        all with the same header.
+        does not fit its type is null. Without a ``line_no`` column, a record gets the line on which it starts.
+        All files must have the same header. Even a single one is parsed by many tasks.
         """
-        options = {**_DIALECT, "sep": self.separator, "multiLine": "true", "nullValue": _NULL_TEXT}
-        first_line = spark.read.options(**options).csv(path).columns
-        if first_line and first_line[-1].endswith("\r"):
-            options["lineSep"] = "\r\n"
+        options = {**_DIALECT, "sep": self.separator, "nullValue": _NULL_TEXT}
+        first_line = spark.read.options(**options, multiLine="true").csv(path).columns
         header = [name.strip() for name in first_line]
         missing = [name for name, _ in self.columns.values() if name not in header]
         if missing:
             raise ValueError(f"{path} lacks the columns {missing}; its header is {header}")
-        texts = StructType([StructField(name, StringType()) for name in header])
-        records = spark.read.schema(texts).options(**options).csv(path)
 
-        numbered = "line_no" in header
-        line_no = F.col("line_no").cast("bigint") if numbered else F.monotonically_increasing_id()
-        typed = [records[source].try_cast(kind).alias(name) for name, (source, kind) in self.columns.items()]
+        text = F.replace("record", F.lit(_LINE_END), F.lit(_LINE_END_TEXT))
+        if first_line[-1].endswith("\r"):
+            text = F.regexp_replace(text, r"\r\z", "")
+        fields = F.from_csv(text, ", ".join(f"_{place} string" for place in range(len(header))), options)
+        # Exploded only so that each filter on a field does not parse the record again.
+        records = read_quoted_records(spark, path, self.separator).withColumn("fields", F.explode(F.array(fields)))
+
+        def field(name: str) -> Column:
+            return F.replace(F.col("fields")[f"_{header.index(name)}"], F.lit(_LINE_END_TEXT), F.lit(_LINE_END))
+
+        line_no = field("line_no").cast("bigint") if "line_no" in header else F.col("line_no")
+        typed = [field(source).try_cast(kind).alias(name) for name, (source, kind) in self.columns.items()]
         return records.select(line_no.alias("line_no"), *typed)
 
 
