@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 
 from offerlake.session import settings
 
+# By default the parser calls a string of over 20 million characters, or a number of over 1,000, malformed.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
 
 def repeated_members_allowed(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block the last of two members with one name counts; Spark would reject both."""
     return settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
+def parse_object(text: Column) -> Column:
+    """Like ``parse_json``, which cannot be told to accept strings of any length."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", ANY_LENGTH | {"mode": "FAILFAST"})[0]
+
+
 def member(value: Column, name: str) -> Column:
     """One member of a JSON object."""
     return F.try_variant_get(value, f"$.{name}", "variant")

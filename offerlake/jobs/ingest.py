@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from offerlake.feeds import FEEDS, Feed
 from offerlake.functions.times import utc_day
+from offerlake.operators.pinned import Pinned
 from offerlake.scratch import materialize
-from offerlake.session import cached
 from offerlake.sources.lake import PAGE_LOG, REJECTED_ANSWERS, Days, Lake, days_of
 from offerlake.sources.live import Requester, fetch_pages
 from offerlake.sources.pages import (
@@ -44,9 +44,10 @@ def land_pages(lake: Lake, source: PageSource, days: Days, feeds: Sequence[Feed]
 
     Bad answers do not fail the job. They go to the table of rejected answers with their reason.
     """
-    with cached(check_answers(source.answers(feeds, days))) as checked:
-        landed = land_offers(lake, page_offers(latest_good(checked)), days, feeds)
-        rejected = lake.replace(REJECTED_ANSWERS, rejections(checked), days, feeds)
+    checked = Pinned(check_answers(source.answers(feeds, days)))
+    landed = land_offers(lake, page_offers(latest_good(checked)), days, feeds)
+    rejected = lake.replace(REJECTED_ANSWERS, rejections(checked.rows), days, feeds)
+    checked.discard()
     if rejected.rows:
         log.warning("%d answers were rejected; see %s", rejected.rows, lake.path(REJECTED_ANSWERS))
     return Landing(landed.rows, rejected.rows)

@@ -15,7 +15,7 @@ from offerlake.session import small_table
 Columns = Sequence[Column | str]
 
 # ``monotonically_increasing_id`` puts the partition above these bits and the row below them.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def top_per_group(rows: DataFrame, group: Columns, order: Columns, count: int) -> DataFrame:
@@ -46,13 +46,13 @@ def number_rows(rows: DataFrame, order: Columns) -> tuple[DataFrame, int]:
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = materialize(ranges.withColumn("_serial", F.monotonically_increasing_id()))
-    numbered = numbered.withColumn("_range", F.shiftright("_serial", _ROW_BITS))
+    numbered = numbered.withColumn("_range", F.shiftright("_serial", ROW_BITS))
     # One row per shuffle partition, which bounds both the collect and the broadcast.
     sizes = sorted(map(tuple, numbered.groupBy("_range").count().collect()))
     starts = [0, *accumulate(size for _, size in sizes)]
     listed = [{"_range": number, "_start": start} for (number, _), start in zip(sizes, starts)]
     offsets = small_table(rows.sparkSession, listed, "_range bigint, _start bigint")
-    place = F.col("_start") + F.col("_serial").bitwiseAND((1 << _ROW_BITS) - 1)
+    place = F.col("_start") + F.col("_serial").bitwiseAND((1 << ROW_BITS) - 1)
     placed = numbered.join(F.broadcast(offsets), "_range")
     return placed.select(*rows.columns, place.alias("place")), starts[-1]
 

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.feeds import FEEDS, Feed
+from offerlake.files import Manifest
 from offerlake.scratch import materialize, store
+from offerlake.sources.feed_source import ANSWER_COLUMNS, FORMAT, PAGES_PER_BATCH, register_feeds
 from offerlake.sources.lake import PAGE_LOG, Days, Lake
 from offerlake.sources.pages import PAGE_KEY, check_answers
 
@@ -29,8 +31,6 @@ Transport = Callable[[str, Mapping[str, str], float], Answer]
 _NO_SUCH_PAGE = [400, 404, 410]
 _LAST_POSSIBLE_PAGE = 2**31 - 1
 _MOST_PAGES_PER_WAVE = 65_536
-_PAGES_PER_BATCH = 32
-_FETCHED = "feed string, fetch_day date, page_no int, fetched_at timestamp, status int, body string"
 
 
 class Requester(Protocol):
@@ -43,6 +43,9 @@ class Requester(Protocol):
     def request(self, pages: DataFrame, attempt: int) -> DataFrame:
         """Add ``fetched_at, status, body`` to each row of ``feed, fetch_day, page_no``."""
 
+    def request_range(self, spark: SparkSession, feed: str, day: date, after_page: int, last_page: int) -> DataFrame:
+        """The same rows for the first attempt at some consecutive pages."""
+
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
     """The status and body of one request, or two nulls if nothing came back in time.
@@ -86,10 +89,18 @@ class FeedClient:
     def request(self, pages: DataFrame, attempt: int) -> DataFrame:
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                    yield self._answered(batch.slice(start, _PAGES_PER_BATCH))
+                for start in range(0, batch.num_rows, PAGES_PER_BATCH):
+                    yield self._answered(batch.slice(start, PAGES_PER_BATCH))
+
+        return pages.repartition(self.connections, *PAGE_KEY).mapInArrow(fetch, ANSWER_COLUMNS)
 
-        return pages.repartition(self.connections, *PAGE_KEY).mapInArrow(fetch, _FETCHED)
+    def request_range(self, spark: SparkSession, feed: str, day: date, after_page: int, last_page: int) -> DataFrame:
+        self.register(spark)
+        return spark.read.format(FORMAT).load(feed=feed, day=day, after_page=after_page, last_page=last_page)
+
+    def register(self, spark: SparkSession) -> None:
+        """Make these feeds the session's data source ``job_feed``; see :mod:`~offerlake.sources.feed_source`."""
+        register_feeds(spark, self._answered, self.connections)
 
     def get(self, feed_name: str, page_no: int) -> Answer:
         """Ask one feed for one page."""
@@ -127,12 +138,7 @@ def fetch_pages(lake: Lake, client: Requester, pages: DataFrame) -> DataFrame:
     Every answer is added to the lake's page log. The result has one row per request, with its
     ``attempt``, ``fetched_at``, ``status``, ``problem`` (null if good) and number of ``results``.
     """
-    outcomes = _attempt(lake, client, pages, 1)
-    failed = outcomes.where(F.col("problem").isNotNull())
-    if failed.isEmpty():
-        return outcomes
-    time.sleep(client.retry_delay)
-    return outcomes.unionByName(_attempt(lake, client, failed, 2))
+    return _with_retries(lake, client, client.request(pages.select(*PAGE_KEY), 1))
 
 
 @dataclass(frozen=True)
@@ -145,6 +151,8 @@ class LivePages:
     fetched and the others come from the page log.
 
     Waves start at ``pages_per_wave`` and grow to half of the pages read, so a long feed takes few jobs.
+    Once a wave's answers are logged, its last page is committed to the lake as the feed's offset. A crawl
+    that stopped resumes after the offsets; one that follows a finished crawl of the day starts afresh.
     """
 
     lake: Lake
@@ -156,42 +164,46 @@ class LivePages:
         unreachable = [feed.name for feed in feeds if feed.name not in self.client.reachable]
         if unreachable:
             raise ValueError(f"no address was given for the feeds {unreachable}")
-        for feed in feeds if days else []:
-            self._read_feed(feed, max(days))
+        if days:
+            offsets = Manifest(self.lake.spark, f"{self.lake.root}/state/crawl/{max(days):%Y%m%d}")
+            for feed in feeds:
+                self._read_feed(feed, max(days), offsets)
+            offsets.update({feed.name: 0 for feed in feeds})
         return self.lake.read(PAGE_LOG, days, feeds)
 
-    def _read_feed(self, feed: Feed, day: date) -> None:
-        for first, end in self._waves():
-            wave = self.lake.spark.range(first, end).select(
-                F.lit(feed.name).alias("feed"), F.lit(day).alias("fetch_day"), F.col("id").cast("int").alias("page_no")
-            )
-            is_end = (F.col("results") == 0) | F.col("status").isin(_NO_SUCH_PAGE)
-            most_offers, problems, has_ended = (
-                fetch_pages(self.lake, self.client, wave)
-                .agg(
-                    F.max("results"),
-                    F.array_sort(F.collect_set("problem")),
-                    F.max_by(is_end, F.struct("page_no", "attempt")),
-                )
-                .first()
-            )
-            if most_offers:
-                continue
-            if not has_ended or (first == 1 and most_offers is None):
-                raise RuntimeError(f"the {feed.name} feed failed from page {first} on: {', '.join(problems)}")
-            return
-
-    def _waves(self) -> Iterator[tuple[int, int]]:
-        """The first page of each wave, and the page after its last."""
-        read, last = 0, self.last_page or _LAST_POSSIBLE_PAGE
+    def _read_feed(self, feed: Feed, day: date, offsets: Manifest) -> None:
+        is_end = (F.col("results") == 0) | F.col("status").isin(_NO_SUCH_PAGE)
+        ending = F.max_by(is_end, F.struct("page_no", "attempt"))
+        for after, last in self._waves(offsets.read().get(feed.name, 0)):
+            requests = self.client.request_range(self.lake.spark, feed.name, day, after, last)
+            outcomes = _with_retries(self.lake, self.client, requests)
+            most_offers, problems, has_ended = outcomes.agg(F.max("results"), F.collect_set("problem"), ending).first()
+            if not most_offers and (not has_ended or (after == 0 and most_offers is None)):
+                reasons = ", ".join(sorted(problems))
+                raise RuntimeError(f"the {feed.name} feed failed from page {after + 1} on: {reasons}")
+            offsets.update({feed.name: last if most_offers else _LAST_POSSIBLE_PAGE})
+            if not most_offers:
+                return
+
+    def _waves(self, read: int) -> Iterator[tuple[int, int]]:
+        """The offsets before and after each wave that follows the pages already ``read``."""
+        last = self.last_page or _LAST_POSSIBLE_PAGE
         while read < last:
             size = min(max(self.pages_per_wave, min(read // 2, _MOST_PAGES_PER_WAVE)), last - read)
-            yield read + 1, read + size + 1
+            yield read, read + size
             read += size
 
 
-def _attempt(lake: Lake, client: Requester, pages: DataFrame, attempt: int) -> DataFrame:
-    requests = client.request(pages.select(*PAGE_KEY), attempt)
+def _with_retries(lake: Lake, client: Requester, requests: DataFrame) -> DataFrame:
+    outcomes = _logged(lake, requests, 1)
+    failed = outcomes.where(F.col("problem").isNotNull())
+    if failed.isEmpty():
+        return outcomes
+    time.sleep(client.retry_delay)
+    return outcomes.unionByName(_logged(lake, client.request(failed.select(*PAGE_KEY), 2), 2))
+
+
+def _logged(lake: Lake, requests: DataFrame, attempt: int) -> DataFrame:
     # Written down at once: recomputing these rows would send the requests again.
     answers = store(requests.withColumn("response_id", F.xxhash64(*PAGE_KEY, "fetched_at", F.lit(attempt))))
     lake.append(PAGE_LOG, answers.rows)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from offerlake.feeds import Feed
 from offerlake.functions.page_bodies import split_body
 from offerlake.functions.times import utc_day
-from offerlake.operators.ranking import latest
+from offerlake.operators.pinned import Pinned
 from offerlake.scratch import materialize
 from offerlake.sources.lake import Days
 
@@ -79,9 +79,9 @@ def rejections(checked: DataFrame) -> DataFrame:
     return bad.select(*PAGE_KEY, "response_id", "fetched_at", "status", "problem").distinct()
 
 
-def latest_good(checked: DataFrame) -> DataFrame:
-    """Each page's latest good answer; a bad answer never hides a good one."""
-    return latest(checked.where(F.col("problem").isNull()), PAGE_KEY, ANSWER_ORDER)
+def latest_good(checked: Pinned) -> DataFrame:
+    """Each page's latest good answer, without shuffling its offers; a bad answer never hides a good one."""
+    return checked.latest(PAGE_KEY, ANSWER_ORDER, among=F.col("problem").isNull())
 
 
 def page_offers(pages: DataFrame) -> DataFrame:

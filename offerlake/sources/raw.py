@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.feeds import FEEDS, Feed
-from offerlake.functions.json_values import as_integer, as_string
+from offerlake.functions.json_values import ANY_LENGTH, as_integer, as_string
 from offerlake.functions.times import day_key
 from offerlake.sources.keyed_table import KeyedTable
 from offerlake.sources.lake import RAW_OFFERS, Days, Lake, Written
@@ -68,7 +68,7 @@ def read_records(lake: Lake, feed: Feed, days: Days, *, multi_line: bool = False
     texts = lake.read(RAW_OFFERS.as_text(multi_line), set(days) - streamed, [feed])
     if streamed:
         texts = texts.unionByName(_as_lines(_streamed_offers(lake, feed, streamed)))
-    parsed = F.from_json("value", declared, {"mode": "FAILFAST"})
+    parsed = F.from_json("value", declared, ANY_LENGTH | {"mode": "FAILFAST"})
     lines = texts.select("fetch_day", F.explode(parsed).alias("line")).where(F.col("line").isNotNull())
 
     line = F.col("line")
@@ -90,7 +90,7 @@ def read_landed(lake: Lake, feeds: Sequence[Feed], days: Days | None = None) ->
     titles = [
         F.when(
             F.col("feed") == feed.name,
-            as_string(F.from_json("offer", f"{feed.title_member} variant")[feed.title_member]),
+            as_string(F.from_json("offer", f"{feed.title_member} variant", ANY_LENGTH)[feed.title_member]),
         )
         for feed in feeds
     ]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from http import HTTPStatus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.feeds import FEEDS, Feed
@@ -41,3 +42,7 @@ class RecordedReplies:
         answered = pages.join(latest(asked, PAGE_KEY, ["reply_id"]), PAGE_KEY, "left").join(ends, _FEED_DAY, "left")
         status = F.when(F.col("page_no") > F.col("last_page"), HTTPStatus.NOT_FOUND.value).otherwise(F.col("status"))
         return answered.select(*PAGE_KEY, F.current_timestamp().alias("fetched_at"), status.alias("status"), "body")
+
+    def request_range(self, spark: SparkSession, feed: str, day: date, after_page: int, last_page: int) -> DataFrame:
+        pages = spark.range(after_page + 1, last_page + 1).select(F.lit(feed), F.lit(day), F.col("id").cast("int"))
+        return self.request(pages.toDF(*PAGE_KEY), 1)

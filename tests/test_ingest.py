@@ -2,7 +2,9 @@
 
 import io
 import json
+import re
 import urllib.error
+import uuid
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -13,11 +15,13 @@ import pytest
 from offerlake.feeds import FLAT, NESTED
 from offerlake.jobs.formatting import format_days
 from offerlake.jobs.ingest import Landing, fetch_missing_pages, land_pages
+from offerlake.operators.pinned import Pinned
 from offerlake.plans import analytics, dataflow, streams
+from offerlake.reports.quality import schema_drift
 from offerlake.sources import live
-from offerlake.sources.lake import PAGE_LOG, RAW_OFFERS, REJECTED_ANSWERS
+from offerlake.sources.lake import FORMATTED_OFFERS, PAGE_LOG, RAW_OFFERS, REJECTED_ANSWERS
 from offerlake.sources.live import FeedClient, LivePages
-from offerlake.sources.pages import LoggedPages
+from offerlake.sources.pages import LoggedPages, latest_good
 from offerlake.sources.raw import read_landed
 from offerlake.sources.tables import SCHEMAS, read_table
 from tests import brute_force
@@ -124,6 +128,50 @@ def test_an_outage_is_not_taken_for_the_end_of_a_feed(lake, tmp_path, status, pr
         land_pages(lake, source, [DAY], [NESTED])
 
 
+def test_a_stopped_crawl_resumes_after_its_committed_pages(lake, tmp_path):
+    outage = tmp_path / "outage"
+
+    def transport(url, headers, timeout):
+        page = int(url.rpartition("=")[2])
+        (tmp_path / f"asked-{page}-{uuid.uuid4().hex}").touch()
+        if page > 2 and outage.exists():
+            return 503, None
+        return 200, json.dumps({"results": [{}] * (page <= 3)})
+
+    def times_asked(page):
+        return len(list(tmp_path.glob(f"asked-{page}-*")))
+
+    def crawl(last_page):
+        source = LivePages(lake, FeedClient(ADDRESSES, transport, retry_delay=0, connections=2), 2, last_page)
+        return land_pages(lake, source, [DAY], [NESTED])
+
+    outage.touch()
+    with pytest.raises(RuntimeError, match="from page 3 on"):
+        crawl(last_page=4)
+    outage.unlink()
+    assert crawl(last_page=4).offers == 3 and [times_asked(page) for page in (1, 2, 3)] == [1, 1, 3]
+    assert crawl(last_page=1).offers == 3 and times_asked(1) == 2
+
+
+def test_the_feeds_are_a_data_source(spark, tmp_path):
+    client(tmp_path, pages=4).register(spark)
+    answers = spark.read.format("job_feed").load(feed="flat", day="2024-04-15", after_page=2, last_page=5)
+    assert tuples(answers, "fetch_day", "page_no", "status") == [(DAY, 3, 200), (DAY, 4, 200), (DAY, 5, 404)]
+    assert answers.rdd.getNumPartitions() == 2
+
+
+def test_choosing_the_latest_answers_shuffles_and_broadcasts_no_offer(spark):
+    columns = ["'flat' feed", "date'2024-04-15' fetch_day", "id % 700 page_no", "id div 2 response_id"]
+    columns += ["timestamp_seconds(0) fetched_at", "if(id % 3 = 0, 'bad', null) problem", "array(string(id)) results"]
+    chosen = latest_good(Pinned(spark.range(0, 2_000, 1, 5).selectExpr(*columns)))
+    expected = {number % 700: [str(number)] for number in range(2_000) if number % 3}
+    assert dict(tuples(chosen, "page_no", "results")) == expected
+
+    plan = spark._jvm.PythonSQLUtils.explainString(chosen._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) \w*Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len(moved) == 2 and not any("results" in columns for columns in moved) and "Broadcast" not in plan
+
+
 def test_a_good_page_without_results_ends_a_feed(lake):
     def transport(url, headers, timeout):
         return 200, '{"results": [{}]}' if url.endswith("page=1") else '{"results": []}'
@@ -166,12 +214,14 @@ def logged(spark, *bodies):
 
 def test_offers_are_landed_as_the_feed_wrote_them(spark, lake):
     offers = ['{"a": 1e400, "b": 0.10000000000000000000001}', '{"id": ' + "123456" * 7 + "}", '{"name":"\\u00e9"}']
-    oversized = '{"name": "long", "notes": "' + "x" * 20_000_001 + '"}'
+    oversized = '{"name": "long", "contents": "' + "x" * 20_000_001 + '"}'
     bodies = [f'{{"results": [{", ".join(offers)}, "{{}}"]}}', f'{{"results": [{oversized}]}}', '{"results": [{\r\n}]}']
     assert land_pages(lake, logged(spark, *bodies), [DAY]) == Landing(offers=5, rejected_answers=0)
     landed = tuples(read_landed(lake, [NESTED]), "record_id", "title", "offer")
     assert [row[1:] for row in landed] == [*zip([None, None, "é"], offers), ("long", oversized), (None, "{  }")]
     assert format_days(lake, [DAY]) == 5
+    assert tuples(lake.read(FORMATTED_OFFERS).selectExpr("max(length(description))")) == [(20_000_001,)]
+    assert ("contents", "string") in tuples(schema_drift(logged(spark, bodies[1]).log), "member", "json_type")
 
 
 def test_nothing_may_follow_or_break_the_page(spark, lake):
