@@ -7,21 +7,21 @@ import json
 import os
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import IO, Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions.times import month_key
-from offerlake.operators.offers import LANDING_ORDER, offer_key
+from offerlake.operators.offers import LANDING_ORDER, current_offers, offer_key
+from offerlake.sources.bulk_sink import BATCH_BYTES, deliver
 from offerlake.sources.keyed_table import KeyedTable
 from offerlake.sources.lake import BULK_FILES, COMBINED_OFFERS, Days, Lake, Written
 
 INDEX_NAME = "jobs"
 DOCUMENT_MEMBERS = ["date", "name", "location", "tags", "company", "content", "description"]
-BATCH_BYTES = 5 * 1024 * 1024
 USER_VARIABLE = "OFFERLAKE_SEARCH_USER"
 PASSWORD_VARIABLE = "OFFERLAKE_SEARCH_PASSWORD"
 
@@ -85,32 +85,28 @@ def send_bulk(
     index: str = INDEX_NAME,
     batch_bytes: int = BATCH_BYTES,
     connections: int | None = None,
-) -> None:
-    """Hand all offers to ``sender``, on the executors, as bulk bodies of about ``batch_bytes``.
+) -> int:
+    """Hand offers to ``sender``, on the executors, in bodies of about ``batch_bytes``; returns how many it took.
 
-    The sender first creates the index if it is absent, and an exception from it fails the job. The
-    offers of one id must arrive in landing order, so one task streams them; pass
-    :func:`~offerlake.operators.offers.current_offers` to send only the last of each. A task that is
-    run again sends its batches again.
+    The sender first creates the index if it is absent, and an exception from it fails the job. Of the
+    offers with one id only the last is sent, since it would replace the others in the index anyway. The
+    order of the bodies is then free, and no id loads one task. A task that is run again sends again.
     """
+    sender.create_index(index)
+    current = with_bulk_lines(current_offers(offers), index)
+    entries = current.select(F.concat("action", F.lit("\n"), "document", F.lit("\n")).alias("entry"))
+    return deliver(entries.coalesce(connections) if connections else entries, sender, batch_bytes)
 
-    def send(rows: Iterator[Row]) -> None:
-        batch: list[str] = []
-        size = 0
-        for lines, length in rows:
-            batch.append(lines)
-            size += length
-            if size >= batch_bytes:
-                sender("".join(batch))
-                batch, size = [], 0
-        if batch:
-            sender("".join(batch))
 
-    sender.create_index(index)
-    grouped = offers.repartition(connections, offer_key()) if connections else offers.repartition(offer_key())
-    arranged = with_bulk_lines(grouped.sortWithinPartitions(*LANDING_ORDER), index)
-    lines = arranged.select(F.concat("action", F.lit("\n"), "document", F.lit("\n")).alias("lines"))
-    lines.select("lines", F.octet_length("lines")).foreachPartition(send)
+def delete_action(index: str = INDEX_NAME) -> Column:
+    """The bulk action that removes a row's ``_id`` from the index; null if it has none."""
+    target = F.struct(F.lit(index).alias("_index"), F.col("_id"))
+    return F.when(F.col("_id").isNotNull(), F.to_json(F.struct(target.alias("delete"))))
+
+
+def send_deletes(offers: DataFrame, sender: Sender, index: str = INDEX_NAME) -> int:
+    """Have ``sender`` remove the offers' ids from the index; returns the number of actions that it took."""
+    return deliver(offers.select(F.concat(delete_action(index), F.lit("\n")).alias("entry")).dropna(), sender)
 
 
 @dataclass(frozen=True)
@@ -140,7 +136,7 @@ class BulkEndpoint:
         outcome = json.loads(self._request("POST", self.url, body.encode()))
         # A bulk request succeeds as a whole even if documents in it were turned down.
         if outcome.get("errors"):
-            errors = [item["index"]["error"] for item in outcome["items"] if "error" in item["index"]]
+            errors = [result["error"] for item in outcome["items"] for result in item.values() if "error" in result]
             raise RuntimeError(f"{len(errors)} documents were rejected, the first with {errors[0]}")
 
     def _request(self, method: str, url: str, body: bytes | None = None) -> bytes:

@@ -6,9 +6,11 @@ import shutil
 import time
 import urllib.error
 import uuid
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,10 +20,10 @@ from offerlake.operators.offers import LANDING_ORDER, current_offers
 from offerlake.plans import dataflow, inputs
 from offerlake.scratch import materialize
 from offerlake.session import settings
-from offerlake.sources import keyed_table, search
+from offerlake.sources import bulk_sink, keyed_table, search
 from offerlake.sources.lake import BULK_FILES, days_of
 from offerlake.sources.search import DOCUMENT_MEMBERS, BulkEndpoint, search_table, send_bulk
-from tests.support import records, tuples
+from tests.support import physical_plan, records, tuples
 
 
 @pytest.fixture(scope="module")
@@ -49,9 +51,9 @@ def assert_each_id_in_landing_order(lines, offers):
     assert all(places == sorted(set(places)) for offer_id, places in by_id.items() if offer_id)
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 1_000])
-def test_days_may_be_loaded_in_any_order_and_again(spark, offers, tmp_path, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(keyed_table, "BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize("bucket_bytes", [20_000, keyed_table.BUCKET_BYTES])
+def test_days_may_be_loaded_in_any_order_and_again(spark, offers, tmp_path, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", bucket_bytes)
     days = days_of(offers)
     for batch in [days[3:], days[:1], days[1:4], days[:1]]:
         loaded = offers.where(F.col("fetch_day").isin(batch))
@@ -59,6 +61,42 @@ def test_days_may_be_loaded_in_any_order_and_again(spark, offers, tmp_path, monk
     assert stored(spark, str(tmp_path), offers) == tuples(current_offers(offers))
 
 
+def numbered_table(spark, path):
+    columns, segment = "id bigint, turn int, value string", (F.col("id") % 2).cast("string")
+    return keyed_table.KeyedTable(spark, str(path), columns, key=F.col("id"), order=["turn"], segment=segment)
+
+
+def turn(spark, ids, number):
+    return spark.range(ids).withColumns({"turn": F.lit(number), "value": F.md5(F.col("id").cast("string"))})
+
+
+def test_buckets_grow_with_the_table_and_a_layered_read_moves_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 40_000)
+    table = numbered_table(spark, tmp_path / "it's here")
+    table.merge(turn(spark, 3_000, 1))
+    with monkeypatch.context() as stopped_early:
+        stopped_early.setattr(table, "_compact", lambda: None)
+        table.merge(turn(spark, 500, 2))
+    assert tuples(table.read().groupBy("turn").count()) == [(1, 2_500), (2, 500)]
+    table.merge(turn(spark, 1_000, 0))
+    table.merge(turn(spark, 100, 3))
+
+    rows = table.read()
+    assert tuples(rows.groupBy("turn").count()) == [(1, 2_500), (2, 400), (3, 100)]
+    assert len(table.live_folders()) == 4 and rows.rdd.getNumPartitions() >= 4
+    assert "Exchange" not in physical_plan(rows) and "Bucketed: true" in physical_plan(rows)
+
+
+def test_only_a_later_row_brings_a_deleted_key_back(spark, tmp_path):
+    table = numbered_table(spark, tmp_path)
+    table.merge(turn(spark, 4, 1))
+    assert table.merge(turn(spark, 0, 1), deleted=table.read().where("id < 3")) == 0
+    table.update(table.read().withColumn("value", F.lit("updated")))
+    assert tuples(table.read()) == [(3, 1, "updated")] and len(table.live_folders()) == len(table.segments())
+    table.merge(turn(spark, 3, 1).union(turn(spark, 1, 2)))
+    assert tuples(table.read(), "id", "turn") == [(0, 2), (3, 1)]
+
+
 def test_a_day_that_is_loaded_again_brings_its_new_values(spark, offers, tmp_path):
     index_offers(offers.withColumn("prediction", F.lit(1.0)), str(tmp_path))
     index_offers(offers.withColumn("prediction", F.lit(2.0)), str(tmp_path))
@@ -137,7 +175,7 @@ def test_documents_parse_back_to_their_offers(spark, data_dir):
 
 def test_bulk_files_list_each_id_in_landing_order_and_a_rerun_replaces_its_day(spark, lake, offers):
     def lines():
-        files = sorted(Path(lake.path(BULK_FILES)).glob("*/part-*"))
+        files = [file for folder in lake.folders(BULK_FILES) for file in sorted(Path(folder).glob("part-*"))]
         return [line for file in files for line in file.read_text().splitlines()]
 
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -149,7 +187,7 @@ def test_bulk_files_list_each_id_in_landing_order_and_a_rerun_replaces_its_day(s
     assert_each_id_in_landing_order(lines(), offers.where(F.col("fetch_day") != first))
 
 
-def test_a_sender_gets_every_document_in_batches_and_in_order(offers, tmp_path):
+def test_a_sender_gets_the_last_document_of_every_id_in_batches(offers, tmp_path):
     index = tmp_path / "jobs"
 
     class FolderSender:
@@ -162,10 +200,17 @@ def test_a_sender_gets_every_document_in_batches_and_in_order(offers, tmp_path):
         def __call__(self, body):
             (index / f"{time.monotonic_ns():020d}-{uuid.uuid4().hex}").write_text(body)
 
-    send_bulk(offers, FolderSender(), batch_bytes=4_000, connections=3)
+    delivered = send_bulk(offers, FolderSender(), batch_bytes=2_000, connections=3)
     bodies = [file.read_text() for file in sorted(index.iterdir())]
     assert len(bodies) > 10 and all(body.endswith("\n") for body in bodies)
-    assert_each_id_in_landing_order("".join(bodies).splitlines(), offers)
+    current = tuples(current_offers(offers), "_id", *LANDING_ORDER)
+    expected = Counter((offer_id, (day.isoformat(), feed, record_id)) for offer_id, day, feed, record_id in current)
+    assert Counter(landing_places("".join(bodies).splitlines())) == expected and delivered == len(current)
+
+
+def test_bodies_are_cut_by_bytes_across_arrow_batches():
+    batches = (pa.record_batch([pa.array(part, pa.string())], ["entry"]) for part in (["é"], [], ["ab", "long", "c"]))
+    assert list(bulk_sink.bodies(batches, 4)) == [("éab", 2), ("long", 1), ("c", 1)]
 
 
 def test_a_failed_batch_fails_the_job(lake, offers):
@@ -174,8 +219,9 @@ def test_a_failed_batch_fails_the_job(lake, offers):
             raise ConnectionError("the index is down")
         return io.BytesIO()
 
-    with pytest.raises(Exception, match="the index is down"):
+    with pytest.raises(Exception, match="the index is down") as failure:
         export_offers(lake, offers, sender=BulkEndpoint("https://search.example/_bulk", open_url=open_url))
+    assert "had delivered 0 entries" in failure.value.__notes__[-1]
 
 
 def test_the_endpoint_logs_in_and_notices_rejected_documents(monkeypatch):
