@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from offerlake.feeds import FEEDS, Feed
-from offerlake.jobs import daily, formatting, ingest, refresh, reporting, training, usage
-from offerlake.models.families import FAMILIES, FOREST, ModelSettings
+from offerlake.jobs import daily, expiry, formatting, ingest, refresh, reporting, training, usage
+from offerlake.models.settings import FAMILIES, FOREST, ModelSettings
 from offerlake.operators.labels import CHUNK_SIZE
 from offerlake.operators.terms import stop_word_list
 from offerlake.plans import catalog, inputs
 from offerlake.reports.adhoc import run_sql
 from offerlake.session import build_session
 from offerlake.sources.history import OfferHistory
-from offerlake.sources.lake import FORMATTED_OFFERS, PAGE_LOG, RATINGS, Lake
+from offerlake.sources.lake import FORMATTED_OFFERS, PAGE_LOG, RATINGS, TABLES, Lake
 from offerlake.sources.live import FeedClient, LivePages, Requester
 from offerlake.sources.pages import LoggedPages, PageSource
 from offerlake.sources.raw import land_records
@@ -61,6 +61,8 @@ _OPTIONS = {
     "bands": {"metavar": "PATH", "help": "a salary-band file with new training pairs"},
     "history": {"metavar": "PATH", "help": "the history of offer versions"},
     "versions-kept": {"type": int, "default": 2, "help": "how many versions of the table must stay readable"},
+    "days-kept": {"type": int, "default": expiry.DAYS_KEPT, "help": "how many days an offer may go unseen"},
+    "zone": {"choices": list(TABLES), "metavar": "ZONE/TABLE", "help": ", ".join(TABLES)},
     "statement": {"metavar": "SQL", "help": "a statement over the view job"},
     "report": {"choices": reporting.REPORTS, "metavar": "NAME", "help": ", ".join(reporting.REPORTS)},
     "query": {"choices": list(catalog.queries()), "metavar": "NAME", "help": "a name from the list command"},
@@ -169,10 +171,35 @@ def _index(spark: SparkSession, options: Namespace) -> str:
     return f"{daily.index_days(Lake(spark, options.lake), _days(options), options.table)} offers loaded"
 
 
-@_command("expired", "table", "versions-kept")
+@_command("expire-offers", "lake day table", "until days-kept bulk-url")
+def _expire_offers(spark: SparkSession, options: Namespace) -> str:
+    """Merge a day into the search table, and archive and delete the offers that the feeds no longer show."""
+    lake, sender = Lake(spark, options.lake), _sender(options)
+    done = {day: expiry.keep_current(lake, day, options.table, options.days_kept, sender) for day in _days(options)}
+    return "\n".join(f"{day}: {figures}" for day, figures in done.items())
+
+
+@_command("explain", "table model", "output")
+def _explain(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show how much each word raised or lowered the estimate of each current offer."""
+    return daily.explain_offers(spark, options.table, options.model)
+
+
+@_command("folders", "lake zone", "day until feed")
+def _folders(spark: SparkSession, options: Namespace) -> str:
+    """List the folders that now make up days of one of the lake's tables, for other tools to read."""
+    return "\n".join(Lake(spark, options.lake).folders(TABLES[options.zone], _days(options), _feeds(options)))
+
+
+@_command("expired", "", "table lake versions-kept")
 def _expired(spark: SparkSession, options: Namespace) -> str:
-    """List the search table's folders that its last versions do not read, for storage to drop."""
-    return "\n".join(search_table(spark, options.table).expired_folders(options.versions_kept))
+    """List the folders of the search table or the lake that their last versions do not read, for storage to drop."""
+    if not (options.table or options.lake):
+        raise SystemExit("give --table or --lake")
+    folders = search_table(spark, options.table).expired_folders(options.versions_kept) if options.table else []
+    for table in TABLES.values() if options.lake else ():
+        folders += Lake(spark, options.lake).expired_folders(table, options.versions_kept)
+    return "\n".join(folders)
 
 
 @_command("record-history", "lake day history", "until")

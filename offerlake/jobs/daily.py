@@ -8,12 +8,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.jobs.formatting import format_days
 from offerlake.jobs.ingest import land_pages
-from offerlake.models.saved import load_model, with_estimates
-from offerlake.operators.offers import current_offers
+from offerlake.models.saved import explain_estimates, load_model, with_estimates
+from offerlake.operators.offers import LANDING_ORDER
+from offerlake.session import spread
 from offerlake.sources.history import OfferHistory
 from offerlake.sources.lake import COMBINED_OFFERS, FORMATTED_OFFERS, Days, Lake
 from offerlake.sources.pages import PageSource
@@ -56,6 +57,12 @@ def index_days(lake: Lake, days: Days, table_path: str) -> int:
     return index_offers(lake.read(COMBINED_OFFERS, days), table_path)
 
 
+def explain_offers(spark: SparkSession, table_path: str, model_path: str) -> DataFrame:
+    """For each described offer of the search table, how much each word raised or lowered the saved model's estimate."""
+    offers = spread(search_table(spark, table_path).read().select(*LANDING_ORDER, "_id", "description"), *LANDING_ORDER)
+    return explain_estimates(load_model(spark, model_path), offers, [*LANDING_ORDER, "_id"])
+
+
 def record_history(lake: Lake, days: Days, history_path: str) -> int:
     """Merge the formatted zone's days into the history of offer versions; returns the offers that have an id."""
     return OfferHistory(lake.spark, history_path).merge(lake.read(FORMATTED_OFFERS, days))
@@ -68,7 +75,7 @@ def export_offers(lake: Lake, offers: DataFrame, days: Days | None = None, sende
     """
     documents = write_bulk_files(lake, offers, days).rows
     if sender is not None:
-        send_bulk(current_offers(offers), sender)
+        log.info("%d documents delivered", send_bulk(offers, sender))
     log.info("%d documents exported", documents)
     return documents
 

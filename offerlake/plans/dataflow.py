@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offerlake.feeds import FEEDS, FLAT, NESTED, Feed
 from offerlake.functions.times import day_key
-from offerlake.jobs import daily, formatting, ingest, refresh, usage
+from offerlake.jobs import daily, expiry, formatting, ingest, refresh, usage
 from offerlake.models.saved import load_model, with_estimates
 from offerlake.operators.offers import CANONICAL_COLUMNS
 from offerlake.plans import inputs
@@ -23,7 +23,7 @@ from offerlake.sources.live import FeedClient, LivePages, configured_client
 from offerlake.sources.pages import LoggedPages, page_and_position, with_fetch_day
 from offerlake.sources.raw import land_records, read_landed
 from offerlake.sources.recorded import RecordedReplies
-from offerlake.sources.search import search_table, with_bulk_lines
+from offerlake.sources.search import delete_action, search_table, with_bulk_lines
 from offerlake.sources.tables import read_table
 
 OFFER_COLUMNS = ["feed", "record_id", "fetch_day", *CANONICAL_COLUMNS]
@@ -101,13 +101,30 @@ def combine_and_score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the days' offers into the search table, where the latest offer of an id wins."""
-    table_path = scratch_path(spark, "search")
-    for batch in _daily_batches(spark, data_dir):
-        daily.index_offers(batch, table_path)
+    """Merge the offers into the search table day by day; the latest offer of an id wins."""
+    (lake, days), table_path = _unscored_lake(spark, data_dir), scratch_path(spark, "search")
+    for day in days:
+        daily.index_days(lake, [day], table_path)
     return search_table(spark, table_path).read().select(*OFFER_COLUMNS)
 
 
+def expire_closed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, merge the offers and archive those unseen for over a week; list the archive and what is left."""
+    (lake, days), table_path = _unscored_lake(spark, data_dir), scratch_path(spark, "search")
+    for day in days:
+        expiry.keep_current(lake, day, table_path)
+    archived = lake.read(zones.ARCHIVED_OFFERS).withColumn("action", delete_action())
+    offers = archived.unionByName(search_table(spark, table_path).read(), allowMissingColumns=True)
+    return offers.select("feed", "record_id", "fetch_day", "_id", "name", "company", "expired_on", "action")
+
+
+def explain_offer_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every current offer how much each word of its description raised or lowered its estimate."""
+    table_path = scratch_path(spark, "search")
+    daily.index_offers(inputs.offers(spark, data_dir), table_path)
+    return daily.explain_offers(spark, table_path, inputs.offer_model(spark, data_dir)).drop("fetch_day")
+
+
 def offer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of each offer, with the days on which it was current."""
     history = OfferHistory(spark, scratch_path(spark, "history"))
@@ -181,6 +198,12 @@ def _combined_lake(spark: SparkSession, data_dir: str) -> tuple[Lake, Days]:
     return lake, days
 
 
+def _unscored_lake(spark: SparkSession, data_dir: str) -> tuple[Lake, list[date]]:
+    """A lake whose combined zone holds all offers, without estimates."""
+    lake, offers = inputs.new_lake(spark), inputs.offers(spark, data_dir, text_heavy=True)
+    return lake, lake.replace(zones.COMBINED_OFFERS, offers.withColumn("prediction", F.lit(None).cast("double"))).days
+
+
 def _daily_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The formatted offers as a backfill of the earlier days, followed by the last days one at a time."""
     offers, day = inputs.offers(spark, data_dir), F.col("fetch_day")

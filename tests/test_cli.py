@@ -29,6 +29,10 @@ def test_the_stages_of_a_day_can_be_run_one_by_one_and_reported_on(spark, run, a
     assert run(f"combine {day} --model {model_path}") == "6 offers combined\n"
     assert run(f"index {day} {table}") == "6 offers loaded\n"
     assert run(f"expired {table}") == "\n"
+    assert run(f"expire-offers {day} {table}") == "2024-04-15: Expiry(loaded=6, archived=0, delete_actions=0)\n"
+    assert "absent_effect" in run(f"explain {table} --model {model_path}")
+    assert run(f"folders {day} --zone combined/job").endswith("/fetch_day=2024-04-15\n")
+    assert "/formatted/job/" in run(f"expired --lake {tmp_path}/lake --versions-kept 1")
     assert run(f"record-history {day} --history {tmp_path}/history") == "3 offers recorded\n"
     assert "Twice" in run(f"as-of --history {tmp_path}/history --day 2024-04-16")
     assert run(f"export {day}") == "6 documents exported\n"
