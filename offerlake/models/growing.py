@@ -12,6 +12,7 @@ and the seed, and neither on how they are stored nor on the chunks that are grow
 
 from __future__ import annotations
 
+import hashlib
 import math
 from bisect import bisect
 from collections.abc import Callable, Sequence
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from offerlake.functions.numbers import number_array
@@ -82,6 +83,11 @@ class _Node:
     gain: float = 0.0
     child: int | None = None
 
+    def salt(self, seed: int) -> int:
+        """A random number other than 0 that is the same for this place in every chunk's trees."""
+        digest = hashlib.blake2b(f"{seed} {self.tree} {self.path}".encode(), digest_size=8).digest()
+        return int.from_bytes(digest, signed=True) | 1
+
 
 def chunks_per_pass(settings: ModelSettings) -> int:
     """How many chunks :func:`grow_trees` takes at once."""
@@ -171,15 +177,19 @@ class _Grower:
         self._trees = settings.trees if self._is_forest else 1
 
         # The parts of a level's plan that stay the same. They read the nodes from arrays of constants.
-        self._open_marks = F.expr("explode(if(get(draws, node) > 0, marks, null)) AS mark")
-        self._salt = F.expr(f"xxhash64({settings.seed}, get(draws, node))")
-        offer = f"pmod(xxhash64(salt ^ (mark >> {_COUNT_BITS})), {_TERMS_PER_OFFER}) = 0"
-        self._is_offered = F.expr(offer if self._is_forest else "true")
+        self._open_marks = F.expr("explode(if(salt != 0, marks, null)) AS mark")
+        # A hash of node and term decides whether a forest offers the term. It also scrambles the mark's low
+        # bits, by which Spark's fastest hash table places its keys, and a second time unscrambles them.
+        drawn = f"shiftrightunsigned(xxhash64(salt ^ shiftright(mark, {_COUNT_BITS})), {_COUNT_BITS})"
+        self._is_offered = F.expr(f"{drawn} < {2**_COUNT_BITS // _TERMS_PER_OFFER}" if self._is_forest else "true")
+        self._scrambled = F.expr(f"mark ^ {drawn} AS mark")
         self._right = F.expr("sum(weight) AS weight"), F.expr("sum(weight * target) AS total")
-        gap = "total / weight - (totals[node] - total) / (weights[node] - weight)"
-        gain = f"({gap}) * ({gap}) * (double(weight) * (weights[node] - weight)) / weights[node]"
+        # A mark that all of a node's pairs have gets no gain. Filtering it out instead would make the optimizer
+        # test every pair's node for null, with all steps of the way to it written out many times over.
+        gap = "(total / weight - try_divide(totals[node] - total, weights[node] - weight))"
+        gain = f"{gap} * {gap} * (double(weight) * (weights[node] - weight)) / weights[node]"
         # Of equal gains the least mark wins, which in a vocabulary is that of the most frequent term.
-        self._best = F.expr(f"max(struct({gain} AS gain, -mark AS negated, weight, total)) AS best")
+        self._best = F.expr(f"max(struct({gain} AS gain, -(mark ^ {drawn}) AS negated, weight, total)) AS best")
 
     def run(self, examples: Stored) -> list[list[_Node]]:
         """The nodes of each round. The examples are used up."""
@@ -191,24 +201,26 @@ class _Grower:
         rounds, wanted = [], self._settings.trees if self._settings.family == BOOSTED_TREES else 1
         roots = None
         while len(rounds) < wanted:
-            with cached(examples.rows.coalesce(tasks)) as rows:
-                samples = self._samples(rows)
+            with cached(examples.rows.coalesce(tasks).withColumn("samples", self._samples())) as rows:
+                samples = rows.select("*", F.inline("samples"))
                 rounds.append(self._grow(samples, roots or self._roots(samples)))
                 if len(rounds) < wanted:
                     residuals, roots = self._residuals(samples, rounds[-1], _factor(len(rounds) - 1, self._settings))
-                    examples = examples.replaced_by(residuals.select(rows.columns))
+                    examples = examples.replaced_by(residuals.select(examples.rows.columns))
         examples.discard()
         return rounds
 
-    def _samples(self, examples: DataFrame) -> DataFrame:
-        """Each pair once for each tree that learns from it, with its ``weight`` there and the root as its ``node``."""
+    def _samples(self) -> Column:
+        """For each tree that learns from a pair, the root as its ``node`` and its ``weight`` there."""
         if not self._is_forest:
-            return examples.withColumns({"node": F.col("member"), "weight": F.lit(1)})
-        drawn = F.pmod(F.xxhash64(F.lit(self._settings.seed), "line_no", "tree"), F.lit(len(_DRAWS)))
-        weight = F.get(number_array(_DRAWS, "int"), drawn.cast("int"))
-        trees = examples.withColumn("tree", F.explode(number_array(range(self._trees), "int")))
-        node = F.col("member") * self._trees + F.col("tree")
-        return trees.withColumns({"node": node, "weight": weight}).where(F.col("weight") > 0)
+            return F.array(F.struct(F.col("member").alias("node"), F.lit(1).alias("weight")))
+
+        def sample(tree: Column) -> Column:
+            drawn = F.pmod(F.xxhash64(F.lit(self._settings.seed), "line_no", tree), F.lit(len(_DRAWS)))
+            root, weight = F.col("member") * self._trees + tree, number_array(_DRAWS, "int")[drawn]
+            return F.struct(root.alias("node"), weight.alias("weight"))
+
+        return F.filter(F.transform(number_array(range(self._trees), "int"), sample), lambda one: one["weight"] > 0)
 
     def _roots(self, samples: DataFrame) -> list[_Node]:
         found = {node: figures for node, *figures in samples.groupBy("node").agg(*self._right).collect()}
@@ -222,31 +234,31 @@ class _Grower:
                 break
             best, first_open = self._best_splits(samples, nodes, first_open), len(nodes)
             for number in sorted(best):
-                self._split(nodes, nodes[number], **best[number])
+                self._split(nodes, nodes[number], best[number])
         return nodes
 
-    def _best_splits(self, samples: DataFrame, nodes: list[_Node], first_open: int) -> dict[int, dict]:
+    def _best_splits(self, samples: DataFrame, nodes: list[_Node], first_open: int) -> dict[int, Row]:
         """For each open node, the mark that removes the most variance, and the pairs that it sends right."""
-        draws = [0] * first_open + [node.tree << 32 | node.path for node in nodes[first_open:]]
-        sums = {"weights": (node.weight for node in nodes), "totals": (node.total for node in nodes)}
+        salts = [0] * first_open + [node.salt(self._settings.seed) for node in nodes[first_open:]]
+        salt = F.get(number_array(salts, "bigint"), "node")
+        weights, totals = (number_array(values, "bigint") for values in zip(*((n.weight, n.total) for n in nodes)))
         best = (
             self._routed(samples, nodes, self._settings.depth - 1)
-            .withColumn("draws", number_array(draws, "bigint"))
-            .withColumn("salt", self._salt)
+            .withColumn("salt", salt)
             .select("node", "weight", "target", "salt", self._open_marks)
             .where(self._is_offered)
-            .groupBy("node", "mark")
+            .groupBy("node", self._scrambled)
             .agg(*self._right)
-            .withColumns({name: number_array(values, "bigint") for name, values in sums.items()})
-            .where("weight < weights[node]")
+            .withColumns({"salt": salt, "weights": weights, "totals": totals})
             .groupBy("node")
             .agg(self._best)
         )
-        return {node: split.asDict() for node, split in best.collect()}
+        return dict(best.collect())
 
-    def _split(self, nodes: list[_Node], node: _Node, gain: float, negated: int, weight: int, total: int) -> None:
+    def _split(self, nodes: list[_Node], node: _Node, best: Row) -> None:
+        gain, negated, weight, total = best
         chunk, left = self._chunks[node.member], (node.weight - weight, node.total - total)
-        if abs(total / weight - left[1] / left[0]) > _NEGLIGIBLE * chunk.largest * chunk.scale:
+        if gain and abs(total / weight - left[1] / left[0]) > _NEGLIGIBLE * chunk.largest * chunk.scale:
             node.mark, node.gain, node.child = -negated, gain / chunk.scale / chunk.scale, len(nodes)
             nodes.append(_Node(node.member, node.tree, 2 * node.path, *left))
             nodes.append(_Node(node.member, node.tree, 2 * node.path + 1, weight, total))

@@ -35,8 +35,8 @@ class OfferHistory:
             # By month of fetch, so that the months before a new day are left alone.
             segment=F.date_format("fetch_day", "yyyyMM"),
         )
-        month = F.substring("_id", 1, 6)
-        self._contents = KeyedTable(spark, f"{path}/contents", _CONTENT, key=F.col("digest"), order=[], segment=month)
+        year = F.substring("_id", 1, 4)
+        self._contents = KeyedTable(spark, f"{path}/contents", _CONTENT, key=F.col("digest"), order=[], segment=year)
 
     def merge(self, offers: DataFrame) -> int:
         """Add offers of any days, of which an id's last of the day counts; returns how many have an id."""

@@ -125,16 +125,18 @@ class KeyedTable:
     def _compact(self) -> None:
         """Fold layers that have too few buckets, and, once a segment is crowded, those of all half-crowded ones.
 
-        A first layer joins in only once the rest has grown to half its size, so a large segment is not
-        rewritten for the sake of a few small batches.
+        An older layer joins in only once the newer ones have grown to half its size. So a large one is not
+        rewritten for the sake of a few small batches, and a row is rewritten only logarithmically often.
         """
         (layers, buckets), folded = self._state(), {}
         is_due = any(len(own) > MOST_LAYERS for own in layers.values())
-        for name, (first, *rest) in layers.items():
-            if rest and any(layer.buckets != buckets for layer in (first, *rest)):
-                folded[name] = [first, *rest]
-            elif is_due and 2 * len(rest) >= MOST_LAYERS:
-                folded[name] = [first, *rest] if 2 * sum(layer.size for layer in rest) >= first.size else rest
+        for name, own in layers.items():
+            if len(own) > 1 and any(layer.buckets != buckets for layer in own):
+                folded[name] = own
+            elif is_due and 2 * len(own) > MOST_LAYERS:
+                while len(own) > 2 and own[0].size > 2 * sum(layer.size for layer in own[1:]):
+                    own = own[1:]
+                folded[name] = own
         if folded:
             self._commit(self._resolve(folded).drop("_layer"), replaced=folded)
 

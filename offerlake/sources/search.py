@@ -14,7 +14,6 @@ from typing import IO, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.functions.times import month_key
 from offerlake.operators.offers import LANDING_ORDER, current_offers, offer_key
 from offerlake.sources.bulk_sink import BATCH_BYTES, deliver
 from offerlake.sources.keyed_table import KeyedTable
@@ -45,10 +44,9 @@ class Sender(Protocol):
 def search_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of current offers: the last one landed for each id, and all those without an id.
 
-    An id starts with the month of publication, which makes that month a segment that an offer
-    never leaves.
+    An id starts with the year of publication, which makes that year a segment that an offer never leaves.
     """
-    segment = F.coalesce(F.substring("_id", 1, 6), F.concat(F.lit("noid"), month_key(F.col("fetch_day"))))
+    segment = F.coalesce(F.substring("_id", 1, 4), F.concat(F.lit("noid"), F.date_format("fetch_day", "yyyy")))
     return KeyedTable(
         spark, path, COMBINED_OFFERS.schema, key=offer_key(), order=LANDING_ORDER, segment=segment
     )

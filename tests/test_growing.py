@@ -80,8 +80,7 @@ def test_cutting_hashed_counts_is_cutting_tfidf_weights(spark, monkeypatch):
     everywhere = F.concat(F.repeat(F.lit("all "), (F.col("salary") / 9_000).cast("int")), "description")
     pairs = drawn_pairs(spark, 120, 1)[2].withColumn("description", everywhere)
     monkeypatch.setattr(growing, "_TERMS_PER_OFFER", 1)
-    whole = {"node": F.col("member"), "weight": F.lit(1)}
-    monkeypatch.setattr(growing._Grower, "_samples", lambda _, rows: rows.withColumns(whole))
+    monkeypatch.setattr(growing, "_DRAWS", [1])
     weighted = [*hashing_steps(256), IDF(inputCol="hashed_counts", outputCol="features")]
     library = Pipeline(stages=[*weighted, DecisionTreeRegressor(labelCol="salary", maxDepth=3)]).fit(pairs)
     own = fit_model(pairs, ModelSettings(FOREST, trees=1, depth=3, buckets=256))

@@ -110,7 +110,7 @@ def test_a_merge_writes_only_its_batch(spark, offers, tmp_path):
     assert table.merge(offers.where(F.col("_id").startswith("202403")).orderBy("_id").limit(1)) == 1
     assert table.merge(offers.limit(0)) == table.merge(offers.where("record_id % 2 = 5")) == 0
     (added,) = set(table.live_folders()) - before
-    assert before < set(table.live_folders()) and added == f"{tmp_path}/v000002/segment=202403"
+    assert before < set(table.live_folders()) and added == f"{tmp_path}/v000002/segment=2024"
     assert spark.read.parquet(added).count() == 1
     assert stored(spark, str(tmp_path), offers) == tuples(current_offers(offers))
 
