@@ -34,7 +34,7 @@ from offerlake.llm.arrays import (
     ranges,
     run_sums,
 )
-from offerlake.llm.byte_bpe import ByteBpe, Tokens, added_tokens
+from offerlake.llm.byte_bpe import ByteBpe, Tokens
 from offerlake.llm.texts import UTF8_CONTINUATION, Texts, annotate, derive, spare_name, texts_of
 from offerlake.llm.vocabularies import read_vocabulary
 from offerlake.scratch import materialize, store
@@ -97,8 +97,8 @@ def encode(
     """
     if chunk_bytes < 2:
         raise ValueError("chunks must have at least 2 bytes on average")
-    definition = read_vocabulary(docs.sparkSession, tokenizer_path, TOKENIZER_FILE)
-    chunker, content, shares = Chunker(chunk_bytes, added_tokens(definition)), F.make_valid_utf8(text), spare_name()
+    tokenizer = ByteBpe(read_vocabulary(docs.sparkSession, tokenizer_path, TOKENIZER_FILE))
+    chunker, content, shares = Chunker(chunk_bytes, list(tokenizer.added)), F.make_valid_utf8(text), spare_name()
     shared = docs.sparkSession.sparkContext.broadcast(_shared_chunks(docs.select(content.alias("text")), chunker))
 
     def look_up(blocks: Iterator[Texts]) -> Iterator[dict]:
@@ -107,14 +107,13 @@ def encode(
             yield {shares: run_sums(shared.value[word] >> bit & 1, of_text) > 0}
 
     def encode_in_place(blocks: Iterator[Texts]) -> Iterator[dict]:
-        tokenizer = ByteBpe(definition)
         for chunks, of_text in map(chunker.cut, blocks):
             yield _mended(tokenizer, tokenizer.encode(chunks), of_text)
 
     marked = annotate(docs, content, look_up, f"{shares} boolean")
     alone, sharing = (marked.where(F.col(shares) == side).drop(shares) for side in (False, True))
     in_place = annotate(alone, content, encode_in_place, "token_ids array<int>", BLOCK_BYTES)
-    return in_place.union(_encode_together(sharing, text, definition, chunker))
+    return in_place.union(_encode_together(sharing, text, tokenizer, chunker))
 
 
 def decode(encoded: DataFrame, ids: str = "token_ids", tokenizer_path: str | None = None) -> DataFrame:
@@ -122,11 +121,10 @@ def decode(encoded: DataFrame, ids: str = "token_ids", tokenizer_path: str | Non
 
     As in the library, null ids and those outside the vocabulary give nothing, and invalid UTF-8 becomes U+FFFD.
     """
-    definition = read_vocabulary(encoded.sparkSession, tokenizer_path, TOKENIZER_FILE)
+    tokenizer = ByteBpe(read_vocabulary(encoded.sparkSession, tokenizer_path, TOKENIZER_FILE))
 
     @F.arrow_udf("binary")
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = ByteBpe(definition)
         for lists in batches:
             for rows in balanced_slices(list_parts(lists)[1], BLOCK_BYTES // 4):
                 values, offsets = list_parts(lists[rows])
@@ -171,7 +169,7 @@ def _shared_chunks(texts: DataFrame, chunker: Chunker) -> np.ndarray:
     return words
 
 
-def _encode_together(docs: DataFrame, text: str, definition: bytes, chunker: Chunker) -> DataFrame:
+def _encode_together(docs: DataFrame, text: str, tokenizer: ByteBpe, chunker: Chunker) -> DataFrame:
     """Bring equal chunks together, encode each once, and mend the joins back in the texts."""
     row, parts, packed = spare_name(), spare_name(), spare_name()
     numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
@@ -184,14 +182,12 @@ def _encode_together(docs: DataFrame, text: str, definition: bytes, chunker: Chu
             yield {"row": block.columns["row"].take(owners), "place": places, "chunk": _values(chunks)}
 
     def encode_once(blocks: Iterator[Texts]) -> Iterator[dict]:
-        tokenizer = ByteBpe(definition)
         for block in blocks:
             different, chunk_of = distinct(_values(block))
             ids = tokenizer.encode(texts_of(different)).take(chunk_of).packed()
             yield {"row": block.columns["row"], "place": block.columns["place"], "ids": ids}
 
     def mend(blocks: Iterator[Texts]) -> Iterator[dict]:
-        tokenizer = ByteBpe(definition)
         for block in blocks:
             sizes, of_text = list_parts(block.columns["sizes"])
             yield _mended(tokenizer, tokenizer.unpack(Texts(block.raw, offsets_of(sizes.to_numpy()))), of_text)

@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 import json
-import os
-from itertools import chain
+import re
+from collections.abc import Iterator
+from functools import cached_property
+from itertools import pairwise
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
-from offerlake.llm.arrays import balanced_slices, binary_array, distinct, merge_spans, offsets_of, ranges
-from offerlake.llm.texts import Texts, texts_of
+from offerlake.llm.arrays import binary_array, distinct, merge_spans, offsets_of, ranges, run_sums
+from offerlake.llm.texts import UTF8_CONTINUATION, Texts, texts_of
 from offerlake.llm.token_counts import safe_cuts
 
 # Cutting a text changes how the byte-level pattern splits it only within this many bytes of the cut.
 REACH = 4
 
-_ENCODER_BYTES = 1 << 17
+# Merging in step is quadratic in a piece's length, so a longer piece goes to the library's priority queue.
+_LONG_PIECE = 64
+# The byte-level pattern, for texts in which ASCII stands in for each kind of character and NUL ends a word.
+_PIECES = re.compile(rb"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?0+| ?[!']+|[ \n]+(?![^ \n\0])|[ \n]+")
 # The bytes that a byte-level vocabulary spells as themselves. The others take the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
+_ALPHABET = "".join(chr(byte if byte in _PRINTABLE else 256 + _OTHERS.index(byte)) for byte in range(256))
 
 
 class Tokens(NamedTuple):
@@ -42,37 +51,38 @@ class Tokens(NamedTuple):
 
 
 class ByteBpe:
-    """A ``tokenizers`` file whose ids spell out exactly the bytes of their text."""
+    """A ``tokenizers`` file whose ids spell out exactly the bytes of their text, as arrays that travel to the tasks."""
 
     def __init__(self, definition: bytes) -> None:
-        # Spark gives a task one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._library = tokenizers.Tokenizer.from_buffer(definition)
-        self._library.no_truncation()
-        self._library.no_padding()
-
-        others = [byte for byte in range(256) if byte not in _PRINTABLE]
-        as_byte = {256 + place: byte for place, byte in enumerate(others)}
-        names = self._library.get_vocab(with_added_tokens=False)
-        spelled = {token: name.translate(as_byte).encode("latin-1") for name, token in names.items()}
-        spelled |= {token: added.content.encode() for token, added in self._library.get_added_tokens_decoder().items()}
-        # One more id, which spells nothing, stands for all that are not in the vocabulary.
+        settings = _checked(json.loads(definition))
+        names, self._definition = settings["model"]["vocab"], definition
+        self.added = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
+        as_byte = {ord(letter): byte for byte, letter in enumerate(_ALPHABET)}
+        spelled = {token: name.translate(as_byte).encode("latin-1", "replace") for name, token in names.items()}
+        spelled |= {token: content for content, token in self.added.items()}
+        # One more id, which spells nothing and merges with nothing, stands for all that are not in the vocabulary.
         self.unknown = max(spelled) + 1
         self.id_type = np.min_scalar_type(self.unknown)
         self._spellings = pa.array([spelled.get(token, b"") for token in range(self.unknown + 1)], pa.large_binary())
         self._sizes = texts_of(self._spellings).sizes
 
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"]]
+        pairs = np.array([*(names[left] << 32 | names[right] for left, right in merges), 1 << 62])
+        self._pairs, self._ranks = np.sort(pairs), np.argsort(pairs).astype(np.min_scalar_type(len(merges)))
+        self._results = np.array([names[left + right] for left, right in merges], self.id_type)
+        self._byte_ids = np.array([*(names[letter] for letter in _ALPHABET), self.unknown], self.id_type)
+        self._byte_ranks = self._rank(self._byte_ids[:, None], self._byte_ids)
+
     def encode(self, texts: Texts) -> Tokens:
-        """Each text on its own. No token crosses a lone space, so the library sees each different word once."""
-        words, of_text = texts.segments(safe_cuts(texts, b" \n"))
+        """Each text on its own. No token crosses a lone space, so each different word is worked on once."""
+        cuts = safe_cuts(texts, b" \n")
+        for start, end in self._added_spans(texts):
+            cuts[start:end], cuts[start], cuts[end : end + 1] = False, True, True
+        words, of_text = texts.segments(cuts)
         different, word_of = distinct(words)
-        ids, sizes = [np.zeros(0, self.id_type)], []
-        for part in balanced_slices(texts_of(different).offsets, _ENCODER_BYTES):
-            strings = different[part].cast(pa.large_string()).to_pylist()
-            encoded = [found.ids for found in self._library.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), self.id_type))
-            sizes.extend(map(len, encoded))
-        return Tokens(np.concatenate(ids), offsets_of(np.array(sizes, np.int64))).take(word_of).joined(of_text)
+        pieces, of_word = self._split(different)
+        unique, piece_of = distinct(pieces)
+        return self._merged(unique).take(piece_of).joined(of_word).take(word_of).joined(of_text)
 
     def decode(self, tokens: Tokens) -> Texts:
         spelled = texts_of(self._spellings.take(tokens.ids))
@@ -121,10 +131,85 @@ class ByteBpe:
                 agreed[windows[due[at]]] = fresh.ids[fresh.offsets[at] : fresh.offsets[at + 1]]
             radius[np.isin(np.searchsorted(first, joins, "right") - 1, due[~agrees])] *= 2
 
-
-def added_tokens(definition: bytes) -> list[bytes]:
-    """The strings that a tokenizer matches before anything else. Refuses one whose joins cannot be mended."""
-    settings = json.loads(definition)
+    def _added_spans(self, texts: Texts) -> Iterator[tuple[int, int]]:
+        """Where the added tokens stand, which are matched before anything else, leftmost and longest first."""
+        if found := sorted((content for content in self.added if content in texts.raw), key=len, reverse=True):
+            pattern = re.compile(b"|".join(map(re.escape, found)))
+            for start, end in pairwise(texts.offsets.tolist()):
+                yield from (match.span() for match in pattern.finditer(texts.raw, start, end))
+
+    def _is_added(self, strings: pa.Array) -> np.ndarray:
+        return pc.is_in(strings, pa.array(list(self.added), strings.type)).to_numpy(zero_copy_only=False)
+
+    def _split(self, strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces that the pattern cuts some words into, and the offsets of each word's."""
+        words = texts_of(strings)
+        characters, character_of = distinct(np.frombuffer(words.raw.decode().encode("utf-32-le"), "<u4"))
+        outline = np.fromiter(map(_stand_in, characters.to_pylist()), np.uint8)[character_of]
+        leads = np.flatnonzero(np.append(~words.marks(UTF8_CONTINUATION), True))
+        offsets = np.searchsorted(leads, words.offsets)
+        outline[np.repeat(self._is_added(strings), np.diff(offsets))] = ord("a")
+        sizes = np.fromiter(map(len, _PIECES.findall(np.insert(outline, offsets[1:], 0).tobytes())), np.int64)
+        bounds = leads[offsets_of(sizes)]
+        return binary_array(words.raw, bounds), np.searchsorted(bounds, words.offsets)
+
+    def _merged(self, strings: pa.Array) -> Tokens:
+        """Merge the bytes of all pieces in step: the best-ranked pair first, the leftmost on a tie.
+
+        Pieces with equally many tokens are the rows of a matrix, padded at both ends. A row that can
+        merge no more is done, and the others lose a column and join the next shorter pieces.
+        """
+        pieces, is_added = texts_of(strings), self._is_added(strings)
+        is_special = is_added | (pieces.sizes > _LONG_PIECE)
+        found = np.full(len(pieces.raw), self.unknown, self.id_type)
+        for row in np.flatnonzero(is_special).tolist():
+            own = [self.added[pieces[row]]] if is_added[row] else self._merged_by_library(pieces[row])
+            found[pieces.offsets[row] : pieces.offsets[row] + len(own)] = own
+
+        sizes = np.where(is_special, 0, pieces.sizes)
+        starts, ids, ranks = pieces.offsets[:0], found[:0], self._ranks[:0]
+        for width in range(sizes.max(initial=0), 0, -1):
+            new = pieces.offsets[:-1][sizes == width]
+            padded = np.full((len(new), width + 2), len(_ALPHABET), np.uint16)
+            padded[:, 1:-1] = pieces.data[new[:, None] + np.arange(width)]
+            starts, ids = np.append(starts, new), np.append(ids, self._byte_ids[padded]).reshape(-1, width + 2)
+            ranks = np.append(ranks, self._byte_ranks[padded, np.roll(padded, -1, 1)]).reshape(ids.shape)
+
+            at = ranks.argmin(axis=1)
+            going = ranks[np.arange(len(at)), at] < len(self._results)
+            found[starts[~going, None] + np.arange(width)] = ids[~going, 1:-1]
+            starts, ids, ranks = starts[going], ids[going].ravel(), ranks[going].ravel()
+            at = at[going] + (width + 2) * np.arange(len(starts))
+            ids[at] = self._results[ranks[at]]
+            ranks[at - 1], ranks[at] = self._rank(ids[at - 1], ids[at]), self._rank(ids[at], ids[at + 2])
+            ids, ranks = np.delete(ids, at + 1), np.delete(ranks, at + 1)
+        is_token = found != self.unknown
+        return Tokens(found[is_token], offsets_of(run_sums(is_token, pieces.offsets)))
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place of each pair among the merges, or the place after the last."""
+        pairs = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self._pairs, pairs)
+        return self._ranks[np.where(self._pairs[at] == pairs, at, -1)]
+
+    def _merged_by_library(self, piece: bytes) -> list[int]:
+        return [token.id for token in self._model.tokenize(piece.decode("latin-1").translate(_ALPHABET))]
+
+    @cached_property
+    def _model(self) -> tokenizers.models.Model:
+        return tokenizers.Tokenizer.from_buffer(self._definition).model
+
+
+def _stand_in(code_point: int) -> int:
+    """An ASCII character that the pattern treats alike. The library is asked, since Unicode versions differ."""
+    character, splitter = chr(code_point), tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    if character in f" '{ascii_letters}":
+        return code_point
+    return ord(next((kind for kind in "a0!" if len(splitter.pre_tokenize_str(kind + character)) == 1), "\n"))
+
+
+def _checked(settings: dict) -> dict:
+    """Refuses a tokenizer whose joins cannot be mended."""
     model, splitter, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if model["type"] != "BPE" or not is_byte_level or settings["normalizer"]:
@@ -134,7 +219,7 @@ def added_tokens(definition: bytes) -> list[bytes]:
     options += [(token, name) for token in added for name in ("lstrip", "rstrip", "single_word")]
     if used := sorted({name for part, name in options if part.get(name)}):
         raise ValueError(f"a tokenizer with {', '.join(used)} cannot be encoded chunk by chunk")
-    return [token["content"].encode() for token in added]
+    return settings
 
 
 def _spliced(draft: Tokens, starts: np.ndarray, ends: np.ndarray, replacements: list[np.ndarray]) -> Tokens:

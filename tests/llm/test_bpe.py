@@ -13,7 +13,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from offerlake.llm import bpe, queries
-from offerlake.llm.byte_bpe import ByteBpe, added_tokens
+from offerlake.llm.byte_bpe import ByteBpe
 from offerlake.llm.texts import Texts, texts_of
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, table_rows, tokenizer_file
 
@@ -52,6 +52,14 @@ def test_joins_are_mended_wherever_a_text_is_cut(definition, cuts_per_character)
     assert len(ids) < len(chunks.ids)
 
 
+def test_characters_of_all_planes_are_split_as_the_library_splits_them(definition):
+    chance = random.Random(0)
+    characters = [*range(0x3100), *chance.sample(range(0xE000, 0x110000), 4_000)]
+    texts = [f"{chance.choice('a1! ')}{chr(point)}'s {chr(point) * 2}{chance.choice('e2?')}" for point in characters]
+    ids, offsets = ByteBpe(definition).encode(texts_of(pa.array([*texts, *garbled(2_000)])))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == library_ids(definition, texts + garbled(2_000))
+
+
 def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
     passage = prose(1, 3_000)
     alone, embedded = chunks_of(passage, 128), chunks_of(f"{prose(2, 77)}{passage}{prose(3, 40)}", 128)
@@ -109,11 +117,11 @@ def test_any_ids_decode_as_in_the_library(spark, definition):
 
 def test_tokenizers_that_do_not_spell_out_their_text_are_refused(definition):
     with pytest.raises(ValueError, match="only byte-level"):
-        added_tokens(Path(tokenizer_file("word_bpe_49k.json")).read_bytes())
+        ByteBpe(Path(tokenizer_file("word_bpe_49k.json")).read_bytes())
     settings = json.loads(definition)
     settings["pre_tokenizer"]["add_prefix_space"] = True
     with pytest.raises(ValueError, match="add_prefix_space"):
-        added_tokens(json.dumps(settings).encode())
+        ByteBpe(json.dumps(settings).encode())
 
 
 def test_the_report_has_the_digests_of_the_library_ids(spark, sample_dir, definition):
