@@ -1,4 +1,4 @@
-"""Fit a model of any family across the cluster: trees by :mod:`~offerlake.models.growing`, the rest by ``pyspark.ml``."""
+"""Fit a model of any family across the cluster: trees from sparse entries, the rest by ``pyspark.ml``."""
 
 from __future__ import annotations
 
@@ -79,7 +79,8 @@ def _laid_out(pairs: DataFrame, size: int) -> DataFrame:
     # Each task adds its own gradient to every step of a fit, so tasks grow with the root of the size.
     balanced = 2 ** max(0, round(math.log2(math.sqrt(size) / 30)))
     tasks = max(balanced, math.ceil(size / _MOST_PAIRS_PER_TASK))
-    return pairs.select("line_no", "description", "salary").repartition(tasks, "line_no").sortWithinPartitions("line_no")
+    rows = pairs.select("line_no", "description", "salary")
+    return rows.repartition(tasks, "line_no").sortWithinPartitions("line_no")
 
 
 def _through(steps: list[Transformer], rows: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ class _Quotes:
                 if filled is None and (at := pc.is_in(part["line"], pa.array([b"", b"\r"])).index(False).as_py()) >= 0:
                     filled = count + at
                 count += len(part)
-            found = split, part["file_path"][0].as_py(), part["file_block_start"][0].as_py(), count, filled, inside, last
+            file, start = (part[name][0].as_py() for name in ("file_path", "file_block_start"))
+            found = split, file, start, count, filled, inside, last
             yield pa.RecordBatch.from_pylist([dict(zip(self._summary.names, found))], self._summary)
 
     def join(self, batches: Iterator[pa.RecordBatch], starts: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,8 @@ from offerlake.sources.search import search_table
 from tests.support import frame, tuples
 
 FIRST, SECOND, THIRD = (date(2024, 3, day) for day in (1, 4, 6))
-SIGHTINGS = [(FIRST, "back"), (FIRST, "closed"), (FIRST, "renewed"), (FIRST, None), (SECOND, "renewed"), (THIRD, "back")]
+SIGHTINGS = [(FIRST, "back"), (FIRST, "closed"), (FIRST, "renewed"), (FIRST, None)]
+SIGHTINGS += [(SECOND, "renewed"), (THIRD, "back")]
 
 
 def test_stopped_and_repeated_days_lose_and_double_no_offer(spark, lake, tmp_path, monkeypatch):

@@ -142,7 +142,7 @@ def test_words_in_one_bucket_share_its_credit(spark):
 def test_every_current_offer_is_explained_by_a_walk_through_the_forest(spark, learnable_dir, model_path, monkeypatch):
     monkeypatch.setattr(inputs, "offer_model", lambda spark, data_dir: model_path)
     (forest,) = load_model(spark, model_path).members
-    offers = tuples(inputs.current(spark, learnable_dir).dropna(subset="description"), "feed", "record_id", "description")
+    offers = tuples(inputs.current(spark, learnable_dir).select("feed", "record_id", "description").dropna())
     explained = dataflow.explain_offer_estimates(spark, learnable_dir)
     assert explained.columns == "feed record_id _id prediction baseline words effects absent_effect".split()
     rows = sorted(records(explained), key=lambda row: (row["feed"], row["record_id"]))

@@ -16,8 +16,8 @@ HEADER = "Job Description,avg_salary"
 
 def read_in_splits(spark, path, split_bytes):
     """The rows, and the number of tasks that found their records."""
-    small = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
-    with settings(spark, small):
+    short_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    with settings(spark, short_batches | {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         records = SALARY_MEANS.read(spark, str(path))
     return tuples(records), len(records.inputFiles())
 
