@@ -7,6 +7,7 @@ dimension, so a document is scored in time linear in its features.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from string import ascii_uppercase, digits, punctuation
@@ -32,7 +33,8 @@ _STATISTICS, _BINS = 14, 10
 _STRUCTURE_START = WORD_BUCKETS + METADATA_BUCKETS
 FEATURES = _STRUCTURE_START + _STATISTICS * (_BINS + 1)
 
-_STEPS, _BATCH_ROWS, _RATE = 400, 128, 0.05
+# A fit takes whole passes over its sample, as many as make up these steps.
+_LEAST_STEPS, _BATCH_ROWS, _RATE = 400, 128, 0.05
 # Penalties on squared weights, against the summed loss. Words are many and each says little.
 _WORD_PENALTY, _OTHER_PENALTY, _FACTOR_PENALTY = 2.0, 0.1, 1.0
 
@@ -95,10 +97,12 @@ class FactorizationMachine:
         penalty[: 1 + FEATURES] = _OTHER_PENALTY
         penalty[1 : 1 + WORD_BUCKETS] = _WORD_PENALTY
         random, optimiser = np.random.default_rng(self._seed), Adam(self.parameters)
-        for step in range(_STEPS):
-            batch = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
+        per_pass = math.ceil(len(labels) / _BATCH_ROWS)
+        orders = (random.permutation(len(labels)) for _ in range(math.ceil(_LEAST_STEPS / per_pass)))
+        batches = [batch for order in orders for batch in np.array_split(order, per_pass)]
+        for step, batch in enumerate(batches):
             gradient = self.gradient(rows.take(batch), labels[batch]) + penalty * self.parameters / len(labels)
-            optimiser.step(gradient, _RATE * (1 - step / _STEPS))
+            optimiser.step(gradient, _RATE * (1 - step / len(batches)))
 
 
 @dataclass(frozen=True)

@@ -33,6 +33,13 @@ def test_linear_time_scores_equal_the_sum_over_all_pairs():
     assert losses[1] - losses[0] == pytest.approx(expected, rel=1e-3)
 
 
+def test_every_row_of_a_large_sample_is_learned_from(monkeypatch):
+    machine, size, seen = FactorizationMachine(), 60_000, []
+    monkeypatch.setattr(machine, "gradient", lambda rows, labels: seen.extend(rows.values.tolist()) or 0.0)
+    machine.fit(Features(np.arange(size + 1), np.zeros(size, int), np.arange(size)), np.zeros(size))
+    assert sorted(seen) == list(range(size))
+
+
 def test_the_report_is_right_on_held_out_labels(spark, sample_dir):
     rows = by_id(queries.quality_scores(spark, sample_dir))
     assert len(rows) == len(table_rows(sample_dir, "documents"))
