@@ -41,7 +41,7 @@ from offerlake.scratch import materialize, store
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CHUNK_BYTES = 512
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 # At most 32 MB. In a fuller set more chunks seem shared, which costs their texts a shuffle and changes no id.
 MOST_FILTER_BITS = 1 << 28
@@ -101,19 +101,22 @@ def encode(
     chunker, content, shares = Chunker(chunk_bytes, list(tokenizer.added)), F.make_valid_utf8(text), spare_name()
     shared = docs.sparkSession.sparkContext.broadcast(_shared_chunks(docs.select(content.alias("text")), chunker))
 
+    def holds_shared(chunks: Texts, of_text: np.ndarray) -> np.ndarray:
+        word, bit = np.divmod(_fingerprints(chunks) % (64 * len(shared.value)), 64)
+        return run_sums(shared.value[word] >> bit & 1, of_text) > 0
+
     def look_up(blocks: Iterator[Texts]) -> Iterator[dict]:
-        for chunks, of_text in map(chunker.cut, blocks):
-            word, bit = np.divmod(_fingerprints(chunks) % (64 * len(shared.value)), 64)
-            yield {shares: run_sums(shared.value[word] >> bit & 1, of_text) > 0}
+        return ({shares: holds_shared(*chunker.cut(block))} for block in blocks)
 
     def encode_in_place(blocks: Iterator[Texts]) -> Iterator[dict]:
         for chunks, of_text in map(chunker.cut, blocks):
-            yield _mended(tokenizer, tokenizer.encode(chunks), of_text)
+            elsewhere, counts = holds_shared(chunks, of_text), np.diff(of_text)
+            own = texts_of(_values(chunks).filter(np.repeat(~elsewhere, counts)))
+            yield {shares: elsewhere} | _mended(tokenizer, tokenizer.encode(own), offsets_of(counts * ~elsewhere))
 
-    marked = annotate(docs, content, look_up, f"{shares} boolean")
-    alone, sharing = (marked.where(F.col(shares) == side).drop(shares) for side in (False, True))
-    in_place = annotate(alone, content, encode_in_place, "token_ids array<int>", BLOCK_BYTES)
-    return in_place.union(_encode_together(sharing, text, tokenizer, chunker))
+    sharing = annotate(docs, content, look_up, f"{shares} boolean").where(shares).drop(shares)
+    in_place = annotate(docs, content, encode_in_place, f"token_ids array<int>, {shares} boolean", BLOCK_BYTES)
+    return in_place.where(~F.col(shares)).drop(shares).union(_encode_together(sharing, text, tokenizer, chunker))
 
 
 def decode(encoded: DataFrame, ids: str = "token_ids", tokenizer_path: str | None = None) -> DataFrame:
@@ -124,14 +127,15 @@ def decode(encoded: DataFrame, ids: str = "token_ids", tokenizer_path: str | Non
     tokenizer = ByteBpe(read_vocabulary(encoded.sparkSession, tokenizer_path, TOKENIZER_FILE))
 
     @F.arrow_udf("binary")
-    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for rows in balanced_slices(list_parts(lists)[1], BLOCK_BYTES // 4):
-                values, offsets = list_parts(lists[rows])
-                values = values.fill_null(-1).to_numpy()
-                known = np.where((values >= 0) & (values < tokenizer.unknown), values, tokenizer.unknown)
-                texts = tokenizer.decode(Tokens(known, offsets))
-                yield pa.array([text.decode(errors="replace").encode() for text in texts], pa.binary())
+    def spell(lists: pa.Array) -> pa.Array:
+        blocks = []
+        for rows in balanced_slices(list_parts(lists)[1], BLOCK_BYTES // 4):
+            values, offsets = list_parts(lists[rows])
+            values = values.fill_null(-1).to_numpy()
+            known = np.where((values >= 0) & (values < tokenizer.unknown), values, tokenizer.unknown)
+            texts = tokenizer.decode(Tokens(known, offsets))
+            blocks.append(pa.array([text.decode(errors="replace").encode() for text in texts], pa.binary()))
+        return pa.chunked_array(blocks, pa.binary()).combine_chunks()
 
     return encoded.withColumn("decoded", spell(ids).cast("string"))
 
