@@ -2,136 +2,198 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from offerlake.llm.arrays import owners_of, ranges
+from offerlake.llm.arrays import offsets_of, owners_of, ranges
+from offerlake.llm.subword_tree import BRANCHES, SubwordTree
 
 WINDOW = 32
-STRIDE = 28
+OVERLAP = 8
+STRIDE = WINDOW - OVERLAP
 WIDTH = 16
-INPUTS = 1024
-CLASSES = 32
-
-_SHAPES = {
-    "embedding": (INPUTS, WIDTH),
-    "position": (WINDOW, WIDTH),
-    "query": (WIDTH, WIDTH),
-    "value": (WIDTH, WIDTH),
-    "output": (WIDTH, CLASSES),
-}
-PARAMETERS = sum(map(math.prod, _SHAPES.values()))
-
-_CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
-_COLUMN_PAIRS = np.arange(INPUTS * WIDTH // 2).reshape(INPUTS, -1)
-_LARGEST_SCORE = 24.0
-_CAPS = (2**-_LARGEST_SCORE, 2**_LARGEST_SCORE)
+
+# How far below its row's best an attention score may lie. A weight that small changes no sum, and
+# smaller ones would become subnormal numbers, on which processors are several times slower.
+_LOWEST_SCORE = -40.0
 _SAFE_TOTAL = 1e12
 
 
 class Windows(NamedTuple):
-    """Rows of ``WINDOW`` positions in a stream of texts, and which of them each row is to predict."""
+    """Rows of ``WINDOW`` inputs, the targets of their last ``STRIDE`` positions, and which of those are no padding."""
 
     text: np.ndarray
-    positions: np.ndarray
+    inputs: np.ndarray
+    targets: np.ndarray
     scored: np.ndarray
 
 
-def windows_of(offsets: np.ndarray, rows: int, random: np.random.Generator | None = None) -> Iterator[Windows]:
-    """Batches of overlapping windows in which each position of each text is scored exactly once.
+class _Attended(NamedTuple):
+    """``queries`` and ``weights`` have a column for each target, and the last three fields a row."""
+
+    embedded: np.ndarray
+    queries: np.ndarray
+    weights: np.ndarray
+    own: np.ndarray
+    mixed: np.ndarray
+    hidden: np.ndarray
+
+
+class _Choices(NamedTuple):
+    """One row for each step of each target's path, by level. Each level holds the first few of ``places``."""
+
+    places: np.ndarray
+    levels: list[slice]
+    nodes: np.ndarray
+    taken: np.ndarray
+    hidden: np.ndarray
+    gates: np.ndarray
+    gated: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+
+
+def windows_of(
+    ids: np.ndarray, offsets: np.ndarray, rows: int, random: np.random.Generator | None = None
+) -> Iterator[Windows]:
+    """Batches of overlapping windows in which each id of each text is a scored target exactly once.
 
-    A text's first window scores all its positions. Every later one starts ``STRIDE`` further on, and its
-    first ``WINDOW - STRIDE`` positions are only context. Padding comes last, where the mask hides it.
+    Windows lie ``STRIDE`` apart, and their first ``OVERLAP`` positions are only context. All texts
+    close with the same end id, which is also the input before a text's first id.
     """
-    counts = 1 + np.maximum(0, -((WINDOW - np.diff(offsets)) // STRIDE))
-    texts, numbers, columns = owners_of(counts), ranges(np.zeros_like(counts), counts), np.arange(WINDOW)
+    previous, counts = np.roll(ids, 1), -(-np.diff(offsets) // STRIDE)
+    texts, columns = owners_of(counts), np.arange(-OVERLAP, STRIDE)
+    starts = offsets[texts] + STRIDE * ranges(np.zeros_like(counts), counts)
     order = np.arange(len(texts)) if random is None else random.permutation(len(texts))
     for first in range(0, len(order), rows):
-        text, number = texts[order[first : first + rows]], numbers[order[first : first + rows], None]
-        positions, end = offsets[text, None] + STRIDE * number + columns, offsets[text + 1, None]
-        scored = (positions < end) & ((number == 0) | (columns >= WINDOW - STRIDE))
-        yield Windows(text, np.minimum(positions, end - 1), scored)
+        batch = order[first : first + rows]
+        text, positions = texts[batch], starts[batch, None] + columns
+        inside = positions.clip(offsets[text, None], offsets[text + 1, None] - 1)
+        yield Windows(text, previous.take(inside), ids.take(inside[:, OVERLAP:]), (inside == positions)[:, OVERLAP:])
 
 
-def initial_parameters(class_shares: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A network that ignores its context and predicts each class by its share."""
-    network = Network(np.random.default_rng(seed).normal(0, 0.2, PARAMETERS).astype(np.float32))
+def initial_parameters(tree: SubwordTree, seed: int = 0) -> np.ndarray:
+    """A network that ignores its context and predicts each id by its weight in the tree."""
+    shape = (sum(_row_counts(tree).values()), WIDTH)
+    network = Network(tree, np.random.default_rng(seed).normal(0, 0.2, shape).astype(np.float32))
+    network.parts["gate"][:] = 1
     network.parts["output"][:] = 0
-    network.parts["output"][-1] = np.log2(np.maximum(class_shares * CLASSES, 1e-9))
     return network.parameters
 
 
 class Network:
-    """Embeddings, one masked attention head with a residual path, and a softmax over classes.
+    """An embedding for every id, one masked attention head with a residual path, and a hierarchical softmax.
 
     With one head, a key projection would only multiply into the query's, so the embeddings are the keys.
-    The last hidden unit is held at one and serves as the output's bias. Logits are in bits. ``inputs`` and
-    ``targets`` are integer arrays of shape (windows, ``WINDOW``).
+    An id's probability is the product of the choices on its path through the tree. At each node the hidden
+    state passes the node's own gate and its level's output matrix, and shifts the odds that the counts give.
+    ``parameters`` holds all parts as rows of ``WIDTH`` numbers.
     """
 
-    def __init__(self, parameters: np.ndarray) -> None:
-        self.parameters = parameters
-        pieces = np.split(parameters, np.cumsum([math.prod(shape) for shape in _SHAPES.values()])[:-1])
-        self.parts = {name: piece.reshape(shape) for (name, shape), piece in zip(_SHAPES.items(), pieces)}
-
-    def log10_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Of each target class, given the inputs up to its position."""
-        odds, totals = self._forward(inputs)[-2:]
-        chances = odds.ravel().take(_cells(targets)) / totals
-        return np.log10(np.maximum(chances, np.finfo(chances.dtype).tiny)).reshape(targets.shape)
-
-    def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
-        """Of the mean cross-entropy in bits at the scored positions."""
-        x, queries, values, weights, weight_totals, mixed, hidden, d_logits, totals = self._forward(inputs)
-        share = (scored.ravel() / scored.sum()).astype(x.dtype)
-        d_logits *= (share / totals)[:, None]
-        d_logits.ravel()[_cells(targets)] -= share
-        d_x = d_logits @ np.ascontiguousarray(self.parts["output"].T)
-        d_x[:, -1] = 0
-
-        d_mixed = (d_x / weight_totals[:, None]).reshape(x.shape)
-        d_scaled = d_mixed * math.log(2)
-        d_scores = d_scaled @ _transposed(values)
-        d_scores -= _row_sums((mixed * d_scaled).reshape(d_x.shape)).reshape(-1, WINDOW, 1)
-        d_scores *= weights
-        np.copyto(d_scores, 0, where=(weights == _CAPS[0]) | (weights == _CAPS[1]))
-        d_x += (d_scores.transpose(0, 2, 1) @ queries).reshape(d_x.shape)
-        projections = {"query": d_scores @ x, "value": weights.transpose(0, 2, 1) @ d_mixed}
-
-        found = {"output": hidden.T @ d_logits, "embedding": np.zeros(INPUTS * WIDTH, x.dtype)}
-        for name, d_projected in projections.items():
-            found[name] = x.reshape(d_x.shape).T @ d_projected.reshape(d_x.shape)
-            d_x += d_projected.reshape(d_x.shape) @ np.ascontiguousarray(self.parts[name].T)
-        found["position"] = d_x.reshape(x.shape).sum(axis=0)
-        # Viewed as complex numbers, two columns are scattered at a time.
-        pairs = np.result_type(x.dtype, np.complex64)
-        np.add.at(found["embedding"].view(pairs), _COLUMN_PAIRS.take(inputs, axis=0).ravel(), d_x.ravel().view(pairs))
-        return np.concatenate([found[name].ravel() for name in _SHAPES])
-
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        x = self.parts["embedding"].take(inputs, axis=0)
-        x += self.parts["position"]
-        queries, values = ((x.reshape(-1, WIDTH) @ self.parts[name]).reshape(x.shape) for name in ("query", "value"))
-        weights, weight_totals = _attention(queries @ _transposed(x))
-        mixed = weights @ values
-        mixed /= weight_totals.reshape(-1, WINDOW, 1)
-        hidden = (x + mixed).reshape(-1, WIDTH)
-        hidden[:, -1] = 1
-        return x, queries, values, weights, weight_totals, mixed, hidden, *_odds(hidden @ self.parts["output"])
-
-
-def _attention(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The masked softmax's numerators and each row's denominator.
-
-    Scores are capped. Sharp attention would otherwise fill the weights with subnormal numbers, on which
-    processors are several times slower.
-    """
-    weights = np.exp2(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
-    weights *= _CAUSAL
-    return weights, _row_sums(weights.reshape(-1, WINDOW))
+    def __init__(self, tree: SubwordTree, parameters: np.ndarray) -> None:
+        self.tree, self.parameters = tree, parameters
+        counts = _row_counts(tree)
+        bounds = offsets_of(list(counts.values()))
+        self.parts = dict(zip(counts, np.split(parameters, bounds[1:-1])))
+        self._outputs = self.parts["output"].reshape(-1, BRANCHES, WIDTH)
+        self._first_gate, self._dense_rows = bounds[1], np.arange(bounds[2], bounds[-1])
+
+    def log10_probabilities(self, windows: Windows) -> np.ndarray:
+        """Of each target, given the inputs up to its position; zero for padding."""
+        choices = self._choose(self._attend(windows.inputs).hidden, windows)
+        chances = choices.odds.ravel().take(choices.taken) / choices.totals
+        logs = np.log(np.maximum(chances, np.finfo(chances.dtype).tiny))
+        return _path_sums(logs, choices, windows.targets.size).reshape(-1, STRIDE) / np.log(10)
+
+    def gradient(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the parameters that the windows use, and the gradient of the total cross-entropy in them."""
+        state = self._attend(windows.inputs)
+        choices = self._choose(state.hidden, windows)
+
+        d_logits, d_gated, d_outputs = choices.odds, np.empty_like(choices.gated), np.zeros_like(self._outputs)
+        d_logits /= choices.totals[:, None]
+        d_logits.ravel()[choices.taken] -= 1
+        for level, output, d_output in zip(choices.levels, self._outputs, d_outputs):
+            np.matmul(d_logits[level], output, out=d_gated[level])
+            np.matmul(d_logits[level].T, choices.gated[level], out=d_output)
+        nodes, d_gates = _sums_by_row(choices.nodes, d_gated * choices.hidden, len(self.parts["gate"]))
+        d_gated *= choices.gates
+        d_hidden = _path_sums(d_gated, choices, len(state.hidden))
+
+        d_mixed = self.parts["value"] @ d_hidden.T
+        d_scores = _against_keys(state.embedded, d_mixed)
+        d_scores -= np.einsum("kt,kt->t", d_scores, state.weights)
+        d_scores *= state.weights
+        d_queries = (_by_window(d_scores).mT @ state.embedded).reshape(-1, WIDTH)
+        d_embedded = _by_window(state.weights) @ _by_window(d_mixed).mT
+        d_embedded += _by_window(d_scores) @ _by_window(state.queries).mT
+        d_embedded[:, OVERLAP:] += (d_hidden + d_queries @ self.parts["query"]).reshape(-1, STRIDE, WIDTH)
+        ids, d_embedding = _sums_by_row(windows.inputs.ravel(), d_embedded, len(self.parts["embedding"]))
+
+        dense = (d_embedded.sum(axis=0), d_queries.T @ state.own, state.mixed.T @ d_hidden, *d_outputs)
+        rows = np.concatenate([ids, self._first_gate + nodes, self._dense_rows])
+        return rows, np.concatenate([d_embedding, d_gates, *dense])
+
+    def _attend(self, inputs: np.ndarray) -> _Attended:
+        embedded = self.parts["embedding"].take(inputs, axis=0)
+        embedded += self.parts["position"]
+        own = embedded[:, OVERLAP:].reshape(-1, WIDTH)
+        queries = self.parts["query"] @ own.T
+
+        # Keys run down the rows, so that each step of the softmax passes over a few long rows, not many short ones.
+        scores, (mask, floor) = _against_keys(embedded, queries), _causal_limits(len(inputs))
+        scores[OVERLAP:] += mask[OVERLAP:]
+        scores -= scores.max(axis=0)
+        weights = np.exp(np.maximum(scores, floor, out=scores), out=scores)
+        weights *= 1 / weights.sum(axis=0)
+
+        mixed = (_by_window(weights).mT @ embedded).reshape(-1, WIDTH)
+        return _Attended(embedded, queries, weights, own, mixed, own + mixed @ self.parts["value"])
+
+    def _choose(self, hidden: np.ndarray, windows: Windows) -> _Choices:
+        depths = (self.tree.depths.take(windows.targets) * windows.scored).ravel()
+        sizes = [np.count_nonzero(depths > level) for level in range(depths.max())]
+        places = np.argsort(-depths, kind="stable")[: sizes[0]]
+        targets, hidden = windows.targets.take(places), hidden.take(places, axis=0)
+        edges = np.concatenate([steps.take(targets[:size]) for steps, size in zip(self.tree.edges, sizes)])
+        nodes, levels = edges // BRANCHES, [slice(*bounds) for bounds in pairwise(offsets_of(sizes).tolist())]
+
+        hidden, gates = np.concatenate([hidden[:size] for size in sizes]), self.parts["gate"].take(nodes, axis=0)
+        gated, logits = hidden * gates, np.empty((len(nodes), BRANCHES), hidden.dtype)
+        for level, output in zip(levels, self._outputs):
+            np.matmul(gated[level], output.T, out=logits[level])
+        logits += self.tree.log_shares.take(nodes, axis=0)
+        taken = edges + (np.arange(len(nodes)) - nodes) * BRANCHES
+        return _Choices(places, levels, nodes, taken, hidden, gates, gated, *_odds(logits))
+
+
+def _row_counts(tree: SubwordTree) -> dict[str, int]:
+    sparse = {"embedding": len(tree.depths), "gate": len(tree.log_shares)}
+    return sparse | {"position": WINDOW, "query": WIDTH, "value": WIDTH, "output": len(tree.edges) * BRANCHES}
+
+
+@lru_cache(maxsize=4)
+def _causal_limits(windows: int) -> tuple[np.ndarray, np.ndarray]:
+    """What is added to each score and the least that it may be: both minus infinity where the key lies ahead."""
+    ahead = np.arange(WINDOW)[:, None] > np.arange(OVERLAP, WINDOW)
+    mask = np.tile(np.where(ahead, -np.inf, 0).astype(np.float32), windows)
+    return mask, mask + _LOWEST_SCORE
+
+
+def _by_window(columns: np.ndarray) -> np.ndarray:
+    """A matrix with a column for each target, viewed as one matrix for each window."""
+    return columns.reshape(len(columns), -1, STRIDE).transpose(1, 0, 2)
+
+
+def _against_keys(embedded: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The product of each target's column with every position of its window."""
+    products = np.empty((WINDOW, columns.shape[1]), columns.dtype)
+    np.matmul(embedded, _by_window(columns), out=_by_window(products))
+    return products
 
 
 def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,22 +201,33 @@ def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Finding the maxima of many short rows is slow, so they are subtracted only if the plain powers go out of range.
     """
+    ones = np.ones(BRANCHES, logits.dtype)
     with np.errstate(over="ignore", invalid="ignore"):
-        odds = np.exp2(logits)
-        totals = _row_sums(odds)
+        odds = np.exp(logits)
+        totals = odds @ ones
     if 1 / _SAFE_TOTAL < totals.min() and totals.max() < _SAFE_TOTAL:
         return odds, totals
-    odds = np.exp2(logits - logits.max(axis=1, keepdims=True))
-    return odds, _row_sums(odds)
-
-
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
-
-
-def _transposed(stack: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(stack.transpose(0, 2, 1))
-
-
-def _cells(targets: np.ndarray) -> np.ndarray:
-    return np.arange(0, targets.size * CLASSES, CLASSES) + targets.ravel()
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds, odds @ ones
+
+
+def _path_sums(steps: np.ndarray, choices: _Choices, targets: int) -> np.ndarray:
+    """For each target, the sum of the rows of its path's steps. This uses ``steps`` up."""
+    for level in choices.levels[1:]:
+        steps[: level.stop - level.start] += steps[level]
+    sums = np.zeros((targets, *steps.shape[1:]), steps.dtype)
+    sums[choices.places] = steps[choices.levels[0]]
+    return sums
+
+
+def _sums_by_row(rows: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``rows`` of a table of that ``size``, and the sum of the vectors that belong to each."""
+    is_used, slot = np.zeros(size, bool), np.empty(size, np.int32)
+    is_used[rows] = True
+    used = np.flatnonzero(is_used)
+    slot[used] = np.arange(len(used))
+    # Viewed as complex numbers, two columns are scattered at a time.
+    sums = np.zeros(len(used) * WIDTH // 2, np.result_type(values.dtype, np.complex64))
+    cells = np.arange(len(sums)).reshape(len(used), -1).take(slot.take(rows), axis=0)
+    np.add.at(sums, cells.ravel(), values.ravel().view(sums.dtype))
+    return used, sums.view(values.dtype).reshape(-1, WIDTH)

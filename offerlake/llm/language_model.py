@@ -1,7 +1,7 @@
 """Language-model scores from a causal self-attention network that is trained on the corpus's subword ids.
 
-The network predicts the class of the next subword, and corpus counts give the subword's share of its
-class, so the product is a proper distribution over the whole vocabulary at the cost of a small softmax.
+Every subword has its own embedding, and a hierarchical softmax gives a proper distribution over the
+whole vocabulary. The network starts as the corpus's subword counts and learns what context adds to them.
 Training is one pass over all training texts, in rounds: each task carries on from the common
 parameters over its own texts, and Spark averages the results. An add-0.1 unigram model of whole words
 is computed beside it as a baseline.
@@ -12,7 +12,8 @@ from __future__ import annotations
 import base64
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,9 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.adam import Adam
 from offerlake.llm.arrays import binary_array, distinct, list_array, offsets_of, ranges, run_sums
-from offerlake.llm.attention import CLASSES, INPUTS, PARAMETERS, Network, initial_parameters, windows_of
+from offerlake.llm.attention import WIDTH, Network, initial_parameters, windows_of
+from offerlake.llm.subword_tree import SubwordTree, huffman_tree
 from offerlake.llm.texts import WHITE_SPACE, Texts, Words, annotate, derive, texts_of, word_counts
 from offerlake.llm.vocabularies import read_vocabulary
 from offerlake.scratch import materialize
@@ -33,9 +34,11 @@ SMOOTHING = 0.1
 BLOCK_BYTES = 4 << 20
 
 # Each round's share of the training texts, in sixteenths, and its learning rate.
-ROUNDS = ((1, 0.02), (3, 0.015), (4, 0.008), (8, 0.003))
-TRAINING_WINDOWS = 48
-SCORING_WINDOWS = 64
+ROUNDS = ((1, 0.2), (3, 0.15), (4, 0.1), (8, 0.07))
+BATCH_WINDOWS = 120
+
+# Tasks report in whole multiples of one over this, whose sum does not depend on the order in which they finish.
+_FIXED_POINT = 1 << 48
 
 # The counts of short words that make up at least one in this many tokens, so at most this many words,
 # are sent to every task. The other words find their counts through a join, in which none is frequent.
@@ -57,30 +60,25 @@ class Subwords:
         self._begins_word = np.zeros(self.end, bool)
         self._begins_word[[rank for token, rank in self.ranks.items() if token.startswith(b" ")]] = True
 
+    def of_words(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and the offsets of each word's."""
+        spaced = np.insert(words.data, words.offsets[:-1], ord(" ")).tobytes().decode(errors="replace")
+        ids = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(self.id_type)
+        return ids, np.append(np.flatnonzero(self._begins_word[ids]), len(ids))
+
     def of_texts(self, vocabulary: pa.Array, word_of: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For texts given as places in a vocabulary: their ids, each text's with its end, and their offsets."""
-        letters = texts_of(vocabulary)
-        spaced = np.insert(letters.data, letters.offsets[:-1], ord(" ")).tobytes().decode(errors="replace")
-        ids = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(self.id_type)
-        bounds = np.append(np.flatnonzero(self._begins_word[ids]), len(ids))
+        ids, bounds = self.of_words(texts_of(vocabulary))
         sizes = np.diff(bounds)[word_of]
         offsets = offsets_of(sizes)[offsets]
         stream = np.insert(ids[ranges(bounds[word_of], sizes)], offsets[1:], self.end)
         return stream, offsets + np.arange(len(offsets))
 
 
-@dataclass(frozen=True)
-class SubwordTables:
-    """For each id: its row of the network's input, its class, and the log10 of its share of that class."""
-
-    input_of: np.ndarray
-    class_of: np.ndarray
-    log10_share: np.ndarray
-    class_shares: np.ndarray
-
-    def streams(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The network's input and target at each position. A text's first input is the end id."""
-        return self.input_of[np.roll(ids, 1)], self.class_of[ids]
+@lru_cache(maxsize=1)
+def _task_subwords(rank_file: bytes) -> Subwords:
+    """Spark reuses its Python workers, so each reads the rank file once for all its tasks."""
+    return Subwords(rank_file)
 
 
 class TextEncoder:
@@ -104,7 +102,7 @@ class TextEncoder:
         gains = np.log10(1 + counts / SMOOTHING)
 
         def compute(blocks: Iterator[Texts]) -> Iterator[dict]:
-            subwords = Subwords(rank_file)
+            subwords = _task_subwords(rank_file)
             for block in blocks:
                 words = Words(block.lower(), WHITE_SPACE)
                 vocabulary, word_of = distinct(words.values)
@@ -127,20 +125,22 @@ class TextEncoder:
         encoded = annotate(narrow, "text", compute, schema, BLOCK_BYTES).drop("text")
         return materialize(encoded.withColumn("id", F.monotonically_increasing_id()))
 
-    def baseline(self, encoded: DataFrame) -> DataFrame:
-        """For each ``id`` of an encoded table, the figures of the unigram model."""
+    def with_baseline(self, scored: DataFrame, encoded: DataFrame) -> DataFrame:
+        """Turn the partial sums that ``scored`` has from an encoded table into the figures of the unigram model."""
         rare = encoded.select("id", F.explode("rare_words").alias("word")).join(self._rare, "word").groupBy("id")
         gains = rare.agg(F.count("*").alias("known"), F.sum(F.log10(1 + F.col("weight") / SMOOTHING)).alias("gain"))
         # Every token has the probability of an unseen one, times what it gains from its count.
         unseen = math.log10(SMOOTHING / (self._tokens + SMOOTHING * (self._kinds + 1)))
         end_gain = math.log10(1 + self._training_texts / SMOOTHING)
-        complete = encoded.join(gains, "id", "left").fillna(0, ["known", "gain"])
+        complete = scored.join(gains, "id", "left").fillna(0, ["known", "gain"])
         return complete.select(
-            "id",
+            "row",
             "n_tokens",
             (F.col("common_known") + F.col("known") + int(self._training_texts > 0)).alias("n_known"),
             F.lit(self._tokens).cast("long").alias("train_tokens"),
             (F.col("n_tokens") * unseen + F.col("common_gain") + F.col("gain") + end_gain).alias("base_score"),
+            "score",
+            "n_subwords",
         )
 
 
@@ -149,7 +149,7 @@ class LanguageModel:
     """The trained network, its vocabulary, and the encoded corpus that it came from."""
 
     encoder: TextEncoder
-    tables: SubwordTables
+    tree: SubwordTree
     parameters: np.ndarray
     corpus: DataFrame
 
@@ -161,15 +161,16 @@ class LanguageModel:
         empty text has. ``n_known`` tokens occur among the ``train_tokens`` of the training texts.
         """
         encoded = self.corpus if docs is None else self.encoder.encode(docs, text, F.lit(False))
-        tables, parameters, id_type = self.tables, self.parameters, self.encoder.subwords.id_type
+        tree, parameters, id_type = self.tree, self.parameters, self.encoder.subwords.id_type
 
         def compute(blocks: Iterator[Texts]) -> Iterator[dict]:
+            network = Network(tree, parameters)
             for block in blocks:
                 ids, offsets = _unpacked(block, id_type)
-                yield {"score": score_ids(Network(parameters), tables, ids, offsets), "n_subwords": np.diff(offsets)}
+                yield {"score": score_ids(network, ids, offsets), "n_subwords": np.diff(offsets)}
 
-        scored = annotate(encoded.select("id", "row", "ids"), "ids", compute, "score double, n_subwords long")
-        results = self.encoder.baseline(encoded).join(scored.drop("ids"), "id").drop("id")
+        scored = annotate(encoded.drop("rare_words"), "ids", compute, "score double, n_subwords long")
+        results = self.encoder.with_baseline(scored.drop("ids"), encoded)
         figures = [name for name in results.columns if name != "row"]
         passed = [name for name in encoded.schema["row"].dataType.names[1:] if name.lower() not in figures]
         return results.select(*(F.col("row")[name].alias(name) for name in passed), *figures)
@@ -192,87 +193,86 @@ def train_language_model(
     rank_file = read_vocabulary(docs.sparkSession, rank_path, RANK_FILE)
     learn = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
     words = materialize(word_counts(docs, text, WHITE_SPACE, weight=learn))
-    encoder = TextEncoder(rank_file, words, docs.where(learn).count(), common_words)
+    training_texts = docs.where(learn).count()
+    encoder = TextEncoder(rank_file, words, training_texts, common_words)
     corpus, subwords = encoder.encode(docs, text, learn), encoder.subwords
 
-    training = corpus.where("learn").select("ids")
-    tables = subword_tables(subwords, _subword_counts(training, subwords.id_type, subwords.end + 1))
-    parameters = initial_parameters(tables.class_shares, seed)
-    lot, drawn = F.pmod(F.xxhash64("ids", F.lit(seed)), F.lit(sum(share for share, _ in ROUNDS))), 0
+    counts = _subword_counts(words, rank_file, subwords.end)
+    tree = huffman_tree(np.append(counts, training_texts) + SMOOTHING)
+    model = LanguageModel(encoder, tree, initial_parameters(tree, seed), corpus)
+    lot, drawn = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(sum(share for share, _ in ROUNDS))), 0
     for share, rate in ROUNDS:
-        due = training.where(lot.between(drawn, drawn + share - 1))
-        parameters, drawn = _train_round(due, subwords.id_type, tables, parameters, rate), drawn + share
-    return LanguageModel(encoder, tables, parameters, corpus)
+        due = corpus.where(F.col("learn") & lot.between(drawn, drawn + share - 1))
+        model = replace(model, parameters=_train_round(model, due, rate, counts.sum() + training_texts))
+        drawn += share
+    return model
 
 
-def score_ids(network: Network, tables: SubwordTables, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def score_ids(network: Network, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The log10 probability of each text in a stream of ids."""
-    inputs, targets = tables.streams(ids)
-    scores = run_sums(tables.log10_share[ids], offsets, float)
-    for text, positions, scored in windows_of(offsets, SCORING_WINDOWS):
-        found = network.log10_probabilities(inputs[positions], targets[positions])
-        np.add.at(scores, text, (found * scored).sum(axis=1, dtype=float))
+    scores = np.zeros(len(offsets) - 1)
+    for windows in windows_of(ids, offsets, BATCH_WINDOWS):
+        np.add.at(scores, windows.text, network.log10_probabilities(windows).sum(axis=1))
     return scores
 
 
-def subword_tables(subwords: Subwords, counts: np.ndarray) -> SubwordTables:
-    """Frequent ids get an input row each and the rest share the last quarter. Classes are alphabetical
-    ranges of about equal frequency, because context tells most about how the next subword begins.
-    """
-    frequency_rank = np.argsort(np.argsort(-counts, kind="stable"))
-    own = INPUTS - INPUTS // 4
-    input_of = np.where(frequency_rank < own, frequency_rank, own + frequency_rank % (INPUTS // 4))
+class _Learner:
+    """AdaGrad (Duchi et al., 2011) with one step size for each row, so a batch costs only the rows that it uses."""
 
-    smoothed = counts + SMOOTHING
-    alphabetical = np.array([rank for _, rank in sorted(subwords.ranks.items())])
-    # Capped, so that a very frequent subword does not use up classes that then stay empty.
-    mass = np.minimum(smoothed[alphabetical], smoothed.sum() / CLASSES / 2)
-    class_of = np.zeros(len(counts), np.int64)
-    class_of[alphabetical] = 1 + (np.cumsum(mass) - mass / 2) * (CLASSES - 1) // mass.sum()
-    class_counts = np.bincount(class_of, smoothed, CLASSES)
-    shares = np.log10(smoothed / class_counts[class_of])
-    return SubwordTables(input_of.astype(np.int32), class_of.astype(np.int8), shares, class_counts / smoothed.sum())
+    def __init__(self, network: Network, rate: float) -> None:
+        self.network, self.tokens = network, 0
+        self._rate, self._squares = rate, np.ones(len(network.parameters), np.float32)
+
+    def learn(self, ids: np.ndarray, offsets: np.ndarray) -> None:
+        parameters = self.network.parameters
+        for windows in windows_of(ids, offsets, BATCH_WINDOWS, np.random.default_rng(len(ids))):
+            rows, gradient = self.network.gradient(windows)
+            self._squares[rows] = squares = self._squares[rows] + np.einsum("rw,rw->r", gradient, gradient) / WIDTH
+            gradient *= (self._rate / np.sqrt(squares))[:, None]
+            parameters[rows] = parameters.take(rows, axis=0) - gradient
+        self.tokens += len(ids)
 
 
 def _unpacked(block: Texts, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return block.data.view(id_type), block.offsets // id_type.itemsize
 
 
-def _subword_counts(encoded: DataFrame, id_type: np.dtype, size: int) -> np.ndarray:
+def _subword_counts(words: DataFrame, rank_file: bytes, size: int) -> np.ndarray:
+    """How often each id but the end occurs in the training texts, from the counts of their different words."""
+
     def count(blocks: Iterator[Texts]) -> Iterator[dict]:
-        counts = np.zeros(size, np.int64)
+        subwords, counts = _task_subwords(rank_file), np.zeros(size)
         for block in blocks:
-            counts += np.bincount(_unpacked(block, id_type)[0], minlength=size)
+            ids, bounds = subwords.of_words(block)
+            counts += np.bincount(ids, np.repeat(block.columns["weight"].to_numpy(), np.diff(bounds)), size)
         yield {"id": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    by_task = derive(encoded, "ids", count, "id long, count long")
+    by_task = derive(words.where("weight > 0"), "word", count, "id long, count long", weight=F.col("weight"))
     found = by_task.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(size)
     counts[found["id"].to_numpy()] = found["count"].to_numpy()
     return counts
 
 
-def _train_round(
-    encoded: DataFrame, id_type: np.dtype, tables: SubwordTables, parameters: np.ndarray, rate: float
-) -> np.ndarray:
-    """The mean, weighted by tokens, of what each task makes of the parameters."""
+def _train_round(model: LanguageModel, encoded: DataFrame, rate: float, all_tokens: float) -> np.ndarray:
+    """The parameters, each row moved by the mean change, weighted by tokens, of the tasks that changed it."""
+    tree, parameters, id_type = model.tree, model.parameters, model.encoder.subwords.id_type
+    changes = [f"change_{column}" for column in range(WIDTH)]
 
     def train(blocks: Iterator[Texts]) -> Iterator[dict]:
-        network, tokens = Network(parameters.copy()), 0
-        optimiser = Adam(network.parameters)
+        learner = _Learner(Network(tree, parameters.copy()), rate)
         for block in blocks:
-            ids, offsets = _unpacked(block, id_type)
-            inputs, targets = tables.streams(ids)
-            for _, positions, scored in windows_of(offsets, TRAINING_WINDOWS, np.random.default_rng(len(ids))):
-                optimiser.step(network.gradient(inputs[positions], targets[positions], scored), rate)
-            tokens += len(ids)
-        if tokens:
-            yield {"place": np.arange(PARAMETERS), "value": network.parameters, "tokens": np.full(PARAMETERS, tokens)}
-
-    trained = derive(encoded, "ids", train, "place int, value float, tokens long", BLOCK_BYTES)
-    # Summed as decimals, whose total does not depend on the order in which tasks finish.
-    total = F.sum((F.col("value").cast("double") * F.col("tokens")).cast("decimal(30, 6)")).cast("double")
-    means = trained.groupBy("place").agg((total / F.sum("tokens")).alias("mean")).toArrow()
+            learner.learn(*_unpacked(block, id_type))
+        moved = learner.network.parameters - parameters
+        if len(rows := np.flatnonzero(moved.any(axis=1))):
+            weight = math.ceil(learner.tokens / all_tokens * _FIXED_POINT)
+            weighted = np.rint(moved[rows].T.astype(float) * weight).astype(np.int64, order="C")
+            yield {"row": rows, "weight": np.full(len(rows), weight)} | dict(zip(changes, weighted))
+
+    schema = ", ".join(f"{name} long" for name in ["row", "weight", *changes])
+    by_row = derive(encoded, "ids", train, schema, BLOCK_BYTES).groupBy("row")
+    sums = by_row.agg(*(F.sum(name).alias(name) for name in ["weight", *changes])).toArrow()
+    rows, weights, *columns = (column.to_numpy() for column in sums.columns)
     averaged = parameters.copy()
-    averaged[means["place"].to_numpy()] = means["mean"].to_numpy()
+    averaged[rows] += np.column_stack(columns) / weights[:, None]
     return averaged

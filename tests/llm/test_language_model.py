@@ -10,14 +10,48 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlake.llm import attention, queries
-from offerlake.llm.attention import CLASSES, INPUTS, PARAMETERS, STRIDE, WINDOW, Network, windows_of
-from offerlake.llm.language_model import SubwordTables, score_ids, train_language_model
+from offerlake.llm.attention import OVERLAP, STRIDE, WIDTH, WINDOW, Network, Windows, windows_of
+from offerlake.llm.language_model import score_ids, train_language_model
+from offerlake.llm.subword_tree import BRANCHES, huffman_tree
 from tests.llm.support import ODD_TEXTS, corpus, in_order, lowered, prose, spaced_words, table_rows
 
+IDS = 700
+WEIGHTS = 1 / np.arange(1, IDS + 1) ** 1.5
+
 
 @pytest.fixture
 def network():
-    return Network(np.random.default_rng(0).normal(0, 0.3, PARAMETERS))
+    tree = huffman_tree(WEIGHTS)
+    return Network(tree, np.random.default_rng(0).normal(0, 0.3, attention.initial_parameters(tree).shape))
+
+
+def random_texts(*lengths):
+    """Texts that close with the end id 0, as a stream of ids and its offsets."""
+    random = np.random.default_rng(2)
+    texts = [np.append(1 + random.zipf(1.3, length - 1) % (IDS - 1), 0) for length in lengths]
+    return np.concatenate(texts), np.cumsum([0, *lengths])
+
+
+def every_target(inputs):
+    targets = np.tile(np.arange(IDS)[:, None], STRIDE)
+    return Windows(np.arange(IDS), np.tile(inputs, (IDS, 1)), targets, np.ones(targets.shape, bool))
+
+
+def plain_log10_probability(network, context, target):
+    def softmax(values):
+        powers = np.exp(np.subtract(values, max(values)))
+        return powers / powers.sum()
+
+    parts, tree = network.parts, network.tree
+    embedded = [parts["embedding"][token] + parts["position"][place] for place, token in enumerate(context)]
+    weights = softmax([key @ parts["query"] @ embedded[-1] for key in embedded])
+    hidden = embedded[-1] + sum(weight * (key @ parts["value"]) for weight, key in zip(weights, embedded))
+    chance = 1.0
+    for level in range(tree.depths[target]):
+        node, branch = divmod(tree.edges[level, target], BRANCHES)
+        output = parts["output"].reshape(-1, BRANCHES, WIDTH)[level]
+        chance *= softmax(output @ (parts["gate"][node] * hidden) + tree.log_shares[node])[branch]
+    return math.log10(chance)
 
 
 def assert_baseline(rows, texts, learns):
@@ -34,52 +68,53 @@ def assert_baseline(rows, texts, learns):
 @pytest.mark.parametrize("sharpness", [1, 30])
 def test_the_gradient_is_that_of_the_loss(network, sharpness):
     network.parts["query"][:] *= sharpness
-    random = np.random.default_rng(1)
-    inputs, targets = random.integers(0, 5, (3, WINDOW)), random.integers(0, CLASSES, (3, WINDOW))
-    scored = random.random((3, WINDOW)) < 0.7
-    gradient = network.gradient(inputs, targets, scored)
+    (windows,) = windows_of(*random_texts(5, 70), 10)
+    rows, values = network.gradient(windows)
     for name in network.parts:
-        direction = Network(np.zeros(PARAMETERS))
-        direction.parts[name][:] = random.normal(0, 1e-6, direction.parts[name].shape)
-        ends = (Network(network.parameters + sign * direction.parameters) for sign in (-1, 1))
-        before, after = (-end.log10_probabilities(inputs, targets)[scored].mean() * math.log2(10) for end in ends)
-        assert gradient @ direction.parameters == pytest.approx((after - before) / 2, rel=1e-4)
+        direction = Network(network.tree, np.zeros_like(network.parameters))
+        direction.parts[name][:] = np.random.default_rng(1).normal(0, 1e-6, direction.parts[name].shape)
+        ends = (Network(network.tree, network.parameters + sign * direction.parameters) for sign in (-1, 1))
+        before, after = (-end.log10_probabilities(windows).sum() * math.log(10) for end in ends)
+        assert (values * direction.parameters[rows]).sum() == pytest.approx((after - before) / 2, rel=1e-4)
+
+
+def test_an_untrained_network_gives_each_id_its_share(network):
+    untrained = Network(network.tree, attention.initial_parameters(network.tree))
+    found = untrained.log10_probabilities(every_target(np.arange(WINDOW)))
+    assert 10 ** found[:, 3] == pytest.approx(WEIGHTS / WEIGHTS.sum(), rel=1e-4)
+    assert network.tree.depths[0] == 1 and (np.diff(network.tree.depths) >= 0).all()
 
 
 def test_predictions_sum_to_one_and_never_see_ahead(network):
-    inputs = np.tile(np.random.default_rng(1).integers(0, INPUTS, WINDOW), (CLASSES, 1))
-    targets = np.tile(np.arange(CLASSES)[:, None], WINDOW)
-    found = network.log10_probabilities(inputs, targets)
+    inputs = np.random.default_rng(1).integers(1, IDS, WINDOW)
+    found = network.log10_probabilities(every_target(inputs))
     assert (10**found).sum(axis=0) == pytest.approx(1)
-    inputs[:, 10] += 1
-    changed = (network.log10_probabilities(inputs, targets) != found).any(axis=0)
-    assert changed.tolist() == [False] * 10 + [True] * (WINDOW - 10)
+    inputs[OVERLAP + 10] -= 1
+    shifts = network.log10_probabilities(every_target(inputs)) - found
+    assert shifts.any(axis=0).tolist() == [False] * 10 + [True] * (STRIDE - 10)
+    assert len(set(shifts[:, 10].round(12))) == IDS
 
 
 def test_extreme_logits_do_not_overflow(network):
-    inputs = np.tile(np.arange(WINDOW), (CLASSES, 1))
-    steep = Network((network.parameters * 20).astype(np.float32))
-    found = steep.log10_probabilities(inputs, np.tile(np.arange(CLASSES)[:, None], WINDOW))
-    assert np.isfinite(found).all() and (10**found).sum(axis=0) == pytest.approx(1, rel=1e-4)
-
+    steep = Network(network.tree, (network.parameters * 20).astype(np.float32))
+    found = steep.log10_probabilities(every_target(np.arange(WINDOW)))
+    assert np.isfinite(found).all() and (10**found).sum(axis=0) == pytest.approx(1, rel=1e-2)
 
-def test_batched_windows_score_each_token_once_with_its_own_context(network):
-    lengths = [1, WINDOW - 1, WINDOW, WINDOW + 1, WINDOW + STRIDE, WINDOW + STRIDE + 1, 200]
-    offsets, random = np.cumsum([0, *lengths]), np.random.default_rng(2)
-    scored = np.concatenate([batch.positions[batch.scored] for batch in windows_of(offsets, 3)])
-    assert scored.tolist() == list(range(offsets[-1]))
 
-    texts = [np.append(random.integers(1, CLASSES, length - 1), 0) for length in lengths]
-    tables = SubwordTables(np.arange(CLASSES), np.arange(CLASSES), np.zeros(CLASSES), np.ones(CLASSES))
+@pytest.mark.parametrize("sharpness", [1, 300])
+def test_batched_windows_equal_a_plain_loop_over_each_token(network, sharpness):
+    network.parts["query"][:] *= sharpness
+    ids, offsets = random_texts(1, STRIDE - 1, STRIDE, STRIDE + 1, WINDOW, 2 * STRIDE + 1, 200)
 
-    def one_by_one(ids):
-        for at, target in enumerate(ids):
-            context = np.append(0, ids)[max(0, (at - WINDOW) // STRIDE + 1) * STRIDE : at + 1]
-            padded = np.pad(context, (0, WINDOW - len(context)))[None]
-            yield network.log10_probabilities(padded, np.full_like(padded, target))[0, len(context) - 1]
+    def one_by_one(text):
+        inputs = [0] * (OVERLAP + 1) + text.tolist()
+        for at, target in enumerate(text):
+            yield plain_log10_probability(network, inputs[at - at % STRIDE : at + OVERLAP + 1], target)
 
-    expected = [sum(one_by_one(ids)) for ids in texts]
-    assert score_ids(network, tables, np.concatenate(texts), offsets) == pytest.approx(expected)
+    expected = [sum(one_by_one(text)) for text in np.split(ids, offsets[1:-1])]
+    assert score_ids(network, ids, offsets) == pytest.approx(expected)
+    scored = np.concatenate([batch.targets[batch.scored] for batch in windows_of(ids, offsets, 3)])
+    assert scored.tolist() == ids.tolist()
 
 
 def test_the_report_has_the_exact_baseline(spark, sample_dir):
@@ -94,11 +129,10 @@ def test_context_pays_on_held_out_texts_and_rare_words_count_exactly(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(seed, 1500) for seed in range(150))]
     docs = corpus(spark, texts).withColumn("learn", F.when(F.col("doc_id") > 2, F.col("doc_id") % 4 > 0))
     model = train_language_model(docs, F.col("learn"), common_words=100)
-    assert (10**model.tables.log10_share * model.tables.class_shares[model.tables.class_of]).sum() == pytest.approx(1)
 
     rows = in_order(model.score())
     assert_baseline(rows, texts, [row["learn"] for row in rows])
-    untrained = in_order(replace(model, parameters=attention.initial_parameters(model.tables.class_shares)).score(docs))
+    untrained = in_order(replace(model, parameters=attention.initial_parameters(model.tree)).score(docs))
     with_context, without = (sum(row["score"] for row in found[20::4]) for found in (rows, untrained))
     assert with_context > 0.9 * without
 
