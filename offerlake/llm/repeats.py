@@ -10,6 +10,9 @@ anchor form a passage. Equal windows have equal anchors, so every match lies wit
 3. Each anchor's passages are streamed against run-length indexes of its earlier ones, and the windows
    at which the matching statistics reach full length are marked.
 4. The marks go back to the documents, where they are merged into spans and removed.
+
+A common phrase is the anchor of more different passages than one task should take. These are dealt out
+again by longer substrings, until all tiles are small, and every tile goes through steps 2 and 3.
 """
 
 from __future__ import annotations
@@ -39,16 +42,18 @@ from offerlake.llm.arrays import (
 from offerlake.llm.run_length_index import RunLengthIndex
 from offerlake.llm.texts import Texts, annotate, derive, spare_name, text_bytes, texts_of
 from offerlake.operators.lookup import Lookup
-from offerlake.scratch import store
+from offerlake.scratch import materialize, store
 from offerlake.session import settings
 
 MATCH_BYTES = 50
 
-# An anchor with more different passages than this is not given to one task. Its windows are dealt out singly.
-CROWDED_PASSAGES = 1 << 15
+# The most different passages of one anchor that meet in one task.
+TILE_PASSAGES = 1 << 11
 
 # A passage has at most this many windows, so that a start and a bit for each window fit into one long.
 _WINDOWS = 32
+_SLAB_BYTES = 1 << 16
+_PASSAGES_AT_ONCE = 1 << 14
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Each step's result is written down, tightly, so its shuffle files can go before the next step makes its own.
 _LITTLE_DISK = {
@@ -68,12 +73,49 @@ class _Passages(NamedTuple):
         return self.start * _WINDOWS + self.windows - 1
 
 
+class _Anchoring(NamedTuple):
+    """Windows of ``match_bytes``, each anchored by the least hash among its substrings of ``anchor_bytes``."""
+
+    match_bytes: int
+    anchor_bytes: int
+
+    def finer(self) -> _Anchoring:
+        """With half as many bytes of a window outside its anchor, so that fewer different windows share one."""
+        return _Anchoring(self.match_bytes, self.match_bytes - (self.match_bytes - self.anchor_bytes) // 2)
+
+    def runs(self, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The positions at which the anchor changes, and the anchor from each on. Hashes exist for a slab at a time."""
+        slabs = []
+        for first in range(0, len(raw) + 1, _SLAB_BYTES):
+            count = min(_SLAB_BYTES, len(raw) + 1 - first)
+            anchors = self._anchors(raw[first : first + count + self.match_bytes], count)
+            changes = np.flatnonzero(run_starts(anchors))
+            slabs.append((first + changes, anchors[changes]))
+        positions, anchors = map(np.concatenate, zip(*slabs))
+        changes = run_starts(anchors)
+        return positions[changes], anchors[changes].view(np.int64)
+
+    def _anchors(self, raw: bytes, count: int) -> np.ndarray:
+        eights = np.ndarray(count + self.match_bytes, "<u8", raw + bytes(self.match_bytes + 8), strides=1).copy()
+        substrings = self.match_bytes - self.anchor_bytes + 1
+        least = np.zeros(count + substrings - 1, np.uint64)
+        for offset in [*range(0, self.anchor_bytes - 8, 8), self.anchor_bytes - 8]:
+            least ^= eights[offset : offset + len(least)]
+            least *= _MIX
+            least ^= least >> np.uint64(29)
+        covered = 1
+        while covered < substrings:
+            step = min(covered, substrings - covered)
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        return least
+
+
 def remove_repeats(
     docs: DataFrame,
     key: str = "doc_id",
     text: str = "text",
     match_bytes: int = MATCH_BYTES,
-    crowded_passages: int = CROWDED_PASSAGES,
+    tile_passages: int = TILE_PASSAGES,
 ) -> DataFrame:
     """Remove each byte covered by ``match_bytes`` bytes that also stand in a text with a smaller integer ``key``.
 
@@ -88,13 +130,12 @@ def remove_repeats(
     texts = identified.select(F.col(order).alias("key"), F.col(digest).alias("digest"), F.col(text).alias("text"))
     texts = texts.where(F.col("key").isNotNull())
 
+    anchoring = _Anchoring(match_bytes, 8 * max(1, match_bytes // 16))
     with settings(docs.sparkSession, _LITTLE_DISK):
-        candidates = store(_candidates(texts, match_bytes))
-        occurrences = store(_cut_out(texts.join(candidates.rows.hint("merge"), "key"), match_bytes))
+        candidates = store(_candidates(texts, anchoring))
+        occurrences = store(_cut_out(texts.join(candidates.rows.hint("merge"), "key"), anchoring))
         candidates.discard()
-        passages = store(occurrences.rows.groupBy("anchor", "passage").agg(F.min("key").alias("first")))
-        verdicts = Lookup(_verdicts(passages.rows, match_bytes, crowded_passages), ["anchor", "content"])
-        passages.discard()
+        verdicts = _verdicts(occurrences.rows, anchoring, tile_passages)
         marked = store(_marks(occurrences.rows, verdicts))
         occurrences.discard()
 
@@ -105,24 +146,12 @@ def remove_repeats(
     return annotate(known, text, compute, _REMOVED, marks=F.col(marks)).drop(order, digest, marks)
 
 
-def _passages(block: Texts, match_bytes: int) -> _Passages:
+def _passages(block: Texts, anchoring: _Anchoring) -> _Passages:
     """Cut the windows of each text into passages."""
-    size, words = len(block.raw), max(1, match_bytes // 16)
-    eights = np.ndarray(size + match_bytes, "<u8", block.raw + bytes(match_bytes + 8), strides=1).copy()
-    substrings = match_bytes - 8 * words + 1
-    least = np.zeros(size + substrings, np.uint64)
-    for word in range(words):
-        least ^= eights[8 * word : 8 * word + len(least)]
-        least *= _MIX
-        least ^= least >> np.uint64(29)
-    covered = 1
-    while covered < substrings:
-        step = min(covered, substrings - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-
-    limits = block.offsets[:-1] + np.maximum(block.sizes - match_bytes + 1, 0)
-    begins = run_starts(least)
-    begins[block.offsets] = begins[limits] = True
+    changes, anchors = anchoring.runs(block.raw)
+    limits = block.offsets[:-1] + np.maximum(block.sizes - anchoring.match_bytes + 1, 0)
+    begins = np.zeros(len(block.raw) + 1, bool)
+    begins[changes] = begins[block.offsets] = begins[limits] = True
     bounds = np.flatnonzero(begins)
     rows = np.searchsorted(block.offsets, bounds[:-1], "right") - 1
     whole = bounds[:-1] < limits[rows]
@@ -132,15 +161,16 @@ def _passages(block: Texts, match_bytes: int) -> _Passages:
     rows, starts, ends = np.repeat(rows, parts), np.repeat(starts, parts), np.repeat(ends, parts)
     starts += _WINDOWS * ranges(np.zeros_like(parts), parts)
     windows = np.minimum(ends - starts, _WINDOWS)
-    return _Passages(rows, starts - block.offsets[rows], windows, least[starts].view(np.int64))
+    anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
+    return _Passages(rows, starts - block.offsets[rows], windows, anchors)
 
 
-def _candidates(texts: DataFrame, match_bytes: int) -> DataFrame:
+def _candidates(texts: DataFrame, anchoring: _Anchoring) -> DataFrame:
     """For each key, the ``places`` of the passages whose anchor occurs under another key too."""
 
     def compute(blocks: Iterator[Texts]) -> Iterator[dict]:
         for block in blocks:
-            passages = _passages(block, match_bytes)
+            passages = _passages(block, anchoring)
             keys, places = block.columns["key"].to_numpy()[passages.row], passages.places()
             # An anchor that is already shared within the block sends one row to meet the other blocks'.
             # The rest are scattered, so a common anchor does not crowd a task.
@@ -159,47 +189,61 @@ def _candidates(texts: DataFrame, match_bytes: int) -> DataFrame:
     return found.groupBy("key").agg(F.sort_array(F.collect_set(F.shiftright("place", 1))).alias("places"))
 
 
-def _cut_out(texts: DataFrame, match_bytes: int) -> DataFrame:
-    """One row for each candidate passage of each text."""
+def _cut_out(texts: DataFrame, anchoring: _Anchoring) -> DataFrame:
+    """One row for each passage of each text; only for those at its ``places``, if the texts have that column."""
 
     def compute(blocks: Iterator[Texts]) -> Iterator[dict]:
-        for block in blocks:
-            passages, (wanted, offsets) = _passages(block, match_bytes), list_parts(block.columns["places"])
-            wanted = wanted.to_numpy() * len(block) + owners_of(np.diff(offsets))
-            chosen = np.isin(passages.places() * len(block) + passages.row, wanted, assume_unique=True, kind="sort")
-            row, start, windows, anchor = (values[chosen] for values in passages)
-            sizes = windows + match_bytes - 1
-            passage = binary_array(block.data[ranges(block.offsets[row] + start, sizes)], offsets_of(sizes))
-            identity = {name: block.columns[name].take(row) for name in ("key", "digest")}
-            yield identity | {"start": start, "windows": windows, "anchor": anchor, "passage": passage}
+        return (rows for block in blocks for rows in _passage_rows(block, anchoring))
 
     schema = "key long, digest long, start int, windows byte, anchor long, passage binary"
-    return derive(texts, "text", compute, schema, **{name: F.col(name) for name in ("key", "digest", "places")})
+    return derive(texts, "text", compute, schema, **{name: F.col(name) for name in texts.columns if name != "text"})
 
 
-def _verdicts(passages: DataFrame, match_bytes: int, crowded_passages: int) -> DataFrame:
+def _passage_rows(block: Texts, anchoring: _Anchoring) -> Iterator[dict]:
+    passages = _passages(block, anchoring)
+    chosen = np.arange(len(passages.row))
+    if "places" in block.columns.column_names:
+        wanted, offsets = list_parts(block.columns["places"])
+        wanted = wanted.to_numpy() * len(block) + owners_of(np.diff(offsets))
+        chosen = chosen[np.isin(passages.places() * len(block) + passages.row, wanted, assume_unique=True, kind="sort")]
+    for first in range(0, len(chosen), _PASSAGES_AT_ONCE):
+        row, start, windows, anchor = (values[chosen[first : first + _PASSAGES_AT_ONCE]] for values in passages)
+        sizes = windows + anchoring.match_bytes - 1
+        passage = binary_array(block.data[ranges(block.offsets[row] + start, sizes)], offsets_of(sizes))
+        identity = {name: block.columns[name].take(row) for name in ("key", "digest")}
+        yield identity | {"start": start, "windows": windows, "anchor": anchor, "passage": passage}
+
+
+def _verdicts(occurrences: DataFrame, anchoring: _Anchoring, tile_passages: int) -> Lookup:
     """For each distinct passage, its ``first`` holder and a bit for each window that is even ``earlier``."""
-    sizes = passages.groupBy("anchor").agg(F.count("*").alias("crowd"))
-    crowds = Lookup(sizes.where(F.col("crowd") > crowded_passages), ["anchor"])
-    sized = crowds.attach(passages.withColumn("content", F.xxhash64("passage")), how="left")
+    passages = store(occurrences.groupBy("anchor", "passage").agg(F.min("key").alias("first")))
+    sizes = passages.rows.groupBy("anchor").agg(F.count("*").alias("size"))
+    # An anchor that fills its window cannot be refined, and has at most one passage for each number of windows.
+    large = Lookup(sizes.where((F.col("size") > tile_passages) & F.lit(anchoring.finer() != anchoring)), ["anchor"])
+    sized = large.attach(passages.rows.withColumn("content", F.xxhash64("passage")), how="left")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "anchor"):
-            earlier = _earlier_windows(batch, match_bytes)
+            earlier = _earlier_windows(batch, anchoring.match_bytes)
             yield batch.select(["anchor", "content", "first"]).append_column("earlier", pa.array(earlier))
 
-    ordinary = sized.where(F.col("crowd").isNull()).repartition("anchor").sortWithinPartitions("anchor", "first")
-    verdicts = ordinary.drop("crowd").mapInArrow(match, "anchor long, content long, first long, earlier long")
-    if crowds.rows.isEmpty():
-        return verdicts
+    tiles = sized.where(F.col("size").isNull()).repartition("anchor").sortWithinPartitions("anchor", "first")
+    verdicts = tiles.drop("size").mapInArrow(match, "anchor long, content long, first long, earlier long")
+    if not large.rows.isEmpty():
+        verdicts = verdicts.union(_retiled(sized.where(F.col("size").isNotNull()), anchoring.finer(), tile_passages))
+    judged = Lookup(verdicts, ["anchor", "content"])
+    passages.discard()
+    return judged
 
-    # Single windows all have one length, so they match only if they are equal, and collapsing them decides.
-    offsets = F.explode(F.sequence(F.lit(0), F.length("passage") - match_bytes)).alias("offset")
-    windows = sized.where(F.col("crowd").isNotNull()).select("*", offsets)
-    windows = windows.withColumn("window", F.substring("passage", F.col("offset") + 1, match_bytes)).drop("passage")
-    holders = Lookup(windows.groupBy("window").agg(F.min("first").alias("holder")), ["window"])
-    bit = F.call_function("shiftleft", (F.col("holder") < F.col("first")).cast("long"), F.col("offset"))
-    return verdicts.union(holders.attach(windows).groupBy("anchor", "content", "first").agg(F.bit_or(bit)))
+
+def _retiled(passages: DataFrame, anchoring: _Anchoring, tile_passages: int) -> DataFrame:
+    """The verdicts on some distinct passages, found by treating each as a short text of its first holder."""
+    texts = passages.select("first", "content", "passage").toDF("key", "digest", "text")
+    parts = materialize(_cut_out(materialize(texts), anchoring))
+    repeated = _repeated(parts, _verdicts(parts, anchoring, tile_passages))
+    bits = F.bit_or(F.call_function("shiftleft", F.col("bits"), F.col("start"))).alias("earlier")
+    judged = passages.join(repeated.groupBy(F.col("digest").alias("content")).agg(bits), "content", "left")
+    return judged.select("anchor", "content", "first", F.coalesce("earlier", F.lit(0)))
 
 
 def _earlier_windows(batch: pa.RecordBatch, match_bytes: int) -> np.ndarray:
@@ -225,28 +269,39 @@ def _earlier_windows(batch: pa.RecordBatch, match_bytes: int) -> np.ndarray:
     return earlier
 
 
-def _marks(occurrences: DataFrame, verdicts: Lookup) -> DataFrame:
-    """For each text, the starts of its passages with repeated windows, each followed by its windows' bits."""
+def _repeated(occurrences: DataFrame, verdicts: Lookup) -> DataFrame:
+    """The occurrences of passages that have repeated windows, with ``bits`` set for those windows."""
     all_windows = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("windows").cast("int")) - 1
-    repeated = F.when(F.col("key") > F.col("first"), all_windows).otherwise(F.col("earlier"))
-    mark = F.shiftleft(F.col("start").cast("long"), _WINDOWS) + repeated
+    bits = F.when(F.col("key") > F.col("first"), all_windows).otherwise(F.col("earlier"))
     judged = verdicts.attach(occurrences.withColumn("content", F.xxhash64("passage")).drop("passage"))
-    marks = judged.where(repeated != 0).select("key", "digest", mark.alias("mark"))
+    return judged.where(bits != 0).select("key", "digest", "start", bits.alias("bits"))
+
+
+def _marks(occurrences: DataFrame, verdicts: Lookup) -> DataFrame:
+    """For each text, the starts of its passages with repeated windows, each followed by its windows' bits."""
+    mark = F.shiftleft(F.col("start").cast("long"), _WINDOWS) + F.col("bits")
+    marks = _repeated(occurrences, verdicts).select("key", "digest", mark.alias("mark"))
     return marks.repartition("key", "digest").groupBy("key", "digest").agg(F.collect_set("mark").alias("marks"))
 
 
 def _remove(block: Texts, match_bytes: int) -> dict:
     marks, offsets = list_parts(block.columns["marks"])
     marks = marks.to_numpy()
-    mark, window = np.nonzero((marks[:, None] >> np.arange(_WINDOWS)) & 1)
     # One spare position after each text keeps the spans of neighbours from touching.
     bounds = offsets_of(block.sizes + 1)
-    starts = (np.repeat(bounds[:-1], np.diff(offsets)) + (marks >> _WINDOWS))[mark] + window
-    starts, ends = merge_spans(starts, starts + match_bytes)
+    origins, bits = np.repeat(bounds[:-1], np.diff(offsets)) + (marks >> _WINDOWS), marks.astype("<u4")
+
+    def positions(windows: np.ndarray) -> np.ndarray:
+        mark, window = np.divmod(np.flatnonzero(np.unpackbits(windows.view(np.uint8), bitorder="little")), _WINDOWS)
+        return origins[mark] + window
+
+    # Only the first and the last window of each run of bits are expanded.
+    starts, ends = merge_spans(positions(bits & ~(bits << 1)), positions(bits & ~(bits >> 1)) + match_bytes)
 
     rows, offsets = np.searchsorted(bounds, starts, "right") - 1, np.searchsorted(starts, bounds)
     removed = run_sums(ends - starts, offsets)
-    kept = np.delete(block.data, ranges(starts - rows, ends - starts))
+    stretches = np.diff(np.column_stack([starts - rows, ends - rows]).ravel(), prepend=0, append=len(block.data))
+    kept = block.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     spans = pa.record_batch({"start": starts - bounds[rows], "end": ends - bounds[rows]}).to_struct_array()
     return {
         "n_bytes": block.sizes,

@@ -2,12 +2,15 @@
 
 import hashlib
 import random
+import tracemalloc
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
-from offerlake.llm import queries
+from offerlake.llm import queries, repeats
 from offerlake.llm.repeats import remove_repeats
+from offerlake.llm.texts import texts_of
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, table_rows
 
 
@@ -48,8 +51,8 @@ def test_edges_odd_texts_and_odd_keys(spark):
     assert_exact(spark, rows + list(enumerate(ODD_TEXTS * 2, 100)))
 
 
-@pytest.mark.parametrize("size, crowded", [(50, 1 << 15), (50, 3), (9, 1 << 15), (130, 40)])
-def test_many_variants_of_one_passage(spark, size, crowded):
+@pytest.mark.parametrize("size, tile", [(50, 1 << 15), (50, 3), (9, 1 << 15), (130, 40)])
+def test_many_variants_of_one_passage(spark, size, tile):
     chance, base = random.Random(size), "".join(random.Random(1).choices("ab", k=300))
 
     def variant():
@@ -58,4 +61,19 @@ def test_many_variants_of_one_passage(spark, size, crowded):
             letters[at] = chance.choice("abcé")
         return "".join(letters)
 
-    assert_exact(spark, [(chance.randrange(150), variant()) for _ in range(200)], size, crowded_passages=crowded)
+    assert_exact(spark, [(chance.randrange(150), variant()) for _ in range(200)], size, tile_passages=tile)
+
+
+def test_a_repeated_text_of_ten_megabytes_needs_bounded_memory():
+    text, anchoring = pa.array([random.Random(0).randbytes(10_000_000)]), repeats._Anchoring(50, 24)
+    passages = repeats._passages(texts_of(text), anchoring)
+    marks = (passages.start << 32) + (1 << passages.windows) - 1
+    columns = {"key": [1], "digest": [1], "places": [passages.places()], "marks": [marks]}
+    block = texts_of(text, pa.record_batch(columns))
+
+    tracemalloc.start()
+    windows = sum(rows["windows"].sum() for rows in repeats._passage_rows(block, anchoring))
+    (removed,) = repeats._remove(block, 50)["n_removed"]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (windows, removed) == (10_000_000 - 49, 10_000_000) and peak < 150e6
