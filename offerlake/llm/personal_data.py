@@ -9,7 +9,7 @@ The term is revealing if
 
 that is, if it carries nearly all of the entity's information content. ``p(c | t)`` is the share of the
 term's occurrences that stand near the entity, and ``p(c)`` is that share for all words. A revealing term
-is replaced by its nearest broader term that reveals nothing, or removed if there is none.
+is replaced, wherever it stands, by its nearest broader term that reveals nothing, or removed if there is none.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.arrays import run_sums
+from offerlake.llm.arrays import distinct, run_sums
 from offerlake.llm.texts import (
     NON_ALPHANUMERIC,
     UTF8_CONTINUATION,
@@ -45,6 +46,19 @@ from offerlake.scratch import materialize
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 REMOVED = "[REDACTED]"
 
+# A small default taxonomy: broad English terms, each with narrower ones that can single a person out.
+_NARROWER = {
+    "illness": "asthma cancer dementia depression diabetes epilepsy infection schizophrenia",
+    "infection": "hepatitis hiv malaria tuberculosis",
+    "medicine": "antidepressant insulin methadone morphine",
+    "professional": "accountant architect clinician engineer judge lawyer pilot teacher",
+    "clinician": "dentist doctor midwife nurse psychiatrist surgeon",
+    "relative": "brother daughter father husband mother sister wife",
+    "believer": "buddhist catholic hindu muslim protestant sikh",
+    "institution": "clinic hospice hospital prison school university",
+}
+BROADER = {term: broad for broad, terms in _NARROWER.items() for term in terms.split()}
+
 # Written so that no input makes them backtrack. An address is found from its @ and then extended leftwards.
 _EMAIL_LOCAL = string.ascii_letters + string.digits + "._%+-"
 _EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -66,7 +80,7 @@ class Policy:
     """
 
     protected: Collection[str] = ()
-    broader: Mapping[str, str] = field(default_factory=dict)
+    broader: Mapping[str, str] = field(default_factory=BROADER.copy)
     strictness: float = 1.1
     window: int = 8
     least_texts: int = 3
@@ -91,13 +105,13 @@ def sanitize(docs: DataFrame, text: str = "text", policy: Policy = Policy()) ->
 
     Spans count code points, end exclusive, and are ordered by kind (email, ip, card, phone, protected,
     term) and then by start. They may overlap; the union is then replaced once, by the mark of the first.
-    A revealing term is hidden throughout each text in which it stands near its entity, so a text that
-    mentions no entity comes back unchanged. A null text has no spans and stays null.
+    A revealing term is hidden in every text, since it gives its entity away where that is not named too.
+    A text with neither comes back unchanged. A null text has no spans and stays null.
     """
-    contexts = materialize(_contexts(docs, text, policy))
-    revealing = Lookup(_disclosures(docs, text, contexts, policy).select("entity", "term"), ["entity", "term"])
+    revealing = Lookup(revealing_terms(docs, text, policy).select("term").distinct(), ["term"])
     digest, terms = spare_name(), spare_name()
-    by_text = revealing.attach(contexts).groupBy(F.col("digest").alias(digest)).agg(F.collect_set("term").alias(terms))
+    held = _held_terms(docs, text, revealing, policy)
+    by_text = held.groupBy(F.col("digest").alias(digest)).agg(F.collect_set("term").alias(terms))
     identified = spread_scan(docs).withColumn(digest, F.xxhash64(text_bytes(text)))
     known = Lookup(by_text, [digest]).attach(identified, how="left")
 
@@ -105,7 +119,8 @@ def sanitize(docs: DataFrame, text: str = "text", policy: Policy = Policy()) ->
         for block in blocks:
             spans, sanitized = [[] for _ in range(len(block))], [None] * len(block)
             hidden = block.columns["terms"].to_pylist()
-            for row, content, words, mentions in _mentioning(block, policy):
+            with_terms = {row for row, held in enumerate(hidden) if held}
+            for row, content, words, mentions in _mentioning(block, policy, with_terms):
                 spans[row] = mentions + _term_spans(words, mentions, set(hidden[row] or ()), policy)
                 sanitized[row] = _replace(content, spans[row])
             yield {"spans": spans, "sanitized": sanitized}
@@ -171,18 +186,21 @@ class _TextWords:
         return ((place, term) for place, term in enumerate(self.terms.to_pylist()) if term in terms)
 
 
-def _mentioning(block: Texts, policy: Policy) -> Iterator[tuple[int, str, _TextWords, list[Span]]]:
-    """The row, content, words and mentions of each text that names an entity."""
+def _mentioning(
+    block: Texts, policy: Policy, also: Collection[int] = ()
+) -> Iterator[tuple[int, str, _TextWords, list[Span]]]:
+    """The row, content, words and mentions of each text that names an entity, and of the rows ``also``."""
     protected = set(policy.protected)
     suspect = run_sums(block.marks(b"@0123456789"), block.offsets, bool) | bool(protected)
+    suspect[list(also)] = True
     for row in np.flatnonzero(suspect).tolist():
         content = block[row].decode(errors="replace")
         mentions = pattern_spans(content)
-        if mentions or protected:
+        if mentions or protected or row in also:
             words = _TextWords(content)
             for place, term in words.among(protected) if protected else ():
                 mentions.append(_word_span("protected", words, place, policy.lineage(term), protected))
-            if mentions:
+            if mentions or row in also:
                 yield row, content, words, mentions
 
 
@@ -241,6 +259,27 @@ def _disclosures(docs: DataFrame, text: str, contexts: DataFrame, policy: Policy
     return measured.where(F.col("disclosed_bits") * policy.strictness >= F.col("entity_bits"))
 
 
+def _held_terms(docs: DataFrame, text: str, revealing: Lookup, policy: Policy) -> DataFrame:
+    """Each text's ``digest`` with every revealing ``term`` that it holds, itself or as a narrower one.
+
+    The join decides. While the terms are few enough to broadcast, tasks drop all other words before it.
+    """
+    wanted = None
+    if revealing.is_small:
+        wanted = pa.array([*revealing.rows.toArrow()["term"].to_pylist(), *policy.broader], pa.large_binary())
+
+    def compute(blocks: Iterator[Texts]) -> Iterator[dict]:
+        for block in blocks:
+            words = Words(block.lower(), NON_ALPHANUMERIC)
+            places = np.arange(len(words)) if wanted is None else np.flatnonzero(pc.is_in(words.values, wanted))
+            vocabulary, word_of = distinct(words.values.take(places))
+            word_of, rows = np.divmod(np.unique(word_of * len(block) + words.owners()[places]), len(block))
+            yield {"digest": block.columns["digest"].take(rows), "word": vocabulary.take(word_of)}
+
+    held = derive(docs, text, compute, "digest long, word binary", digest=F.xxhash64(text_bytes(text)))
+    return revealing.attach(held.select("digest", F.explode(_lineage("word", policy)).alias("term")))
+
+
 def _term_spans(words: _TextWords, mentions: list[Span], revealing: set[str], policy: Policy) -> list[Span]:
     """The spans of the revealing terms, and of terms whose generalisation already reveals too much."""
     if not revealing:

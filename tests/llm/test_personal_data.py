@@ -2,7 +2,9 @@
 
 import hashlib
 import math
+import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +12,7 @@ from hypothesis import strategies as st
 
 from offerlake.llm import queries
 from offerlake.llm.personal_data import Policy, pattern_spans, revealing_terms, sanitize
-from tests.llm.support import ODD_TEXTS, by_id, corpus, in_order, prose, table_rows
+from tests.llm.support import ODD_TEXTS, by_id, corpus, in_order, lowered, prose, table_rows
 
 
 def luhn(digits):
@@ -36,6 +38,47 @@ def plain_spans(text):
     ]
 
 
+def located_words(text):
+    """Each word with its start and end, and the base spans that it overlaps."""
+    spans = plain_spans(text)
+    return [
+        (word[0], *word.span(), [span for span in spans if span[1] < word.end() and word.start() < span[2]])
+        for word in re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+    ]
+
+
+def plain_disclosures(texts, policy=Policy()):
+    """Each revealing term with the bits that it discloses, once for every entity that it gives away."""
+    total, occurrences, near, all_near, evidence = 0, Counter(), Counter(), Counter(), defaultdict(set)
+    for text in texts:
+        words, beside = located_words(text), defaultdict(set)
+        total += len(words)
+        for place, (word, _, _, spans) in enumerate(words):
+            occurrences.update(policy.lineage(word))
+            for kind, start, end in spans:
+                value = re.sub("[^0-9]", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
+                beside[kind, value].update(range(len(words))[max(0, place - policy.window) : place + policy.window + 1])
+        for entity, places in beside.items():
+            for word in (words[place][0] for place in places if not words[place][3]):
+                all_near[entity] += 1
+                for term in policy.lineage(word):
+                    near[entity, term] += 1
+                    evidence[entity, term].add(text)
+    for (entity, term), count in near.items():
+        content = -math.log2(all_near[entity] / total)
+        disclosed = math.log2(count / occurrences[term]) + content
+        if len(evidence[entity, term]) >= policy.least_texts and disclosed >= content / policy.strictness:
+            yield term, round(disclosed, 6)
+
+
+def plain_term_spans(text, revealing):
+    return [
+        ("term", start, end)
+        for word, start, end, spans in located_words(text)
+        if not spans and revealing.intersection(Policy().lineage(word))
+    ]
+
+
 FRAGMENTS = [*"a@._ -(0😀٣", "b.c", "+1", "25", "256", "1.2", ".3", "4111 1111 1111 1111"]
 
 
@@ -49,13 +92,15 @@ def test_long_runs_do_not_backtrack():
     assert pattern_spans("a" * 300_000 + "@" + "1" * 300_000 + " 1.1.1." + "9" * 9000) == []
 
 
-def test_the_report_holds_every_base_span(spark, sample_dir):
-    found = by_id(queries.personal_data_spans(spark, sample_dir))
-    for doc in table_rows(sample_dir, "documents"):
+def test_the_report_holds_every_span(spark, sample_dir):
+    found, docs = by_id(queries.personal_data_spans(spark, sample_dir)), table_rows(sample_dir, "documents")
+    revealing = {term for term, _ in plain_disclosures([doc["text"] for doc in docs])}
+    for doc in docs:
         row, spans = found[doc["doc_id"]], plain_spans(doc["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
-        assert row["spans"].startswith(listed) and bool(row["spans"]) == bool(spans)
+        spans += plain_term_spans(doc["text"], revealing)
+        assert row["spans"] == ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in ("email", "ip", "card", "phone"))
 
 
@@ -71,17 +116,17 @@ def background():
     return [f"{prose(seed, 300)} write to the ward about a drug" for seed in range(40)]
 
 
-def test_a_term_that_identifies_an_entity_is_removed_everywhere_in_its_texts(spark, background):
+def test_a_term_that_identifies_an_entity_is_removed_wherever_it_stands(spark, background):
     letters = [f"{prose(seed, 30)} write to Zorblat at z@example.org {prose(-seed, 30)}" for seed in range(50, 56)]
     letters[0] += " Zorblat"
     copies = ["Quimby has q@example.org"] * 9
-    docs = corpus(spark, letters + copies + background)
+    docs = corpus(spark, letters + copies + background + ["Zorblat was admitted yesterday"])
 
     (found,) = revealing_terms(docs).where("term = 'zorblat'").collect()
-    assert found["disclosed_bits"] - found["entity_bits"] == pytest.approx(math.log2(6 / 7))
+    assert found["disclosed_bits"] - found["entity_bits"] == pytest.approx(math.log2(6 / 8))
     texts = [row["sanitized"] for row in in_order(sanitize(docs))]
     assert all("write to [REDACTED] [REDACTED] [EMAIL]" in text and "Zorblat" not in text for text in texts[:6])
-    assert texts[6:] == ["Quimby has [EMAIL]"] * 9 + background
+    assert texts[6:] == ["Quimby has [EMAIL]"] * 9 + background + ["[REDACTED] was admitted yesterday"]
 
 
 def test_terms_are_generalised_until_they_reveal_nothing(spark, background):
@@ -89,3 +134,30 @@ def test_terms_are_generalised_until_they_reveal_nothing(spark, background):
     broader = {"zaprex": "antiglump", "antiglump": "drug", "glumpox": "illness"}
     rows = in_order(sanitize(corpus(spark, notes + background), policy=Policy(["glumpox"], broader)))
     assert all("the ward illness drug " in row["sanitized"] for row in rows[:6])
+
+
+def test_the_default_policy_generalises(spark, background):
+    notes = [f"{prose(seed, 30)} surgeon s@example.org {prose(-seed, 30)}" for seed in range(50, 56)]
+    others = [f"{text} nurse" for text in background]
+    rows = in_order(sanitize(corpus(spark, ["the Surgeon left", *notes, *others])))
+    assert rows[0]["sanitized"] == "the clinician left"
+    assert [row["sanitized"] for row in rows[7:]] == others
+
+
+def test_revealing_terms_and_their_spans_equal_plain_counting(spark):
+    chance = random.Random(0)
+    entities = ["a@example.org", "A@Example.org", "10.0.0.7", "+1 555 010 9999", "+1 (555) 010-9999", "b@example.org"]
+    companions = ["Zorblat", "zorblat", "Quimbé", "midwife", "dentist", "insulin"]
+
+    def made_up(seed):
+        which = chance.randrange(len(entities))
+        parts = [prose(seed, 20), companions[which], prose(seed + 500, chance.randrange(12)), entities[which]]
+        return " ".join(part for part in parts if chance.random() < 0.85)
+
+    texts = [*map(made_up, range(150)), made_up(1), prose(0, 40_000), *ODD_TEXTS]
+    docs, expected = corpus(spark, texts), sorted(plain_disclosures(texts))
+    assert len(expected) >= 4
+    assert sorted((row["term"], round(row["disclosed_bits"], 6)) for row in revealing_terms(docs).collect()) == expected
+    for row, text in zip(in_order(sanitize(docs)), texts, strict=True):
+        spans = plain_spans(text) + plain_term_spans(text, {term for term, _ in expected})
+        assert [(span["kind"], span["start"], span["end"]) for span in row["spans"]] == spans
