@@ -1,7 +1,7 @@
 """Token counts by batch encoding inside Arrow functions, from which only the lengths come back.
 
-Batches are balanced by bytes, not rows. Texts are split at boundaries that no token crosses, so a long
-text never reaches the tokenizer in one piece, and a segment that a task has seen is not encoded again.
+Batches are balanced by bytes, not rows. Texts are split at the spaces and line breaks that no token
+crosses, so long prose reaches the tokenizer in parts, and a segment that a task has seen is not encoded again.
 """
 
 from __future__ import annotations
@@ -61,6 +61,10 @@ def safe_cuts(texts: Texts, cut_before: bytes) -> np.ndarray:
     visible = texts.marks(bytes(range(0x21, 0x7F))).copy()
     visible[1:] |= texts.marks(bytes(range(0xC3, 0xE0)))[:-1]
     visible[2:] |= texts.marks(bytes([0xE0, *range(0xE4, 0xEE)]))[:-2]
+    # So too U+3001 to U+3FFF and U+FF00 to U+FF7F, which hold kana and the punctuation of East Asian text.
+    lead, middle, last = texts.data[:-2], texts.data[1:-1], texts.data[2:]
+    visible[2:] |= (lead == 0xE3) & ((middle != 0x80) | (last != 0x80))
+    visible[2:] |= (lead == 0xEF) & ((middle == 0xBC) | (middle == 0xBD))
     cuts = np.zeros(len(texts.data), bool)
     cuts[1:-1] = texts.marks(cut_before)[1:-1] & visible[:-2] & ~texts.marks(WHITE_SPACE)[2:]
     cuts[texts.offsets[1:][texts.sizes > 0] - 1] = False
