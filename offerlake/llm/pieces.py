@@ -24,6 +24,7 @@ from offerlake.llm.arrays import (
     list_array,
     list_parts,
     offsets_of,
+    owners_of,
     ranges,
     run_offsets,
     run_starts,
@@ -41,6 +42,11 @@ INDEX_BYTES = 1 << 18
 # The library's penalty for a character that no piece covers, below the lowest score.
 _UNKNOWN_PENALTY = 10.0
 
+# Once only a few long segments are left, a step has too few edges to pay for its array calls.
+_EDGES_WORTH_A_STEP = 256
+_EDGES_AT_ONCE = 1 << 15
+_IDS_AT_ONCE = 1 << 19
+
 
 class _Edges(NamedTuple):
     start: np.ndarray
@@ -78,7 +84,9 @@ def decode(encoded: DataFrame, ids: str = "piece_ids", model_path: str | None =
 
     def compute(batches: Iterator[Texts]) -> Iterator[dict]:
         for batch in batches:
-            yield {"decoded": [text.decode(errors="replace") for text in _decode(batch.columns["ids"], model)]}
+            lists = batch.columns["ids"]
+            for rows in balanced_slices(list_parts(lists)[1], _IDS_AT_ONCE):
+                yield {"decoded": [text.decode(errors="replace") for text in _decode(lists[rows], model)]}
 
     return annotate(encoded, F.lit(""), compute, "decoded string", ids=F.col(ids))
 
@@ -154,6 +162,7 @@ def _relax(edges: _Edges, steps: np.ndarray, size: int, model: PieceModel) -> np
     arrival, best = np.full(size, -1), np.zeros(size, np.float32)
     scores = model.scores.astype(np.float32)
     scores[model.unknown] = scores[model.ids].min() - _UNKNOWN_PENALTY
+    steps = steps[: np.flatnonzero(np.diff(steps) >= _EDGES_WORTH_A_STEP).max(initial=-1) + 2]
     for first, last in zip(steps[:-1].tolist(), steps[1:].tolist()):
         start, end, piece = (values[first:last] for values in edges)
         if model.is_bpe:
@@ -169,9 +178,41 @@ def _relax(edges: _Edges, steps: np.ndarray, size: int, model: PieceModel) -> np
         # Edges into one position are sorted longest first, which settles a tie.
         winners = winners[run_starts(end[winners])]
         arrival[end[winners]] = first + winners
+
+    rivals, incoming = run_offsets(edges.end), np.zeros((2, size), np.int64)
+    incoming[:, edges.end[rivals[:-1]]] = rivals[:-1], np.diff(rivals)
+    for first in range(steps[-1], len(edges.end), _EDGES_AT_ONCE):
+        due = np.arange(first, min(first + _EDGES_AT_ONCE, len(edges.end)))
+        if model.is_bpe:
+            _follow_merges(edges, due, incoming, arrival, model)
+        else:
+            _follow_scores(edges, due, scores, best, arrival)
     return arrival
 
 
+def _follow_merges(
+    edges: _Edges, due: np.ndarray, incoming: np.ndarray, arrival: np.ndarray, model: PieceModel
+) -> None:
+    """Relax the edges ``due`` one by one. ``incoming`` has each position's first edge and number of edges.
+
+    Every edge is judged beforehand against all that could precede it, so the loop only looks verdicts up.
+    """
+    first, counts = incoming[:, edges.start[due]]
+    apart = model.merges.stay_apart(edges.piece[ranges(first, counts)], edges.piece[due][owners_of(counts)]).tolist()
+    shifts, arrived = offsets_of(counts)[:-1] - first, memoryview(arrival)
+    for edge, start, end, shift in np.column_stack([due, edges.start[due], edges.end[due], shifts]).tolist():
+        if arrived[end] < 0 and (arrived[start] < 0 or apart[shift + arrived[start]]):
+            arrived[end] = edge
+
+
+def _follow_scores(edges: _Edges, due: np.ndarray, scores: np.ndarray, best: np.ndarray, arrival: np.ndarray) -> None:
+    """Relax the edges ``due`` one by one, in single precision like the library."""
+    for edge, start, end, score in zip(due, edges.start[due], edges.end[due], scores[edges.piece[due]]):
+        total = best[start] + score
+        if arrival[end] < 0 or total > best[end]:
+            best[end], arrival[end] = total, edge
+
+
 def _decode(lists: pa.ListArray, model: PieceModel) -> Iterator[bytes]:
     ids, offsets = list_parts(lists)
     ids = ids.fill_null(model.unknown).to_numpy()

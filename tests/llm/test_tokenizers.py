@@ -2,16 +2,20 @@
 
 import random
 import struct
+import time
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 
 from offerlake.llm import pieces, queries
-from offerlake.llm.token_counts import count_tokens
+from offerlake.llm.texts import texts_of
+from offerlake.llm.token_counts import count_tokens, safe_cuts
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, table_rows, tokenizer_file
 
 FRAGMENTS = [" ", " ", " ", "\n", "a", "the", "ing", "É", "é", "'s", "12", "=", "漢", "😀", " ", "　", "▁", "\0"]
+FRAGMENTS += ["。", "。\n", "の", "！", "」"]
 
 
 def tricky_texts():
@@ -38,6 +42,12 @@ def test_split_texts_count_like_whole_ones(spark, name):
     assert [row["n_tokens"] for row in rows] == list(map(len, library_ids(path, texts)))
 
 
+def test_east_asian_lines_are_cut_at_their_breaks():
+    lines = texts_of(pa.array(["漢字。\nかな\n本当！\n空\u3000\n終"]))
+    segments, _ = lines.segments(safe_cuts(lines, b" \n"))
+    assert [segment.decode() for segment in segments.to_pylist()] == ["漢字。", "\nかな", "\n本当！", "\n空\u3000\n終"]
+
+
 def test_the_count_report(spark, sample_dir):
     texts = sample_texts(sample_dir)
     counts = map(len, library_ids(tokenizer_file("word_bpe_49k.json"), texts))
@@ -60,6 +70,21 @@ def test_tricky_texts_encode_like_the_library_and_decode_again(spark):
     assert [row["round_trips"] for row in rows] == ["▁" not in (text or "") for text in texts]
 
 
+def test_long_runs_without_a_cut_encode_like_the_library_and_stall_no_task(spark):
+    letters = "".join(random.Random(0).choices("etaons", k=40_000))
+    texts, started = ["=" * 200_000, " " * 40_001, "-=" * 20_000, letters], time.monotonic()
+    rows = in_order(pieces.encode(corpus(spark, texts)))
+    assert time.monotonic() - started < 60
+    assert [row["piece_ids"] for row in rows] == library_ids(tokenizer_file(pieces.MODEL_FILE), texts)
+
+
+def test_decoding_accepts_an_empty_table_and_clashing_names(spark):
+    schema = "piece_ids array<int>, ids string, text string, decoded string"
+    assert pieces.decode(spark.createDataFrame([], schema)).collect() == []
+    (row,) = pieces.decode(spark.createDataFrame([([264], "own", "own", "old")], schema)).collect()
+    assert tuple(row) == ([264], "own", "own", "a")
+
+
 def test_odd_ids_decode(spark):
     lists = [None, [], [1, 264, 2], [264, None], [264, 99_999], [3 + 0xFF]]
     rows = in_order(pieces.decode(spark.createDataFrame(list(enumerate(lists)), "doc_id long, piece_ids array<int>")))
@@ -82,5 +107,6 @@ def test_a_hand_written_model_without_byte_pieces(spark, tmp_path, model_type):
     path.write_bytes(piece("<unk>", 0, 2) + vocabulary + message(2, bytes([0x18, model_type])) + message(3, b""))
 
     texts = ["".join(chance.choices("aabbé ?", k=chance.randrange(40))) for _ in range(500)]
+    texts += ["".join(chance.choices("abé", k=size)) for size in [30] * 2000 + [30_000]]
     rows = in_order(pieces.encode(corpus(spark, texts), model_path=str(path)))
     assert [row["piece_ids"] for row in rows] == library_ids(str(path), texts)
