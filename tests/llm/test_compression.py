@@ -1,11 +1,15 @@
 """Word statistics against plain counting, and the bands on prose, filler and encoded data."""
 
 import base64
+import math
 import random
 from collections import Counter
+from itertools import pairwise
+
+import zstandard
 
 from offerlake.llm import queries
-from offerlake.llm.compression import judge_quality
+from offerlake.llm.compression import BANDS, Band, judge_quality
 from tests.llm.support import ODD_TEXTS, by_id, corpus, in_order, prose, spaced_words, table_rows
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -50,3 +54,42 @@ def test_the_bands_catch_what_the_word_rules_miss(spark):
     faults = ["repetitive", "incompressible", "bad_chunks", "bad_chunks"]
     assert [row["compression_fault"] for row in rows] == [None] * 5 + faults
     assert [row["kept"] for row in rows] == [True] * 5 + [False] * 4
+
+
+def ratio(raw):
+    return len(zstandard.ZstdCompressor(level=3, write_content_size=False).compress(raw)) / len(raw)
+
+
+def plain_fault(raw):
+    size = min(max(len(raw), BANDS[0].size), BANDS[-1].size)
+    below, above = next(pair for pair in pairwise(BANDS) if size <= pair[1].size)
+    share = math.log(size / below.size, above.size / below.size)
+    if ratio(raw) < below.lowest + share * (above.lowest - below.lowest):
+        return "repetitive"
+    return "incompressible" if ratio(raw) > below.highest + share * (above.highest - below.highest) else None
+
+
+def test_ratios_chunks_and_faults_equal_a_plain_loop(spark):
+    chance = random.Random(0)
+
+    def made_up(seed):
+        sizes = [chance.choice([0, 0, 5, 60, 700]) for _ in range(3)]
+        encoded = base64.b64encode(chance.randbytes(4 * sizes[2])).decode()
+        return prose(seed, 1 + sizes[0]) + "spam " * sizes[1] + encoded
+
+    texts, faults = [*map(made_up, range(150)), prose(0, 40_000)], set()
+    for row, raw in zip(in_order(judge_quality(corpus(spark, texts))), map(str.encode, texts), strict=True):
+        chunks = [plain_fault(raw[at : at + 1024]) for at in range(0, len(raw) - 1023, 1024)]
+        counts = [len(chunks), chunks.count("repetitive"), chunks.count("incompressible")]
+        fault = plain_fault(raw) or ("bad_chunks" if sum(counts[1:]) > 0.3 * len(chunks) else None)
+        assert [row["n_chunks"], row["n_repetitive_chunks"], row["n_incompressible_chunks"]] == counts
+        assert (row["compression_ratio"], row["compression_fault"]) == (ratio(raw), fault)
+        assert row["kept"] == (not fault and not row["base_failed"])
+        faults.add(fault)
+    assert faults == {None, "repetitive", "incompressible", "bad_chunks"}
+
+
+def test_a_ratio_on_a_limit_is_inside(spark):
+    text = prose(1, 50)
+    limit = ratio(text.encode())
+    assert judge_quality(corpus(spark, [text]), bands=[Band(1, limit, limit)]).first()["kept"]

@@ -1,9 +1,11 @@
 """License scans against a word-by-word search."""
 
+import random
+
 import pytest
 
 from offerlake.llm import queries
-from offerlake.llm.licenses import Template, notice, scan_licenses
+from offerlake.llm.licenses import TEMPLATES, Template, notice, scan_licenses
 from tests.llm.support import ODD_TEXTS, by_id, corpus, in_order, plain_words, prose, table_rows
 
 PHRASES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
@@ -51,3 +53,44 @@ def test_a_match_needs_none_of_the_very_rarest_words(spark):
 def test_a_faulty_template_is_refused(spark, template):
     with pytest.raises(ValueError):
         scan_licenses(corpus(spark, []), templates=[template])
+
+
+def plain_matches(words, number):
+    """Try a template at every start, and keep the best of each run of starts at which it holds."""
+    template, runs = TEMPLATES[number], []
+    wanted = plain_words(template.text)
+
+    def stands(start, first, size, slack):
+        places = range(max(0, start + first - slack), start + first + slack + 1)
+        return any(words[at : at + size] == wanted[first : first + size] for at in places)
+
+    def place_of(phrase):
+        return next((at, len(phrase)) for at in range(len(wanted)) if wanted[at : at + len(phrase)] == phrase)
+
+    phrases = [place_of(plain_words(phrase)) for phrase in template.key_phrases]
+    for start in range(-len(wanted) - template.slack, len(words) + template.slack):
+        near, exact = (sum(stands(start, at, 1, slack) for at in range(len(wanted))) for slack in (template.slack, 0))
+        if near / len(wanted) >= template.coverage and all(stands(start, *own, template.slack) for own in phrases):
+            if not runs or start - runs[-1][-1][2] > template.slack:
+                runs.append([])
+            runs[-1].append((-near, -exact, start))
+    return [(max(0, start), number, -near / len(wanted)) for near, _, start in map(min, runs)]
+
+
+def test_edited_notices_match_like_a_search_without_the_index(spark):
+    chance = random.Random(0)
+
+    def corrupted(template):
+        words = template.text.split()
+        for _ in range(chance.randrange(4)):
+            at = chance.randrange(len(words) + 1)
+            words[at : at + chance.randrange(2)] = chance.choices(["zork", "the", "of"], k=chance.randrange(3))
+        return " ".join([prose(chance.random(), chance.randrange(4)), *words])
+
+    # Made up: the templates with words dropped, added and replaced at random.
+    texts = [" ".join(map(corrupted, chance.choices(TEMPLATES[-9:], k=2))) for _ in range(120)]
+    rows = in_order(scan_licenses(corpus(spark, texts)))
+    for row, words in zip(rows, map(plain_words, texts), strict=True):
+        expected = sorted(match for number in range(len(TEMPLATES)) for match in plain_matches(words, number))
+        assert [(match["first_word"], match["template"], match["coverage"]) for match in row["matches"]] == expected
+    assert sum(0 < row["score"] < 1 for row in rows) > 10

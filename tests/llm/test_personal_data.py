@@ -151,8 +151,8 @@ def test_revealing_terms_and_their_spans_equal_plain_counting(spark):
 
     def made_up(seed):
         which = chance.randrange(len(entities))
-        parts = [prose(seed, 20), companions[which], prose(seed + 500, chance.randrange(12)), entities[which]]
-        return " ".join(part for part in parts if chance.random() < 0.85)
+        parts = [prose(seed, 20), companions[which], prose(seed + 500, chance.randrange(9)), entities[which]]
+        return " ".join(part for part in parts if chance.random() < 0.9)
 
     texts = [*map(made_up, range(150)), made_up(1), prose(0, 40_000), *ODD_TEXTS]
     docs, expected = corpus(spark, texts), sorted(plain_disclosures(texts))

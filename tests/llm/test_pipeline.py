@@ -1,5 +1,6 @@
 """The corpus pipeline on made-up documents, each planted for one stage. The address is invented."""
 
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -51,3 +52,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_null_empty_and_very_long_texts(spark, tmp_path, name, stage):
+    texts = {1: prose(1, 200_000), 2: None, 3: ""}
+    rows = by_id(stage(spark, write_tables(spark, tmp_path, list(texts.values()), list(texts)), str(tmp_path)))
+    kept = {"quality_rules": [1], "simhash_near_dedup": [1, 2]}.get(name, texts)
+    assert {key: row["text"] for key, row in rows.items()} == {key: texts[key] for key in kept}

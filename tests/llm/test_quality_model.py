@@ -1,15 +1,21 @@
 """The factorisation machine against the sum over all pairs, and its accuracy on held-out labels."""
 
+import math
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from offerlake.llm import queries
+from offerlake.llm import quality_model, queries
 from offerlake.llm.quality_model import FactorizationMachine, Features, train_quality_model
-from tests.llm.support import ODD_TEXTS, by_id, corpus, in_order, prose, table_rows
+from offerlake.llm.texts import texts_of
+from tests.llm.support import ODD_TEXTS, by_id, corpus, in_order, lowered, prose, spaced_words, table_rows
+from tests.llm.test_compression import statistics
 
 
 def labelled(spark, pairs):
@@ -66,3 +72,32 @@ def test_odd_labels_and_the_sample_bound(spark):
     assert np.array_equal(first.machine.parameters, second.machine.parameters)
     assert all(0 <= row["score"] <= 1 for row in first.score(docs).collect())
     assert {row["score"] for row in train_quality_model(docs, labels.limit(0)).score(docs).collect()} == {0.5}
+
+
+def plain_features(text, metadata):
+    raw, words = (text or "").encode(), [word.encode() for word in spaced_words(lowered(text))]
+    buckets = Counter(xxhash.xxh32_intdigest(word) % quality_model.WORD_BUCKETS for word in words)
+    _, characters, symbols, repeated_lines, repeated_words, _ = statistics(text)
+    n, lines = max(1, len(words)), raw.count(b"\n") + 1
+    kinds = (range(65, 91), b"0123456789", b".,?;:'\"()-", b"!#$%&*+/<=>@[\\]^_`{|}~", b"|\t", range(128, 256))
+    structure = [
+        *(math.sqrt(sum(byte in kind for byte in raw) / max(1, len(raw))) for kind in kinds),
+        *(math.log2(1 + len(words)) / 16, characters / n / 16, math.log2(1 + len(words) / lines) / 10),
+        *(math.sqrt(symbols / n), repeated_lines / lines, repeated_words / n),
+        *(len(buckets) / min(n, quality_model.WORD_BUCKETS), sum(len(word) <= 3 for word in words) / n),
+    ]
+    return [
+        *(math.sqrt(buckets[bucket] / n) for bucket in range(quality_model.WORD_BUCKETS)),
+        *(float(bucket in metadata) for bucket in range(quality_model.METADATA_BUCKETS)),
+        *(max(0, 1 - abs(10 * min(value, 1) - knot)) for value in structure for knot in range(11)),
+    ]
+
+
+def test_features_equal_a_plain_count_of_each_text():
+    texts = [*ODD_TEXTS, prose(1, 12_000), "A | b | 12 (c)!\n#x\n#x\n"]
+    metadata = [[row, 3] for row in range(len(texts))]
+    rows = quality_model.features_of(texts_of(pa.array(texts), pa.record_batch({"metadata": metadata})))
+    for number, text in enumerate(texts):
+        own = rows.take(np.array([number]))
+        dense = np.bincount(own.columns, own.values, quality_model.FEATURES)
+        np.testing.assert_allclose(dense, plain_features(text, metadata[number]), atol=1e-6)
