@@ -36,7 +36,7 @@ from offerlake.llm.texts import UTF8_CONTINUATION, Texts, annotate, texts_of
 from offerlake.llm.vocabularies import read_vocabulary
 
 MODEL_FILE = "piece_bpe_32k.model"
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 2 << 20
 INDEX_BYTES = 1 << 18
 
 # The library's penalty for a character that no piece covers, below the lowest score.
