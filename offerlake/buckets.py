@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +26,15 @@ def write_buckets(rows: DataFrame, folder: str, column: str, buckets: int, parti
     """Write rows to a new folder. Each task makes a file for every bucket and partition that it has rows of."""
     spark = rows.sparkSession
     writer = rows.write.format("parquet").option("path", folder).bucketBy(buckets, column)
-    with _table_name(spark) as name, settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+    with _table_name(spark) as name, writing_buckets(spark):
         writer.saveAsTable(name, partitionBy=list(partition_by) or None)
 
 
+def writing_buckets(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep partitions out of the catalog. Writes in several threads need one such block around them all."""
+    return settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"})
+
+
 def read_buckets(spark: SparkSession, pattern: str, schema: StructType, column: str, buckets: int) -> DataFrame:
     """The rows of all folders that match a pattern, with one task for each bucket."""
     columns = StructType([StructField(field.name, field.dataType) for field in schema]).toDDL()

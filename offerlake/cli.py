@@ -167,8 +167,9 @@ def _combine(spark: SparkSession, options: Namespace) -> str:
 
 @_command("index", "lake day table", "until")
 def _index(spark: SparkSession, options: Namespace) -> str:
-    """Merge combined offers into the search table."""
-    return f"{daily.index_days(Lake(spark, options.lake), _days(options), options.table)} offers loaded"
+    """Merge combined offers into the search table, day by day."""
+    loaded = daily.index_each_day(Lake(spark, options.lake), _days(options), options.table)
+    return f"{sum(loaded.values())} offers loaded"
 
 
 @_command("expire-offers", "lake day table", "until days-kept bulk-url")

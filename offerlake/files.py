@@ -18,7 +18,7 @@ class Files:
 
     def __init__(self, spark: SparkSession) -> None:
         self._java = spark.sparkContext._jvm
-        self._path = self._java.org.apache.hadoop.fs.Path
+        self._path = self._class("org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
@@ -35,8 +35,8 @@ class Files:
         if not system.exists(target):
             return []
         # Joined in the JVM, because reading a Java array from Python takes a call per element.
-        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(target))
-        listing = self._java.scala.Predef.genericWrapArray(paths).mkString("\0")
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(target))
+        listing = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rsplit("/", 1)[1] for path in listing.split("\0") if path)
 
     def stamps(self, folder: str) -> dict[str, list[int]]:
@@ -57,7 +57,7 @@ class Files:
             raise ValueError(f"{path} has more than {largest} bytes")
         stream = system.open(target)
         try:
-            return bytes(self._java.org.apache.commons.io.IOUtils.toByteArray(stream))
+            return bytes(self._class("org.apache.commons.io.IOUtils").toByteArray(stream))
         finally:
             stream.close()
 
@@ -78,7 +78,7 @@ class Files:
 
     def copy(self, source: str, target: str) -> None:
         """Copy a small file or folder to a new path."""
-        self._java.org.apache.hadoop.fs.FileUtil.copy(
+        self._class("org.apache.hadoop.fs.FileUtil").copy(
             *self.locate(source), *self.locate(target), False, False, self._configuration
         )
 
@@ -87,6 +87,10 @@ class Files:
         target = self._path(path)
         return target.getFileSystem(self._configuration), target
 
+    def _class(self, name: str) -> Any:
+        """Looked up by its whole name, since each package on the way would take a search of the class path."""
+        return getattr(self._java, name)
+
 
 class OwnFolder:
     """A folder under a new random name. Since this run made it, it is the one kind that may be removed."""
@@ -168,9 +172,18 @@ class Versions:
     @contextmanager
     def next(self) -> Iterator[tuple[str, dict[str, Any]]]:
         """Yield an unused folder and a record to fill; both are committed if the block succeeds."""
-        folder = self._folder(max(self._numbers(), default=0) + 1)
+        (folder,) = self.unused(1)
         record: dict[str, Any] = {}
         yield folder, record
+        self.commit(folder, record)
+
+    def unused(self, count: int) -> list[str]:
+        """The next folders. They may be filled in any order, but must be committed in this one."""
+        last = max(self._numbers(), default=0)
+        return [self._folder(number) for number in range(last + 1, last + 1 + count)]
+
+    def commit(self, folder: str, record: dict[str, Any]) -> None:
+        """Make a filled folder the current one."""
         self._files.publish_json(f"{folder}/{self._COMMIT}", record)
 
     def _numbers(self) -> list[int]:

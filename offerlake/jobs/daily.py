@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,14 @@ def index_days(lake: Lake, days: Days, table_path: str) -> int:
     return index_offers(lake.read(COMBINED_OFFERS, days), table_path)
 
 
+def index_each_day(lake: Lake, days: Days, table_path: str) -> dict[date, int]:
+    """Catch up on many days, each as a version of its own, so that a stop loses little; returns each day's offers."""
+    due = sorted(days)
+    loaded = search_table(lake.spark, table_path).merge_each(lake.read(COMBINED_OFFERS, [day]) for day in due)
+    log.info("%d offers of %d days loaded into %s", sum(loaded), len(due), table_path)
+    return dict(zip(due, loaded))
+
+
 def explain_offers(spark: SparkSession, table_path: str, model_path: str) -> DataFrame:
     """For each described offer of the search table, how much each word raised or lowered the saved model's estimate."""
     offers = spread(search_table(spark, table_path).read().select(*LANDING_ORDER, "_id", "description"), *LANDING_ORDER)

@@ -103,8 +103,7 @@ def combine_and_score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the offers into the search table day by day; the latest offer of an id wins."""
     (lake, days), table_path = _unscored_lake(spark, data_dir), scratch_path(spark, "search")
-    for day in days:
-        daily.index_days(lake, [day], table_path)
+    daily.index_each_day(lake, days, table_path)
     return search_table(spark, table_path).read().select(*OFFER_COLUMNS)
 
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from itertools import islice
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerlake.buckets import bucket_of, read_buckets, write_buckets
+from offerlake.buckets import bucket_of, read_buckets, write_buckets, writing_buckets
 from offerlake.files import Files, Versions
 from offerlake.operators.ranking import latest
-from offerlake.session import no_rows
+from offerlake.session import concurrently, no_rows
 
 MOST_LAYERS = 8
 BUCKET_BYTES = 256 * 1024 * 1024
@@ -49,6 +50,7 @@ class KeyedTable:
         self, spark: SparkSession, path: str, schema: str, *, key: Column, order: Sequence[str], segment: Column
     ) -> None:
         self._spark = spark
+        self._files = Files(spark)
         self._versions = Versions(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._stored_schema = StructType.fromDDL(f"{schema}, {_BOOKKEEPING}")
@@ -61,8 +63,9 @@ class KeyedTable:
 
     def read(self, segments: Collection[str] | None = None) -> DataFrame:
         """The current rows of some segments, or of all; none if nothing has been merged yet."""
-        wanted = {name: layers for name, layers in self._state()[0].items() if segments is None or name in segments}
-        return self._resolve(wanted).where(~F.col("_deleted")).select(self._schema.names)
+        layers, buckets = self._state()
+        wanted = {name: own for name, own in layers.items() if segments is None or name in segments}
+        return self._resolve(wanted, buckets).where(~F.col("_deleted")).select(self._schema.names)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of the segments that ``rows`` fall into."""
@@ -74,19 +77,35 @@ class KeyedTable:
         Columns that the batch lacks are null. On a tie in ``order`` the batch wins. The rows ``deleted`` go
         in the same version. Their key and order are remembered, so only a greater row brings a key back.
         """
-        seen = Observation()
-        rows = self._keyed(batch).observe(seen, F.count("*").alias("rows"))
-        if deleted is not None:
-            rows = rows.union(self._keyed(deleted, is_deleted=True))
-        has_written = self._commit(self._one_per_key(rows), replaced={})
+        (folder,), (_, buckets) = self._versions.unused(1), self._state()
+        written, count = self._stage(batch, folder, buckets, deleted)
+        self._commit(folder, written, replaced={})
         self._compact()
-        return seen.get["rows"] if has_written else 0
+        return count
+
+    def merge_each(self, batches: Iterable[DataFrame]) -> list[int]:
+        """Merge batches in turn, each as a version of its own; returns their numbers of rows.
+
+        A layer does not depend on those below it. So all layers up to the next compaction are written side by
+        side, and only committed in order. After a stop the table holds some leading batches, each of them whole.
+        """
+        waiting, counts = iter(batches), []
+        while together := list(islice(waiting, self._room())):
+            folders, (_, buckets) = self._versions.unused(len(together)), self._state()
+            jobs = [(batch, folder, buckets) for batch, folder in zip(together, folders)]
+            with writing_buckets(self._spark):
+                staged = concurrently(self._spark, lambda job: self._stage(*job), jobs, len(jobs))
+            for folder, (written, count) in zip(folders, staged):
+                self._commit(folder, written, replaced={})
+                counts.append(count)
+            self._compact()
+        return counts
 
     def update(self, rows: DataFrame) -> None:
         """Replace all current rows by ``rows``, which have the same keys, and leave one layer of each segment."""
-        layers, _ = self._state()
-        deletions = self._resolve(layers).where("_deleted").drop("_layer")
-        self._commit(self._keyed(rows).union(deletions), replaced=layers)
+        layers, buckets = self._state()
+        deletions = self._resolve(layers, buckets).where("_deleted").drop("_layer")
+        self._replace(layers, self._keyed(rows).union(deletions))
 
     def live_folders(self) -> list[str]:
         """The folders that the current version reads."""
@@ -99,10 +118,10 @@ class KeyedTable:
         """
         kept = self._versions.committed(versions_kept)
         needed = {folder for _, record in kept for folder in self._folders(_layers_in(record))}
-        files, expired = Files(self._spark), []
+        expired = []
         for version in self._versions.folders():
             if kept and version < kept[-1][0]:
-                layers = [f"{version}/{name}" for name in files.names(version) if name.startswith("segment=")]
+                layers = list(self._segment_folders(version).values())
                 unused = [layer for layer in layers if layer not in needed]
                 expired += [version] if unused == layers else unused
         return expired
@@ -119,8 +138,21 @@ class KeyedTable:
         rows = batch.selectExpr(*typed(batch.columns)).withColumns(added)
         return rows.selectExpr(*typed(self._order), *added) if is_deleted else rows
 
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, ["_key"], [*self._order, "_deleted"])
+    def _stage(
+        self, batch: DataFrame, folder: str, buckets: int, deleted: DataFrame | None = None
+    ) -> tuple[dict[str, Layer], int]:
+        """Write the greatest row of each key, unseen by readers; returns the layers and the batch's number of rows."""
+        seen = Observation()
+        rows = self._keyed(batch).observe(seen, F.count("*").alias("rows"))
+        if deleted is not None:
+            rows = rows.union(self._keyed(deleted, is_deleted=True))
+        written = self._write(latest(rows, ["_key"], [*self._order, "_deleted"]), folder, buckets)
+        return written, seen.get["rows"] if written else 0
+
+    def _room(self) -> int:
+        """The batches that fit before a compaction is due. The first goes alone, since its size sets the buckets."""
+        most = max(map(len, self._state()[0].values()), default=MOST_LAYERS)
+        return max(1, MOST_LAYERS + 1 - most)
 
     def _compact(self) -> None:
         """Fold layers that have too few buckets, and, once a segment is crowded, those of all half-crowded ones.
@@ -138,38 +170,48 @@ class KeyedTable:
                     own = own[1:]
                 folded[name] = own
         if folded:
-            self._commit(self._resolve(folded).drop("_layer"), replaced=folded)
+            self._replace(folded, self._resolve(folded, buckets).drop("_layer"))
 
-    def _resolve(self, layers: Layers) -> DataFrame:
+    def _resolve(self, layers: Layers, buckets: int) -> DataFrame:
         """The winning rows, deletions included. Winners are chosen on narrow columns, so no text is sorted."""
         settled = self._scan({name: own for name, own in layers.items() if len(own) == 1})
         layered = {name: own for name, own in layers.items() if len(own) > 1}
         if not layered:
             return settled
-        rows = self._scan(layered, by_bucket=True)
+        rows = self._scan_buckets(layered, buckets)
         winner = F.max(F.struct(*self._order, "_deleted", "_layer"))["_layer"].alias("_winner")
         contests = rows.groupBy(F.col("_key").alias("_contested")).agg(winner, F.count("*").alias("_rivals"))
         loses = (F.col("_key") == F.col("_contested")) & (F.col("_layer") != F.col("_winner"))
         return settled.union(rows.join(contests.where("_rivals > 1").hint("shuffle_hash"), loses, "left_anti"))
 
-    def _commit(self, rows: DataFrame, replaced: Layers) -> bool:
-        """Write rows as the newest layer of their segments, in place of the ``replaced`` ones; true if any."""
-        (layers, buckets), files = self._state(), Files(self._spark)
-        with self._versions.next() as (folder, record):
-            version = folder.rsplit("/", 1)[1]
-            places = {"_layer": F.lit(version), "segment": F.col("_segment"), "_bucket": bucket_of("_key", buckets)}
-            # Clustered by file, with large ones split, so that files are few and of even size.
-            clustered = rows.withColumns(places).hint("rebalance", "segment", "_bucket").drop("_bucket")
-            write_buckets(clustered, folder, "_key", buckets, ["segment"])
-
-            written = [name.removeprefix("segment=") for name in files.names(folder) if name.startswith("segment=")]
-            layers = {name: [one for one in own if one not in replaced.get(name, ())] for name, own in layers.items()}
-            for name in written:
-                layers.setdefault(name, []).append(Layer(version, buckets, files.size(f"{folder}/segment={name}")))
-            needed = sum(layer.size for name in written for layer in layers[name]) // BUCKET_BYTES
-            record["layers"] = {name: own for name, own in layers.items() if own}
-            record["buckets"] = max(buckets, min(1 << needed.bit_length(), _MOST_BUCKETS))
-        return bool(written)
+    def _replace(self, layers: Layers, rows: DataFrame) -> None:
+        (folder,), (_, buckets) = self._versions.unused(1), self._state()
+        self._commit(folder, self._write(rows, folder, buckets), replaced=layers)
+
+    def _write(self, rows: DataFrame, folder: str, buckets: int) -> dict[str, Layer]:
+        """Fill a version's folder with one layer for each segment that has rows."""
+        version = folder.rsplit("/", 1)[1]
+        places = {"_layer": F.lit(version), "segment": F.col("_segment"), "_bucket": bucket_of("_key", buckets)}
+        # Clustered by file, with large ones split, so that files are few and of even size.
+        clustered = rows.withColumns(places).hint("rebalance", "segment", "_bucket").drop("_bucket")
+        write_buckets(clustered, folder, "_key", buckets, ["segment"])
+        written = self._segment_folders(folder)
+        return {name: Layer(version, buckets, self._files.size(path)) for name, path in written.items()}
+
+    def _commit(self, folder: str, written: dict[str, Layer], replaced: Layers) -> None:
+        """Make a folder's layers the newest of their segments, in place of the ``replaced`` ones."""
+        layers, buckets = self._state()
+        layers = {name: [one for one in own if one not in replaced.get(name, ())] for name, own in layers.items()}
+        for name, layer in written.items():
+            layers.setdefault(name, []).append(layer)
+        needed = sum(layer.size for name in written for layer in layers[name]) // BUCKET_BYTES
+        buckets = max(buckets, min(1 << needed.bit_length(), _MOST_BUCKETS))
+        filled = {name: own for name, own in layers.items() if own}
+        self._versions.commit(folder, {"layers": filled, "buckets": buckets})
+
+    def _segment_folders(self, version: str) -> dict[str, str]:
+        names = [name for name in self._files.names(version) if name.startswith("segment=")]
+        return {name.removeprefix("segment="): f"{version}/{name}" for name in names}
 
     def _state(self) -> tuple[Layers, int]:
         """The current layers, and the number of buckets that new ones get."""
@@ -179,16 +221,19 @@ class KeyedTable:
     def _folders(self, layers: Layers) -> list[str]:
         return [f"{self._versions.path}/{folder}" for folder in _relative_folders(layers)]
 
-    def _scan(self, layers: Layers, by_bucket: bool = False) -> DataFrame:
+    def _scan(self, layers: Layers) -> DataFrame:
         if not layers:
             return no_rows(self._spark, self._stored_schema)
-        # Numbers of buckets differ only if a writer stopped before it had compacted. Spark then shuffles.
-        buckets = {layer.buckets for own in layers.values() for layer in own}
-        if by_bucket and len(buckets) == 1:
-            pattern = f"{self._versions.path}/{{{','.join(_relative_folders(layers))}}}"
-            return read_buckets(self._spark, pattern, self._stored_schema, "_key", *buckets)
         return self._spark.read.schema(self._stored_schema).parquet(*self._folders(layers))
 
+    def _scan_buckets(self, layers: Layers, needed: int) -> DataFrame:
+        """One task for each bucket. Until they are compacted, buckets that differ or are far too few take a shuffle."""
+        buckets, *others = {layer.buckets for own in layers.values() for layer in own}
+        if others or 2 * buckets < needed:
+            return self._scan(layers)
+        pattern = f"{self._versions.path}/{{{','.join(_relative_folders(layers))}}}"
+        return read_buckets(self._spark, pattern, self._stored_schema, "_key", buckets)
+
 
 def _layers_in(record: dict[str, Any]) -> Layers:
     if "buckets" not in record:

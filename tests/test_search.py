@@ -87,6 +87,39 @@ def test_buckets_grow_with_the_table_and_a_layered_read_moves_nothing(spark, tmp
     assert "Exchange" not in physical_plan(rows) and "Bucketed: true" in physical_plan(rows)
 
 
+def test_batches_written_side_by_side_give_the_versions_of_merging_them_singly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_LAYERS", 3)
+    sizes, setting = [12, 9, 0, 7, 5, 3, 1], "spark.sql.hive.manageFilesourcePartitions"
+    batches = [turn(spark, size, 1).withColumn("value", F.lit(str(size))) for size in sizes]
+    together, singly = numbered_table(spark, tmp_path / "together"), numbered_table(spark, tmp_path / "singly")
+    assert together.merge_each([]) == [] and together.segments() == []
+    assert together.merge_each(batches) == [singly.merge(batch) for batch in batches] == sizes
+
+    last_holders = [(key, 1, str(min(size for size in sizes if size > key))) for key in range(12)]
+    assert tuples(together.read()) == tuples(singly.read()) == last_holders
+    layers = [[Path(folder).parts[-2:] for folder in table.live_folders()] for table in (together, singly)]
+    assert layers[0] == layers[1] and spark.conf.get(setting) == "true"
+
+
+def test_a_failed_batch_leaves_only_batches_before_it(spark, tmp_path):
+    table, batches = numbered_table(spark, tmp_path), [turn(spark, 4 - number, number) for number in range(3)]
+    broken = batches[1].withColumn("value", F.raise_error("unreadable day"))
+    with pytest.raises(Exception, match="unreadable day"):
+        table.merge_each([batches[0], broken, batches[2]])
+    assert tuples(table.read(), "turn") == [(0,)] * 4
+    table.merge_each(batches[1:])
+    assert tuples(table.read(), "id", "turn") == [(0, 2), (1, 2), (2, 1), (3, 0)]
+
+
+def test_layers_that_outgrew_their_buckets_are_not_read_by_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 40_000)
+    table = numbered_table(spark, tmp_path)
+    monkeypatch.setattr(table, "_compact", lambda: None)
+    table.merge_each([turn(spark, 2, 0), turn(spark, 3_000, 1), turn(spark, 2_000, 2)])
+    assert "Bucketed: true" not in physical_plan(table.read())
+    assert tuples(table.read().groupBy("turn").count()) == [(1, 1_000), (2, 2_000)]
+
+
 def test_only_a_later_row_brings_a_deleted_key_back(spark, tmp_path):
     table = numbered_table(spark, tmp_path)
     table.merge(turn(spark, 4, 1))
