@@ -19,6 +19,7 @@ class Lookup:
 
     If it is small it is broadcast. If not, only the rows of the keys that are heaviest on the
     other side are broadcast, and the rest meet in a shuffle that no key can dominate any more.
+    Those rows are measured too. If they are too long, each heavy key is split over several tasks instead.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS) -> None:
@@ -32,11 +33,24 @@ class Lookup:
         on = list(on or self.keys)
         if self.is_small:
             return _join(facts, on, F.broadcast(self.rows), self.keys, how)
-        by_weight = facts.groupBy(*on).agg(F.count("*").alias("_weight")).orderBy(F.desc("_weight"))
-        heaviest = F.broadcast(materialize(by_weight.limit(HEAVY_KEYS).select(*on)))
-        heavy_rows = F.broadcast(_join(self.rows, self.keys, heaviest, on, "left_semi"))
-        heavy = _join(_join(facts, on, heaviest, on, "left_semi"), on, heavy_rows, self.keys, how)
-        light = _join(_join(facts, on, heaviest, on, "left_anti"), on, self.rows, self.keys, how)
+
+        # Heavy keys are known by their hashes, whose size is fixed. A light key with such a hash joins as a heavy one.
+        hashed = F.xxhash64(*(F.col(mine).try_cast(self.rows.schema[key].dataType) for mine, key in zip(on, self.keys)))
+        weights = facts.groupBy(hashed.alias("_heavy")).agg(F.count("*").alias("_weight"))
+        heaviest = materialize(weights.orderBy(F.desc("_weight")).limit(HEAVY_KEYS))
+        # Tasks are shared out by weight, so all heavy rows together gain at most one copy for each task.
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        total = heaviest.agg(F.sum("_weight")).first()[0] or 1
+        splits = F.broadcast(heaviest.select("_heavy", F.ceil(F.col("_weight") / total * tasks).alias("_splits")))
+
+        is_heavy = hashed == F.col("_heavy")
+        light = _join(facts.join(splits, is_heavy, "left_anti"), on, self.rows, self.keys, how)
+        heavy_facts = facts.join(splits, is_heavy).drop("_heavy")
+        heavy_rows = store(self.rows.join(splits, F.xxhash64(*self.keys) == F.col("_heavy")).drop("_heavy"))
+        if heavy_rows.is_small():
+            heavy = _join(heavy_facts.drop("_splits"), on, F.broadcast(heavy_rows.rows.drop("_splits")), self.keys, how)
+        else:
+            heavy = _split_join(heavy_facts, on, heavy_rows.rows, self.keys, how)
         return heavy.unionByName(light)
 
 
@@ -45,6 +59,13 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return _join(left, keys, right, keys, how)
 
 
+def _split_join(facts: DataFrame, on: Sequence[str], rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join each key in ``_splits`` tasks. A fact's task follows from its partition, so a rerun sends it there too."""
+    dealt = facts.withColumn("_splits", F.spark_partition_id() % F.col("_splits"))
+    copies = rows.withColumn("_splits", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)))
+    return _join(dealt, [*on, "_splits"], copies.hint("merge"), [*keys, "_splits"], how).drop("_splits")
+
+
 def _join(
     left: DataFrame, left_keys: Sequence[str], right: DataFrame, right_keys: Sequence[str], how: str
 ) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from offerlake import scratch
 from offerlake.operators import labels, lookup
 from offerlake.operators.components import connected_components
 from offerlake.operators.distributions import density_curves, histogram
@@ -34,6 +35,26 @@ def test_lookup_joins_alike_whether_or_not_it_is_broadcast(spark, monkeypatch, h
     assert Counter(tuples(joined)) == Counter((k, values.get(k)) for k in keys if k in values or how == "left")
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_heavy_key_whose_row_is_too_long_to_broadcast_is_split_over_tasks(spark, monkeypatch, how):
+    monkeypatch.setattr(lookup, "HEAVY_KEYS", 3)
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    values, keys = {1: "hot", None: "null", 3: "light"}, [1] * 40 + [None] * 9 + [2] * 5 + [3, 4]
+    table = lookup.Lookup(frame(spark, "key bigint, value string", values.items()), ["key"])
+    facts = spark.range(0, len(keys), 1, 14).select(F.lit(keys)[F.col("id")].alias("key"))
+    with settings(spark, MANY_PARTITIONS):
+        joined = tuples(table.attach(facts, how=how).withColumn("task", F.spark_partition_id()))
+    expected = [(key, values.get(key)) for key in keys if key in values or how == "left"]
+    assert Counter(row[:2] for row in joined) == Counter(expected)
+    assert len({task for key, _, task in joined if key == 1}) >= 3
+
+
+def test_a_large_lookup_accepts_no_facts(spark):
+    table = lookup.Lookup(frame(spark, "key string, value int", [("a", 1)]), ["key"], broadcast_rows=0)
+    joined = table.attach(frame(spark, "key string", []), how="left")
+    assert joined.columns == ["key", "value"] and joined.isEmpty()
+
+
 def test_rows_are_numbered_across_ranges(spark):
     with settings(spark, MANY_PARTITIONS):
         numbered, total = number_rows(line_numbers(spark, 500), ["line_no"])
