@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from offerlake.files import Manifest
 from offerlake.operators.offers import LANDING_ORDER, offer_key
+from offerlake.session import concurrently
 from offerlake.sources.lake import ARCHIVED_OFFERS, BULK_DELETES, COMBINED_OFFERS, Lake
 from offerlake.sources.search import Sender, delete_action, search_table, send_deletes
 
@@ -61,8 +62,10 @@ def _run_day(lake: Lake, day: date, table_path: str, days_kept: int, sender: Sen
 
     gone = lake.read(ARCHIVED_OFFERS, [day])
     named = gone.where(F.col("_id").isNotNull())
-    actions = lake.replace(BULK_DELETES, named.select(delete_action().alias("value"), "expired_on"), [day]).rows
-    loaded = table.merge(fetched, deleted=gone)
+    deletes = named.select(delete_action().alias("value"), "expired_on")
+    # Both follow from the archive alone, so neither waits for the other.
+    writes = [lambda: lake.replace(BULK_DELETES, deletes, [day]).rows, lambda: table.merge(fetched, deleted=gone)]
+    actions, loaded = concurrently(lake.spark, lambda write: write(), writes)
     if sender is not None:
         # When an earlier day is repeated, some of its ids may have come back since.
         send_deletes(named.select("_id").join(table.read().select("_id").dropna(), "_id", "left_anti"), sender)
