@@ -46,6 +46,9 @@ class Requester(Protocol):
     def request_range(self, spark: SparkSession, feed: str, day: date, after_page: int, last_page: int) -> DataFrame:
         """The same rows for the first attempt at some consecutive pages."""
 
+    def known_pages(self, feed: str, day: date) -> int:
+        """The page up to which a feed is known to go on, whatever those before it answer; 0 if nothing is known."""
+
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
     """The status and body of one request, or two nulls if nothing came back in time.
@@ -98,6 +101,9 @@ class FeedClient:
         self.register(spark)
         return spark.read.format(FORMAT).load(feed=feed, day=day, after_page=after_page, last_page=last_page)
 
+    def known_pages(self, feed: str, day: date) -> int:
+        return 0
+
     def register(self, spark: SparkSession) -> None:
         """Make these feeds the session's data source ``job_feed``; see :mod:`~offerlake.sources.feed_source`."""
         register_feeds(spark, self._answered, self.connections)
@@ -147,8 +153,9 @@ class LivePages:
 
     A feed ends at ``last_page``, or with a wave that holds no offer and whose last page says so: by a
     good answer with no results, or by a status that means "no such page". Any other wave without
-    offers is an outage and fails the job. Feeds only show the present, so of several days the last is
-    fetched and the others come from the page log.
+    offers is an outage and fails the job. Within the client's ``known_pages``, however, such a wave is only
+    a gap: its answers are logged and the crawl goes on. A feed that never answers well fails in any case.
+    Feeds only show the present, so of several days the last is fetched and the others come from the page log.
 
     Waves start at ``pages_per_wave`` and grow to half of the pages read, so a long feed takes few jobs.
     Once a wave's answers are logged, its last page is committed to the lake as the feed's offset. A crawl
@@ -174,15 +181,20 @@ class LivePages:
     def _read_feed(self, feed: Feed, day: date, offsets: Manifest) -> None:
         is_end = (F.col("results") == 0) | F.col("status").isin(_NO_SUCH_PAGE)
         ending = F.max_by(is_end, F.struct("page_no", "attempt"))
-        for after, last in self._waves(offsets.read().get(feed.name, 0)):
+        read, known = offsets.read().get(feed.name, 0), self.client.known_pages(feed.name, day)
+        has_answered = read > 0
+        for after, last in self._waves(read):
             requests = self.client.request_range(self.lake.spark, feed.name, day, after, last)
             outcomes = _with_retries(self.lake, self.client, requests)
             most_offers, problems, has_ended = outcomes.agg(F.max("results"), F.collect_set("problem"), ending).first()
-            if not most_offers and (not has_ended or (after == 0 and most_offers is None)):
+            has_answered |= most_offers is not None
+            goes_on = most_offers or (last <= known and last != self.last_page)
+            if not goes_on and not (has_ended and has_answered):
                 reasons = ", ".join(sorted(problems))
                 raise RuntimeError(f"the {feed.name} feed failed from page {after + 1} on: {reasons}")
-            offsets.update({feed.name: last if most_offers else _LAST_POSSIBLE_PAGE})
-            if not most_offers:
+            if has_answered:
+                offsets.update({feed.name: last if goes_on else _LAST_POSSIBLE_PAGE})
+            if not goes_on:
                 return
 
     def _waves(self, read: int) -> Iterator[tuple[int, int]]:

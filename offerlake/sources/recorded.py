@@ -46,3 +46,7 @@ class RecordedReplies:
     def request_range(self, spark: SparkSession, feed: str, day: date, after_page: int, last_page: int) -> DataFrame:
         pages = spark.range(after_page + 1, last_page + 1).select(F.lit(feed), F.lit(day), F.col("id").cast("int"))
         return self.request(pages.toDF(*PAGE_KEY), 1)
+
+    def known_pages(self, feed: str, day: date) -> int:
+        recorded = self.replies.where((F.col("feed") == feed) & (F.col("fetch_day") == day))
+        return recorded.agg(F.max("page_no")).first()[0] or 0

@@ -80,3 +80,14 @@ def test_waves_grow_with_a_long_feed_and_miss_no_page(spark, lake):
 def test_a_day_that_was_not_recorded_is_an_outage(spark, lake):
     with pytest.raises(RuntimeError, match="from page 1 on: no answer"):
         land_pages(lake, LivePages(lake, recording(spark)), [DAY], [FLAT])
+
+
+@pytest.mark.parametrize("gap", [[], [(page, 1, 200, '{"results": []}') for page in (3, 4)]], ids=["silent", "empty"])
+def test_pages_that_follow_a_whole_wave_without_offers_are_landed(spark, lake, gap):
+    replies = recording(spark, (1, 1, 200, ONE_OFFER), *gap, (5, 1, 200, ONE_OFFER))
+    assert land_pages(lake, LivePages(lake, replies, pages_per_wave=2), [DAY], [FLAT]).offers == 2
+
+
+def test_a_recording_without_a_good_answer_is_an_outage(spark, lake):
+    with pytest.raises(RuntimeError, match="the flat feed failed"):
+        land_pages(lake, LivePages(lake, recording(spark, (2, 1, 503, None)), pages_per_wave=2), [DAY], [FLAT])
