@@ -4,7 +4,8 @@ A description is a set of marks, one for each token: the k-th use of a term is t
 pairs that a split "at least k times" sends right are then exactly those with that mark, so one
 ``groupBy(node, mark)`` gives the statistics of every possible split of every open node. A level therefore
 costs one Spark job whatever the number of chunks and trees, its work follows the tokens and not the size of
-the vocabulary, and the pairs of a chunk are spread over all tasks. Only one row per node reaches the driver.
+the vocabulary, and a large chunk is spread over many tasks. Each task sums its own pairs first (see
+:mod:`~offerlake.models.pair_blocks`), and only one row per node reaches the driver.
 
 Salaries are summed as scaled integers and every random draw is a hash, so a model depends on its own pairs
 and the seed, and neither on how they are stored nor on the chunks that are grown beside it.
@@ -15,21 +16,24 @@ from __future__ import annotations
 import hashlib
 import math
 from bisect import bisect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from offerlake.functions.numbers import number_array
+from offerlake.models.pair_blocks import BLOCK_COLUMNS, SUM_COLUMNS, Routes, pack, unpack
 from offerlake.models.settings import BOOSTED_TREES, FOREST, ModelSettings, filtering_steps, hashing_steps
 from offerlake.models.term_trees import Trees
 from offerlake.operators.lookup import Lookup
 from offerlake.operators.terms import rank_terms_within, sparse_entries
 from offerlake.scratch import Stored, store
-from offerlake.session import cached, fixed_plan_session, small_table, spread
+from offerlake.session import fixed_plan_session, small_table, spread
 
 # The nodes being grown are constants of the plans, so this bounds the chunks that are grown together.
 MOST_NODES = 250_000
@@ -46,7 +50,7 @@ _DRAWS = [bisect(_AT_MOST, (step + 0.5) / 1024) for step in range(1024)]
 _TERMS_PER_OFFER = 3
 # Means that differ by less than this share of the largest salary differ only by rounding.
 _NEGLIGIBLE = 1e-9
-_LEAST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 1 << 20, 128 << 20
+_LEAST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 1 << 20, 32 << 20
 
 # From some pairs of member and term number, to the term of each.
 TermNames = Callable[[set[tuple[int, int]]], dict[tuple[int, int], str]]
@@ -177,15 +181,13 @@ class _Grower:
         self._trees = settings.trees if self._is_forest else 1
 
         # The parts of a level's plan that stay the same. They read the nodes from arrays of constants.
-        self._open_marks = F.expr("explode(if(salt != 0, marks, null)) AS mark")
         # A hash of node and term decides whether a forest offers the term. It also scrambles the mark's low
         # bits, by which Spark's fastest hash table places its keys, and a second time unscrambles them.
         drawn = f"shiftrightunsigned(xxhash64(salt ^ shiftright(mark, {_COUNT_BITS})), {_COUNT_BITS})"
         self._is_offered = F.expr(f"{drawn} < {2**_COUNT_BITS // _TERMS_PER_OFFER}" if self._is_forest else "true")
         self._scrambled = F.expr(f"mark ^ {drawn} AS mark")
-        self._right = F.expr("sum(weight) AS weight"), F.expr("sum(weight * target) AS total")
-        # A mark that all of a node's pairs have gets no gain. Filtering it out instead would make the optimizer
-        # test every pair's node for null, with all steps of the way to it written out many times over.
+        self._right = F.expr("sum(weight) AS weight"), F.expr("sum(total) AS total")
+        # A mark that all of a node's pairs have gets no gain.
         gap = "(total / weight - try_divide(totals[node] - total, weights[node] - weight))"
         gain = f"{gap} * {gap} * (double(weight) * (weights[node] - weight)) / weights[node]"
         # Of equal gains the least mark wins, which in a vocabulary is that of the most frequent term.
@@ -198,54 +200,59 @@ class _Grower:
         tasks = max(1, min(cores, size * self._trees // _LEAST_BYTES_PER_TASK), size // _MOST_BYTES_PER_TASK)
         examples = examples.read_by(fixed_plan_session(spark, min(tasks, 4 * cores)))
 
+        drawn = examples.rows.select("member", "line_no", "target", self._draws().alias("draws"), "marks")
+        roots = self._roots(drawn)
+        ranges = drawn.repartitionByRange(tasks, "member", "line_no").sortWithinPartitions("member")
+        blocks = examples.replaced_by(ranges.drop("line_no").mapInArrow(pack, BLOCK_COLUMNS))
+
         rounds, wanted = [], self._settings.trees if self._settings.family == BOOSTED_TREES else 1
-        roots = None
         while len(rounds) < wanted:
-            with cached(examples.rows.coalesce(tasks).withColumn("samples", self._samples())) as rows:
-                samples = rows.select("*", F.inline("samples"))
-                rounds.append(self._grow(samples, roots or self._roots(samples)))
-                if len(rounds) < wanted:
-                    residuals, roots = self._residuals(samples, rounds[-1], _factor(len(rounds) - 1, self._settings))
-                    examples = examples.replaced_by(residuals.select(examples.rows.columns))
-        examples.discard()
+            rounds.append(self._grow(blocks.rows, roots))
+            if len(rounds) < wanted:
+                residuals, roots = self._residuals(blocks.rows, rounds[-1], _factor(len(rounds) - 1, self._settings))
+                blocks = blocks.replaced_by(residuals)
+        blocks.discard()
         return rounds
 
-    def _samples(self) -> Column:
-        """For each tree that learns from a pair, the root as its ``node`` and its ``weight`` there."""
+    def _draws(self) -> Column:
+        """For each tree, how often its sample holds a pair."""
         if not self._is_forest:
-            return F.array(F.struct(F.col("member").alias("node"), F.lit(1).alias("weight")))
+            return F.array(F.lit(1).cast("tinyint"))
 
-        def sample(tree: Column) -> Column:
+        def draw(tree: Column) -> Column:
             drawn = F.pmod(F.xxhash64(F.lit(self._settings.seed), "line_no", tree), F.lit(len(_DRAWS)))
-            root, weight = F.col("member") * self._trees + tree, number_array(_DRAWS, "int")[drawn]
-            return F.struct(root.alias("node"), weight.alias("weight"))
+            return number_array(_DRAWS, "int")[drawn].cast("tinyint")
 
-        return F.filter(F.transform(number_array(range(self._trees), "int"), sample), lambda one: one["weight"] > 0)
+        return F.transform(number_array(range(self._trees), "int"), draw)
 
-    def _roots(self, samples: DataFrame) -> list[_Node]:
-        found = {node: figures for node, *figures in samples.groupBy("node").agg(*self._right).collect()}
-        count = len(self._chunks) * self._trees
-        return [_Node(*divmod(root, self._trees), 1, *found.get(root, (0, 0))) for root in range(count)]
+    def _roots(self, drawn: DataFrame) -> list[_Node]:
+        samples = drawn.select("member", "target", F.posexplode("draws").alias("tree", "weight"))
+        sums = samples.withColumn("total", F.col("weight") * F.col("target")).groupBy("member", "tree")
+        return [_Node(member, tree, 1, *figures) for member, tree, *figures in sorted(sums.agg(*self._right).collect())]
 
-    def _grow(self, samples: DataFrame, roots: list[_Node]) -> list[_Node]:
+    def _grow(self, blocks: DataFrame, roots: list[_Node]) -> list[_Node]:
         nodes, first_open = list(roots), 0
         for _ in range(self._settings.depth):
             if first_open == len(nodes):
                 break
-            best, first_open = self._best_splits(samples, nodes, first_open), len(nodes)
+            best, first_open = self._best_splits(blocks, nodes, first_open), len(nodes)
             for number in sorted(best):
                 self._split(nodes, nodes[number], best[number])
         return nodes
 
-    def _best_splits(self, samples: DataFrame, nodes: list[_Node], first_open: int) -> dict[int, Row]:
+    def _best_splits(self, blocks: DataFrame, nodes: list[_Node], first_open: int) -> dict[int, Row]:
         """For each open node, the mark that removes the most variance, and the pairs that it sends right."""
         salts = [0] * first_open + [node.salt(self._settings.seed) for node in nodes[first_open:]]
-        salt = F.get(number_array(salts, "bigint"), "node")
+        salt, routes = F.get(number_array(salts, "bigint"), "node"), _routes(nodes)
         weights, totals = (number_array(values, "bigint") for values in zip(*((n.weight, n.total) for n in nodes)))
+
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in unpack(batches):
+                yield from block.sums(routes, first_open)
+
         best = (
-            self._routed(samples, nodes, self._settings.depth - 1)
+            blocks.mapInArrow(sums, SUM_COLUMNS)
             .withColumn("salt", salt)
-            .select("node", "weight", "target", "salt", self._open_marks)
             .where(self._is_offered)
             .groupBy("node", self._scrambled)
             .agg(*self._right)
@@ -263,24 +270,26 @@ class _Grower:
             nodes.append(_Node(node.member, node.tree, 2 * node.path, *left))
             nodes.append(_Node(node.member, node.tree, 2 * node.path + 1, weight, total))
 
-    def _routed(self, samples: DataFrame, nodes: list[_Node], levels: int) -> DataFrame:
-        """With each ``node`` moved down some levels. A leaf keeps its pairs, so all levels can run the same code."""
-        children = number_array((node.child or number for number, node in enumerate(nodes)), "int")
-        goes_right = F.array_contains("marks", F.get(number_array((node.mark for node in nodes), "bigint"), "node"))
-        step = F.get(children, "node") + F.when(goes_right, 1).otherwise(0)
-        for _ in range(levels):
-            samples = samples.withColumn("node", step)
-        return samples
-
-    def _residuals(self, samples: DataFrame, nodes: list[_Node], factor: float) -> tuple[DataFrame, list[_Node]]:
+    def _residuals(self, blocks: DataFrame, nodes: list[_Node], factor: float) -> tuple[DataFrame, list[_Node]]:
         """What the round's trees leave of each ``target``, and the roots of the trees that will learn that."""
         learned = [round(factor * node.total / node.weight) for node in nodes]
         roots = [_Node(root.member, 0, 1, root.weight, root.total) for root in nodes[: len(self._chunks)]]
         for node, amount in zip(nodes, learned):
             if not node.child:
                 roots[node.member].total -= node.weight * amount
-        left = F.col("target") - number_array(learned, "bigint")[F.col("node")]
-        return self._routed(samples, nodes, self._settings.depth).withColumn("target", left), roots
+        routes, amounts = _routes(nodes), np.array(learned, np.int64)
+
+        def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in unpack(batches):
+                *_, leaves = block.samples(routes)
+                yield block._replace(targets=block.targets - amounts[leaves]).as_row()
+
+        return blocks.mapInArrow(left, BLOCK_COLUMNS), roots
+
+
+def _routes(nodes: list[_Node]) -> Routes:
+    children = [node.child or number for number, node in enumerate(nodes)]
+    return Routes(np.array(children, np.int64), np.array([node.mark for node in nodes], np.int64))
 
 
 def _factor(round_number: int, settings: ModelSettings) -> float:

@@ -55,6 +55,7 @@ def fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
         # The JVM only interprets a longer method, which is far slower than running the operators one by one.
         "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     }
     return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), sized)
 
