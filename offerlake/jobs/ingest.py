@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from offerlake.feeds import FEEDS, Feed
 from offerlake.functions.times import utc_day
-from offerlake.operators.pinned import Pinned
 from offerlake.scratch import materialize
 from offerlake.sources.lake import PAGE_LOG, REJECTED_ANSWERS, Days, Lake, days_of
 from offerlake.sources.live import Requester, fetch_pages
@@ -19,11 +18,11 @@ from offerlake.sources.pages import (
     PAGE_KEY,
     LoggedPages,
     PageSource,
-    check_answers,
     latest_good,
     missing_pages,
     page_and_position,
     page_offers,
+    pin_checked,
     rejections,
 )
 from offerlake.sources.raw import land_offers, read_landed
@@ -44,7 +43,7 @@ def land_pages(lake: Lake, source: PageSource, days: Days, feeds: Sequence[Feed]
 
     Bad answers do not fail the job. They go to the table of rejected answers with their reason.
     """
-    checked = Pinned(check_answers(source.answers(feeds, days)))
+    checked = pin_checked(source.answers(feeds, days))
     landed = land_offers(lake, page_offers(latest_good(checked)), days, feeds)
     rejected = lake.replace(REJECTED_ANSWERS, rejections(checked.rows), days, feeds)
     checked.discard()

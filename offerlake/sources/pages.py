@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.feeds import Feed
-from offerlake.functions.page_bodies import split_body
+from offerlake.functions.page_bodies import small_body_batches, split_body
 from offerlake.functions.times import utc_day
 from offerlake.operators.pinned import Pinned
 from offerlake.scratch import materialize
@@ -73,6 +73,12 @@ def check_answers(answers: DataFrame) -> DataFrame:
     return split.withColumns({"results": F.col("split.results"), "problem": problem}).drop("body", "split")
 
 
+def pin_checked(answers: DataFrame) -> Pinned:
+    """:func:`check_answers`, computed once and written down."""
+    with small_body_batches(answers.sparkSession):
+        return Pinned(check_answers(answers))
+
+
 def rejections(checked: DataFrame) -> DataFrame:
     """Each bad answer once, with its reason."""
     bad = checked.where(F.col("problem").isNotNull())
@@ -122,7 +128,8 @@ def page_outcomes(answers: DataFrame) -> DataFrame:
         F.count_if(is_ok & ~is_good).alias("bad_bodies"),
         F.count_if(is_good).alias("good"),
     )
-    return materialize(outcomes)
+    with small_body_batches(answers.sparkSession):
+        return materialize(outcomes)
 
 
 def missing_pages(answers: DataFrame) -> DataFrame:
