@@ -16,6 +16,9 @@ from pyspark.sql.types import StructField, StructType
 
 from offerlake.session import settings
 
+# Tables that are mostly text come out far smaller than with Spark's default, Snappy.
+TEXT_CODEC = "zstd"
+
 
 def bucket_of(column: str, buckets: int) -> Column:
     """The bucket that a row is written to."""
@@ -25,7 +28,7 @@ def bucket_of(column: str, buckets: int) -> Column:
 def write_buckets(rows: DataFrame, folder: str, column: str, buckets: int, partition_by: Sequence[str] = ()) -> None:
     """Write rows to a new folder. Each task makes a file for every bucket and partition that it has rows of."""
     spark = rows.sparkSession
-    writer = rows.write.format("parquet").option("path", folder).bucketBy(buckets, column)
+    writer = rows.write.format("parquet").options(path=folder, compression=TEXT_CODEC).bucketBy(buckets, column)
     with _table_name(spark) as name, writing_buckets(spark):
         writer.saveAsTable(name, partitionBy=list(partition_by) or None)
 

@@ -170,7 +170,8 @@ class KeyedTable:
                     own = own[1:]
                 folded[name] = own
         if folded:
-            self._replace(folded, self._resolve(folded, buckets).drop("_layer"))
+            # Layers are resolved a bucket to a task, which is how they are written.
+            self._replace(folded, self._resolve(folded, buckets).drop("_layer"), in_place=True)
 
     def _resolve(self, layers: Layers, buckets: int) -> DataFrame:
         """The winning rows, deletions included. Winners are chosen on narrow columns, so no text is sorted."""
@@ -184,17 +185,18 @@ class KeyedTable:
         loses = (F.col("_key") == F.col("_contested")) & (F.col("_layer") != F.col("_winner"))
         return settled.union(rows.join(contests.where("_rivals > 1").hint("shuffle_hash"), loses, "left_anti"))
 
-    def _replace(self, layers: Layers, rows: DataFrame) -> None:
+    def _replace(self, layers: Layers, rows: DataFrame, in_place: bool = False) -> None:
         (folder,), (_, buckets) = self._versions.unused(1), self._state()
-        self._commit(folder, self._write(rows, folder, buckets), replaced=layers)
+        self._commit(folder, self._write(rows, folder, buckets, in_place), replaced=layers)
 
-    def _write(self, rows: DataFrame, folder: str, buckets: int) -> dict[str, Layer]:
+    def _write(self, rows: DataFrame, folder: str, buckets: int, in_place: bool = False) -> dict[str, Layer]:
         """Fill a version's folder with one layer for each segment that has rows."""
         version = folder.rsplit("/", 1)[1]
         places = {"_layer": F.lit(version), "segment": F.col("_segment"), "_bucket": bucket_of("_key", buckets)}
+        placed = rows.withColumns(places)
         # Clustered by file, with large ones split, so that files are few and of even size.
-        clustered = rows.withColumns(places).hint("rebalance", "segment", "_bucket").drop("_bucket")
-        write_buckets(clustered, folder, "_key", buckets, ["segment"])
+        clustered = placed if in_place else placed.hint("rebalance", "segment", "_bucket")
+        write_buckets(clustered.drop("_bucket"), folder, "_key", buckets, ["segment"])
         written = self._segment_folders(folder)
         return {name: Layer(version, buckets, self._files.size(path)) for name, path in written.items()}
 
@@ -230,7 +232,7 @@ class KeyedTable:
         """One task for each bucket. Until they are compacted, buckets that differ or are far too few take a shuffle."""
         buckets, *others = {layer.buckets for own in layers.values() for layer in own}
         if others or 2 * buckets < needed:
-            return self._scan(layers)
+            return self._scan(layers).repartition(needed, "_key")
         pattern = f"{self._versions.path}/{{{','.join(_relative_folders(layers))}}}"
         return read_buckets(self._spark, pattern, self._stored_schema, "_key", buckets)
 

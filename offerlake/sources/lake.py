@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from offerlake.buckets import TEXT_CODEC
 from offerlake.feeds import FEEDS, Feed
 from offerlake.files import Files, Manifest
 from offerlake.session import no_rows
@@ -155,7 +156,8 @@ class Lake:
             F.collect_set(F.struct(feed, F.col(table.day).cast("string"))).alias("folders"),
         )
         writer = observed.write.format(table.format).options(ignoreNullFields="false").partitionBy(*table.partitions)
-        writer.save(f"{self.path(table)}/_writes/write={write}")
+        codec = {"compression": TEXT_CODEC} if table.format == "parquet" else {}
+        writer.save(f"{self.path(table)}/_writes/write={write}", **codec)
 
         metrics, manifest, appended = seen.get, self._manifest(table), self._appended_parts(table, feeds)
         filled = {table.part(name, date.fromisoformat(day)) for name, day in metrics["folders"]}
