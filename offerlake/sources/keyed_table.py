@@ -19,6 +19,8 @@ MOST_LAYERS = 8
 BUCKET_BYTES = 256 * 1024 * 1024
 
 _MOST_BUCKETS = 65_536
+# A bucket is read by one task, so buckets may be this small until every core has one.
+_LEAST_BUCKET_BYTES = 4 * 1024 * 1024
 _BOOKKEEPING = "_key string, _segment string, _deleted boolean, _layer string"
 
 
@@ -206,11 +208,15 @@ class KeyedTable:
         layers = {name: [one for one in own if one not in replaced.get(name, ())] for name, own in layers.items()}
         for name, layer in written.items():
             layers.setdefault(name, []).append(layer)
-        needed = sum(layer.size for name in written for layer in layers[name]) // BUCKET_BYTES
+        size, cores = sum(one.size for name in written for one in layers[name]), self._cores()
+        needed = max(size // BUCKET_BYTES, min(size // _LEAST_BUCKET_BYTES, cores - 1))
         buckets = max(buckets, min(1 << needed.bit_length(), _MOST_BUCKETS))
         filled = {name: own for name, own in layers.items() if own}
         self._versions.commit(folder, {"layers": filled, "buckets": buckets})
 
+    def _cores(self) -> int:
+        return self._spark.sparkContext.defaultParallelism
+
     def _segment_folders(self, version: str) -> dict[str, str]:
         names = [name for name in self._files.names(version) if name.startswith("segment=")]
         return {name.removeprefix("segment="): f"{version}/{name}" for name in names}

@@ -50,3 +50,13 @@ def test_a_compaction_moves_no_rows(spark, tmp_path, monkeypatch):
     table.merge_each([turn(spark, 6, 1), turn(spark, 4, 2)])
     assert len(plans) == 3 and "Exchange" not in plans[-1]
     assert tuples(table.read().groupBy("turn").count()) == [(1, 2), (2, 4)]
+
+
+def test_a_table_far_below_the_bucket_size_is_read_by_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_LEAST_BUCKET_BYTES", 100)
+    table, cores = numbered_table(spark, tmp_path), spark.sparkContext.defaultParallelism
+    for number in range(3):
+        table.merge(turn(spark, 2_000, number))
+    rows = table.read()
+    assert "Bucketed: true" in physical_plan(rows) and cores <= rows.rdd.getNumPartitions() < 2 * cores
+    assert tuples(rows.groupBy("turn").count()) == [(2, 2_000)]
