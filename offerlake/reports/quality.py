@@ -10,9 +10,8 @@ from offerlake.functions.json_values import as_members, parse_object, repeated_m
 from offerlake.functions.text import shows_no_text
 from offerlake.functions.times import day_key, utc_day
 from offerlake.operators.offers import normalize
-from offerlake.operators.pinned import Pinned
 from offerlake.scratch import materialize
-from offerlake.sources.pages import check_answers, latest_good, page_offers, page_outcomes, with_fetch_day
+from offerlake.sources.pages import latest_good, page_offers, page_outcomes, pin_checked, with_fetch_day
 
 LATE_AFTER_DAYS = 7
 
@@ -35,7 +34,7 @@ def fetch_health(answers: DataFrame) -> DataFrame:
 def schema_drift(answers: DataFrame) -> DataFrame:
     """Which top-level members each feed's offers have, with which JSON types, how often and when."""
     with repeated_members_allowed(answers.sparkSession):
-        texts = page_offers(latest_good(Pinned(check_answers(with_fetch_day(answers)))))
+        texts = page_offers(latest_good(pin_checked(with_fetch_day(answers))))
         offers = texts.withColumn("offer", parse_object(F.col("offer")))
         members = offers.select(
             "feed", "fetch_day", F.posexplode_outer(as_members(F.col("offer"))).alias("index", "member", "value")

@@ -4,8 +4,11 @@ import json
 import tracemalloc
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from offerlake.functions import page_bodies
+from offerlake.sources.pages import pin_checked
+from tests.support import tuples
 
 OFFER = json.dumps({"text": "\N{ROCKET}" + "x" * 10_000}, ensure_ascii=False)
 BODY = f'{{"results": [{OFFER}]}}'
@@ -20,3 +23,15 @@ def test_a_large_batch_of_bodies_is_split_in_little_memory():
     tracemalloc.stop()
     assert seen == len(bodies) and peak < bodies.nbytes / 2
     assert part.to_pylist()[-2:] == [{"results": [OFFER], "problem": None}, {"results": None, "problem": None}]
+
+
+def test_bodies_reach_python_in_batches_of_bounded_size(spark):
+    @F.arrow_udf("bigint")
+    def batch_bytes(bodies: pa.Array) -> pa.Array:
+        return pa.array([bodies.nbytes] * len(bodies))
+
+    body = F.concat(F.lit(BODY), F.repeat(F.lit(" "), (F.col("id") % 2).cast("int")))
+    answers = spark.range(1_000, numPartitions=1).withColumns({"status": F.lit(200), "body": body})
+    checked = pin_checked(answers.withColumn("batch", batch_bytes("body"))).rows
+    ((good, largest),) = tuples(checked.agg(F.count("results"), F.max("batch")))
+    assert good == 1_000 and largest < 2 * page_bodies.BATCH_BYTES
