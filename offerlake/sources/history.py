@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlake.operators.ranking import latest
 from offerlake.sources.keyed_table import KeyedTable
 
 COMPARED_COLUMNS = ["name", "location", "tags", "company", "content"]
@@ -43,8 +42,7 @@ class OfferHistory:
         shown = F.struct("_id", *(name for name in COMPARED_COLUMNS if name in offers.columns))
         named = offers.where(F.col("_id").isNotNull()).withColumn("digest", F.sha2(F.to_json(shown), 256))
         # Contents go first, so that a merge that stops leaves no sighting without one.
-        unseen = latest(named, ["digest"], ["fetch_day"]).join(self._contents.read(), "digest", "left_anti")
-        self._contents.merge(unseen)
+        self._contents.merge(named.join(self._contents.read(), "digest", "left_anti"))
         return self._sightings.merge(named)
 
     def versions(self) -> DataFrame:
@@ -57,7 +55,8 @@ class OfferHistory:
         return self._with_contents(self._runs().where(is_current))
 
     def _with_contents(self, runs: DataFrame) -> DataFrame:
-        return runs.join(self._contents.read().drop("_id"), "digest").drop("digest")
+        # The narrow runs are hashed, so that the texts pass by them and are never sorted.
+        return runs.hint("shuffle_hash").join(self._contents.read().drop("_id"), "digest").drop("digest")
 
     def _runs(self) -> DataFrame:
         by_day = Window.partitionBy("_id").orderBy("fetch_day")

@@ -148,7 +148,9 @@ class KeyedTable:
         rows = self._keyed(batch).observe(seen, F.count("*").alias("rows"))
         if deleted is not None:
             rows = rows.union(self._keyed(deleted, is_deleted=True))
-        written = self._write(latest(rows, ["_key"], [*self._order, "_deleted"]), folder, buckets)
+        # The first batch, often a long backlog, is written by the tasks that ranked it, without a second shuffle.
+        greatest = latest(rows, ["_key"], [*self._order, "_deleted"])
+        written = self._write(greatest, folder, buckets, in_place=not self.segments())
         return written, seen.get["rows"] if written else 0
 
     def _room(self) -> int:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from offerlake.sources import keyed_table
+from offerlake.sources.history import OfferHistory
 from offerlake.sources.lake import COMBINED_OFFERS
 from tests.support import physical_plan, tuples
 from tests.test_search import numbered_table, turn
@@ -60,3 +61,10 @@ def test_a_table_far_below_the_bucket_size_is_read_by_all_cores(spark, tmp_path,
     rows = table.read()
     assert "Bucketed: true" in physical_plan(rows) and cores <= rows.rdd.getNumPartitions() < 2 * cores
     assert tuples(rows.groupBy("turn").count()) == [(2, 2_000)]
+
+
+def test_the_history_moves_a_backlog_of_contents_only_once(spark, tmp_path, monkeypatch):
+    history, plans = OfferHistory(spark, str(tmp_path)), written_plans(monkeypatch)
+    assert history.merge(made_up_offers(spark, 10)) == 10
+    assert plans[0].count("Exchange") == 1
+    assert tuples(history.versions(), "content") == [(str(number),) for number in range(3, 10)]
