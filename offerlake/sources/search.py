@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators.offers import LANDING_ORDER, current_offers, offer_key
+from offerlake.scratch import store
 from offerlake.sources.bulk_sink import BATCH_BYTES, deliver
 from offerlake.sources.keyed_table import KeyedTable
 from offerlake.sources.lake import BULK_FILES, COMBINED_OFFERS, Days, Lake, Written
@@ -24,6 +25,9 @@ DOCUMENT_MEMBERS = ["date", "name", "location", "tags", "company", "content", "d
 USER_VARIABLE = "OFFERLAKE_SEARCH_USER"
 PASSWORD_VARIABLE = "OFFERLAKE_SEARCH_PASSWORD"
 
+# The size of the bitmap of ids that come more than once in a day, in words of 64 bits.
+_REPEAT_WORDS = 1 << 19
+
 _DOCUMENT_FORMAT = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -69,12 +73,25 @@ def write_bulk_files(
 ) -> Written:
     """Replace the days' bulk files. Loaded by day and file name, the last offer of an id wins.
 
-    Files hold consecutive ranges of the landing order rather than hashes of the id, so they are
-    equally large however many copies one id has.
+    Only offers that share an id on a day need an order, so the others are written by the task that reads them.
+    The shared ids are marked by hash in a bitmap of fixed size; an offer that is marked by chance is merely moved
+    too. Marked offers go to files of consecutive ranges of the landing order, equally large however many copies
+    one id has.
     """
-    arranged = offers.repartitionByRange(*LANDING_ORDER).sortWithinPartitions(*LANDING_ORDER)
+    hashed = F.xxhash64("fetch_day", "_id")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_REPEAT_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    ids = offers.where(F.col("_id").isNotNull()).groupBy(word.alias("_word"), bit.alias("_bit"), hashed).count()
+    repeats = store(ids.where("count > 1").groupBy("_word").agg(F.bit_or("_bit").alias("_bits")))
+
+    marked = offers.join(F.broadcast(repeats.rows), word == F.col("_word"), "left")
+    is_repeated = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    ranges = marked.where(is_repeated).repartitionByRange(*LANDING_ORDER)
+    arranged = marked.where(~is_repeated).union(ranges).sortWithinPartitions(*LANDING_ORDER)
     lines = with_bulk_lines(arranged, index).select("fetch_day", F.concat_ws("\n", "action", "document").alias("value"))
-    return lake.replace(BULK_FILES, lines, days)
+    written = lake.replace(BULK_FILES, lines, days)
+    repeats.discard()
+    return written
 
 
 def send_bulk(

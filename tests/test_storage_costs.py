@@ -1,5 +1,6 @@
 """What the stored tables move and write. All rows are made up."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from offerlake.sources import keyed_table
 from offerlake.sources.history import OfferHistory
-from offerlake.sources.lake import COMBINED_OFFERS
+from offerlake.sources.lake import BULK_FILES, COMBINED_OFFERS
+from offerlake.sources.search import write_bulk_files
 from tests.support import physical_plan, tuples
 from tests.test_search import numbered_table, turn
 
@@ -68,3 +70,11 @@ def test_the_history_moves_a_backlog_of_contents_only_once(spark, tmp_path, monk
     assert history.merge(made_up_offers(spark, 10)) == 10
     assert plans[0].count("Exchange") == 1
     assert tuples(history.versions(), "content") == [(str(number),) for number in range(3, 10)]
+
+
+def test_only_offers_that_share_an_id_are_moved_for_the_bulk_files(spark, lake):
+    offers = made_up_offers(spark, 50).coalesce(1).sortWithinPartitions(F.desc("record_id"))
+    assert write_bulk_files(lake, offers).rows == 50
+    files = [file for folder in lake.folders(BULK_FILES) for file in sorted(Path(folder).glob("part-*"))]
+    unmoved, *moved = ([json.loads(line)["name"] for line in file.read_text().splitlines()[1::2]] for file in files)
+    assert unmoved == [str(number) for number in range(4, 50)] and sum(moved, []) == ["0", "1", "2", "3"]
