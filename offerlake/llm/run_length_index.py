@@ -76,6 +76,8 @@ class RunLengthIndex:
 
         row[:] = self._mapped_heads[above] + into_run
         position -= 1
+        # The transform is cyclic: the last symbol stands before the first.
+        position[position < 0] = self._size - 1
         np.minimum(length + 1, self._longest, out=length)
 
     def _agreement(

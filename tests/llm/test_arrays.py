@@ -85,3 +85,8 @@ def test_spans_that_touch_are_merged():
 def test_groups_are_not_cut_by_batches():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1], [], [1, 2], [2, 2], [3])]
     assert [batch["key"].to_pylist() for batch in whole_groups(iter(batches), "key")] == [[1, 1, 1], [2, 2, 2], [3]]
+
+
+def test_a_match_after_an_unknown_byte_is_not_longer_than_the_indexed_text():
+    index = RunLengthIndex(texts_of(pa.array(["a"])), np.array([0]), longest=6)
+    assert index.matching_statistics(texts_of(pa.array(["aa\x00"])), np.array([0])).tolist() == [1, 1, 0]
